@@ -93,7 +93,8 @@ def resolve_identities(customers: DataFrame, facts: DataFrame) -> DataFrame:
     named = customers.select("cust_id", F.lower(F.trim("customer_name")).alias("name"))
     shared_names = named.groupBy("name").count().where("count > 1").select("name")
     namesakes = materialize(lookup(named, shared_names, ["name"], "left_semi"))
-    visits = facts.where("geo_id IS NOT NULL").join(namesakes, "cust_id").select("cust_id", "name", "geo_id").distinct()
+    located = facts.select("cust_id", "geo_id").dropna()
+    visits = checkpoint(lookup(located, namesakes, ["cust_id"], "inner").distinct())
     links = _links_to_first(customers, ["customer_id"]).union(_links_to_first(visits, ["name", "geo_id"]))
 
     followers = connected_components(links).toDF("cust_id", "master_cust_id")

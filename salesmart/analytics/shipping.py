@@ -21,10 +21,9 @@ def lead_times(facts: DataFrame, modes: DataFrame) -> DataFrame:
     group = ["shipping_mode", "year"]
     days = F.datediff(day_of("ship_date_id"), day_of("order_date_id"))
     histogram = (
-        facts.select("ship_id", year_of("order_date_id").alias("year"), days.alias("days"))
-        .where("days >= 0")
-        .groupBy("ship_id", "year", "days")
+        facts.groupBy("ship_id", year_of("order_date_id").alias("year"), days.alias("days"))
         .agg(F.count("*").alias("rows"))
+        .where("days >= 0")
         .join(modes, "ship_id")
     )
     return (

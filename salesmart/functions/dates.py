@@ -9,14 +9,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _leap(year: str) -> str:
-    return f"({year} % 4 = 0 AND ({year} % 100 != 0 OR {year} % 400 = 0))"
-
-
-def _parts(id_column: str) -> tuple[str, str, str]:
-    return f"int(`{id_column}` DIV 10000)", f"int(`{id_column}` DIV 100 % 100)", f"int(`{id_column}` % 100)"
-
-
 def date_id(day_column: str) -> Column:
     """The day as the integer ``yyyymmdd``."""
     return F.expr(f"year(`{day_column}`) * 10000 + month(`{day_column}`) * 100 + day(`{day_column}`)")
@@ -24,29 +16,28 @@ def date_id(day_column: str) -> Column:
 
 def in_leap_year(day_column: str) -> Column:
     """Whether the day lies in a Gregorian leap year."""
-    return F.expr(_leap(f"year(`{day_column}`)"))
-
-
-def is_real_day(id_column: str) -> Column:
-    """Whether the id names a day of the years 1000 to 9999."""
-    year, month, day = _parts(id_column)
-    month_length = f"CASE WHEN {month} = 2 THEN 28 + int({_leap(year)}) WHEN {month} IN (4, 6, 9, 11) THEN 30 ELSE 31 END"
-    return F.expr(f"{year} BETWEEN 1000 AND 9999 AND {month} BETWEEN 1 AND 12 AND {day} BETWEEN 1 AND {month_length}")
-
-
-def day_of(id_column: str) -> Column:
-    """The day that the id names, or null if it names none."""
-    return F.when(is_real_day(id_column), F.expr(f"make_date({', '.join(_parts(id_column))})"))
+    return F.expr(f"dayofyear(make_date(year(`{day_column}`), 12, 31)) = 366")
 
 
 def year_of(id_column: str) -> Column:
     """The ``yyyy`` part of the id."""
-    return F.expr(_parts(id_column)[0])
+    return F.expr(f"int(`{id_column}` DIV 10000)")
 
 
 def month_of(id_column: str) -> Column:
     """The ``mm`` part of the id."""
-    return F.expr(_parts(id_column)[1])
+    return F.expr(f"int(`{id_column}` DIV 100 % 100)")
+
+
+def day_of(id_column: str) -> Column:
+    """The day of the years 1000 to 9999 that the id names, or null if it names none."""
+    midnight = [F.lit(0)] * 3
+    start = F.try_make_timestamp_ntz(year_of(id_column), month_of(id_column), F.col(id_column) % 100, *midnight)
+    return F.when(F.col(id_column).between(10000101, 99991231), start.cast("date"))
+
+
+def is_real_day(id_column: str) -> Column:
+    return day_of(id_column).isNotNull()
 
 
 def before_year(id_column: str, year: int) -> Column:

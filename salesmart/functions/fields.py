@@ -57,15 +57,28 @@ def typed_or_null(field: Field) -> Column:
     return F.expr(f"if({_fits(field)}, {_value(field)}, NULL) AS `{field.name}`")
 
 
-def fault(table: Table) -> Column:
-    """What is wrong with a row of text: ``missing``, else ``unfit``, or null if it is well-formed."""
-    any_missing = " OR ".join(map(_missing, table.required_columns)) or "false"
-    all_fit = " AND ".join(
-        _fits(field) if field.required else f"({_missing(field.name)} OR {_fits(field)})" for field in table.fields
+def _well_formed(table: Table) -> str:
+    return " AND ".join(
+        f"`{field.name}` != '' AND {_fits(field)}" if field.required else f"({_missing(field.name)} OR {_fits(field)})"
+        for field in table.fields
     )
-    return F.expr(f"CASE WHEN {any_missing} THEN '{MISSING}' WHEN NOT ({all_fit}) THEN '{UNFIT}' END")
+
+
+def is_well_formed(table: Table) -> Column:
+    """True if no required field of a row of text is missing and every field fits; otherwise false or null."""
+    return F.expr(_well_formed(table))
+
+
+def is_ill_formed(table: Table) -> Column:
+    return F.expr(f"({_well_formed(table)}) IS NOT TRUE")
+
+
+def fault(table: Table) -> Column:
+    """What is wrong with an ill-formed row: ``missing`` if a required field is, and otherwise ``unfit``."""
+    required = ", ".join(f"`{name}`" for name in table.required_columns)
+    return F.expr(f"if('' NOT IN ({required}), '{UNFIT}', '{MISSING}')")
 
 
 def typed_columns(table: Table) -> list[Column]:
-    """The typed columns of a row without a :func:`fault`. Extra decimal places round half away from zero."""
+    """The typed columns of a well-formed row. Extra decimal places round half away from zero."""
     return [F.expr(f"{_value(field)} AS `{field.name}`") for field in table.fields]

@@ -59,18 +59,16 @@ def key_usage(child: DataFrame, parent_keys: Mapping[str, DataFrame]) -> DataFra
     """Per foreign key ``column_name`` and ``key``: its ``uses`` in the child and its ``definitions`` in the parent.
 
     ``parent_keys`` maps each foreign key column to a one-column table of the keys it may take. All of them are
-    settled by one scan of the child and one pre-aggregated shuffle, with no join.
+    settled by counting keys in one scan of the child, with no join.
     """
-    used = child.unpivot([], list(parent_keys), "column_name", "key").withColumn("used", F.lit(True))
+    keys = ["column_name", "key"]
+    used = child.unpivot([], list(parent_keys), *keys).groupBy(*keys).agg(F.count("*").alias("uses"))
     defined = [
-        keys.toDF("key").select(F.lit(name).alias("column_name"), "key", F.lit(False).alias("used"))
-        for name, keys in parent_keys.items()
+        parent.toDF("key").select(F.lit(name).alias("column_name"), "key", F.expr("0 AS uses"), F.expr("1 AS defined"))
+        for name, parent in parent_keys.items()
     ]
-    return (
-        union_all([used, *defined])
-        .groupBy("column_name", "key")
-        .agg(F.count_if("used").alias("uses"), F.count_if(~F.col("used")).alias("definitions"))
-    )
+    both = union_all([used, *defined]).groupBy(*keys)
+    return both.agg(F.sum("uses").alias("uses"), F.count("defined").alias("definitions"))
 
 
 def check_foreign_keys(child: DataFrame, parent_keys: Mapping[str, DataFrame], keep: Sequence[str]) -> DataFrame:

@@ -1,13 +1,12 @@
 """Exact counts of the items that baskets share, for baskets of any size.
 
-Input is one row per ``basket`` and ``item``. Only groups of bounded size are ever expanded into pairs. A basket above
-that bound is neither cut nor dropped: its pairs are looked up when other baskets suggest them.
+Input is rows of ``basket`` and ``item``, which may repeat. Only lists of bounded length are ever expanded into pairs.
+A basket above that bound is neither cut nor dropped: its pairs are looked up when other baskets suggest them.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -20,52 +19,48 @@ from salesmart.storage.scratch import checkpoint, materialize
 TILE = 256
 
 
-@dataclass(frozen=True)
-class _Sizes:
-    baskets: int
-    largest: int
+def _count_baskets(members: DataFrame) -> tuple[int, int]:
+    """The number of baskets, and the number of rows of the largest."""
+    baskets, largest = members.groupBy("basket").count().agg(F.count("*"), F.max("count")).first()
+    return baskets, largest or 0
 
 
-def _sizes(members: DataFrame) -> _Sizes:
-    baskets, largest = members.groupBy("basket").count().agg(F.count("*"), F.max("count")).first()
-    return _Sizes(baskets, largest or 0)
+def _lists(members: DataFrame, *group_by: str) -> DataFrame:
+    """The sorted, distinct ``items`` of groups that are known to be small."""
+    return members.groupBy(*group_by).agg(F.sort_array(F.collect_set("item")).alias("items"))
 
 
-def _expand(members: DataFrame, *group_by: str) -> DataFrame:
-    """The pairs ``a`` < ``b`` within groups that are known to be small."""
-    groups = members.groupBy(*group_by).agg(F.sort_array(F.collect_list("item")).alias("items")).where("size(items) > 1")
-    firsts = groups.select(*group_by, "items", F.posexplode("items").alias("index", "a"))
-    return firsts.selectExpr(*group_by, "a", "explode(slice(items, index + 2, size(items))) AS b")
+def _pairs_in(lists: DataFrame) -> DataFrame:
+    """Each list once per pair ``a`` < ``b`` of its items."""
+    firsts = lists.select("*", F.posexplode("items").alias("index", "a"))
+    return firsts.selectExpr("*", "explode(slice(items, index + 2, size(items))) AS b").drop("items", "index")
 
 
-def _expand_in_tiles(members: DataFrame, tile: int) -> DataFrame:
-    """Like :func:`_expand`, but a large basket is hashed into chunks, and each two chunks form a group."""
+def _pairs_by_tile(members: DataFrame, tile: int) -> DataFrame:
+    """The pairs of each basket. A large one is hashed into chunks, and each two chunks make one bounded list."""
     chunks = members.groupBy("basket").agg(F.ceil(F.count("*") / tile).alias("chunks")).where("chunks > 1")
     chunked = lookup(members, chunks, ["basket"]).selectExpr(
         "basket",
         "struct(item, pmod(xxhash64(item), coalesce(chunks, 1)) AS chunk) AS item",
-        "explode(sequence(0, coalesce(chunks, 1) - 1)) AS partner",
+        "explode(sequence(0, coalesce(chunks, 1) - 1)) AS other",
     )
-    tiles = chunked.selectExpr("basket", "item", "least(item.chunk, partner) AS i", "greatest(item.chunk, partner) AS j")
-    pairs = _expand(tiles, "basket", "i", "j").where("i = j OR a.chunk != b.chunk")
+    tiles = chunked.selectExpr("basket", "item", "least(item.chunk, other) AS i", "greatest(item.chunk, other) AS j")
+    pairs = _pairs_in(checkpoint(_lists(tiles, "basket", "i", "j"))).where("i = j OR a.chunk != b.chunk")
     return pairs.selectExpr("basket", "a.item AS a", "b.item AS b")
 
 
-def _shared_pairs(members: DataFrame, largest: int, tile: int) -> DataFrame:
-    """Rows of ``basket``, ``a`` and ``b`` that include every occurrence of each pair lying in two or more baskets.
+def _prefix_filtered_pairs(members: DataFrame, tile: int) -> DataFrame:
+    """The pairs that matter when some baskets are oversized, by prefix filtering (Chaudhuri et al., ICDE 2006).
 
-    With oversized baskets this is prefix filtering (Chaudhuri et al., ICDE 2006). Each item is held back from its
-    home, the largest oversized basket that has it, so the very largest basket is not expanded at all. A pair that
-    shares two baskets still meets in the smaller one. The only basket in which it can be missed is the smaller of
-    its two homes, and one lookup settles that.
+    Each item is held back from its home, the largest oversized basket that has it, so the very largest basket is not
+    expanded at all. A pair that shares two baskets still meets in the smaller one. The only basket in which it can be
+    missed is the smaller of its two homes, and one lookup settles that.
     """
-    if largest <= tile:
-        return _expand(members, "basket")
     oversized = members.groupBy("basket").count().where(F.col("count") > tile)
     homes = lookup(members, oversized, ["basket"], "inner").groupBy("item")
     homes = materialize(homes.agg(F.max(F.struct("count", "basket")).alias("home")))
     away = members.join(homes, "item", "left").where("NOT home.basket <=> basket").select("basket", "item")
-    listed = _expand_in_tiles(checkpoint(away), tile)
+    listed = _pairs_by_tile(away, tile)
     probes = (
         listed.select("a", "b")
         .distinct()
@@ -73,22 +68,31 @@ def _shared_pairs(members: DataFrame, largest: int, tile: int) -> DataFrame:
         .join(homes.toDF("b", "home_b"), "b")
         .selectExpr("least(home_a, home_b).basket AS basket", "if(home_a < home_b, b, a) AS item", "a", "b")
     )
-    return listed.unionByName(probes.join(members, ["basket", "item"], "left_semi").drop("item"))
+    return listed.unionByName(lookup(probes, members, ["basket", "item"], "left_semi").drop("item"))
+
+
+def _members_and_pairs(members: DataFrame, largest: int, tile: int) -> tuple[DataFrame, DataFrame]:
+    """The distinct members, and rows of ``basket``, ``a`` and ``b``.
+
+    The latter hold every occurrence of each pair that lies in two or more baskets, and perhaps of some other pairs.
+    """
+    if largest > tile:
+        members = checkpoint(members.distinct())
+        return members, _prefix_filtered_pairs(members, tile)
+    lists = checkpoint(_lists(members, "basket"))
+    return lists.select("basket", F.explode("items").alias("item")), _pairs_in(lists)
 
 
 def pair_lift(members: DataFrame, tile: int = TILE) -> DataFrame:
     """The pairs ``a`` < ``b`` that share two or more baskets, with ``both``, ``with_a``, ``with_b`` and ``lift``."""
-    members = checkpoint(members.select("basket", "item").distinct())
-    sizes = _sizes(members)
+    members = checkpoint(members.select("basket", "item"))
+    baskets, largest = _count_baskets(members)
+    members, occurrences = _members_and_pairs(members, largest, tile)
     singles = members.groupBy("item").count()
-    pairs = _shared_pairs(members, sizes.largest, tile).groupBy("a", "b").agg(F.count("*").alias("both"))
-    return (
-        pairs.where("both > 1")
-        .join(singles.toDF("a", "with_a"), "a")
-        .join(singles.toDF("b", "with_b"), "b")
-        .selectExpr("a", "b", "both", "with_a", "with_b")
-        .withColumn("lift", F.expr(f"double(both) * {sizes.baskets} / (double(with_a) * with_b)"))
-    )
+    pairs = occurrences.groupBy("a", "b").agg(F.count("*").alias("both")).where("both > 1")
+    for side in "a", "b":
+        pairs = lookup(pairs, singles.toDF(side, f"with_{side}"), [side])
+    return pairs.withColumn("lift", F.expr(f"double(both) * {baskets} / (double(with_a) * with_b)"))
 
 
 def frequent_sets(members: DataFrame, min_baskets: int, min_share: Fraction, tile: int = TILE) -> DataFrame:
@@ -100,21 +104,22 @@ def frequent_sets(members: DataFrame, min_baskets: int, min_share: Fraction, til
     """
     if min_baskets < 2:
         raise ValueError("A frequent set must lie in at least two baskets.")
-    members = checkpoint(members.select("basket", "item").distinct())
-    sizes = _sizes(members)
-    is_frequent = F.col("count") >= max(min_baskets, math.ceil(sizes.baskets * min_share))
+    members = checkpoint(members.select("basket", "item"))
+    baskets, largest = _count_baskets(members)
+    is_frequent = F.col("count") >= max(min_baskets, math.ceil(baskets * min_share))
 
-    singles = members.groupBy("item").count().where(is_frequent).select("item")
-    members = lookup(members, singles, ["item"], "left_semi").select("basket", F.array("item").alias("item"))
+    common = members.groupBy("item").count().where(is_frequent).select("item")
+    members = lookup(members, common, ["item"], "left_semi").select("basket", F.array("item").alias("item"))
     joined = F.array_append("a", F.element_at("b", -1))
-    levels, largest = [], sizes.largest
+    levels = []
     while True:
-        occurrences = _shared_pairs(members, largest, tile)
+        _, occurrences = _members_and_pairs(members, largest, tile)
         frequent = materialize(occurrences.groupBy("a", "b").count().where(is_frequent))
         levels.append(frequent.select(joined.alias("items"), F.col("count").alias("baskets")))
         if frequent.groupBy("a").count().where("count > 1").isEmpty():
             return union_all(levels)
         extended = occurrences.join(frequent, ["a", "b"], "left_semi")
-        members = checkpoint(extended.select(F.struct("basket", "a").alias("basket"), joined.alias("item")))
+        members = extended.select(F.struct("basket", "a").alias("basket"), joined.alias("item"))
         if largest > tile:
-            largest = _sizes(members).largest
+            members = checkpoint(members)
+            _, largest = _count_baskets(members)

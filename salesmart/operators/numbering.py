@@ -19,6 +19,8 @@ from salesmart.storage.scratch import checkpoint
 _PARTITION = "int(shiftright(_slot, 33))"
 _PLACE = f"_slot & {2**33 - 1}"
 
+_ID_BLOCK_BITS = 14
+
 
 def _sorted_into_slots(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     return checkpoint(rows.orderBy(*order_by).withColumn("_slot", F.monotonically_increasing_id()))
@@ -55,3 +57,18 @@ def running_total(rows: DataFrame, order_by: Sequence[Column | str], weight: str
             "grand_total": F.lit(totals[-1]),
         }
     ).drop("_slot")
+
+
+def number_by_id(rows: DataFrame, ids: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Like :func:`number_rows` for rows ordered by a unique integer, but without sampling or checkpointing them.
+
+    ``ids`` is that one column, taken from wherever it is cheapest to read. Unique ids cannot overfill a block of
+    consecutive values, so each block is numbered by a small window, and only the blocks' sizes are sorted.
+    """
+    (id_column,) = ids.columns
+    block = F.shiftright(id_column, _ID_BLOCK_BITS).alias("_block")
+    blocks = running_total(ids.groupBy(block).count(), ["_block"], "count")
+    offsets = blocks.select("_block", (F.col("running_total") - F.col("count") + (start - 1)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_block").orderBy(id_column))
+    placed = rows.select("*", block).withColumn("_place", place).join(offsets, "_block")
+    return placed.select((F.col("_before") + F.col("_place")).alias(name), *rows.columns)

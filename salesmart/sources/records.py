@@ -22,32 +22,29 @@ ORIGIN = ["line_id", "file_name", "line_no", "line_text"]
 _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 
 
-def _raw_fields() -> Column:
-    """The fields of ``line_text`` with their quotes still on, or no fields if the quoting is bad."""
-    return F.expr(
-        rf"""CASE
-            WHEN NOT contains(line_text, '"') THEN split(line_text, ',')
-            WHEN line_text RLIKE r'\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z'
-                THEN regexp_extract_all(line_text || ',', r'({_FIELD}),', 1)
-            ELSE array() END"""
+def _fields() -> Column:
+    """The fields of ``line_text``, or none if its quoting is bad. Most lines have no quote and are simply split."""
+    text = F.col("line_text")
+    cells = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return (
+        F.when(~text.contains('"'), F.split(text, ","))
+        .when(text.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"), F.transform(cells, _unquoted))
+        .otherwise(F.array())
     )
 
 
-def _unquoted(name: str) -> str:
-    inner = f"substring(`{name}`, 2, length(`{name}`) - 2)"
-    return f"""if(startswith(`{name}`, '"'), replace({inner}, '""', '"'), `{name}`) AS `{name}`"""
+def _unquoted(cell: Column) -> Column:
+    inner = F.substring(cell, 2, F.length(cell) - 2)
+    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
 def csv_records(lines: DataFrame, table: Table) -> DataFrame:
     """The records of CSV lines, headers left out. A record with bad quoting or the wrong width is broken."""
-    # Each step is a one-row generator, which keeps later filters from repeating its work for every field they test.
-    split = lines.where("line_no != 1").select(*ORIGIN, F.explode(F.array(_raw_fields())).alias("fields"))
-    named = split.selectExpr(
-        *ORIGIN,
-        f"size(fields) != {len(table.columns)} AS broken",
-        *(f"get(fields, {index}) AS `{name}`" for index, name in enumerate(table.columns)),
-    )
-    return named.selectExpr(*ORIGIN, "broken", f"inline(array(struct({', '.join(map(_unquoted, table.columns))})))")
+    named = ", ".join(f"get(f, {index}) AS `{name}`" for index, name in enumerate(table.columns))
+    record = f"struct(size(f) != {len(table.columns)} AS broken, {named})"
+    split = lines.where("line_no != 1").select(*ORIGIN, _fields().alias("fields"))
+    # A one-row generator, through which Spark cannot push later filters and split the line anew for every field.
+    return split.selectExpr(*ORIGIN, f"inline(transform(array(fields), f -> {record}))")
 
 
 def parquet_records(spark: SparkSession, paths: Sequence[str], table: Table) -> DataFrame:

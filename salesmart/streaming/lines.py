@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.model import ORDER_FEED, SALES_FACT, STG_ORDERS
 from salesmart.session import together
 from salesmart.storage.scratch import materialize
 from salesmart.storage.store import Transaction
-from salesmart.warehouse.cleaning import rejection
+from salesmart.warehouse.cleaning import REJECTIONS, rejection
 from salesmart.warehouse.loading import extend_dimensions
 from salesmart.warehouse.staging import MESSAGE_ORDER, current_lines, quarantine_of, refused_messages
 from salesmart.warehouse.star import resolve_keys
@@ -62,8 +62,8 @@ def upsert_lines(batch: DataFrame, columns: Sequence[str], table: str, changes:
     return Revision(added, replaced)
 
 
-def _quarantine(batch: DataFrame, changes: Transaction, further_reasons: Column | None = None) -> None:
-    append_unseen(refused_messages(batch, further_reasons), "feed_id", quarantine_of(ORDER_FEED), changes)
+def _quarantine(batch: DataFrame, changes: Transaction, rejections: Mapping[str, str] | None = None) -> None:
+    append_unseen(refused_messages(batch, rejections), "feed_id", quarantine_of(ORDER_FEED), changes)
 
 
 def update_staging(batch: DataFrame, changes: Transaction) -> None:
@@ -90,4 +90,4 @@ def update_star(batch: DataFrame, changes: Transaction) -> None:
         if revision.replaced is not None:
             changes.retire(SALES_FACT, revision.replaced.selectExpr("feed_id AS sales_id"))
 
-    together(changes.spark, load, lambda: _quarantine(batch, changes, rejection()))
+    together(changes.spark, load, lambda: _quarantine(batch, changes, REJECTIONS))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.fields import MISSING, UNFIT, fault, typed_columns
+from salesmart.functions.fields import MISSING, UNFIT, fault, is_ill_formed, typed_columns
 from salesmart.functions.money import money_totals, or_zero, sales_total
 from salesmart.model import STG_ORDERS
 from salesmart.storage.scratch import materialize
@@ -71,9 +71,8 @@ def update_daily_sales(batch: DataFrame, changes: Transaction) -> None:
 
 def update_feed_quality(batch: DataFrame, changes: Transaction) -> None:
     """Per day of sending: messages, ill-formed ones by kind, loss-making lines and extreme discounts."""
-    judged = batch.select(
-        "feed_id", F.to_date("sent_at").alias("sent_date"), fault(STG_ORDERS).alias("fault"), *typed_columns(STG_ORDERS)
-    )
+    problem = F.when(is_ill_formed(STG_ORDERS), fault(STG_ORDERS)).alias("fault")
+    judged = batch.select("feed_id", F.to_date("sent_at").alias("sent_date"), problem, *typed_columns(STG_ORDERS))
     messages = judged.selectExpr("feed_id", "sent_date", "fault", "profit < 0 AS is_loss", "discount").distinct()
     deltas = append_unseen(messages, "feed_id", f"{FEED_QUALITY}_messages", changes).selectExpr(
         "sent_date",

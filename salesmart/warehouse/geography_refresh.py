@@ -50,7 +50,7 @@ def create_report(facts: DataFrame, places: DataFrame, changes: Transaction) ->
 
 def merge_orders(lines: DataFrame, changes: Transaction) -> DataFrame:
     """Add the orders that the stored report does not cover yet, and return it with each city's ``outcome``."""
-    new = checkpoint(_per_order(lines.join(changes.read(COVERED_ORDERS), "order_id", "left_anti")))
+    new = checkpoint(_per_order(lines).join(changes.read(COVERED_ORDERS), "order_id", "left_anti"))
     stored = changes.read(REPORT).withColumn("is_new", F.lit(False))
     merged = _add_up(stored.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True))
     report, _ = together(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import exact_mean, money_totals, profit_total, ratio, sales_total
@@ -127,17 +127,29 @@ def rollup_level(*hierarchy: str) -> Column:
 
 
 def geography_rollup(facts: DataFrame, places: DataFrame) -> DataFrame:
-    """Lines, distinct orders, sales and profit per city, with subtotals per state and country and a grand total."""
-    return (
-        facts.join(places, "geo_id")
-        .rollup(*PLACE_HIERARCHY)
-        .agg(
-            rollup_level(*PLACE_HIERARCHY).alias("level"),
-            F.count("*").alias("line_count"),
-            F.count_distinct("order_id").alias("order_count"),
-            *money_totals(),
-        )
-        .select("level", *PLACE_HIERARCHY, "line_count", "order_count", "total_sales", "total_profit")
+    """Lines, distinct orders, sales and profit per city, with subtotals per state and country and a grand total.
+
+    A distinct count inside a rollup would shuffle every order once per level. Instead an order is credited, at each
+    level, to the first city it touches there. Those credits add up, so the rollup runs over cities. The window that
+    hands them out sees one row per city of an order, however many lines the order has.
+    """
+    visits = facts.join(places, "geo_id").groupBy("order_id", *PLACE_HIERARCHY)
+    visits = visits.agg(F.count("*").alias("line_count"), *money_totals())
+    in_order = Window.partitionBy("order_id").orderBy("country", "state")
+    new_country, new_state = (~F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in ("country", "state"))
+    credits = {
+        "city_orders": F.lit(True),
+        "state_orders": new_country | new_state,
+        "country_orders": new_country,
+        "all_orders": F.row_number().over(in_order) == 1,
+    }
+    sums = [F.sum(name).alias(name) for name in (*credits, "line_count", "total_sales", "total_profit")]
+    credited = visits.withColumns({name: is_first.cast("int") for name, is_first in credits.items()})
+    cities = credited.groupBy(*PLACE_HIERARCHY).agg(*sums)
+    levels = cities.rollup(*PLACE_HIERARCHY).agg(rollup_level(*PLACE_HIERARCHY).alias("level"), *sums)
+    order_count = F.coalesce(*(F.when(F.col("level") == name.removesuffix("_orders"), F.col(name)) for name in credits))
+    return levels.select(
+        "level", *PLACE_HIERARCHY, "line_count", order_count.alias("order_count"), "total_sales", "total_profit"
     )
 
 

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.fields import fault, typed_columns
+from salesmart.functions.fields import fault, is_ill_formed, is_well_formed, typed_columns
 from salesmart.model import STG_ORDERS, Table
 from salesmart.operators.relational import latest
 from salesmart.sources.records import ORIGIN
 from salesmart.storage.store import Transaction
+from salesmart.warehouse.cleaning import rejection
 
 # Of two messages about one order line, the later by these columns is the one that counts.
 MESSAGE_ORDER = ["sent_at", "feed_id"]
@@ -28,32 +29,31 @@ def stage_records(records: DataFrame, table: Table, changes: Transaction) -> tup
     Of well-formed records with the same primary key, the one that landed last is staged. Staged rows carry their
     ``line_id``; the others their origin and a ``reason``: broken, missing, unfit or superseded.
     """
-    problem = F.when(F.col("broken"), "broken").otherwise(fault(table))
-    well_formed = records.where(problem.isNull()).select(*typed_columns(table), "line_id")
+    well_formed = records.where(~F.col("broken") & is_well_formed(table)).select(*typed_columns(table), "line_id")
     if table.primary_key:
         staged = changes.replace(table, latest(well_formed, [table.primary_key], ["line_id"]))
         rejected = records.join(staged, "line_id", "left_anti")
     else:
         staged = changes.replace(table, well_formed)
-        rejected = records.where(problem.isNotNull())
-    reason = F.coalesce(problem, F.lit("superseded")).alias("reason")
-    return staged, changes.replace(quarantine_of(table), rejected.select(*ORIGIN, reason))
+        rejected = records.where(F.col("broken") | is_ill_formed(table))
+    reason = F.when(F.col("broken"), "broken").when(is_ill_formed(table), fault(table)).otherwise("superseded")
+    return staged, changes.replace(quarantine_of(table), rejected.select(*ORIGIN, reason.alias("reason")))
 
 
 def well_formed_messages(feed: DataFrame) -> DataFrame:
     """The feed's well-formed messages as typed order lines, with ``sent_at`` and ``feed_id``."""
-    return feed.where(fault(STG_ORDERS).isNull()).select(*typed_columns(STG_ORDERS), *MESSAGE_ORDER)
+    return feed.where(is_well_formed(STG_ORDERS)).select(*typed_columns(STG_ORDERS), *MESSAGE_ORDER)
 
 
-def refused_messages(feed: DataFrame, rejection: Column | None = None) -> DataFrame:
+def refused_messages(feed: DataFrame, rejections: Mapping[str, str] | None = None) -> DataFrame:
     """The other messages, unchanged and once each, with a ``reason``: missing or unfit.
 
-    ``rejection`` may give further reasons, judged on the typed line.
+    ``rejections`` may refuse well-formed messages too, by conditions on the typed line.
     """
-    judged = feed.select(F.struct("*").alias("message"), fault(STG_ORDERS).alias("reason"), *typed_columns(STG_ORDERS))
-    if rejection is not None:
-        judged = judged.withColumn("reason", F.coalesce("reason", rejection))
-    return judged.where("reason IS NOT NULL").select("message.*", "reason").distinct()
+    typed = feed.select(F.struct("*").alias("message"), *typed_columns(STG_ORDERS))
+    judged = typed.select("message.*", rejection(rejections or {}).alias("reason"))
+    refused = judged.where(is_ill_formed(STG_ORDERS) | F.isnotnull("reason")).distinct()
+    return refused.withColumn("reason", F.when(is_ill_formed(STG_ORDERS), fault(STG_ORDERS)).otherwise(F.col("reason")))
 
 
 def current_lines(feed: DataFrame, columns: Sequence[str] = tuple(STG_ORDERS.columns)) -> DataFrame:

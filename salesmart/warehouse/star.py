@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import date_id, in_leap_year
 from salesmart.model import CUSTOMER_DIM, DIMENSIONS, GEO_DIM, PRODUCT_DIM, SALES_FACT, SHIPPING_DIM, Table
 from salesmart.operators.keys import key_new_members, lowest_keys
-from salesmart.operators.numbering import number_rows
+from salesmart.operators.numbering import number_by_id
 from salesmart.operators.relational import latest, lookup
 from salesmart.storage.scratch import checkpoint
 from salesmart.storage.store import Snapshot
@@ -117,7 +117,7 @@ def resolve_keys(lines: DataFrame, dimensions: Mapping[Table, DataFrame]) -> Dat
 def build_facts(lines: DataFrame, dimensions: Mapping[Table, DataFrame], first_sales_id: int = 1) -> DataFrame:
     """One fact per line, numbered in ``row_id`` order. Lines are narrowed to their keys before they are sorted."""
     narrow = resolve_keys(lines, dimensions).select("row_id", *SALES_FACT.columns[1:])
-    return number_rows(narrow, ["row_id"], "sales_id", first_sales_id).drop("row_id")
+    return number_by_id(narrow, lines.select("row_id"), "sales_id", first_sales_id).drop("row_id")
 
 
 def upsert_customers(stored: DataFrame, lines: DataFrame) -> DataFrame:

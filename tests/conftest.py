@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from salesmart.session import session_builder
+from tests.rows import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +34,13 @@ def sample() -> str:
 @pytest.fixture(scope="session")
 def small_sample() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), files=3, **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
