@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import day_of, is_real_day
 from salesmart.functions.money import or_zero, ratio, sales_total
 from salesmart.operators.components import connected_components
+from salesmart.operators.joins import lookup
 from salesmart.operators.quantiles import exact_quantiles
-from salesmart.operators.relational import lookup
 from salesmart.storage.scratch import checkpoint, materialize
 
 
@@ -81,7 +81,7 @@ def cohort_retention(facts: DataFrame, customers: DataFrame) -> DataFrame:
 def _links_to_first(records: DataFrame, shared: list[str]) -> DataFrame:
     """Link each record to the first with the same ``shared`` values: n links per group in place of all pairs."""
     groups = records.groupBy(*shared).agg(F.min("cust_id").alias("first"), F.count("*").alias("size"))
-    return lookup(records, groups.where("size > 1"), shared, "inner").select("cust_id", "first")
+    return lookup(records, groups.where("size > 1"), shared, "inner", spread_by="cust_id").select("cust_id", "first")
 
 
 def resolve_identities(customers: DataFrame, facts: DataFrame) -> DataFrame:
@@ -92,15 +92,13 @@ def resolve_identities(customers: DataFrame, facts: DataFrame) -> DataFrame:
     """
     named = customers.select("cust_id", F.lower(F.trim("customer_name")).alias("name"))
     shared_names = named.groupBy("name").count().where("count > 1").select("name")
-    namesakes = materialize(lookup(named, shared_names, ["name"], "left_semi"))
-    located = facts.select("cust_id", "geo_id").dropna()
-    visits = checkpoint(lookup(located, namesakes, ["cust_id"], "inner").distinct())
+    namesakes = materialize(lookup(named, shared_names, "name", "left_semi", spread_by="cust_id"))
+    their_facts = lookup(facts.where("geo_id IS NOT NULL"), namesakes, "cust_id", "inner", spread_by="sales_id")
+    visits = materialize(their_facts.select("cust_id", "name", "geo_id").distinct())
     links = _links_to_first(customers, ["customer_id"]).union(_links_to_first(visits, ["name", "geo_id"]))
 
     followers = connected_components(links).toDF("cust_id", "master_cust_id")
-    return (
-        customers.join(followers, "cust_id", "left")
-        .select("cust_id", F.coalesce("master_cust_id", "cust_id").alias("master_cust_id"))
-        .transform(lookup, followers.groupBy("master_cust_id").count(), ["master_cust_id"])
-        .select("cust_id", "master_cust_id", (or_zero("count") + 1).alias("group_size"))
-    )
+    master = F.coalesce("master_cust_id", "cust_id").alias("master_cust_id")
+    records = customers.join(followers, "cust_id", "left").select("cust_id", master)
+    sized = lookup(records, followers.groupBy("master_cust_id").count(), "master_cust_id", "left", spread_by="cust_id")
+    return sized.select("cust_id", "master_cust_id", (or_zero("count") + 1).alias("group_size"))

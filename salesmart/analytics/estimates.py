@@ -8,8 +8,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.analytics.products import with_products
 from salesmart.operators.quantiles import cumulate, sketched_percentiles
-from salesmart.warehouse.reports import rollup_level
+from salesmart.warehouse.reports import rollup_level, with_cities
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
@@ -20,7 +21,7 @@ _SKETCH_BITS = 14
 def distinct_orders(facts: DataFrame, places: DataFrame) -> DataFrame:
     """Estimated distinct orders and customers per state, and by merging those sketches, per country and overall."""
     states = (
-        facts.join(places, "geo_id")
+        with_cities(facts, places)
         .groupBy("country", "state")
         .agg(
             F.count("*").alias("lines"),
@@ -42,7 +43,8 @@ def distinct_orders(facts: DataFrame, places: DataFrame) -> DataFrame:
 
 def profit_percentiles(facts: DataFrame, products: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Per category, line profits that lie within a twentieth of a percentile of the given ones."""
-    found = sketched_percentiles(facts.join(products, "prod_id"), ["category"], "profit", percentiles)
+    lines = with_products(facts, products, "category")
+    found = sketched_percentiles(lines, "sales_id", ["category"], "profit", percentiles)
     return found.toDF("category", "percentile", "line_count", "approx_profit")
 
 

@@ -10,17 +10,23 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import is_real_day, month_of, year_of
 from salesmart.functions.money import money_totals, or_zero, profit_total, ratio, sales_total
 from salesmart.operators.itemsets import frequent_sets, pair_lift
+from salesmart.operators.joins import lookup
 from salesmart.operators.numbering import running_total
 from salesmart.operators.quantiles import exact_quantiles
-from salesmart.operators.relational import lookup, top_per_group
+from salesmart.operators.relational import top_per_group
 from salesmart.storage.scratch import materialize
+from salesmart.warehouse.star import with_dimensions
+
+
+def with_products(facts: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:
+    """The facts that have a known product, with these attributes of it."""
+    return with_dimensions(facts, products.select("prod_id", *attributes))
 
 
 def monthly_sales(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, sales and profit per category and month of ordering. Facts without a real order day are left out."""
     return (
-        facts.where(is_real_day("order_date_id"))
-        .join(products, "prod_id")
+        with_products(facts.where(is_real_day("order_date_id")), products, "category")
         .groupBy("category", year_of("order_date_id").alias("year"), month_of("order_date_id").alias("month"))
         .agg(F.count("*").alias("line_count"), *money_totals())
     )
@@ -46,7 +52,7 @@ def returned_orders(flags: DataFrame) -> DataFrame:
 def returns_by_category(facts: DataFrame, products: DataFrame, flags: DataFrame) -> DataFrame:
     """Return rates, and sales and profit net of returns, per subcategory. An order comes back with all its lines."""
     group = ["category", "sub_category"]
-    orders = facts.join(products, "prod_id").groupBy(*group, "order_id").agg(*money_totals())
+    orders = with_products(facts, products, *group).groupBy(*group, "order_id").agg(*money_totals())
     came_back = F.isnotnull("returned")
     return (
         orders.join(returned_orders(flags), "order_id", "left")
@@ -65,7 +71,7 @@ def returns_by_category(facts: DataFrame, products: DataFrame, flags: DataFrame)
 def discount_profitability(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, loss-making lines, sales, profit and margin per category and discount."""
     return (
-        facts.join(products, "prod_id")
+        with_products(facts, products, "category")
         .groupBy("category", "discount")
         .agg(F.count("*").alias("line_count"), F.count_if(F.col("profit") < 0).alias("loss_lines"), *money_totals())
         .withColumn("margin", ratio("total_profit", "total_sales"))
@@ -75,7 +81,8 @@ def discount_profitability(facts: DataFrame, products: DataFrame) -> DataFrame:
 def top_products_per_state(facts: DataFrame, products: DataFrame, places: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` products with the highest sales in each state, ties going to the lower ``product_id``."""
     state = ["country", "state"]
-    sold = facts.join(products, "prod_id").join(places, "geo_id").groupBy(*state, "product_id").agg(*money_totals())
+    lines = with_dimensions(facts, products.select("prod_id", "product_id"), places.select("geo_id", *state))
+    sold = lines.groupBy(*state, "product_id").agg(*money_totals())
     best = top_per_group(sold, state, [F.desc("total_sales"), "product_id"], k)
     return best.select(*state, "position", "product_id", "total_sales", "total_profit")
 
@@ -97,19 +104,19 @@ def abc_classes(facts: DataFrame, products: DataFrame, a_percent: int = 80, b_pe
 
 def profit_outliers(facts: DataFrame, products: DataFrame, fence: int = 3) -> DataFrame:
     """The facts whose profit lies more than ``fence`` interquartile ranges outside their subcategory's quartiles."""
-    lines = facts.join(products, "prod_id").select("sales_id", "sub_category", "profit")
+    lines = with_products(facts, products, "sub_category").select("sales_id", "sub_category", "profit")
     quartiles = exact_quantiles(lines, ["sub_category"], "profit", {"q1": Fraction(1, 4), "q3": Fraction(3, 4)})
     reach = (F.col("q3") - F.col("q1")) * fence
     fences = materialize(quartiles.withColumns({"low": F.col("q1") - reach, "high": F.col("q3") + reach}))
     return (
-        lines.join(fences, "sub_category")
+        lookup(lines, fences, "sub_category", "inner", spread_by="sales_id")
         .where("profit < low OR profit > high")
         .selectExpr(*lines.columns, "q1", "q3", "if(profit < low, 'low', 'high') AS side")
     )
 
 
 def _baskets(facts: DataFrame, products: DataFrame) -> DataFrame:
-    return facts.join(products, "prod_id").selectExpr("order_id AS basket", "product_id AS item")
+    return with_products(facts, products, "product_id").selectExpr("order_id AS basket", "product_id AS item")
 
 
 def product_pairs(facts: DataFrame, products: DataFrame) -> DataFrame:

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.relational import lookup
-from salesmart.storage.scratch import checkpoint
+from salesmart.functions.money import or_zero
+from salesmart.operators.joins import lookup_all
+from salesmart.storage.scratch import materialize
+from salesmart.warehouse.star import with_dimensions
 
 # How many lines' worth of trust the broader estimate gets.
 PRIOR_LINES = 2
@@ -24,27 +26,28 @@ def _undiscounted() -> Column:
     return F.expr("double(sales) / (1 - if(discount >= 0 AND discount < 1, double(discount), 0))")
 
 
-def _drawn_towards(prior: Column | float) -> Column:
-    return (F.coalesce("share_sum", F.lit(0)) + prior * PRIOR_LINES) / (F.coalesce("lines", F.lit(0)) + PRIOR_LINES)
+def _drawn_towards(prior: Column | float, evidence: str) -> Column:
+    total, lines = (or_zero(f"{evidence}.{name}") for name in ("total", "lines"))
+    return (total + prior * PRIOR_LINES) / (lines + PRIOR_LINES)
 
 
 def train(facts: DataFrame, products: DataFrame) -> DataFrame:
     """The ``cost_share`` of every ``prod_id``, and under a null key the share for unknown products."""
     share = F.try_divide(F.expr("double(sales) - double(cast(profit AS decimal(10,4)))"), _undiscounted())
-    evidence = checkpoint(
+    per_key = (
         facts.select("prod_id", share.alias("share"))
         .where(F.col("share").between(*BELIEVABLE_COST_SHARE))
         .groupBy("prod_id")
-        .agg(F.sum("share").alias("share_sum"), F.count("*").alias("lines"))
+        .agg(F.sum("share").alias("total"), F.count("*").alias("lines"))
     )
-    totals = F.sum("share_sum").alias("share_sum"), F.sum("lines").alias("lines")
-    overall = evidence.agg(*totals).select(_drawn_towards(1.0)).first()[0]
-
-    known = evidence.join(products, "prod_id")
-    model = products.select("prod_id", "product_id", "sub_category", F.lit(overall).alias("cost_share"))
-    for level in "sub_category", "product_id":
-        model = lookup(model, known.groupBy(level).agg(*totals), [level])
-        model = model.withColumn("cost_share", _drawn_towards(F.col("cost_share"))).drop(level, "share_sum", "lines")
+    levels = ["sub_category", "product_id"]
+    known = materialize(products.select("prod_id", *levels).join(per_key, "prod_id", "left"))
+    evidence = F.struct(F.sum("total").alias("total"), F.sum("lines").alias("lines"))
+    overall = known.agg(evidence.alias("everything")).select(_drawn_towards(1.0, "everything")).first()[0]
+
+    pooled = {level: known.groupBy(level).agg(evidence.alias(f"of_{level}")) for level in levels}
+    cost_share = _drawn_towards(_drawn_towards(overall, "of_sub_category"), "of_product_id")
+    model = lookup_all(known, pooled, "left", spread_by="prod_id").select("prod_id", cost_share.alias("cost_share"))
     return model.union(facts.sparkSession.range(1, numPartitions=1).select(F.lit(None), F.lit(overall)))
 
 
@@ -52,6 +55,6 @@ def predict(facts: DataFrame, model: DataFrame) -> DataFrame:
     """The facts with a ``predicted_profit`` that never looks at their own profit."""
     fallback = model.where("prod_id IS NULL").first().cost_share
     cost = _undiscounted() * F.coalesce("cost_share", F.lit(fallback))
-    return facts.join(model, "prod_id", "left").select(
+    return with_dimensions(facts, model, how="left").select(
         *facts.columns, (F.col("sales").cast("double") - cost).alias("predicted_profit")
     )

@@ -14,6 +14,7 @@ from salesmart.analytics.products import returned_orders
 from salesmart.functions.dates import day_of
 from salesmart.storage import files
 from salesmart.warehouse.audit import category_distribution
+from salesmart.warehouse.star import with_dimensions
 
 # The largest categories get a feature each; together, all others are what these leave over.
 NAMED_CATEGORIES = 20
@@ -29,7 +30,7 @@ def main_categories(products: DataFrame) -> list[str]:
 def describe_orders(facts: DataFrame, products: DataFrame, flags: DataFrame, categories: list[str]) -> DataFrame:
     """One row per order: its ``last_date_id``, its ``features``, and whether it was ``returned``."""
     wait = F.datediff(day_of("ship_date_id"), day_of("order_date_id"))
-    lines = facts.join(products, "prod_id", "left")
+    lines = with_dimensions(facts, products.select("prod_id", "category"), how="left")
     features = [
         F.expr("avg(least(greatest(double(discount), 0), 1))"),
         F.log(F.count("*")),

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import or_zero
+from salesmart.operators.joins import lookup
 from salesmart.operators.numbering import number_rows
 from salesmart.operators.relational import top_per_group
 from salesmart.session import together
@@ -63,7 +64,7 @@ def recommend(purchases: DataFrame, k: int = 10, groups: int = 12, seed: int = 1
         spark, lambda: materialize(taste_groups(purchases, popularity, groups, seed)), popularity.count
     )
 
-    insiders = purchases.join(tastes, "cust_id").groupBy("taste", "product_id").count()
+    insiders = lookup(purchases, tastes, "cust_id", "inner", spread_by="product_id").groupBy("taste", "product_id").count()
     scores = (
         popularity.withColumn("taste", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
         .join(insiders, ["taste", "product_id"], "left")
@@ -81,5 +82,6 @@ def recommend(purchases: DataFrame, k: int = 10, groups: int = 12, seed: int = 1
     places = blocks.repartition("cust_id", "block").selectExpr(
         "cust_id", f"explode(sequence(block, least(block + {_BLOCK - 1}, last))) AS place"
     )
-    unowned = places.join(rankings, "place").join(purchases, ["cust_id", "product_id"], "left_anti")
+    candidates = lookup(places, rankings, "place", "inner", spread_by="cust_id")
+    unowned = candidates.join(purchases, ["cust_id", "product_id"], "left_anti")
     return top_per_group(unowned, ["cust_id"], ["place"], k).select("cust_id", "position", "product_id", "score")

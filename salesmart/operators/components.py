@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.relational import lookup
-from salesmart.storage.scratch import checkpoint
+from salesmart.operators.joins import lookup
+from salesmart.storage.scratch import materialize
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _with_lowest(edges: DataFrame) -> DataFrame:
     """Each edge with the ``lowest`` of its node and all that node's neighbours."""
-    return lookup(edges, edges.groupBy("node").agg(F.least(F.min("neighbour"), "node").alias("lowest")), ["node"])
+    lowest = edges.groupBy("node").agg(F.least(F.min("neighbour"), "node").alias("lowest"))
+    return lookup(edges, lowest, "node", "inner", spread_by="neighbour")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -44,7 +45,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     The lowest node of a component has no row of its own.
     """
     pairs = links.toDF("a", "b").where("a != b")
-    edges = checkpoint(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour").distinct())
+    edges = materialize(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour").distinct())
     while not _all_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)).distinct())
+        for step in _large_star, _small_star:
+            edges = materialize(step(edges).distinct())
     return edges.withColumnRenamed("neighbour", "component")

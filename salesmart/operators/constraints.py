@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.fields import is_missing, is_unfit
 from salesmart.model import TEXT, Table
+from salesmart.operators.joins import lookup
 from salesmart.operators.relational import figures, union_all
 from salesmart.storage.scratch import materialize
 
@@ -74,9 +75,10 @@ def key_usage(child: DataFrame, parent_keys: Mapping[str, DataFrame]) -> DataFra
 def check_foreign_keys(child: DataFrame, parent_keys: Mapping[str, DataFrame], keep: Sequence[str]) -> DataFrame:
     """One row per child row and non-null foreign key without a parent: ``keep``, ``column_name``, ``missing_key``.
 
-    The child is joined to the missing keys, which are normally few, and never to the parents themselves.
+    ``keep`` starts with the child's own key. The child is joined to the missing keys, which are normally few, and
+    never to the parents themselves.
     """
     usage = key_usage(child, parent_keys).where("definitions = 0 AND key IS NOT NULL")
     missing = materialize(usage.selectExpr("column_name", "key AS missing_key"))
     uses = child.unpivot(list(keep), list(parent_keys), "column_name", "missing_key")
-    return uses.join(missing, ["column_name", "missing_key"], "left_semi").select(*keep, "column_name", "missing_key")
+    return lookup(uses, missing, ["column_name", "missing_key"], "left_semi", spread_by=keep[0]).select(uses.columns)

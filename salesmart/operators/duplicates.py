@@ -7,37 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.operators.relational import lookup
-
-# A group of more than about this many equal rows is a crowd, which is kept out of the shuffle.
-CROWD_SIZE = 2000
-# Only the largest crowds are singled out. Any other holds too small a share of the table to hold up a task.
-MAX_CROWDS = 10_000
-_SAMPLED_SHARE = 0.01
-
-
-def _crowds(hashed: DataFrame) -> list[int]:
-    """The hashes of the crowds, spotted in a sample. They decide the route that rows take, never the result."""
-    sampled = hashed.sample(_SAMPLED_SHARE, seed=0).groupBy("_hash").count()
-    largest = sampled.where(F.col("count") > CROWD_SIZE * _SAMPLED_SHARE).orderBy(F.desc("count")).take(MAX_CROWDS)
-    return [row["_hash"] for row in largest]
+from salesmart.operators.joins import hot_keys
 
 
 def mark_copies(rows: DataFrame, key: str, alike: Sequence[str] | None = None, nulls_equal: bool = True) -> DataFrame:
     """Add ``duplicate_of``: the lowest ``key`` among the rows equal in ``alike``, or null for that first row itself.
 
-    ``alike`` defaults to all other columns, and is always compared in full. The table is shuffled once, by a hash of
-    those columns. Crowds stay where they are: their first rows are found by aggregation and broadcast back.
+    ``alike`` defaults to all other columns, and is always compared in full. The table is shuffled once. Rows with very
+    many copies stay out of that shuffle: their first rows, at most ``MAX_HOT_KEYS``, are aggregated and broadcast back.
     """
     alike = list(alike or (name for name in rows.columns if name != key))
-    hashed = rows.withColumn("_hash", F.xxhash64(*alike))
-    first_of_group = F.min(key).over(Window.partitionBy("_hash", *alike))
-    if crowds := _crowds(hashed):
-        in_crowd = F.col("_hash").isin(crowds)
-        firsts = hashed.where(in_crowd).groupBy(*alike).agg(F.min(key).alias("_first"))
-        crowded = lookup(hashed.where(in_crowd), F.broadcast(firsts), alike)
-        marked = hashed.where(~in_crowd).withColumn("_first", first_of_group).unionByName(crowded)
+
+    def by_window(some: DataFrame) -> DataFrame:
+        # The leading hash settles nearly every comparison of the window's sort.
+        return some.withColumn("_first", F.min(key).over(Window.partitionBy(F.xxhash64(*alike), *alike)))
+
+    def by_aggregate(some: DataFrame) -> DataFrame:
+        packed = some.withColumn("_values", F.struct(*alike))
+        firsts = packed.groupBy("_values").agg(F.min(key).alias("_first"))
+        return packed.join(F.broadcast(firsts), "_values").drop("_values")
+
+    if hot := hot_keys(rows, alike):
+        is_hot = F.xxhash64(*alike).isin(list(hot))
+        marked = by_window(rows.where(~is_hot)).unionByName(by_aggregate(rows.where(is_hot)))
     else:
-        marked = hashed.withColumn("_first", first_of_group)
+        marked = by_window(rows)
     is_copy = [f"_first < `{key}`", *(f"`{name}` IS NOT NULL" for name in alike if not nulls_equal)]
     return marked.select(*rows.columns, F.expr(f"if({' AND '.join(is_copy)}, _first, NULL) AS duplicate_of"))

@@ -12,17 +12,24 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.relational import lookup, union_all
+from salesmart.operators.joins import lookup
+from salesmart.operators.relational import union_all
 from salesmart.storage.scratch import checkpoint, materialize
 
 # The most items of one basket that a task pairs up at a time.
 TILE = 256
 
 
-def _count_baskets(members: DataFrame) -> tuple[int, int]:
-    """The number of baskets, and the number of rows of the largest."""
-    baskets, largest = members.groupBy("basket").count().agg(F.count("*"), F.max("count")).first()
-    return baskets, largest or 0
+def _measured(members: DataFrame, tile: int) -> tuple[DataFrame, int, int]:
+    """The members stored, the number of baskets, and the rows of the largest. If it is oversized, no row repeats."""
+
+    def count(rows: DataFrame) -> tuple[DataFrame, int, int]:
+        rows = materialize(rows)
+        baskets, largest = rows.groupBy("basket").count().agg(F.count("*"), F.max("count")).first()
+        return rows, baskets, largest or 0
+
+    members, baskets, largest = count(members.select("basket", "item"))
+    return count(members.distinct()) if largest > tile else (members, baskets, largest)
 
 
 def _lists(members: DataFrame, *group_by: str) -> DataFrame:
@@ -39,7 +46,7 @@ def _pairs_in(lists: DataFrame) -> DataFrame:
 def _pairs_by_tile(members: DataFrame, tile: int) -> DataFrame:
     """The pairs of each basket. A large one is hashed into chunks, and each two chunks make one bounded list."""
     chunks = members.groupBy("basket").agg(F.ceil(F.count("*") / tile).alias("chunks")).where("chunks > 1")
-    chunked = lookup(members, chunks, ["basket"]).selectExpr(
+    chunked = lookup(members, materialize(chunks), "basket", "left", spread_by="item").selectExpr(
         "basket",
         "struct(item, pmod(xxhash64(item), coalesce(chunks, 1)) AS chunk) AS item",
         "explode(sequence(0, coalesce(chunks, 1) - 1)) AS other",
@@ -56,11 +63,11 @@ def _prefix_filtered_pairs(members: DataFrame, tile: int) -> DataFrame:
     expanded at all. A pair that shares two baskets still meets in the smaller one. The only basket in which it can be
     missed is the smaller of its two homes, and one lookup settles that.
     """
-    oversized = members.groupBy("basket").count().where(F.col("count") > tile)
-    homes = lookup(members, oversized, ["basket"], "inner").groupBy("item")
+    oversized = materialize(members.groupBy("basket").count().where(F.col("count") > tile))
+    homes = lookup(members, oversized, "basket", "inner", spread_by="item").groupBy("item")
     homes = materialize(homes.agg(F.max(F.struct("count", "basket")).alias("home")))
-    away = members.join(homes, "item", "left").where("NOT home.basket <=> basket").select("basket", "item")
-    listed = _pairs_by_tile(away, tile)
+    away = lookup(members, homes, "item", "left", spread_by="basket").where("NOT home.basket <=> basket")
+    listed = _pairs_by_tile(away.select("basket", "item"), tile)
     probes = (
         listed.select("a", "b")
         .distinct()
@@ -68,7 +75,7 @@ def _prefix_filtered_pairs(members: DataFrame, tile: int) -> DataFrame:
         .join(homes.toDF("b", "home_b"), "b")
         .selectExpr("least(home_a, home_b).basket AS basket", "if(home_a < home_b, b, a) AS item", "a", "b")
     )
-    return listed.unionByName(lookup(probes, members, ["basket", "item"], "left_semi").drop("item"))
+    return listed.unionByName(probes.join(members, ["basket", "item"], "left_semi").drop("item"))
 
 
 def _members_and_pairs(members: DataFrame, largest: int, tile: int) -> tuple[DataFrame, DataFrame]:
@@ -77,7 +84,6 @@ def _members_and_pairs(members: DataFrame, largest: int, tile: int) -> tuple[Dat
     The latter hold every occurrence of each pair that lies in two or more baskets, and perhaps of some other pairs.
     """
     if largest > tile:
-        members = checkpoint(members.distinct())
         return members, _prefix_filtered_pairs(members, tile)
     lists = checkpoint(_lists(members, "basket"))
     return lists.select("basket", F.explode("items").alias("item")), _pairs_in(lists)
@@ -85,14 +91,13 @@ def _members_and_pairs(members: DataFrame, largest: int, tile: int) -> tuple[Dat
 
 def pair_lift(members: DataFrame, tile: int = TILE) -> DataFrame:
     """The pairs ``a`` < ``b`` that share two or more baskets, with ``both``, ``with_a``, ``with_b`` and ``lift``."""
-    members = checkpoint(members.select("basket", "item"))
-    baskets, largest = _count_baskets(members)
+    members, baskets, largest = _measured(members, tile)
     members, occurrences = _members_and_pairs(members, largest, tile)
     singles = members.groupBy("item").count()
     pairs = occurrences.groupBy("a", "b").agg(F.count("*").alias("both")).where("both > 1")
-    for side in "a", "b":
-        pairs = lookup(pairs, singles.toDF(side, f"with_{side}"), [side])
-    return pairs.withColumn("lift", F.expr(f"double(both) * {baskets} / (double(with_a) * with_b)"))
+    counted = pairs.join(singles.toDF("a", "with_a"), "a").join(singles.toDF("b", "with_b"), "b")
+    lift = f"double(both) * {baskets} / (double(with_a) * with_b) AS lift"
+    return counted.selectExpr("a", "b", "both", "with_a", "with_b", lift)
 
 
 def frequent_sets(members: DataFrame, min_baskets: int, min_share: Fraction, tile: int = TILE) -> DataFrame:
@@ -104,12 +109,11 @@ def frequent_sets(members: DataFrame, min_baskets: int, min_share: Fraction, til
     """
     if min_baskets < 2:
         raise ValueError("A frequent set must lie in at least two baskets.")
-    members = checkpoint(members.select("basket", "item"))
-    baskets, largest = _count_baskets(members)
+    members, baskets, largest = _measured(members, tile)
     is_frequent = F.col("count") >= max(min_baskets, math.ceil(baskets * min_share))
 
-    common = members.groupBy("item").count().where(is_frequent).select("item")
-    members = lookup(members, common, ["item"], "left_semi").select("basket", F.array("item").alias("item"))
+    common = materialize(members.groupBy("item").count().where(is_frequent).select("item"))
+    members = lookup(members, common, "item", "left_semi", spread_by="basket").withColumn("item", F.array("item"))
     joined = F.array_append("a", F.element_at("b", -1))
     levels = []
     while True:
@@ -118,8 +122,7 @@ def frequent_sets(members: DataFrame, min_baskets: int, min_share: Fraction, til
         levels.append(frequent.select(joined.alias("items"), F.col("count").alias("baskets")))
         if frequent.groupBy("a").count().where("count > 1").isEmpty():
             return union_all(levels)
-        extended = occurrences.join(frequent, ["a", "b"], "left_semi")
+        extended = lookup(occurrences, frequent, ["a", "b"], "left_semi", spread_by="basket")
         members = extended.select(F.struct("basket", "a").alias("basket"), joined.alias("item"))
         if largest > tile:
-            members = checkpoint(members)
-            _, largest = _count_baskets(members)
+            members, _, largest = _measured(members, tile)

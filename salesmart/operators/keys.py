@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.joins import join_nulls_equal
 from salesmart.operators.numbering import number_rows
-from salesmart.operators.relational import lookup
 
 
 def next_key(stored: DataFrame, key: str) -> int:
@@ -27,7 +27,7 @@ def key_new_members(
     """Those of the distinct ``members`` that are not stored yet, keyed in natural key order above all stored keys."""
     if stored is None:
         return number_rows(members, natural_key, key)
-    unknown = lookup(members, stored.select(*natural_key), natural_key, "left_anti")
+    unknown = join_nulls_equal(members, stored.select(*natural_key).distinct(), natural_key, "left_anti")
     return number_rows(unknown, natural_key, key, start=next_key(stored, key))
 
 
@@ -39,5 +39,5 @@ def assign_surrogate_keys(
     new = key_new_members(members, natural_key, key, stored).select(*natural_key, key, F.lit(True).alias("is_new"))
     if stored is None:
         return new
-    known = lookup(members, lowest_keys(stored, natural_key, key), natural_key, "inner")
+    known = join_nulls_equal(members, lowest_keys(stored, natural_key, key), natural_key, "inner")
     return known.withColumn("is_new", F.lit(False)).unionByName(new)

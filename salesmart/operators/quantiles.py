@@ -8,8 +8,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.operators.joins import lookup
 from salesmart.operators.numbering import running_total
-from salesmart.operators.relational import lookup
 from salesmart.storage.scratch import materialize
 
 
@@ -33,12 +33,15 @@ def exact_quantiles(rows: DataFrame, group_by: Sequence[str], value: str, shares
     spread over as many tasks as it needs.
     """
     histogram = rows.groupBy(*group_by, value).agg(F.count("*").alias("rows"))
-    ranked = running_total(histogram, [*group_by, value], "rows")
-    extents = ranked.groupBy(*group_by).agg(
-        F.min(F.col("running_total") - F.col("rows")).alias("rows_before"), F.sum("rows").alias("group_rows")
+    ranked = running_total(histogram, [*group_by, value], "rows").withColumn("slice", F.shiftright("position", 14))
+    # A group's extent is joined back slice by slice, so that the join does not gather the group again.
+    group = Window.partitionBy(*group_by)
+    extents = ranked.groupBy(*group_by, "slice").agg(
+        F.min(F.min(F.col("running_total") - F.col("rows"))).over(group).alias("rows_before"),
+        F.sum(F.sum("rows")).over(group).alias("group_rows"),
     )
     return (
-        lookup(ranked, extents, group_by, "inner")
+        ranked.join(extents, [*group_by, "slice"])
         .withColumn("rows_through", F.col("running_total") - F.col("rows_before"))
         .groupBy(*group_by)
         .agg(*(value_at(value, share).alias(name) for name, share in shares.items()))
@@ -46,20 +49,21 @@ def exact_quantiles(rows: DataFrame, group_by: Sequence[str], value: str, shares
 
 
 def sketched_percentiles(
-    rows: DataFrame, group_by: Sequence[str], value: str, percentiles: Sequence[int], accuracy: int = 2000
+    rows: DataFrame, key: str, group_by: Sequence[str], value: str, percentiles: Sequence[int], accuracy: int = 2000
 ) -> DataFrame:
     """Per group and ``percentile``: ``group_rows``, and a ``value`` whose rank is off by at most n / accuracy.
 
     Two scans, and no shuffle of the rows. The first builds Spark's quantile sketch, which works in doubles. The second
     finds the decimals behind its estimates, and where several share one double, the one nearest the wanted rank.
+    ``key`` is a column that tells the rows apart.
     """
-    rows = rows.select(*group_by, F.col(value).alias("value"), F.col(value).cast("double").alias("rough"))
+    rows = rows.select(key, *group_by, F.col(value).alias("value"), F.col(value).cast("double").alias("rough"))
     sketch = F.percentile_approx("rough", [percentile / 100 for percentile in percentiles], accuracy)
     estimates = materialize(rows.groupBy(*group_by).agg(sketch.alias("estimates")))
 
     estimates_below = " + ".join(f"int(estimates[{index}] < rough)" for index in range(len(percentiles)))
     histogram = (
-        lookup(rows, estimates, group_by, "inner")
+        lookup(rows, estimates, group_by, "inner", spread_by=key)
         .groupBy(
             *group_by,
             F.expr(f"{estimates_below} AS gap"),
@@ -73,7 +77,7 @@ def sketched_percentiles(
     candidates = cumulate(histogram, group_by, ["gap", "value"]).withColumn("rough", F.col("value").cast("double"))
     nearest = "coalesce(min(value) FILTER (WHERE rows_through * 100 >= group_rows * percentile), max(value))"
     return (
-        lookup(candidates, wanted, [*group_by, "rough"], "inner")
+        candidates.join(wanted, [*group_by, "rough"])
         .groupBy(*group_by, "percentile", "group_rows")
         .agg(F.expr(nearest).alias("value"))
     )

@@ -1,4 +1,4 @@
-"""Joins and per-group picks that stay balanced when one key holds much of a table."""
+"""Picking rows per group, stacking tables and listing aggregates."""
 
 from __future__ import annotations
 
@@ -10,18 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a table with one row per key, a null matching a null.
-
-    There is no broadcast hint: Spark broadcasts the table if its size allows, and shuffles otherwise. In the second
-    case adaptive execution splits hot keys of ``rows``, but only if both sides come straight from a shuffle. Null-safe
-    keys ensure that, even when the table has just been grouped by the same columns.
-    """
-    renamed = {name: f"_lookup_{position}" for position, name in enumerate(on)}
-    matches = F.expr(" AND ".join(f"`{name}` <=> {other}" for name, other in renamed.items()))
-    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
-
 def top_per_group(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group with their ``position``.
 

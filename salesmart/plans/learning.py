@@ -10,6 +10,7 @@ from salesmart.learning import forecast, line_profit, order_returns, recommendat
 from salesmart.model import CUSTOMER_DIM, PRODUCT_DIM, SALES_FACT, STG_RETURNS
 from salesmart.storage.scratch import checkpoint, materialize
 from salesmart.storage.store import Store
+from salesmart.warehouse.star import with_dimensions
 
 PROFIT_MODEL = "line_profit_model"
 RETURNS_MODEL = "order_returns_model"
@@ -52,7 +53,8 @@ def recommend_products(spark: SparkSession, data_dir: str, year: int = 2023, k:
     """Recommend to each customer products that they have not bought and that customers of similar taste have."""
     facts, customers, products = Store(spark, data_dir).read_all(SALES_FACT, CUSTOMER_DIM, PRODUCT_DIM)
     history = facts.where(before_year("order_date_id", year))
-    return recommendations.recommend(history.join(customers, "cust_id", "left_semi").join(products, "prod_id"), k)
+    purchases = with_dimensions(history, customers.select("cust_id"), products.select("prod_id", "product_id"))
+    return recommendations.recommend(purchases, k)
 
 
 def forecast_category_sales(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:

@@ -9,7 +9,6 @@ from salesmart.storage.scratch import checkpoint
 from salesmart.storage.store import Store
 from salesmart.warehouse import geography_refresh, reports
 from salesmart.warehouse.publishing import export_report
-from salesmart.warehouse.star import current_customers
 
 
 def _as_session_view(name: str, report: DataFrame) -> DataFrame:
@@ -33,8 +32,8 @@ def customers_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customers_summary_with_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer report with the segment of each customer's latest staged line; also a session view."""
-    staged, *tables = Store(spark, data_dir).read_all(STG_ORDERS, SALES_FACT, CUSTOMER_DIM, GEO_DIM)
-    report = reports.with_segments(reports.customers_summary(*tables), current_customers(staged, "segment"))
+    staged, facts, customers, places = Store(spark, data_dir).read_all(STG_ORDERS, SALES_FACT, CUSTOMER_DIM, GEO_DIM)
+    report = reports.with_segments(reports.customers_summary(facts, customers, places), customers, staged)
     return _as_session_view("customers_summary_with_segment", report)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.fields import MISSING, UNFIT, fault, is_ill_formed, typed_columns
 from salesmart.functions.money import money_totals, or_zero, sales_total
 from salesmart.model import STG_ORDERS
+from salesmart.operators.joins import lookup
 from salesmart.storage.scratch import materialize
 from salesmart.storage.store import Transaction
 from salesmart.streaming.lines import append_unseen, upsert_lines
@@ -62,7 +63,8 @@ def update_daily_sales(batch: DataFrame, changes: Transaction) -> None:
     had = F.lit(0)
     if earlier is not None:
         touched = materialize(touched)
-        touched = touched.join(earlier.join(touched, order, "left_semi").groupBy(*order).count(), order, "left")
+        their_lines = lookup(earlier, touched.select(order), order, "left_semi", spread_by="row_id")
+        touched = touched.join(their_lines.groupBy(*order).count(), order, "left")
         had = or_zero("count")
     order_count = (had + F.col("line_count") > 0).cast("int") - (had > 0).cast("int")
     deltas = touched.select(*group, "line_count", order_count.alias("order_count"), "total_sales", "total_profit")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from salesmart.operators.joins import lookup
 from salesmart.operators.relational import union_all
 from salesmart.session import together
 from salesmart.storage.store import Transaction
@@ -37,9 +38,10 @@ def update_returned_lines(batch: DataFrame, changes: Transaction) -> None:
     )
 
     def of_orders(rows: DataFrame, keys: DataFrame) -> DataFrame:
-        return rows.join(keys, "order_id", "left_semi")
+        return lookup(rows, keys, "order_id", "left_semi", spread_by="row_id")
 
     matches = [of_orders(new_lines, new_orders)]
     if not is_first:
-        matches += [of_orders(earlier_lines, new_orders), of_orders(new_lines, of_orders(earlier_orders, new_lines))]
+        flagged_before = earlier_orders.join(new_lines.select("order_id").distinct(), "order_id", "left_semi")
+        matches += [of_orders(earlier_lines, new_orders), of_orders(new_lines, flagged_before)]
     changes.append(RETURNED_LINES, union_all(matches).select(_LINE))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from salesmart.model import GEO_DIM
 from salesmart.operators.duplicates import mark_copies
 from salesmart.operators.profiling import most_frequent
-from salesmart.operators.relational import lookup
 from salesmart.storage.scratch import checkpoint
 from salesmart.storage.store import Transaction
 
@@ -78,4 +77,4 @@ def standard_city_names(lines: DataFrame) -> DataFrame:
     spellings = checkpoint(counted.withColumn("folded", folded))
     alike = ["country", "state", "folded"]
     standards = spellings.groupBy(*alike).agg(most_frequent("city", "line_count").alias("standard_city"))
-    return lookup(spellings, standards, alike).drop("folded")
+    return spellings.join(standards, alike).drop("folded")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.model import PROFIT, SALES
+from salesmart.operators.joins import lookup
 from salesmart.operators.profiling import most_frequent
 from salesmart.storage.scratch import materialize
 
@@ -52,7 +53,7 @@ def correct_financials(lines: DataFrame, min_lines: int = 3, max_factor: int = 5
     """
     prices = materialize(price_list(lines, min_lines, max_factor))
     expected = F.when(F.expr(_PRICEABLE), F.expr("list_price * quantity * (1 - discount)")).try_cast(SALES)
-    priced = lines.join(prices, "product_id", "left").withColumns(
+    priced = lookup(lines, prices, "product_id", "left", spread_by="row_id").withColumns(
         {"original_sales": F.col("sales"), "original_profit": F.col("profit"), "expected": F.nullifzero(expected)}
     )
 

@@ -13,7 +13,7 @@ from salesmart.functions.money import exact_mean, money_totals, profit_total
 from salesmart.session import together
 from salesmart.storage.scratch import checkpoint
 from salesmart.storage.store import Transaction
-from salesmart.warehouse.reports import PLACE_HIERARCHY
+from salesmart.warehouse.reports import PLACE_HIERARCHY, with_cities
 
 REPORT = "geography_report"
 COVERED_ORDERS = "geography_report_orders"
@@ -40,7 +40,7 @@ def _add_up(contributions: DataFrame) -> DataFrame:
 
 def create_report(facts: DataFrame, places: DataFrame, changes: Transaction) -> None:
     """Store the report over the facts with a known location. Every order of the fact table counts as covered."""
-    report = _add_up(_per_order(facts.join(places, "geo_id")).withColumn("is_new", F.lit(True)))
+    report = _add_up(_per_order(with_cities(facts, places)).withColumn("is_new", F.lit(True)))
     together(
         changes.spark,
         lambda: changes.replace(REPORT, report),

@@ -17,7 +17,7 @@ from salesmart.operators.relational import figures, union_all
 from salesmart.session import for_each, together
 from salesmart.storage.store import Transaction
 from salesmart.warehouse.staging import quarantine_of
-from salesmart.warehouse.star import Star
+from salesmart.warehouse.star import Star, with_dimensions
 
 DATE_IDS = ["order_date_id", "ship_date_id"]
 
@@ -100,9 +100,9 @@ def enforce_constraints(star: Star, changes: Transaction) -> DataFrame:
 
     for_each(changes.spark, DIMENSIONS, admit_dimension)
 
-    facts, keys = star.facts, [table.primary_key for table in DIMENSIONS]
-    for table, key in zip(DIMENSIONS, keys):
-        facts = facts.join(changes.read(table).select(key, F.lit(True).alias(f"known_{key}")), key, "left")
+    keys = [table.primary_key for table in DIMENSIONS]
+    accepted = (changes.read(table).selectExpr(key, f"true AS known_{key}") for table, key in zip(DIMENSIONS, keys))
+    facts = with_dimensions(star.facts, *accepted, how="left")
     first_fault = F.coalesce(
         *(F.when(F.isnull(key), F.lit(["not_null", key])) for key in keys),
         *(F.when(F.isnull(f"known_{key}"), F.lit(["foreign_key", key])) for key in keys),
@@ -134,19 +134,17 @@ def merge_members(star: Star, changes: Transaction) -> DataFrame:
     """
     removed = for_each(changes.spark, DIMENSIONS, lambda table: remove_copies(star[table], table, changes))
 
-    facts = star.facts
-    for table in DIMENSIONS:
-        key = table.primary_key
-        moves = removed[table].select(key, "duplicate_of")
-        facts = facts.join(moves, key, "left").withColumn(key, F.coalesce("duplicate_of", key)).drop("duplicate_of")
+    keys = [table.primary_key for table in DIMENSIONS]
+    moves = (removed[table].selectExpr(key, f"duplicate_of AS kept_{key}") for table, key in zip(DIMENSIONS, keys))
+    facts = with_dimensions(star.facts, *moves, how="left").withColumns({key: F.coalesce(f"kept_{key}", key) for key in keys})
     assert_same_totals(star.facts, changes.replace(SALES_FACT, facts.select(SALES_FACT.columns)))
 
     merges = union_all(
         rows.selectExpr(f"'{table}' AS table_name", f"{table.primary_key} AS old_key", "duplicate_of AS kept_key")
         for table, rows in removed.items()
     )
-    keys = [F.col(table.primary_key).alias(table.name) for table in DIMENSIONS]
-    uses = star.facts.unpivot([], keys, "table_name", "old_key").groupBy("table_name", "old_key").count()
+    by_table = [F.col(table.primary_key).alias(table.name) for table in DIMENSIONS]
+    uses = star.facts.unpivot([], by_table, "table_name", "old_key").groupBy("table_name", "old_key").count()
     return merges.join(uses, ["table_name", "old_key"], "left").select(
         *merges.columns, or_zero("count").alias("facts_moved")
     )

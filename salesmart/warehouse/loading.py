@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from salesmart.model import CALENDAR_DIM, DIMENSIONS, SALES_FACT, STG_ORDERS, Table
+from salesmart.operators.joins import lookup
 from salesmart.operators.keys import next_key
-from salesmart.operators.relational import lookup
 from salesmart.session import for_each, together
 from salesmart.storage.scratch import materialize
 from salesmart.storage.store import Snapshot, Transaction
@@ -60,7 +60,7 @@ def lines_of_new_orders(staged: DataFrame, loaded: DataFrame) -> DataFrame:
     The overlap is found on order ids alone. It is normally small, and then the wide lines are not shuffled.
     """
     overlap = staged.select("order_id").distinct().join(loaded.select("order_id").distinct(), "order_id")
-    return lookup(staged, materialize(overlap), ["order_id"], "left_anti")
+    return lookup(staged, materialize(overlap), "order_id", "left_anti", spread_by="row_id").select(staged.columns)
 
 
 def incremental_load(staged: DataFrame, changes: Transaction) -> Star:

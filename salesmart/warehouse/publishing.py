@@ -29,7 +29,7 @@ def publish_views(layer: Layer, store: Snapshot) -> None:
         layer.register(table, store)
     names = {table.name: layer.qualify(table) for table in VIEWED_TABLES}
     for name, view in VIEWS.items():
-        layer.replace_view(name, view.query.format(**names), view.comment)
+        layer.replace_view(name, view.sql(names), view.comment)
 
 
 def view_totals(layer: Layer) -> DataFrame:

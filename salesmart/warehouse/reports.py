@@ -7,12 +7,16 @@ together, which spreads a hot group over all tasks.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import exact_mean, money_totals, profit_total, ratio, sales_total
+from salesmart.model import GEO_DIM, PRODUCT_DIM, SALES_FACT, Table
+from salesmart.operators.joins import lookup
+from salesmart.warehouse.star import current_customers, with_dimensions
 
 CITY = ["city", "state", "country"]
 PLACE_HIERARCHY = ["country", "state", "city"]
@@ -20,14 +24,26 @@ PLACE_HIERARCHY = ["country", "state", "city"]
 
 @dataclass(frozen=True)
 class View:
-    """A report written in SQL, so that one definition serves both as a DataFrame and as a catalog view."""
+    """A report written in SQL, so that one definition serves both as a DataFrame and as a catalog view.
+
+    In the query, ``{lines}`` stands for the facts joined to the ``attributes`` of one dimension.
+    """
 
     query: str
+    dimension: Table
+    attributes: Sequence[str]
     comment: str
+    how: str = "inner"
+
+    def over(self, facts: DataFrame, dimension: DataFrame, **others: DataFrame) -> DataFrame:
+        """The report over DataFrames. ``others`` are the further tables that the query names."""
+        lines = with_dimensions(facts, dimension.select(self.dimension.primary_key, *self.attributes), how=self.how)
+        return facts.sparkSession.sql(self.query, lines=lines, **others)
 
-    def over(self, **tables: DataFrame) -> DataFrame:
-        """The report over DataFrames, given under the table names that the query has in braces."""
-        return next(iter(tables.values())).sparkSession.sql(self.query, **tables)
+    def sql(self, names: Mapping[str, str]) -> str:
+        """The report over catalog tables, given the catalog name of each."""
+        join = f"{self.how.upper()} JOIN {names[self.dimension.name]} USING ({self.dimension.primary_key})"
+        return self.query.format(lines=f"{names[SALES_FACT.name]} {join}", **names)
 
 
 _SALES = "sum(cast(sales AS decimal(38,4)))"
@@ -43,23 +59,29 @@ CUSTOMERS_SUMMARY = View(
     WITH purchases AS (
         SELECT cust_id, city, state, country, count(DISTINCT order_id) AS orders,
                {_SALES} AS total_sales, {_PROFIT} AS total_profit
-        FROM {{sales_fact}} LEFT JOIN {{geo_dim}} USING (geo_id)
-        GROUP BY ALL
+        FROM {{lines}} GROUP BY ALL
     )
     SELECT cust_id, customer_id, customer_name, city, state, country,
            coalesce(orders, 0) AS total_orders, total_sales, total_profit
     FROM {{customer_dim}} LEFT JOIN purchases USING (cust_id)
     """,
+    GEO_DIM,
+    CITY,
     "Orders, sales and profit per customer and city, including customers who never bought.",
+    how="left",
 )
 
 SALES_BY_CATEGORY = View(
-    f"SELECT category, {_MEASURES} FROM {{sales_fact}} JOIN {{product_dim}} USING (prod_id) GROUP BY ALL",
+    f"SELECT category, {_MEASURES} FROM {{lines}} GROUP BY ALL",
+    PRODUCT_DIM,
+    ["category"],
     "Orders, sales, profit and mean line profit per product category.",
 )
 
 SALES_BY_GEOGRAPHY = View(
-    f"SELECT country, state, city, {_MEASURES} FROM {{sales_fact}} JOIN {{geo_dim}} USING (geo_id) GROUP BY ALL",
+    f"SELECT country, state, city, {_MEASURES} FROM {{lines}} GROUP BY ALL",
+    GEO_DIM,
+    CITY,
     "Orders, sales, profit and mean line profit per city.",
 )
 
@@ -70,24 +92,30 @@ def customers_summary(facts: DataFrame, customers: DataFrame, places: DataFrame)
     Facts without a known location share a row with a null city. A customer who never bought has one such row, with
     0 orders and null sums.
     """
-    return CUSTOMERS_SUMMARY.over(sales_fact=facts, customer_dim=customers, geo_dim=places)
+    return CUSTOMERS_SUMMARY.over(facts, places, customer_dim=customers)
 
 
-def with_segments(summary: DataFrame, segments: DataFrame) -> DataFrame:
-    """The customer report with the ``segment`` of each ``customer_id`` after the name; null if there is none."""
+def with_segments(summary: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
+    """The customer report with the ``segment`` of each customer's latest order line; null if there is none."""
+    segments = lookup(customers, current_customers(lines, "segment"), "customer_id", "inner", spread_by="cust_id")
     columns = summary.columns
-    after_name = columns.index("customer_name") + 1
-    return summary.join(segments, "customer_id", "left").select(*columns[:after_name], "segment", *columns[after_name:])
+    columns.insert(columns.index("customer_name") + 1, "segment")
+    return summary.join(segments.select("cust_id", "segment"), "cust_id", "left").select(columns)
 
 
 def sales_by_category(facts: DataFrame, products: DataFrame) -> DataFrame:
     """An order counts once in each category it touches. ``avg_profit_per_order`` is the mean per line."""
-    return SALES_BY_CATEGORY.over(sales_fact=facts, product_dim=products)
+    return SALES_BY_CATEGORY.over(facts, products)
 
 
 def sales_by_geography(facts: DataFrame, places: DataFrame) -> DataFrame:
     """An order counts once in each city it touches. ``avg_profit_per_order`` is the mean per line."""
-    return SALES_BY_GEOGRAPHY.over(sales_fact=facts, geo_dim=places)
+    return SALES_BY_GEOGRAPHY.over(facts, places)
+
+
+def with_cities(facts: DataFrame, places: DataFrame) -> DataFrame:
+    """The facts that have a known location, with its country, state and city."""
+    return with_dimensions(facts, places.select("geo_id", *PLACE_HIERARCHY))
 
 
 def sales_by_shipping_mode(facts: DataFrame, modes: DataFrame) -> DataFrame:
@@ -133,7 +161,7 @@ def geography_rollup(facts: DataFrame, places: DataFrame) -> DataFrame:
     level, to the first city it touches there. Those credits add up, so the rollup runs over cities. The window that
     hands them out sees one row per city of an order, however many lines the order has.
     """
-    visits = facts.join(places, "geo_id").groupBy("order_id", *PLACE_HIERARCHY)
+    visits = with_cities(facts, places).groupBy("order_id", *PLACE_HIERARCHY)
     visits = visits.agg(F.count("*").alias("line_count"), *money_totals())
     in_order = Window.partitionBy("order_id").orderBy("country", "state")
     new_country, new_state = (~F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in ("country", "state"))

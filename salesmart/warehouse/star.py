@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import date_id, in_leap_year
 from salesmart.model import CUSTOMER_DIM, DIMENSIONS, GEO_DIM, PRODUCT_DIM, SALES_FACT, SHIPPING_DIM, Table
+from salesmart.operators.joins import lookup, lookup_all
 from salesmart.operators.keys import key_new_members, lowest_keys
 from salesmart.operators.numbering import number_by_id
-from salesmart.operators.relational import latest, lookup
-from salesmart.storage.scratch import checkpoint
+from salesmart.operators.relational import latest
+from salesmart.storage.scratch import materialize
 from salesmart.storage.store import Snapshot
 
 # Of a customer's lines, the last by these columns says what the customer is called now.
@@ -48,10 +49,12 @@ class Star:
 
     def flatten(self) -> DataFrame:
         """Every fact with all columns of its four dimension rows."""
-        flat = self.facts
-        for table in reversed(_WIDEST_FIRST):
-            flat = flat.join(self[table], table.primary_key, "left")
-        return flat
+        return with_dimensions(self.facts, *(self[table] for table in reversed(_WIDEST_FIRST)), how="left")
+
+
+def with_dimensions(facts: DataFrame, *dimensions: DataFrame, how: str = "inner") -> DataFrame:
+    """Join the facts to dimensions, each by its first column. Pass only the columns you need, for the size check."""
+    return lookup_all(facts, {rows.columns[0]: rows for rows in dimensions}, how, spread_by="sales_id")
 
 
 def read_dimensions(store: Snapshot) -> dict[Table, DataFrame]:
@@ -107,10 +110,10 @@ def resolve_keys(lines: DataFrame, dimensions: Mapping[Table, DataFrame]) -> Dat
 
     No line is lost or multiplied: an unknown member gives a null key, and one stored twice gives its lowest key.
     """
-    keyed = lines.withColumnsRenamed(_STAR_NAMES)
-    for table in _WIDEST_FIRST:
-        keys = lowest_keys(dimensions[table], table.natural_key, table.primary_key)
-        keyed = lookup(keyed, keys, table.natural_key).drop(*table.natural_key)
+    keys = {
+        table.natural_key: lowest_keys(dimensions[table], table.natural_key, table.primary_key) for table in _WIDEST_FIRST
+    }
+    keyed = lookup_all(lines.withColumnsRenamed(_STAR_NAMES), keys, "left", spread_by="row_id", nulls_match=True)
     return keyed.withColumns({"order_date_id": date_id("order_date"), "ship_date_id": date_id("ship_date")})
 
 
@@ -122,8 +125,8 @@ def build_facts(lines: DataFrame, dimensions: Mapping[Table, DataFrame], first_s
 
 def upsert_customers(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """The customer dimension with changed names overwritten and newcomers added, and each row's ``outcome``."""
-    staged = checkpoint(members(lines, CUSTOMER_DIM))
-    named = stored.join(staged.withColumnRenamed("customer_name", "new_name"), "customer_id", "left")
+    staged = materialize(members(lines, CUSTOMER_DIM))
+    named = lookup(stored, staged.toDF("customer_id", "new_name"), "customer_id", "left", spread_by="cust_id")
     kept = named.select(
         "cust_id",
         "customer_id",
