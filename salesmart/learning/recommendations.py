@@ -49,7 +49,7 @@ def taste_groups(purchases: DataFrame, popularity: DataFrame, groups: int, seed:
         Normalizer(inputCol="weighted", outputCol="features"),
     ):
         profiles = step.transform(profiles)
-    model = KMeans(k=groups, seed=seed, maxIter=10, tol=0.01, predictionCol="taste").fit(profiles)
+    model = KMeans(k=groups, seed=seed, maxIter=10, tol=0.01, solver="row", predictionCol="taste").fit(profiles)
     return model.transform(profiles).select("cust_id", "taste", "bought")
 
 

@@ -31,5 +31,6 @@ def segment_customers(facts: DataFrame, customers: DataFrame, k: int = 5, seed:
     measures = F.expr("array(log1p(total_orders), log1p(greatest(double(total_sales), 0)), discounted_share)")
     raw = habits.withColumn("raw", array_to_vector(measures))
     points = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(raw).transform(raw)
-    model = KMeans(k=k, seed=seed, maxIter=30, tol=0.01, predictionCol="cluster").fit(points)
+    # The default block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=k, seed=seed, maxIter=30, tol=0.01, solver="row", predictionCol="cluster").fit(points)
     return model.transform(points).select(*habits.columns, "cluster")

@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 HOT_ROWS = 2000
 # Only the most frequent keys are treated as hot. Any other holds less than a thousandth of the table.
 MAX_HOT_KEYS = 1000
+# The share of rows that is read to find them.
+SAMPLED_SHARE = 0.01
 
-_SAMPLED_SHARE = 0.01
 _SALTS_PER_PARTITION = 8
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     """The ``xxhash64`` of each hot key with its count in a sample. They decide the route of rows, never a result."""
-    counts = rows.select(*key).sample(_SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(*key)).count()
-    return dict(counts.where(F.col("count") > HOT_ROWS * _SAMPLED_SHARE).orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+    counts = rows.select(*key).sample(SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(*key)).count()
+    return dict(counts.where(F.col("count") > HOT_ROWS * SAMPLED_SHARE).orderBy(F.desc("count")).take(MAX_HOT_KEYS))
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -12,7 +12,6 @@ from salesmart.model import CALENDAR_DIM, CUSTOMER_DIM, GEO_DIM, SALES_FACT, WAR
 from salesmart.operators.relational import no_rows, union_all
 from salesmart.session import for_each
 from salesmart.storage import layout
-from salesmart.storage.catalog import Layer
 from salesmart.storage.csv_export import read_csv
 from salesmart.storage.store import Store
 from salesmart.warehouse import publishing, reports
@@ -38,12 +37,7 @@ def publish_warehouse(
 
     with store.transaction() as changes:
         for_each(spark, WAREHOUSE_TABLES, lambda table: changes.replace(table, rows_of(table)))
-    layers = {"stg": Layer.create(store, "stg", stg), "dw": Layer.create(store, "dw", dw)}
-    if reset:
-        for layer in layers.values():
-            layer.reset()
-    for table in WAREHOUSE_TABLES:
-        layers[table.layer].register(table, store)
+    layers = publishing.publish_tables(store, stg, dw, reset)
     return union_all(layers[table.layer].describe(table) for table in WAREHOUSE_TABLES)
 
 
@@ -52,10 +46,14 @@ def publish_views(
 ) -> DataFrame:
     """Publish the customer, category and geography reports as described catalog views over the star where it lies.
 
-    No rows are copied. Returns the totals of each view, read through it.
+    No rows are copied, and later loads into ``output_dir`` show at once. Returns each view's totals, read through it.
     """
-    layer = Layer.create(Store(spark, output_dir), "dw", dw)
-    publishing.publish_views(layer, Store(spark, data_dir))
+    store = Store(spark, output_dir)
+    with store.transaction() as changes:
+        changes.adopt(Store(spark, data_dir), publishing.VIEWED_TABLES)
+    layer = publishing.open_layer(store, "dw", dw)
+    store.register(publishing.VIEWED_TABLES, layer)
+    publishing.publish_views(layer)
     return publishing.view_totals(layer)
 
 

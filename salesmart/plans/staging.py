@@ -53,7 +53,8 @@ def upsert_staging(spark: SparkSession, data_dir: str, output_dir: str | None =
     source = Store(spark, data_dir)
     feed = source.read(ORDER_FEED)
     with Store(spark, output_dir).transaction() as changes:
-        staged = (changes if changes.has(STG_ORDERS) else source).read(STG_ORDERS)
+        changes.adopt(source, [STG_ORDERS])
+        staged = changes.read(STG_ORDERS)
         merged, _ = together(
             spark,
             lambda: changes.replace(STG_ORDERS, staging.merge_lines(staged, materialize(staging.current_lines(feed)))),

@@ -64,8 +64,9 @@ def upsert_customer_dim(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     source = Store(spark, data_dir)
     with Store(spark, output_dir).transaction() as changes:
-        stored = (changes if changes.has(CUSTOMER_DIM) else source).read(CUSTOMER_DIM)
-        return changes.replace(CUSTOMER_DIM, star.upsert_customers(stored, source.read(STG_ORDERS)))
+        changes.adopt(source, [CUSTOMER_DIM])
+        merged = star.upsert_customers(changes.read(CUSTOMER_DIM), source.read(STG_ORDERS))
+        return changes.replace(CUSTOMER_DIM, merged)
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str, output_dir: s
     """
     source = Store(spark, data_dir)
     with Store(spark, output_dir).transaction() as changes:
-        loading.continue_from(source, (*DIMENSIONS, CALENDAR_DIM, SALES_FACT), changes)
+        changes.adopt(source, (*DIMENSIONS, CALENDAR_DIM, SALES_FACT))
         appended = loading.incremental_load(source.read(STG_ORDERS), changes)
     return appended.flatten().select(*SALES_FACT.columns, *star.MEMBER_COLUMNS)
 

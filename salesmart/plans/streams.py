@@ -14,7 +14,6 @@ from salesmart.sources.streams import read_stream
 from salesmart.storage.store import Store
 from salesmart.streaming import lines, reports, returns
 from salesmart.streaming.runner import run
-from salesmart.warehouse.loading import continue_from
 from salesmart.warehouse.star import MEMBER_COLUMNS, Star, read_dimensions
 
 
@@ -44,7 +43,7 @@ def stream_load_star(
     """
     store = Store(spark, output_dir)
     with store.transaction() as changes:
-        continue_from(Store(spark, data_dir), (*DIMENSIONS, CALENDAR_DIM), changes)
+        changes.adopt(Store(spark, data_dir), (*DIMENSIONS, CALENDAR_DIM))
     feed = read_stream(spark, data_dir, ORDER_FEED, files_per_batch)
     facts = run(feed, lines.update_star, store, SALES_FACT.name, interval)
     return Star(facts, read_dimensions(store)).flatten().select("row_id", *SALES_FACT.columns[1:], *MEMBER_COLUMNS)

@@ -5,17 +5,14 @@ Tables are registered as external, so no catalog operation here ever removes dat
 
 from __future__ import annotations
 
-import hashlib
 import posixpath
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.model import Table
-from salesmart.storage.store import Snapshot
-
-LAYER_COMMENTS = {"stg": "Staging layer: typed source data.", "dw": "Warehouse layer: the sales star and its views."}
 
 
 def _identifier(name: str) -> str:
@@ -26,30 +23,35 @@ def _literal(text: str | None) -> str:
     return "string(NULL)" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _single_location(folders: list[str]) -> str:
-    """One path for the catalog: the folder itself, or a glob pattern that lists several."""
+def _location(folders: list[str]) -> str:
+    """The one path that the catalog keeps for a table: its folder, or a glob pattern that lists several."""
     if len(folders) == 1:
-        return folders[0]
+        return _literal(folders[0])
     parent = posixpath.commonprefix(folders).rpartition("/")[0] + "/"
-    return parent + "{" + ",".join(folder.removeprefix(parent) for folder in folders) + "}"
+    return _literal(parent + "{" + ",".join(folder.removeprefix(parent) for folder in folders) + "}")
+
+
+def repoint(spark: SparkSession, name: str, folders: list[str]) -> bool:
+    """Point an external catalog table at other files. Returns false if the catalog has no table of that name."""
+    if not spark.catalog.tableExists(name):
+        return False
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} exists and is not an external table.")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {_location(folders)}")
+    return True
 
 
 @dataclass(frozen=True)
 class Layer:
-    """The catalog namespace behind the ``stg`` or the ``dw`` layer."""
+    """The catalog namespace behind the staging or the warehouse layer."""
 
     spark: SparkSession
     namespace: str
 
-    @classmethod
-    def create(cls, store: Snapshot, layer: str, namespace: str | None = None) -> Layer:
-        """Create the namespace if it is missing. Its default name is particular to the store, so two never clash."""
-        namespace = namespace or f"{layer}_{hashlib.sha256(store.root.encode()).hexdigest()[:10]}"
-        store.spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {_identifier(namespace)} COMMENT {_literal(LAYER_COMMENTS[layer])} "
-            f"LOCATION {_literal(f'{store.root}/_layers/{layer}')}"
-        )
-        return cls(store.spark, namespace)
+    def create(self, comment: str, location: str) -> None:
+        """Create the namespace unless it exists."""
+        details = f"COMMENT {_literal(comment)} LOCATION {_literal(location)}"
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(self.namespace)} {details}")
 
     def qualify(self, table: Table | str) -> str:
         """The quoted catalog name of a table or view."""
@@ -59,33 +61,22 @@ class Layer:
     def read(self, table: Table | str) -> DataFrame:
         return self.spark.table(self.qualify(table))
 
-    def reset(self) -> None:
-        """Drop every table and view of the layer. Refuses if one is a managed table, whose files would go with it."""
-        entries = [entry for entry in self.spark.catalog.listTables(_identifier(self.namespace)) if not entry.isTemporary]
-        managed = [entry.name for entry in entries if entry.tableType not in ("EXTERNAL", "VIEW")]
-        if managed:
-            raise ValueError(f"Resetting {self.namespace} would delete the data of: {', '.join(managed)}.")
-        for entry in entries:
-            self.spark.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} {self.qualify(entry.name)}")
-
-    def register(self, table: Table, store: Snapshot) -> None:
-        """Point the catalog table at the store's current files, creating it with its comments if need be."""
-        if store.has_retired_rows(table):
-            raise ValueError(f"Compact {table} first: its files still hold retired rows.")
-        name, location = self.qualify(table), _literal(_single_location(store.folders(table)))
-        if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} exists and is not an external table.")
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+    def contents(self) -> dict[str, str]:
+        """The catalog name of each table and view, with its type: MANAGED, EXTERNAL or VIEW."""
+        entries = self.spark.catalog.listTables(_identifier(self.namespace))
+        return {self.qualify(entry.name): entry.tableType for entry in entries if not entry.isTemporary}
+
+    def register(self, table: Table, folders: list[str]) -> None:
+        """Point the catalog table at these files, creating it with its schema and comments if need be."""
+        if repoint(self.spark, self.qualify(table), folders):
             return
         columns = ", ".join(
             f"{_identifier(field.name)} {field.type.simpleString()}"
             + (f" COMMENT {_literal(field.comment)}" if field.comment else "")
             for field in table.fields
         )
-        self.spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet COMMENT {_literal(table.comment)} LOCATION {location}"
-        )
+        details = f"COMMENT {_literal(table.comment)} LOCATION {_location(folders)}"
+        self.spark.sql(f"CREATE TABLE {self.qualify(table)} ({columns}) USING parquet {details}")
 
     def replace_view(self, name: str, query: str, comment: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(name)} COMMENT {_literal(comment)} AS {query}")
@@ -98,7 +89,17 @@ class Layer:
             f"""struct({_literal(table.layer)} AS layer, {_literal(table.short_name)} AS table_name,
                 {_literal(field.name)} AS column_name, {position} AS position,
                 count(*) AS row_count, count(*) - count({_identifier(field.name)}) AS null_count,
-                {_literal(table_comment)} AS table_comment, {_literal(field.metadata.get("comment"))} AS column_comment)"""
+                {_literal(table_comment)} AS table_comment,
+                {_literal(field.metadata.get("comment"))} AS column_comment)"""
             for position, field in enumerate(rows.schema, 1)
         )
         return rows.selectExpr(f"array({columns}) AS columns").select(F.inline("columns"))
+
+
+def reset_layers(spark: SparkSession, layers: Iterable[Layer]) -> None:
+    """Drop every table and view of the layers. Drops nothing if one is a managed table, whose files would go too."""
+    contents = {name: kind for layer in layers for name, kind in layer.contents().items()}
+    if managed := [name for name, kind in contents.items() if kind not in ("EXTERNAL", "VIEW")]:
+        raise ValueError(f"A reset would delete the data of {', '.join(managed)}.")
+    for name, kind in contents.items():
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import copy
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from os import PathLike
 from uuid import uuid4
@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from salesmart.model import Table
 from salesmart.storage import files
+from salesmart.storage.catalog import Layer, repoint
 from salesmart.storage.scratch import scratch_folder
 
 _SIDE = "split_side"
@@ -36,6 +37,10 @@ class Snapshot:
         self.root = root
         self.manifest = manifest
 
+    def names(self) -> list[str]:
+        """The tables, exports and models that jobs have written."""
+        return sorted(self.manifest["tables"])
+
     def has(self, table: Table | str) -> bool:
         return str(table) in self.manifest["tables"] or files.exists(self.spark, f"{self.root}/{table}.parquet")
 
@@ -50,8 +55,8 @@ class Snapshot:
 
     def fragmented_tables(self, folders: int) -> list[str]:
         """The tables that are spread over more than this many folders."""
-        tables = self.manifest["tables"]
-        return [name for name in tables if len(self.folders(name)) > folders and name not in map(_retired, tables)]
+        key_lists = set(map(_retired, self.names()))
+        return [name for name in self.names() if name not in key_lists and len(self.folders(name)) > folders]
 
     def read(self, table: Table | str) -> DataFrame:
         """The table's rows, with its declared schema or else the schema it was written with."""
@@ -120,11 +125,13 @@ class Transaction(Snapshot):
         """Rewrite the table as one folder without its retired rows."""
         self.replace(table, self.read(str(table)))
 
-    def adopt(self, table: Table, source: Snapshot) -> None:
-        """Start the table from another store's files, which are referred to and not copied."""
-        self._point(table, source.folders(table), table.schema)
-        if source.has_retired_rows(table):
-            self.manifest["tables"][_retired(table)] = source.manifest["tables"][_retired(table)]
+    def adopt(self, source: Snapshot, tables: Iterable[Table]) -> None:
+        """Start those of the tables that are not here yet from the source's files, which are not copied."""
+        for table in tables:
+            if not self.has(table) and source.has(table):
+                self._point(table, source.folders(table), table.schema)
+                if source.has_retired_rows(table):
+                    self.manifest["tables"][_retired(table)] = source.manifest["tables"][_retired(table)]
 
     def record(self, name: str, value: str) -> None:
         """Leave a :meth:`Snapshot.note`, such as which input a step has consumed."""
@@ -151,7 +158,7 @@ class Store(Snapshot):
         if manifests:
             super().__init__(spark, root, json.loads(files.read_text(spark, manifests[-1])))
         else:
-            super().__init__(spark, root, {"version": 0, "tables": {}, "notes": {}})
+            super().__init__(spark, root, {"version": 0, "tables": {}, "notes": {}, "catalog": {}})
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -163,11 +170,26 @@ class Store(Snapshot):
         changes = Transaction(self.spark, self.root, {**copy.deepcopy(self.manifest), "version": version})
         yield changes
         files.create_text(self.spark, f"{self.root}/_manifests/{version:08d}.json", json.dumps(changes.manifest))
-        self.manifest = changes.manifest
+        earlier, self.manifest = Snapshot(self.spark, self.root, self.manifest), changes.manifest
+        for catalog_name, table in self.manifest["catalog"].items():
+            if self.folders(table) != earlier.folders(table) and not self.has_retired_rows(table):
+                repoint(self.spark, catalog_name, self.folders(table))
+
+    def register(self, tables: Iterable[Table], layer: Layer) -> None:
+        """Make the tables known to the catalog, which from now on follows every transaction that changes them.
+
+        The catalog sees whole files. While a table has retired rows, it keeps showing the last state without any.
+        """
+        with self.transaction() as changes:
+            for table in tables:
+                if changes.has_retired_rows(table):
+                    changes.compact(table)
+                layer.register(table, changes.folders(table))
+                changes.manifest["catalog"][layer.qualify(table)] = table.name
 
     def superseded_folders(self) -> list[str]:
         """Sub-folders left by earlier or stopped runs, for housekeeping to remove once nothing reads them."""
-        current = {path.split(f"/{_SIDE}=")[0] for name in self.manifest["tables"] for path in self.folders(name)}
+        current = {path.split(f"/{_SIDE}=")[0] for name in self.names() for path in self.folders(name)}
         return [path for path in files.matching(self.spark, f"{self.root}/*/v????????-????????") if path not in current]
 
 

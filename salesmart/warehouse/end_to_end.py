@@ -6,7 +6,7 @@ were finished for the same source, and a changed source makes every step replace
 
 from __future__ import annotations
 
-from salesmart.model import CUSTOMER_DIM, GEO_DIM, SHIPPING_DIM, STAGING_TABLES, STG_ORDERS, WAREHOUSE_TABLES
+from salesmart.model import CUSTOMER_DIM, GEO_DIM, SHIPPING_DIM, STAGING_TABLES, STG_ORDERS
 from salesmart.session import for_each, together
 from salesmart.sources.records import read_records, source_paths
 from salesmart.storage import files
@@ -15,7 +15,7 @@ from salesmart.storage.store import Snapshot, Store, Transaction
 from salesmart.warehouse import reports
 from salesmart.warehouse.audit import run_audit
 from salesmart.warehouse.loading import full_load
-from salesmart.warehouse.publishing import VIEWED_TABLES, best_customers_first, export_report, publish_views
+from salesmart.warehouse.publishing import best_customers_first, export_report, publish_tables, publish_views
 from salesmart.warehouse.staging import stage_records
 from salesmart.warehouse.star import Star
 
@@ -53,9 +53,6 @@ def run_warehouse(source: Snapshot, store: Store, stg: str | None = None, dw: st
                 step(changes)
                 changes.record(name, fingerprint)
 
-    layers = {"stg": Layer.create(store, "stg", stg), "dw": Layer.create(store, "dw", dw)}
-    for table in WAREHOUSE_TABLES:
-        if table not in VIEWED_TABLES:
-            layers[table.layer].register(table, store)
-    publish_views(layers["dw"], store)
-    return layers["dw"]
+    warehouse = publish_tables(store, stg, dw)["dw"]
+    publish_views(warehouse)
+    return warehouse

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import money_totals
-from salesmart.model import CUSTOMER_DIM, GEO_DIM, PRODUCT_DIM, SALES_FACT
+from salesmart.model import CUSTOMER_DIM, GEO_DIM, PRODUCT_DIM, SALES_FACT, WAREHOUSE_TABLES
 from salesmart.operators.relational import union_all
-from salesmart.storage.catalog import Layer
+from salesmart.storage.catalog import Layer, reset_layers
 from salesmart.storage.csv_export import write_csv
-from salesmart.storage.store import Snapshot, Transaction
+from salesmart.storage.store import Store, Transaction
 from salesmart.warehouse import reports
 
+LAYER_COMMENTS = {"stg": "Staging layer: typed source data.", "dw": "Warehouse layer: the sales star and its views."}
+
 # The customer report is known to its readers under two names.
 VIEWS = {
     "customers_summary": reports.CUSTOMERS_SUMMARY,
@@ -23,10 +27,25 @@ VIEWS = {
 VIEWED_TABLES = (SALES_FACT, CUSTOMER_DIM, PRODUCT_DIM, GEO_DIM)
 
 
-def publish_views(layer: Layer, store: Snapshot) -> None:
-    """Register the store's star tables in the layer, and create or replace the report views over them."""
-    for table in VIEWED_TABLES:
-        layer.register(table, store)
+def open_layer(store: Store, layer: str, namespace: str | None = None) -> Layer:
+    """The namespace of the ``stg`` or ``dw`` layer, created if missing. Its default name is particular to the store."""
+    opened = Layer(store.spark, namespace or f"{layer}_{hashlib.sha256(store.root.encode()).hexdigest()[:10]}")
+    opened.create(LAYER_COMMENTS[layer], f"{store.root}/_layers/{layer}")
+    return opened
+
+
+def publish_tables(store: Store, stg: str | None, dw: str | None, reset: bool = False) -> dict[str, Layer]:
+    """Register the store's nine tables in their two layers, which ``reset`` empties first, and return the layers."""
+    layers = {"stg": open_layer(store, "stg", stg), "dw": open_layer(store, "dw", dw)}
+    if reset:
+        reset_layers(store.spark, layers.values())
+    for name, layer in layers.items():
+        store.register([table for table in WAREHOUSE_TABLES if table.layer == name], layer)
+    return layers
+
+
+def publish_views(layer: Layer) -> None:
+    """Create or replace the report views over the star tables that are registered in the layer."""
     names = {table.name: layer.qualify(table) for table in VIEWED_TABLES}
     for name, view in VIEWS.items():
         layer.replace_view(name, view.sql(names), view.comment)
