@@ -1,6 +1,7 @@
 """A year of monthly sales per category, as a yearly trend times a seasonal index.
 
-All categories are fitted at once, with aggregates and windows over their monthly totals.
+All categories are fitted at once, with aggregates and windows over their monthly totals. Levels and indices are
+medians, so that a one-off spike, such as a batch loaded many times, bends neither.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from salesmart.functions.money import or_zero, ratio
 # Each year further back counts for this much of the year after it.
 YEARLY_DECAY = 0.8
 
-# A category's own index for a month gets half the say once it rests on this many lines; the rest goes to the index
-# of all categories. That one is drawn towards 1 in the same way.
+# A category's own index for a month gets half the say once that month usually has this many lines; the rest goes to
+# the index of all categories. That one is drawn towards 1 in the same way.
 LINES_FOR_OWN_SEASON = 2000
 LINES_FOR_SHARED_SEASON = 50
 
@@ -22,31 +23,37 @@ LINES_FOR_SHARED_SEASON = 50
 SLOPE_DAMPING = 0.1
 
 
-def _blend(own: Column, lines: Column, prior: Column, lines_for_half: int) -> Column:
-    return (F.coalesce(own, prior) * or_zero(lines) + prior * lines_for_half) / (or_zero(lines) + lines_for_half)
+def _blend(estimate: str, prior: Column, lines_for_half: int) -> Column:
+    lines = or_zero(f"{estimate}_lines")
+    return (F.coalesce(estimate, prior) * lines + prior * lines_for_half) / (lines + lines_for_half)
+
+
+def _median(value: Column | str) -> Column:
+    """Aggregate: the midpoint of the two middle values, from a sketch of bounded size."""
+    middle = F.percentile_approx(value, [0.4999, 0.5001])
+    return (middle[0] + middle[1]) / 2
 
 
 def _seasonal_indices(history: DataFrame) -> DataFrame:
-    """Per category and each of the twelve months: its usual sales relative to the mean month of its year."""
-    levelled = history.withColumn("level", F.avg("sales").over(Window.partitionBy("category", "year")))
-    index, lines = ratio(F.sum("sales"), F.sum("level")), F.sum("line_count")
-    own = levelled.groupBy("category", "month").agg(index.alias("own"), lines.alias("own_lines"))
-    shared = levelled.groupBy("month").agg(index.alias("shared"), lines.alias("shared_lines"))
+    """Per category and each of the twelve months: its usual sales relative to the middling month of its year."""
+    indexed = history.withColumn("index", ratio("sales", F.median("sales").over(Window.partitionBy("category", "year"))))
+    own = indexed.groupBy("category", "month").agg(_median("index").alias("own"), _median("line_count").alias("own_lines"))
+    shared = indexed.groupBy("month").agg(_median("index").alias("shared"), F.sum("line_count").alias("shared_lines"))
     months = history.select("category").distinct().withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
-    prior = _blend(F.col("shared"), F.col("shared_lines"), F.lit(1.0), LINES_FOR_SHARED_SEASON)
+    season = _blend("own", _blend("shared", F.lit(1.0), LINES_FOR_SHARED_SEASON), LINES_FOR_OWN_SEASON)
     return (
         months.join(own, ["category", "month"], "left")
         .join(shared, "month", "left")
-        .select("category", "month", _blend(F.col("own"), F.col("own_lines"), prior, LINES_FOR_OWN_SEASON).alias("season"))
+        .select("category", "month", season.alias("season"))
     )
 
 
 def _levels(history: DataFrame, seasons: DataFrame, year: int) -> DataFrame:
-    """Per category: the mean month of ``year``, by a weighted regression of seasonally adjusted sales on the year."""
+    """Per category: the middling month of ``year``, by a weighted regression of earlier years' on the year."""
     years = (
         history.join(seasons, ["category", "month"])
         .groupBy("category", (F.col("year") - year).cast("double").alias("x"))
-        .agg(ratio(F.sum("sales"), F.sum("season")).alias("y"), F.count("*").alias("months"))
+        .agg(_median(ratio("sales", "season")).alias("y"), F.count("*").alias("months"))
     )
     x, y = F.col("x"), F.col("y")
     weight = F.col("months") * F.pow(F.lit(YEARLY_DECAY), -x)

@@ -25,6 +25,8 @@ _SALTS_PER_PARTITION = 8
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
     """The ``xxhash64`` of each hot key with its count in a sample. They decide the route of rows, never a result."""
+    if is_small(rows):
+        return {}
     counts = rows.select(*key).sample(SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(*key)).count()
     return dict(counts.where(F.col("count") > HOT_ROWS * SAMPLED_SHARE).orderBy(F.desc("count")).take(MAX_HOT_KEYS))
 
@@ -67,7 +69,7 @@ def lookup_all(
     joined = rows
     for key, table in tables.items():
         on = [key] if isinstance(key, str) else list(key)
-        parts = None if is_small(table) or is_small(rows) else _salt_count(rows, on)
+        parts = None if is_small(table) else _salt_count(rows, on)
         if parts is None:
             joined = join(joined, table, on, how)
             continue

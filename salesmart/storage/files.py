@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable
 from uuid import uuid4
 
@@ -55,15 +54,9 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
-    """A digest of the names, sizes and modification times of all files under the paths."""
-    entries = []
-    for path in paths:
-        system, location = _locate(spark, path)
-        listing = system.listFiles(location, True)
-        while listing.hasNext():
-            status = listing.next()
-            entries.append(f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()
+    """A digest of the names, sizes and modification times of all files under the paths. No content is read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(sorted(paths))
+    return listing.selectExpr("count(*) || '-' || coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0)").first()[0]
 
 
 def create_folder(spark: SparkSession, path: str) -> None:
@@ -72,9 +65,15 @@ def create_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def create_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder that is removed again when the application ends."""
-    system, location = _locate(spark, f"{parent}/salesmart-{uuid4().hex}")
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return system.makeQualified(location).toString()
+class TemporaryFolder:
+    """A new, uniquely named folder. It is removed when the application ends, or earlier on request."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._system, self._location = _locate(spark, f"{parent}/salesmart-{uuid4().hex}")
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+        self.path = self._system.makeQualified(self._location).toString()
+
+    def remove(self) -> None:
+        self._system.cancelDeleteOnExit(self._location)
+        self._system.delete(self._location, True)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,7 @@ from salesmart.storage import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setting_up = threading.Lock()
+_made_in_scope: ContextVar[list[files.TemporaryFolder]] = ContextVar("made_in_scope")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -30,8 +34,23 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty, shared folder that lasts until the application ends."""
-    return files.create_temporary_folder(spark, _shared_folder(spark))
+    """A new, empty, shared folder that lasts until the application, or the enclosing :func:`scratch_scope`, ends."""
+    folder = files.TemporaryFolder(spark, _shared_folder(spark))
+    _made_in_scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that the block makes when it ends, so that a long run does not pile them up."""
+    made: list[files.TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

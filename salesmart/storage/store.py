@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import copy
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from os import PathLike
 from uuid import uuid4
@@ -47,7 +47,8 @@ class Snapshot:
     def folders(self, table: Table | str) -> list[str]:
         """Where the current files of a table, export or model lie."""
         entry = self.manifest["tables"].get(str(table))
-        return list(entry["folders"]) if entry else [f"{self.root}/{table}.parquet"]
+        paths = entry["folders"] if entry else [f"./{table}.parquet"]
+        return [self.root + path[1:] if path.startswith("./") else path for path in paths]
 
     def has_retired_rows(self, table: Table | str) -> bool:
         """Whether the table's files still hold rows that :meth:`Transaction.retire` took out."""
@@ -58,8 +59,11 @@ class Snapshot:
         key_lists = set(map(_retired, self.names()))
         return [name for name in self.names() if name not in key_lists and len(self.folders(name)) > folders]
 
-    def read(self, table: Table | str) -> DataFrame:
-        """The table's rows, with its declared schema or else the schema it was written with."""
+    def read(self, table: Table | str, pick: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table's rows, with its declared schema or else the schema it was written with.
+
+        ``pick`` narrows the rows down before retired ones are taken out, so that only those picked have to be checked.
+        """
         if isinstance(table, Table):
             schema = table.schema
         elif table in self.manifest["tables"]:
@@ -67,15 +71,19 @@ class Snapshot:
         else:
             raise LookupError(f"No job has written a table named {table} to {self.root}.")
         if not self.has_retired_rows(table):
-            return self.spark.read.schema(schema).parquet(*self.folders(table))
+            return pick(self.spark.read.schema(schema).parquet(*self.folders(table)))
         retired = self.read(_retired(table))
         with_keys = StructType([*schema, *(key for key in retired.schema if key.name not in schema.names)])
-        rows = self.spark.read.schema(with_keys).parquet(*self.folders(table))
+        rows = pick(self.spark.read.schema(with_keys).parquet(*self.folders(table)))
         return rows.join(retired, retired.columns, "left_anti").select(schema.names)
 
     def read_all(self, *tables: Table | str) -> list[DataFrame]:
         return [self.read(table) for table in tables]
 
+    def frozen(self) -> Snapshot:
+        """The tables as they are now, whatever is written later."""
+        return Snapshot(self.spark, self.root, copy.deepcopy(self.manifest))
+
     def note(self, name: str) -> str | None:
         """What a finished transaction recorded under this name."""
         return self.manifest["notes"].get(name)
@@ -99,7 +107,7 @@ class Transaction(Snapshot):
         if not self.has(table):
             return self.replace(table, rows)
         folder = self._unused_path(table)
-        self.manifest["tables"][str(table)] = _entry([*self.folders(table), folder], rows.schema)
+        self.manifest["tables"][str(table)] = self._entry([*self.folders(table), folder], rows.schema)
         return self._write(rows, folder)
 
     def split(
@@ -140,8 +148,13 @@ class Transaction(Snapshot):
     def _unused_path(self, name: Table | str) -> str:
         return f"{self.root}/{name}/v{self.manifest['version']:08d}-{uuid4().hex[:8]}"
 
+    def _entry(self, folders: list[str], schema: StructType | None) -> dict:
+        """The store's own folders are recorded relative to it, so that it can be moved or copied."""
+        paths = [f".{path[len(self.root) :]}" if path.startswith(f"{self.root}/") else path for path in folders]
+        return {"folders": paths, "schema": schema and schema.jsonValue()}
+
     def _point(self, name: Table | str, folders: list[str], schema: StructType | None) -> None:
-        self.manifest["tables"][str(name)] = _entry(folders, schema)
+        self.manifest["tables"][str(name)] = self._entry(folders, schema)
         self.manifest["tables"].pop(_retired(name), None)
 
     def _write(self, rows: DataFrame, folder: str) -> DataFrame:
@@ -170,7 +183,7 @@ class Store(Snapshot):
         changes = Transaction(self.spark, self.root, {**copy.deepcopy(self.manifest), "version": version})
         yield changes
         files.create_text(self.spark, f"{self.root}/_manifests/{version:08d}.json", json.dumps(changes.manifest))
-        earlier, self.manifest = Snapshot(self.spark, self.root, self.manifest), changes.manifest
+        earlier, self.manifest = self.frozen(), changes.manifest
         for catalog_name, table in self.manifest["catalog"].items():
             if self.folders(table) != earlier.folders(table) and not self.has_retired_rows(table):
                 repoint(self.spark, catalog_name, self.folders(table))
@@ -195,7 +208,3 @@ class Store(Snapshot):
 
 def _retired(table: Table | str) -> str:
     return f"{table}_retired"
-
-
-def _entry(folders: list[str], schema: StructType | None) -> dict:
-    return {"folders": folders, "schema": schema and schema.jsonValue()}

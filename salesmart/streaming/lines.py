@@ -31,15 +31,18 @@ class Revision:
         return added if self.replaced is None else added.unionByName(self.replaced.withColumn("sign", F.lit(-1)))
 
 
-def append_unseen(rows: DataFrame, key: str, table: str, changes: Transaction) -> DataFrame:
-    """Append those of the distinct rows whose key the table does not hold yet, and return them.
+def _stored_for(batch: DataFrame, key: str, table: str, changes: Transaction) -> DataFrame:
+    """The stored rows with the batch's keys. Files outside the batch's range of keys are skipped, not scanned."""
+    in_range = F.col(key).between(*batch.agg(F.min(key), F.max(key)).first())
+    return changes.read(table, pick=lambda rows: rows.where(in_range).join(batch, key, "left_semi"))
 
-    The stored keys are filtered by the batch's keys first, so the table is scanned but not shuffled.
-    """
+
+def append_unseen(rows: DataFrame, key: str, table: str, changes: Transaction) -> DataFrame:
+    """Append those of the rows whose key the table does not hold yet, and return them."""
     if not changes.has(table):
         return changes.replace(table, rows)
     rows = materialize(rows)
-    seen = changes.read(table).select(key).join(rows, key, "left_semi")
+    seen = _stored_for(rows, key, table, changes)
     return changes.append(table, rows.join(seen, key, "left_anti").select(rows.columns))
 
 
@@ -53,7 +56,7 @@ def upsert_lines(batch: DataFrame, columns: Sequence[str], table: str, changes:
     if not changes.has(table):
         return Revision(changes.replace(table, arrived), None)
     arrived = materialize(arrived)
-    stored = materialize(changes.read(table).join(arrived, "row_id", "left_semi"))
+    stored = materialize(_stored_for(arrived, "row_id", table, changes))
     version = F.struct(*MESSAGE_ORDER)
     compared = arrived.join(stored.select("row_id", version.alias("stored")), "row_id", "left")
     added = changes.append(table, compared.where(F.isnull("stored") | (version > F.col("stored"))).drop("stored"))

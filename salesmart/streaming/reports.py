@@ -55,15 +55,15 @@ def update_daily_sales(batch: DataFrame, changes: Transaction) -> None:
     """
     group, order = ["order_date", "region"], ["order_date", "region", "order_id"]
     lines = f"{DAILY_SALES}_lines"
-    earlier = changes.read(lines) if changes.has(lines) else None
+    earlier = changes.frozen()
     revision = upsert_lines(batch, ["row_id", *order, "sales", "profit"], lines, changes)
     touched = revision.signed().groupBy(*order)
     touched = touched.agg(F.sum("sign").alias("line_count"), *money_totals(_signed("sales"), _signed("profit")))
 
     had = F.lit(0)
-    if earlier is not None:
+    if earlier.has(lines):
         touched = materialize(touched)
-        their_lines = lookup(earlier, touched.select(order), order, "left_semi", spread_by="row_id")
+        their_lines = earlier.read(lines, lambda rows: lookup(rows, touched, order, "left_semi", spread_by="row_id"))
         touched = touched.join(their_lines.groupBy(*order).count(), order, "left")
         had = or_zero("count")
     order_count = (had + F.col("line_count") > 0).cast("int") - (had > 0).cast("int")

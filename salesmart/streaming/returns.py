@@ -25,23 +25,23 @@ def lines_and_flags(lines: DataFrame, flags: DataFrame) -> DataFrame:
     return union_all([lines.select(_LINE), flags.where("returned")])
 
 
+def _of_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    return lookup(lines, orders, "order_id", "left_semi", spread_by="row_id")
+
+
 def update_returned_lines(batch: DataFrame, changes: Transaction) -> None:
     """Append the new lines of returned orders, and the earlier lines of newly returned ones."""
-    is_first = not changes.has(RETURNED_LINES)
-    earlier_lines, earlier_orders = (None, None) if is_first else changes.read_all(_SEEN_LINES, _RETURNED_ORDERS)
-    lines = batch.where("returned IS NULL").select(_LINE).distinct()
+    earlier = changes.frozen()
+    lines = batch.where("returned IS NULL").select(_LINE)
     orders = batch.where("returned").select("order_id").distinct()
     new_lines, new_orders = together(
         changes.spark,
         lambda: append_unseen(lines, "row_id", _SEEN_LINES, changes),
         lambda: append_unseen(orders, "order_id", _RETURNED_ORDERS, changes),
     )
-
-    def of_orders(rows: DataFrame, keys: DataFrame) -> DataFrame:
-        return lookup(rows, keys, "order_id", "left_semi", spread_by="row_id")
-
-    matches = [of_orders(new_lines, new_orders)]
-    if not is_first:
-        flagged_before = earlier_orders.join(new_lines.select("order_id").distinct(), "order_id", "left_semi")
-        matches += [of_orders(earlier_lines, new_orders), of_orders(new_lines, flagged_before)]
-    changes.append(RETURNED_LINES, union_all(matches).select(_LINE))
+    matches = [_of_orders(new_lines, new_orders)]
+    if earlier.has(RETURNED_LINES):
+        their_orders = new_lines.select("order_id").distinct()
+        flagged_before = earlier.read(_RETURNED_ORDERS).join(their_orders, "order_id", "left_semi")
+        matches += [_of_orders(new_lines, flagged_before), _of_orders(earlier.read(_SEEN_LINES), new_orders)]
+    changes.append(RETURNED_LINES, union_all(matches).select(_LINE).distinct())

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.operators.relational import no_rows
+from salesmart.storage.scratch import scratch_scope
 from salesmart.storage.store import Store, Transaction
 
 BatchFunction = Callable[[DataFrame, Transaction], None]
@@ -23,7 +24,7 @@ COMPACT_AFTER = 64
 
 def apply_batch(batch: DataFrame, update: BatchFunction, store: Store, compact_after: int = COMPACT_AFTER) -> None:
     """Publish all that one micro-batch changes in one transaction."""
-    with store.transaction() as changes:
+    with scratch_scope(), store.transaction() as changes:
         update(batch, changes)
         for table in changes.fragmented_tables(compact_after):
             changes.compact(table)

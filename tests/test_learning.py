@@ -123,11 +123,12 @@ def test_forecast(spark, folder, sample):
         assert sum(abs(float(actual) - forecast) for _, _, actual, forecast in found) < 0.9 * float(flat_error)
 
 
-def test_forecast_continues_a_clear_trend_and_season(spark, tmp_path):
+@pytest.mark.parametrize("spike", [0, 2000])
+def test_forecast_continues_a_clear_trend_and_season(spark, tmp_path, spike):
     def level(year, month):
         return (100 + 20 * (year - 2019)) * (3 if month == 12 else 1)
 
-    dates = [(year, month) for year in range(2019, 2023) for month in range(1, 13)] * 100
+    dates = [(year, month) for year in range(2019, 2023) for month in range(1, 13)] * 100 + [(2022, 3)] * spike
     facts = [fact(n, order_date_id=y * 10000 + m * 100 + 1, sales=Decimal(level(y, m))) for n, (y, m) in enumerate(dates)]
     found = rows_of(jobs.forecast_category_sales(spark, write_tables(tmp_path, sales_fact=facts, **ONE_OF_EACH)))
     assert [row[3] for row in found] == pytest.approx([100 * level(2023, month) for month in range(1, 13)], rel=0.1)

@@ -19,7 +19,7 @@ def test_on_the_sample(spark, sample, name):
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_awkward_rows_with_large_scale_plans(spark, awkward, as_if_large, name):
-    assert duck(awkward).sql(expected_sql(name)).fetchone(), "the awkward rows should give this job something to return"
+    assert duck(awkward).sql(expected_sql(name)).fetchall(), "the awkward rows should give this job something to return"
     check(spark, name, awkward)
 
 

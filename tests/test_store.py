@@ -1,5 +1,6 @@
 """Stores publish all of a change or none of it, and never delete."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.model import STG_PEOPLE
+from salesmart.session import together
 from salesmart.storage import scratch
 from salesmart.storage.store import Store
 from tests.compare import rows_of
@@ -74,6 +76,21 @@ def test_writing_in_place_leaves_the_original_files(spark, tmp_path):
     assert all(path.read_bytes() == content for path, content in before.items())
 
 
+def test_a_copy_of_a_store_reads_its_own_files(spark, tmp_path):
+    with Store(spark, tmp_path / "with space").transaction() as changes:
+        changes.replace("numbers", spark.range(2))
+    shutil.copytree(tmp_path / "with space", tmp_path / "copy")
+    assert Store(spark, tmp_path / "copy").folders("numbers")[0].startswith(f"file:{tmp_path}/copy/")
+    assert ids(spark, tmp_path / "copy") == ids(spark, tmp_path / "with space") == [0, 1]
+
+
+def test_a_scope_removes_its_own_scratch_folders_only(spark):
+    outside = scratch.scratch_folder(spark)
+    with scratch.scratch_scope():
+        (inside,) = together(spark, lambda: scratch.scratch_folder(spark))
+    assert [Path(folder.removeprefix("file:")).exists() for folder in (outside, inside)] == [True, False]
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     folder = scratch.scratch_folder(spark)
     named = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or Path(spark.sparkContext.getCheckpointDir()).parent
