@@ -93,13 +93,9 @@ def abc_classes(facts: DataFrame, products: DataFrame, a_percent: int = 80, b_pe
     sold = per_key.join(products, "prod_id").groupBy("product_id").agg(sales_total().alias("total_sales"))
     ranked = running_total(sold.where("total_sales > 0"), [F.desc("total_sales"), "product_id"], "total_sales")
     before, overall = (F.col("running_total") - F.col("total_sales")) * 100, F.col("grand_total")
-    return ranked.select(
-        "product_id",
-        "total_sales",
-        "position",
-        F.col("running_total").alias("cumulative_sales"),
-        F.when(before < overall * a_percent, "A").when(before < overall * b_percent, "B").otherwise("C").alias("abc_class"),
-    )
+    abc_class = F.when(before < overall * a_percent, "A").when(before < overall * b_percent, "B").otherwise("C")
+    cumulative = F.col("running_total").alias("cumulative_sales")
+    return ranked.select("product_id", "total_sales", "position", cumulative, abc_class.alias("abc_class"))
 
 
 def profit_outliers(facts: DataFrame, products: DataFrame, fence: int = 3) -> DataFrame:

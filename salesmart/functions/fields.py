@@ -1,4 +1,4 @@
-"""Judge and type raw text against declared fields.
+"""Check and type raw text against declared fields.
 
 Spark's casts forgive too much for a warehouse: they read ``1e3`` as a decimal and ``2025-7`` as a date. So a value
 must first be written in the notation of its type, and only then is cast. The expressions are composed as SQL text,

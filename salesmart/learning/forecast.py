@@ -36,8 +36,11 @@ def _median(value: Column | str) -> Column:
 
 def _seasonal_indices(history: DataFrame) -> DataFrame:
     """Per category and each of the twelve months: its usual sales relative to the middling month of its year."""
-    indexed = history.withColumn("index", ratio("sales", F.median("sales").over(Window.partitionBy("category", "year"))))
-    own = indexed.groupBy("category", "month").agg(_median("index").alias("own"), _median("line_count").alias("own_lines"))
+    middling = F.median("sales").over(Window.partitionBy("category", "year"))
+    indexed = history.withColumn("index", ratio("sales", middling))
+    own = indexed.groupBy("category", "month").agg(
+        _median("index").alias("own"), _median("line_count").alias("own_lines")
+    )
     shared = indexed.groupBy("month").agg(_median("index").alias("shared"), F.sum("line_count").alias("shared_lines"))
     months = history.select("category").distinct().withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
     season = _blend("own", _blend("shared", F.lit(1.0), LINES_FOR_SHARED_SEASON), LINES_FOR_OWN_SEASON)

@@ -44,6 +44,10 @@ def describe_orders(facts: DataFrame, products: DataFrame, flags: DataFrame, cat
     return orders.join(returned_orders(flags), "order_id", "left").withColumn("returned", F.isnotnull("returned"))
 
 
+def _with_vector(orders: DataFrame) -> DataFrame:
+    return orders.withColumn("vector", array_to_vector(F.col("features")))
+
+
 @dataclass(frozen=True)
 class ReturnsModel:
     """A fitted model. If the history lacks either returned or kept orders, it is just the ``return_rate``."""
@@ -54,9 +58,9 @@ class ReturnsModel:
 
     @classmethod
     def train(cls, orders: DataFrame, categories: list[str]) -> ReturnsModel:
-        examples = orders.select(array_to_vector(F.col("features")).alias("vector"), F.expr("double(returned) AS label"))
+        examples = _with_vector(orders).selectExpr("vector", "double(returned) AS label")
         rate = examples.agg(F.avg("label")).first()[0] or 0.0
-        learner = LogisticRegression(featuresCol="vector", probabilityCol="odds", regParam=0.001, tol=1e-5)
+        learner = LogisticRegression(featuresCol="vector", probabilityCol="chances", regParam=0.001, tol=1e-5)
         return cls(categories, rate, learner.fit(examples) if 0 < rate < 1 else None)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -75,5 +79,5 @@ class ReturnsModel:
         """The described orders with the ``probability`` that each is returned."""
         if not self.regression:
             return orders.withColumn("probability", F.lit(self.return_rate))
-        scored = self.regression.transform(orders.withColumn("vector", array_to_vector(F.col("features"))))
-        return scored.select(*orders.columns, vector_to_array(F.col("odds"))[1].alias("probability"))
+        scored = self.regression.transform(_with_vector(orders))
+        return scored.select(*orders.columns, vector_to_array(F.col("chances"))[1].alias("probability"))

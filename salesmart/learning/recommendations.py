@@ -64,7 +64,8 @@ def recommend(purchases: DataFrame, k: int = 10, groups: int = 12, seed: int = 1
         spark, lambda: materialize(taste_groups(purchases, popularity, groups, seed)), popularity.count
     )
 
-    insiders = lookup(purchases, tastes, "cust_id", "inner", spread_by="product_id").groupBy("taste", "product_id").count()
+    grouped = lookup(purchases, tastes, "cust_id", "inner", spread_by="product_id")
+    insiders = grouped.groupBy("taste", "product_id").count()
     scores = (
         popularity.withColumn("taste", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
         .join(insiders, ["taste", "product_id"], "left")

@@ -25,7 +25,8 @@ def _with_lowest(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest one."""
-    return _with_lowest(_both_ways(edges)).where("neighbour > node").selectExpr("neighbour AS node", "lowest AS neighbour")
+    upward = _with_lowest(_both_ways(edges)).where("neighbour > node")
+    return upward.selectExpr("neighbour AS node", "lowest AS neighbour")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

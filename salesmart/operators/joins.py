@@ -1,7 +1,7 @@
 """Many-to-one joins that stay balanced when one key holds much of the table.
 
 Adaptive execution splits skewed partitions too, but it judges them by their compressed size, and the rows of a hot key
-compress so well that it overlooks a third of a table. So hot keys are found and salted here, and Spark's own
+can compress so well that it overlooks a third of a table. So hot keys are found and salted here, and Spark's own
 splitting is left as a second line of defence.
 """
 
@@ -10,35 +10,38 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key on more than about this many rows may be hot.
+# A key is hot if it holds more than this many rows, and more than 1 / MAX_HOT_KEYS of all rows.
 HOT_ROWS = 2000
-# Only the most frequent keys are treated as hot. Any other holds less than a thousandth of the table.
 MAX_HOT_KEYS = 1000
-# The share of rows that is read to find them.
+# The share of rows that is counted to find them.
 SAMPLED_SHARE = 0.01
 
 _SALTS_PER_PARTITION = 8
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast the rows: their estimated size is within ``autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
-    """The ``xxhash64`` of each hot key with its count in a sample. They decide the route of rows, never a result."""
+    """The ``xxhash64`` of each hot key with its count in a sample, hottest first.
+
+    They decide which route rows take, never a result.
+    """
     if is_small(rows):
         return {}
     counts = rows.select(*key).sample(SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(*key)).count()
-    return dict(counts.where(F.col("count") > HOT_ROWS * SAMPLED_SHARE).orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+    needed = counts.agg(F.greatest(F.sum("count") / MAX_HOT_KEYS, F.lit(HOT_ROWS * SAMPLED_SHARE))).scalar()
+    return dict(sorted(counts.where(F.col("count") > needed).collect(), key=lambda row: -row["count"]))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
-def _salt_count(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """Into how many parts to split a row's key: 1, or for a hot key more, in proportion to its rows."""
+def salts_per_key(rows: DataFrame, key: Sequence[str]) -> str | None:
+    """SQL for the number of parts to split a key into: 1, or for a hot key more. None if no key is hot."""
     hot = hot_keys(rows, key)
     if not hot:
         return None
@@ -46,40 +49,57 @@ def _salt_count(rows: DataFrame, key: Sequence[str]) -> Column | None:
     rows_per_salt = sum(hot.values()) / salts
     parts = ", ".join(f"{code}L, {math.ceil(count / rows_per_salt)}" for code, count in hot.items())
     code = f"xxhash64({', '.join(f'`{name}`' for name in key)})"
-    return F.expr(f"if({code} IN ({', '.join(map(str, hot))}), map({parts})[{code}], 1)")
+    return f"if({code} IN ({', '.join(map(str, hot))}), map({parts})[{code}], 1)"
 
 
-def join_nulls_equal(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Like ``rows.join(table, on, how)``, except that a null matches a null."""
+def _join_nulls_equal(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     renamed = {name: f"_key_{position}" for position, name in enumerate(on)}
     matches = F.expr(" AND ".join(f"`{name}` <=> {other}" for name, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def lookup_all(
-    rows: DataFrame, tables: Mapping[str | tuple[str, ...], DataFrame], how: str, spread_by: str, nulls_match: bool = False
+    rows: DataFrame,
+    tables: Mapping[str | tuple[str, ...], DataFrame],
+    how: str,
+    spread_by: str | None,
+    nulls_match: bool = False,
 ) -> DataFrame:
     """Join ``rows`` in turn to tables that have one row per key; ``tables`` maps the key columns to each.
 
-    A table that passes the size check is left for Spark to broadcast. Beyond that size, the rows of each hot key are
-    dealt over many tasks by ``spread_by``, a column that tells them apart, and the table's row is sent to all of
-    those. The dealing is a pure function of the row, so it is the same when a lost task is rerun.
+    The way of each join follows from a size check:
+
+    - A small table is left for Spark to broadcast.
+    - If only ``rows`` is small, the table is first cut down to its keys, and so is scanned but not shuffled.
+    - Otherwise the rows of each hot key are dealt over many tasks by ``spread_by``, a column that tells them apart,
+      and the table's row is sent to all of those. The dealing is a function of the row, so a rerun task repeats it.
+      Pass None for ``spread_by`` if ``rows`` too has one row per key.
     """
-    join = join_nulls_equal if nulls_match else DataFrame.join
+    join = _join_nulls_equal if nulls_match else DataFrame.join
     joined = rows
     for key, table in tables.items():
         on = [key] if isinstance(key, str) else list(key)
-        parts = None if is_small(table) else _salt_count(rows, on)
-        if parts is None:
+        if is_small(table):
+            joined = join(joined, table, on, how)
+        elif is_small(rows):
+            joined = join(joined, join(table, rows.select(on).distinct(), on, "left_semi"), on, how)
+        elif spread_by and (salts := salts_per_key(rows, on)):
+            dealt = joined.selectExpr("*", f"pmod(hash(`{spread_by}`), {salts}) AS _salt")
+            hashed_alike = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
+            copied = hashed_alike.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
+            joined = join(dealt, copied, [*on, "_salt"], how).drop("_salt")
+        else:
             joined = join(joined, table, on, how)
-            continue
-        dealt = joined.withColumn("_salt", F.pmod(F.hash(spread_by), parts))
-        typed_alike = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
-        copied = typed_alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-        joined = join(dealt, copied, [*on, "_salt"], how).drop("_salt")
     return joined
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str, spread_by: str) -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str,
+    spread_by: str | None,
+    nulls_match: bool = False,
+) -> DataFrame:
     """:func:`lookup_all` for a single table."""
-    return lookup_all(rows, {on if isinstance(on, str) else tuple(on): table}, how, spread_by)
+    return lookup_all(rows, {on if isinstance(on, str) else tuple(on): table}, how, spread_by, nulls_match)

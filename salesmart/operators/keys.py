@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import join_nulls_equal
+from salesmart.operators.joins import lookup
 from salesmart.operators.numbering import number_rows
 
 
@@ -27,7 +27,8 @@ def key_new_members(
     """Those of the distinct ``members`` that are not stored yet, keyed in natural key order above all stored keys."""
     if stored is None:
         return number_rows(members, natural_key, key)
-    unknown = join_nulls_equal(members, stored.select(*natural_key).distinct(), natural_key, "left_anti")
+    known = stored.select(*natural_key).distinct()
+    unknown = lookup(members, known, natural_key, "left_anti", spread_by=None, nulls_match=True)
     return number_rows(unknown, natural_key, key, start=next_key(stored, key))
 
 
@@ -39,5 +40,6 @@ def assign_surrogate_keys(
     new = key_new_members(members, natural_key, key, stored).select(*natural_key, key, F.lit(True).alias("is_new"))
     if stored is None:
         return new
-    known = join_nulls_equal(members, lowest_keys(stored, natural_key, key), natural_key, "inner")
+    stored_keys = lowest_keys(stored, natural_key, key)
+    known = lookup(members, stored_keys, natural_key, "inner", spread_by=None, nulls_match=True)
     return known.withColumn("is_new", F.lit(False)).unionByName(new)

@@ -17,7 +17,9 @@ def profile_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: how often it is null or empty, and the number, lengths and most frequent of its other values."""
     values = rows.unpivot([], list(columns), "column_name", "value")
     counted = values.groupBy("column_name", F.expr("nullif(value, '') AS value")).agg(F.count("*").alias("frequency"))
-    placeholders = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("column_name"))
+    # Gives every column a row, even when the table has none.
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    placeholders = one_row.select(F.explode(F.lit(list(columns))).alias("column_name"))
     return (
         counted.unionByName(placeholders, allowMissingColumns=True)
         .groupBy("column_name")

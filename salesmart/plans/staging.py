@@ -58,7 +58,7 @@ def upsert_staging(spark: SparkSession, data_dir: str, output_dir: str | None =
         merged, _ = together(
             spark,
             lambda: changes.replace(STG_ORDERS, staging.merge_lines(staged, materialize(staging.current_lines(feed)))),
-            lambda: changes.replace(staging.quarantine_of(ORDER_FEED), staging.refused_messages(feed)),
+            lambda: changes.accumulate(staging.quarantine_of(ORDER_FEED), staging.refused_messages(feed)),
         )
     return merged
 

@@ -22,7 +22,9 @@ ASSIGN_SURROGATE_KEYS = f"""
         coalesce(held, {_HIGHEST_CUSTOMER_KEY} + row_number() OVER (PARTITION BY held IS NULL ORDER BY customer_id))
             AS cust_id,
         held IS NULL AS is_new
-    FROM (SELECT customer_id, min(cust_id) AS held FROM stg_orders LEFT JOIN customer_dim USING (customer_id) GROUP BY 1)
+    FROM (
+        SELECT customer_id, min(cust_id) AS held FROM stg_orders LEFT JOIN customer_dim USING (customer_id) GROUP BY 1
+    )
 """
 
 BUILD_SHIPPING_DIM = """
@@ -46,7 +48,9 @@ BUILD_PRODUCT_DIM = f"""
 """
 
 BUILD_CALENDAR_DIM = f"""
-    WITH span AS (SELECT min(least(order_date, ship_date)) AS a, max(greatest(order_date, ship_date)) AS z FROM stg_orders),
+    WITH span AS (
+        SELECT min(least(order_date, ship_date)) AS a, max(greatest(order_date, ship_date)) AS z FROM stg_orders
+    ),
     days AS (SELECT unnest(generate_series(a, z, INTERVAL 1 DAY))::DATE AS d FROM span)
     SELECT {date_id("d")} AS dateid, year(d)::INTEGER AS year, quarter(d)::INTEGER AS quarter,
         month(d)::INTEGER AS month, week(d)::INTEGER AS week, d AS date, dayname(d) AS week_day,

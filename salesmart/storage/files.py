@@ -56,7 +56,8 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     """A digest of the names, sizes and modification times of all files under the paths. No content is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(sorted(paths))
-    return listing.selectExpr("count(*) || '-' || coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0)").first()[0]
+    count, digest = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{count}:{digest}"
 
 
 def create_folder(spark: SparkSession, path: str) -> None:

@@ -110,6 +110,10 @@ class Transaction(Snapshot):
         self.manifest["tables"][str(table)] = self._entry([*self.folders(table), folder], rows.schema)
         return self._write(rows, folder)
 
+    def accumulate(self, table: str, rows: DataFrame) -> None:
+        """Add those of the rows that the table does not hold already."""
+        self.append(table, rows.subtract(self.read(table)) if self.has(table) else rows)
+
     def split(
         self, rows: DataFrame, keep: Column, kept: Table | str, others: str, labels: Sequence[str]
     ) -> tuple[DataFrame, DataFrame]:

@@ -161,6 +161,7 @@ def summarise(results: Mapping[str, DataFrame]) -> DataFrame:
             "duplicate_products": f"int(table_name = '{PRODUCT_DIM}')",
             "duplicate_cities": f"int(table_name = '{GEO_DIM}')",
         },
+        # The list of duplicates may be empty, so these findings get their rows from a result that never is.
         "table_row_counts": {"duplicate_customers": "0", "duplicate_products": "0", "duplicate_cities": "0"},
         "orphan_counts": {
             "orphan_customers": f"if(dimension = '{CUSTOMER_DIM}', orphaned_records, 0)",
@@ -175,7 +176,8 @@ def summarise(results: Mapping[str, DataFrame]) -> DataFrame:
         pairs = (f"'{name}', cast({sql} AS {FIGURE.simpleString()})" for name, sql in contributions[result].items())
         return results[result].selectExpr(f"explode(map({', '.join(pairs)})) AS (check_name, amount)")
 
-    findings = union_all(map(amounts, contributions)).groupBy("check_name").agg(or_zero(F.sum("amount")).alias("finding"))
+    entries = union_all(map(amounts, contributions))
+    findings = entries.groupBy("check_name").agg(or_zero(F.sum("amount")).alias("finding"))
     return findings.withColumn("clear", F.col("finding") == 0)
 
 

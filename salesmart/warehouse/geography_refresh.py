@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import exact_mean, money_totals, profit_total
+from salesmart.operators.joins import lookup
 from salesmart.session import together
 from salesmart.storage.scratch import checkpoint
 from salesmart.storage.store import Transaction
@@ -50,7 +51,8 @@ def create_report(facts: DataFrame, places: DataFrame, changes: Transaction) ->
 
 def merge_orders(lines: DataFrame, changes: Transaction) -> DataFrame:
     """Add the orders that the stored report does not cover yet, and return it with each city's ``outcome``."""
-    new = checkpoint(_per_order(lines).join(changes.read(COVERED_ORDERS), "order_id", "left_anti"))
+    uncovered = lookup(lines, changes.read(COVERED_ORDERS), "order_id", "left_anti", spread_by="row_id")
+    new = checkpoint(_per_order(uncovered))
     stored = changes.read(REPORT).withColumn("is_new", F.lit(False))
     merged = _add_up(stored.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True))
     report, _ = together(

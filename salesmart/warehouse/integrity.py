@@ -136,7 +136,8 @@ def merge_members(star: Star, changes: Transaction) -> DataFrame:
 
     keys = [table.primary_key for table in DIMENSIONS]
     moves = (removed[table].selectExpr(key, f"duplicate_of AS kept_{key}") for table, key in zip(DIMENSIONS, keys))
-    facts = with_dimensions(star.facts, *moves, how="left").withColumns({key: F.coalesce(f"kept_{key}", key) for key in keys})
+    repointed = {key: F.coalesce(f"kept_{key}", key) for key in keys}
+    facts = with_dimensions(star.facts, *moves, how="left").withColumns(repointed)
     assert_same_totals(star.facts, changes.replace(SALES_FACT, facts.select(SALES_FACT.columns)))
 
     merges = union_all(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from salesmart.model import CALENDAR_DIM, DIMENSIONS, SALES_FACT, STG_ORDERS, Table
@@ -9,21 +11,31 @@ from salesmart.operators.joins import lookup
 from salesmart.operators.keys import next_key
 from salesmart.session import for_each, together
 from salesmart.storage.scratch import materialize
-from salesmart.storage.store import Transaction
-from salesmart.warehouse.cleaning import clean_lines
+from salesmart.storage.store import Store, Transaction
+from salesmart.warehouse.cleaning import REJECTED_LINES, clean_lines
 from salesmart.warehouse.integrity import assert_same_totals, assert_sound
 from salesmart.warehouse.star import Star, build_calendar, build_dimension, build_facts, line_dates, read_dimensions
 
 
+def _cleaned(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The kept and the refused lines, in scratch space: the warehouse has no use for another copy of the former."""
+    with Store(staged.sparkSession).transaction() as scratch:
+        return clean_lines(staged.select(STG_ORDERS.columns), scratch)
+
+
 def full_load(staged: DataFrame, changes: Transaction) -> Star:
     """Replace the star by one built from the clean staged lines, and check it before it is published."""
-    lines, _ = clean_lines(staged, changes)
+    lines, rejected = _cleaned(staged)
 
     def rebuild(table: Table) -> None:
-        rows = build_calendar(line_dates(lines)) if table == CALENDAR_DIM else build_dimension(lines, table)
-        changes.replace(table, rows)
+        changes.replace(table, build_dimension(lines, table))
 
-    for_each(changes.spark, (*DIMENSIONS, CALENDAR_DIM), rebuild)
+    together(
+        changes.spark,
+        *(partial(rebuild, table) for table in DIMENSIONS),
+        lambda: changes.replace(CALENDAR_DIM, build_calendar(line_dates(lines))),
+        lambda: changes.replace(REJECTED_LINES, rejected),
+    )
     dimensions = read_dimensions(changes)
     star = Star(changes.replace(SALES_FACT, build_facts(lines, dimensions)), dimensions)
     assert_sound(star, lines)
@@ -50,9 +62,11 @@ def extend_dimensions(lines: DataFrame, changes: Transaction) -> dict[Table, Dat
 def lines_of_new_orders(staged: DataFrame, loaded: DataFrame) -> DataFrame:
     """The staged lines whose ``order_id`` does not occur in ``loaded``.
 
-    The overlap is found on order ids alone. It is normally small, and then the wide lines are not shuffled.
+    The overlap is found on order ids alone, and for a small load without shuffling ``loaded``. It is normally small
+    itself, and then the wide lines are not shuffled either.
     """
-    overlap = staged.select("order_id").distinct().join(loaded.select("order_id").distinct(), "order_id")
+    staged_orders, loaded_orders = (rows.select("order_id").distinct() for rows in (staged, loaded))
+    overlap = loaded_orders.join(staged_orders, "order_id", "left_semi")
     return lookup(staged, materialize(overlap), "order_id", "left_anti", spread_by="row_id").select(staged.columns)
 
 
@@ -64,11 +78,13 @@ def incremental_load(staged: DataFrame, changes: Transaction) -> Star:
     stored_facts = changes.read(SALES_FACT)
     new_orders, first_sales_id = together(
         changes.spark,
-        lambda: lines_of_new_orders(staged.select(STG_ORDERS.columns), stored_facts),
+        lambda: lines_of_new_orders(staged, stored_facts),
         lambda: next_key(stored_facts, "sales_id"),
     )
-    lines, _ = clean_lines(new_orders, changes)
-    dimensions = extend_dimensions(lines, changes)
+    lines, rejected = _cleaned(new_orders)
+    dimensions, _ = together(
+        changes.spark, lambda: extend_dimensions(lines, changes), lambda: changes.accumulate(REJECTED_LINES, rejected)
+    )
     appended = changes.append(SALES_FACT, build_facts(lines, dimensions, first_sales_id))
     assert_same_totals(lines, appended)
     return Star(appended, dimensions)

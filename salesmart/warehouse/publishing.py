@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.money import money_totals
 from salesmart.model import CUSTOMER_DIM, GEO_DIM, PRODUCT_DIM, SALES_FACT, WAREHOUSE_TABLES
 from salesmart.operators.relational import union_all
+from salesmart.session import for_each
 from salesmart.storage.catalog import Layer, reset_layers
 from salesmart.storage.csv_export import write_csv
 from salesmart.storage.store import Store, Transaction
@@ -47,8 +48,9 @@ def publish_tables(store: Store, stg: str | None, dw: str | None, reset: bool =
 def publish_views(layer: Layer) -> None:
     """Create or replace the report views over the star tables that are registered in the layer."""
     names = {table.name: layer.qualify(table) for table in VIEWED_TABLES}
+    queries = for_each(layer.spark, set(VIEWS.values()), lambda view: view.sql(layer.spark, names))
     for name, view in VIEWS.items():
-        layer.replace_view(name, view.sql(names), view.comment)
+        layer.replace_view(name, queries[view], view.comment)
 
 
 def view_totals(layer: Layer) -> DataFrame:

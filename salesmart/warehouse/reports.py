@@ -7,19 +7,19 @@ together, which spreads a hot group over all tasks.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import exact_mean, money_totals, profit_total, ratio, sales_total
 from salesmart.model import GEO_DIM, PRODUCT_DIM, SALES_FACT, Table
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import is_small, lookup, salts_per_key
 from salesmart.warehouse.star import current_customers, with_dimensions
 
-CITY = ["city", "state", "country"]
-PLACE_HIERARCHY = ["country", "state", "city"]
+CITY = ("city", "state", "country")
+PLACE_HIERARCHY = ("country", "state", "city")
 
 
 @dataclass(frozen=True)
@@ -31,7 +31,7 @@ class View:
 
     query: str
     dimension: Table
-    attributes: Sequence[str]
+    attributes: tuple[str, ...]
     comment: str
     how: str = "inner"
 
@@ -40,10 +40,19 @@ class View:
         lines = with_dimensions(facts, dimension.select(self.dimension.primary_key, *self.attributes), how=self.how)
         return facts.sparkSession.sql(self.query, lines=lines, **others)
 
-    def sql(self, names: Mapping[str, str]) -> str:
-        """The report over catalog tables, given the catalog name of each."""
-        join = f"{self.how.upper()} JOIN {names[self.dimension.name]} USING ({self.dimension.primary_key})"
-        return self.query.format(lines=f"{names[SALES_FACT.name]} {join}", **names)
+    def sql(self, spark: SparkSession, names: Mapping[str, str]) -> str:
+        """The report over catalog tables, given the catalog name of each.
+
+        If the dimension is too large to broadcast, the keys that are hot today are salted. The result stays right
+        whichever keys are hot later.
+        """
+        facts, dimension, key = names[SALES_FACT.name], names[self.dimension.name], self.dimension.primary_key
+        fits = is_small(spark.table(dimension).select(key, *self.attributes))
+        if not fits and (salts := salts_per_key(spark.table(facts), [key])):
+            facts = f"(SELECT *, pmod(hash(sales_id), {salts}) AS salt FROM {facts})"
+            dimension = f"(SELECT *, explode(sequence(0, {salts} - 1)) AS salt FROM {dimension})"
+            key = f"{key}, salt"
+        return self.query.format(lines=f"{facts} f {self.how.upper()} JOIN {dimension} d USING ({key})", **names)
 
 
 _SALES = "sum(cast(sales AS decimal(38,4)))"
@@ -74,7 +83,7 @@ CUSTOMERS_SUMMARY = View(
 SALES_BY_CATEGORY = View(
     f"SELECT category, {_MEASURES} FROM {{lines}} GROUP BY ALL",
     PRODUCT_DIM,
-    ["category"],
+    ("category",),
     "Orders, sales, profit and mean line profit per product category.",
 )
 

@@ -111,7 +111,8 @@ def resolve_keys(lines: DataFrame, dimensions: Mapping[Table, DataFrame]) -> Dat
     No line is lost or multiplied: an unknown member gives a null key, and one stored twice gives its lowest key.
     """
     keys = {
-        table.natural_key: lowest_keys(dimensions[table], table.natural_key, table.primary_key) for table in _WIDEST_FIRST
+        table.natural_key: lowest_keys(dimensions[table], table.natural_key, table.primary_key)
+        for table in _WIDEST_FIRST
     }
     keyed = lookup_all(lines.withColumnsRenamed(_STAR_NAMES), keys, "left", spread_by="row_id", nulls_match=True)
     return keyed.withColumns({"order_date_id": date_id("order_date"), "ship_date_id": date_id("ship_date")})

@@ -136,7 +136,8 @@ _REAL_DATE_IDS = [20200229, 20210228, 20211231, 20220215, 20221231, 20230101, 20
 _UNREAL_DATE_IDS = [0, -20220101, 20220230, 19000229, 20221301, 20220100, 9991231, 2**31 - 1]
 _BAD_TEXT = {
     "row_id": [None, "", " ", " 7 ", "+7", "007", "-0", "7.0", "7\n", "\t7", "٧", str(2**63), str(-(2**63))],
-    "order_date": ["2025-02-29", "2024-02-29", " 2025-07-01 ", "2025-7-1", "0000-01-01", "2025-07-01T00", "+2025-07-01"],
+    "order_date": ["2025-02-29", "2024-02-29", " 2025-07-01 "],
+    "ship_date": ["2025-7-1", "0000-01-01", "2025-07-01T00", "+2025-07-01"],
     "sales": ["99999.99995", "99999.99994", "-0.00005", "1e3", ".5", "5.", "+1.5", "NaN", "$1", "0" * 50 + "1.5"],
     "quantity": ["2.5", "2147483648", "-2147483648", "+0", "two", "3 ", "1_0"],
     "discount": ["99.995", "0.005", "0,2", "-99.994"],
@@ -202,9 +203,10 @@ def awkward_tables(seed=7):
     dice.shuffle(feed)
 
     flags = ["Yes", " t ", "0", "FALSE", "maybe", "", "ye", "yeſ", "1\t"]
+    regions = ["Coast", "Uplands  ", "Far Coast", ""]
     records = {
         "orders": [csv_text(row.values()) for row in raw] + [csv_text(raw[0].values()) + ","],
-        "people": [csv_text([pick([*_NAMES, "x" * 18]), pick(["Coast", "Uplands  ", "Far Coast", ""])]) for _ in range(60)],
+        "people": [csv_text([pick([*_NAMES, "x" * 18]), pick(regions)]) for _ in range(60)],
         "returns": [csv_text([pick(["O-1", " O-1", "x" * 26]), flag]) for flag in flags * 4],
     }
     landed = [

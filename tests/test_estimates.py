@@ -27,7 +27,8 @@ def test_distinct_orders(spark, folder):
 
 
 def test_profit_quantiles(spark, folder):
-    by_category = "SELECT category, list(profit ORDER BY profit) FROM sales_fact JOIN product_dim USING (prod_id) GROUP BY 1"
+    by_category = """SELECT category, list(profit ORDER BY profit)
+        FROM sales_fact JOIN product_dim USING (prod_id) GROUP BY category"""
     profits = dict(duck(folder).sql(by_category).fetchall())
     found = rows_of(jobs.approx_profit_quantiles(spark, folder))
     assert [row[:3] for row in found] == [

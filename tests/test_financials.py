@@ -44,14 +44,16 @@ def test_only_impossible_figures_with_evidence_are_changed(spark, tmp_path):
 
 
 def test_a_load_can_correct_on_the_way(spark, tmp_path):
-    loaded = warehouse_full_load(spark, write_tables(tmp_path, stg_orders=SOUND + SUSPECT[1:4]), correct_financials=True)
+    folder = write_tables(tmp_path, stg_orders=SOUND + SUSPECT[1:4])
+    loaded = warehouse_full_load(spark, folder, correct_financials=True)
     assert rows_of(loaded.select("sales", "profit")) == [(100, 20)] * 8
 
 
 def test_erased_sales_are_recovered_and_sound_ones_left_alone(spark, sample):
     staged = Store(spark, sample).read(STG_ORDERS)
-    sound = staged.where("sales > 0 AND quantity > 0 AND discount BETWEEN 0 AND 0.9").withColumn("truth", F.col("sales"))
-    result = correct_financials(sound.withColumn("sales", F.expr("if(row_id % 20 = 0, 0.0, sales)"))).collect()
+    sound = staged.where("sales > 0 AND quantity > 0 AND discount BETWEEN 0 AND 0.9")
+    damaged = sound.withColumns({"truth": F.col("sales"), "sales": F.expr("if(row_id % 20 = 0, 0.0, sales)")})
+    result = correct_financials(damaged).collect()
     erased = [row.sales == row.truth for row in result if row.row_id % 20 == 0]
     assert sum(erased) >= 0.98 * len(erased) > 0
     assert all(row.sales == row.truth for row in result if row.row_id % 20)

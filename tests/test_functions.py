@@ -74,6 +74,7 @@ def test_date_ids(spark):
 )
 def test_typing_of_raw_text(spark, field, fitting, unfit):
     rows = spark.createDataFrame([(text,) for text in [*fitting, *unfit, "", None]], f"{field.name} string")
-    judged = {text: (value, bad) for text, value, bad in rows.select("*", typed_or_null(field), is_unfit(field)).collect()}
+    checked = rows.select("*", typed_or_null(field), is_unfit(field)).collect()
+    judged = {text: (value, bad) for text, value, bad in checked}
     expected = {text: (value, False) for text, value in fitting.items()} | dict.fromkeys(unfit, (None, True))
     assert judged == expected | {"": (None, False), None: (None, False)}

@@ -3,7 +3,6 @@
 import math
 from collections import Counter, defaultdict
 from decimal import Decimal
-from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -115,7 +114,7 @@ def test_forecast(spark, folder, sample):
     trained = sorted({category for category, year, _ in sales if year < 2023})
     found = rows_of(jobs.forecast_category_sales(spark, folder))
     months = range(1, 13)
-    assert [row[:3] for row in found] == [(name, month, sales[name, 2023, month]) for name in trained for month in months]
+    assert [row[:3] for row in found] == [(name, m, sales[name, 2023, m]) for name in trained for m in months]
     assert all(0 <= row[3] < math.inf for row in found)
     if folder == sample:
         flat = {name: sum(sales[name, 2022, month] for month in months) / 12 for name in trained}
@@ -129,7 +128,9 @@ def test_forecast_continues_a_clear_trend_and_season(spark, tmp_path, spike):
         return (100 + 20 * (year - 2019)) * (3 if month == 12 else 1)
 
     dates = [(year, month) for year in range(2019, 2023) for month in range(1, 13)] * 100 + [(2022, 3)] * spike
-    facts = [fact(n, order_date_id=y * 10000 + m * 100 + 1, sales=Decimal(level(y, m))) for n, (y, m) in enumerate(dates)]
+    facts = [
+        fact(n, order_date_id=y * 10000 + m * 100 + 1, sales=Decimal(level(y, m))) for n, (y, m) in enumerate(dates)
+    ]
     found = rows_of(jobs.forecast_category_sales(spark, write_tables(tmp_path, sales_fact=facts, **ONE_OF_EACH)))
     assert [row[3] for row in found] == pytest.approx([100 * level(2023, month) for month in range(1, 13)], rel=0.1)
 
@@ -139,7 +140,7 @@ def other_future(small_sample, tmp_path_factory):
     """Builds copies of the small sample in which one thing about the held-out orders is different."""
 
     def build(column):
-        rows = {table.name: pq.read_table(Path(small_sample) / f"{table}.parquet").to_pylist() for table in INPUT_TABLES}
+        rows = {table.name: pq.read_table(f"{small_sample}/{table}.parquet").to_pylist() for table in INPUT_TABLES}
         later = [row for row in rows["sales_fact"] if row["order_date_id"] >= HELD_OUT]
         for row in later:
             if column == "returned":

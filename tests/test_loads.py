@@ -77,8 +77,10 @@ def test_incremental_load_resumes_keeps_stored_rows_and_appends_once(spark, awkw
     date_ids = {date_id for row in rows_of(appended.select("order_date_id", "ship_date_id")) for date_id in row}
     assert date_ids <= {row[0] for row in extended["calendar_dim"]}
 
+    refused = rows_of(Store(spark, tmp_path).read("clean_orders_quarantine"))
     assert star.warehouse_incremental_load(spark, awkward, tmp_path).isEmpty()
     assert contents(spark, tmp_path) == extended
+    assert rows_of(Store(spark, tmp_path).read("clean_orders_quarantine")) == refused != []
 
 
 def test_successive_loads_keep_the_calendar_gapless(spark, tmp_path):

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from salesmart.operators import constraints, itemsets
 from salesmart.operators.components import connected_components
 from salesmart.operators.duplicates import mark_copies
-from salesmart.operators.joins import lookup, lookup_all
+from salesmart.operators.joins import is_small, lookup, lookup_all
 from salesmart.operators.keys import assign_surrogate_keys
 from salesmart.operators.numbering import number_by_id, number_rows, running_total
 from salesmart.operators.quantiles import exact_quantiles, sketched_percentiles
-from tests.compare import rows_of
+from tests.compare import rows_of, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -55,11 +55,14 @@ def test_surrogate_keys_are_kept_and_continued(spark):
     assert [row[2] for row in rows_of(assign_surrogate_keys(rows, ["city", "zip"], "key"))] == [1, 2, 3]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "8k", "10m"], ids=["salted", "cut down", "broadcast"])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_lookup_equals_a_plain_join(spark, how):
-    rows = spark.range(600).selectExpr("CASE id % 4 WHEN 0 THEN 1 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE id END AS key", "id")
-    table = spark.range(300).selectExpr("int(id) AS key", "id * 2 AS double")
-    assert rows_of(lookup(rows, table, "key", how, spread_by="id")) == rows_of(rows.join(table, "key", how))
+def test_every_way_of_lookup_equals_a_plain_join(spark, how, broadcast_limit):
+    rows = spark.range(600).selectExpr("array(1, NULL, -1, id * 9)[int(id % 4)] AS key", "id")
+    table = spark.range(3000).selectExpr("int(id) AS key", "id * 2 AS double")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert (is_small(rows), is_small(table)) == (broadcast_limit != "-1", broadcast_limit == "10m")
+        assert rows_of(lookup(rows, table, "key", how, spread_by="id")) == rows_of(rows.join(table, "key", how))
 
 
 def test_salted_lookup_can_match_hot_nulls(spark):

@@ -57,7 +57,8 @@ def test_views_follow_a_load_without_being_published_again(spark, tmp_path):
 
 
 def test_csv_export_keeps_order_and_text_across_files(spark, as_if_large, tmp_path):
-    texts = ["a,b", '"', ' " ', " pad ", "a\rb", "a\r\nb", "\n", "back\\", '\\"', "#", "\\N", "null", "\U0001f600", "\0"]
+    texts = ["a,b", '"', ' " ', " pad ", "a\rb", "a\r\nb", "\n", "back\\", '\\"', "#"]
+    texts += ["\\N", "null", "\U0001f600", "\0"]
     rows = [(f"{number:03}", text) for number, text in enumerate([*texts, "", None] * 5)]
     report = spark.createDataFrame(rows[::-1], "number string, text string").orderBy("number")
     write_csv(report, str(tmp_path / "export"), rows_per_file=7)

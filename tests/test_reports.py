@@ -56,7 +56,11 @@ BY_HAND = {
         ("Norland", "West", "Springfield", 1, 200, 40, 40),
     ],
     "category_share": [("Furniture", 2, 50), ("Technology", 2, 50)],
-    "dimension_duplicates": [("geo_dim", "Norland-Springfield-East", 2), ("product_dim", "P-1", 2), ("product_dim", "P-2", 2)],
+    "dimension_duplicates": [
+        ("geo_dim", "Norland-Springfield-East", 2),
+        ("product_dim", "P-1", 2),
+        ("product_dim", "P-2", 2),
+    ],
     "fact_totals": [("dw.sales_fact", 5, 470.5, 68, Decimal("13.6"))],
     "customers_summary_totals": [(5, 4, 470.5, 68)],
     "shipping_report_totals": [(3, 470.5, 5)],

@@ -8,7 +8,7 @@ import pytest
 from salesmart.model import STG_ORDERS, STG_PEOPLE
 from salesmart.plans import staging as jobs
 from salesmart.sources.landing import read_lines
-from salesmart.sources.records import csv_records
+from salesmart.sources.records import ORIGIN, csv_records
 from salesmart.storage.store import Store
 from salesmart.warehouse.cleaning import CLEAN_LINES, REJECTED_LINES, judge_lines
 from tests.compare import rows_of, settings
@@ -38,9 +38,7 @@ def split_by_hand(text):
 def test_every_short_line_is_split_as_by_hand(spark):
     texts = ["".join(letters) for length in range(7) for letters in product('a,"\\', repeat=length)]
     texts += ['"' + '""x' * 50_000 + '",long', '"unclosed' + "," * 50_000, '"a\nb",\r']
-    lines = spark.createDataFrame(
-        [(number, "file", 2, text) for number, text in enumerate(texts)], ["line_id", "file_name", "line_no", "line_text"]
-    )
+    lines = spark.createDataFrame([(number, "file", 2, text) for number, text in enumerate(texts)], ORIGIN)
     records = csv_records(lines, STG_PEOPLE).collect()
     assert len(records) == len(texts)
     for record in records:

@@ -69,7 +69,8 @@ def test_streamed_star_keeps_its_keys_and_serves_other_jobs(spark, tmp_path):
     assert after(withdrawn, ill_formed, message(6, 1, customer_id="Z")) == [(1, "Z", 9), (2, "Z", 9), (3, "A", 10)]
 
     store = Store(spark, output)
-    assert rows_of(store.read("order_feed_quarantine").select("feed_id", "reason")) == [(3, "bad_quantity"), (4, "missing")]
+    refused = store.read("order_feed_quarantine").select("feed_id", "reason")
+    assert rows_of(refused) == [(3, "bad_quantity"), (4, "missing")]
     assert store.read(SALES_FACT).columns == SALES_FACT.columns
     assert [row.outcome for row in audit.reconcile_orders(spark, output).collect()] == ["match"] * 3
 
