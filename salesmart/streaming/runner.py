@@ -21,6 +21,8 @@ BatchFunction = Callable[[DataFrame, Transaction], None]
 # A table is rewritten as one folder once this many micro-batches have appended to it.
 COMPACT_AFTER = 64
 
+_STREAMED = "streamed"
+
 
 def apply_batch(batch: DataFrame, update: BatchFunction, store: Store, compact_after: int = COMPACT_AFTER) -> None:
     """Publish all that one micro-batch changes in one transaction."""
@@ -43,6 +45,11 @@ def start(stream: DataFrame, update: BatchFunction, store: Store, name: str, int
 
 def run(stream: DataFrame, update: BatchFunction, store: Store, result: str, interval: str | None = None) -> DataFrame:
     """Run the stream that maintains the table ``result`` until it ends, and return that table."""
+    if store.note(result) != _STREAMED:
+        if store.has(result):
+            raise ValueError(f"{store.root} holds a {result} table that no stream wrote. Choose another output folder.")
+        with store.transaction() as changes:
+            changes.record(result, _STREAMED)
     start(stream, update, store, result, interval).awaitTermination()
     if not store.has(result):
         apply_batch(no_rows(store.spark, stream.schema), update, store)

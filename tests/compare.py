@@ -5,9 +5,11 @@ import importlib.util
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 
+from salesmart.operators import joins
 from salesmart.plans import all_jobs
 
 JOBS = all_jobs()
@@ -74,3 +76,15 @@ def settings(spark, values):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def large_scale_plans(spark):
+    """Give small tables the plans of large ones: no broadcasts, several partitions, and salted hot keys."""
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "4",
+    }
+    with settings(spark, large), patch.multiple(joins, HOT_ROWS=3, SAMPLED_SHARE=1.0):
+        yield

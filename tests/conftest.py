@@ -6,9 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from salesmart.operators import joins
 from salesmart.session import session_builder
-from tests.compare import settings
+from tests.compare import large_scale_plans
 from tests.rows import awkward_tables, write_tables
 
 
@@ -49,14 +48,6 @@ def empty(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Give small tables the plans of large ones: no broadcasts, several partitions, and salted hot keys."""
-    monkeypatch.setattr(joins, "HOT_ROWS", 3)
-    monkeypatch.setattr(joins, "SAMPLED_SHARE", 1.0)
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "4",
-    }
-    with settings(spark, large):
+def as_if_large(spark):
+    with large_scale_plans(spark):
         yield

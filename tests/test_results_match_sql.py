@@ -1,8 +1,10 @@
 """Every job that SQL can state returns exactly what its SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.compare import JOBS, assert_matches_sql, duck, expected_sql, settings
+from tests.compare import JOBS, assert_matches_sql, duck, expected_sql, large_scale_plans, settings
 
 STATED = [name for name in JOBS if expected_sql(name)]
 ORDERED = {"sales_by_shipping_mode", "top_cities_by_avg_profit", "bottom_cities_by_avg_profit", "category_distribution"}
@@ -12,20 +14,47 @@ def check(spark, name, folder):
     assert_matches_sql(JOBS[name](spark, folder), expected_sql(name), folder, ordered=name in ORDERED)
 
 
+def check_ahead(request, spark, folder):
+    """Start the checks of the requesting class's selected tests, a few at a time: one alone leaves most cores idle."""
+    names = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(check, spark, name, folder) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="class")
+def on_sample(request, spark, sample):
+    yield from check_ahead(request, spark, sample)
+
+
+@pytest.fixture(scope="class")
+def on_awkward(request, spark, awkward):
+    with large_scale_plans(spark):
+        yield from check_ahead(request, spark, awkward)
+
+
+@pytest.fixture(scope="class")
+def on_empty(request, spark, empty):
+    yield from check_ahead(request, spark, empty)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample(spark, sample, name):
-    check(spark, name, sample)
+class TestOnTheSample:
+    def test_matches(self, on_sample, name):
+        on_sample[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_with_large_scale_plans(spark, awkward, as_if_large, name):
-    assert duck(awkward).sql(expected_sql(name)).fetchall(), "the awkward rows should give this job something to return"
-    check(spark, name, awkward)
+class TestOnAwkwardRowsWithLargeScalePlans:
+    def test_matches(self, on_awkward, awkward, name):
+        assert duck(awkward).sql(expected_sql(name)).fetchall(), "the awkward rows should give this job something to do"
+        on_awkward[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty, name):
-    check(spark, name, empty)
+class TestOnEmptyTables:
+    def test_matches(self, on_empty, name):
+        on_empty[name].result()
 
 
 @pytest.mark.parametrize("name", ["export_csv", "stream_feed_quality", "shipping_lead_times", "check_type_limits"])

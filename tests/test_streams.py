@@ -12,7 +12,7 @@ from salesmart.sources.streams import read_stream
 from salesmart.storage.store import Store
 from salesmart.streaming import lines, reports, runner
 from tests.compare import JOBS, assert_matches_sql, expected_sql, rows_of
-from tests.rows import frame, line, message, write_file, write_tables
+from tests.rows import fact, frame, line, message, write_file, write_tables
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 SURROGATE_KEYS = [table.primary_key for table in DIMENSIONS]
@@ -116,3 +116,9 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
 def test_a_feed_without_files_gives_an_empty_report(spark, tmp_path):
     (tmp_path / "order_feed.parquet").mkdir()
     assert streams.stream_feed_quality(spark, tmp_path).isEmpty()
+
+
+def test_a_stream_does_not_mix_its_facts_with_those_of_a_batch_load(spark, tmp_path):
+    folder = write_tables(tmp_path, sales_fact=[fact(1)], order_feed=[message(1, 1)])
+    with pytest.raises(ValueError, match="no stream wrote"):
+        streams.stream_load_star(spark, folder, folder)
