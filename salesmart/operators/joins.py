@@ -33,8 +33,6 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
 
     They decide which route rows take, never a result.
     """
-    if is_small(rows):
-        return {}
     counts = rows.select(*key).sample(SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(*key)).count()
     needed = counts.agg(F.greatest(F.sum("count") / MAX_HOT_KEYS, F.lit(HOT_ROWS * SAMPLED_SHARE))).scalar()
     return dict(sorted(counts.where(F.col("count") > needed).collect(), key=lambda row: -row["count"]))

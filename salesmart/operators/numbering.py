@@ -19,7 +19,8 @@ from salesmart.storage.scratch import checkpoint
 _PARTITION = "int(shiftright(_slot, 33))"
 _PLACE = f"_slot & {2**33 - 1}"
 
-_ID_BLOCK_BITS = 14
+# Ids are numbered in blocks of 4,096 consecutive values.
+_ID_BLOCK_BITS = 12
 
 
 def _sorted_into_slots(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
