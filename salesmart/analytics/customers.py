@@ -32,9 +32,10 @@ def rfm_scores(facts: DataFrame, customers: DataFrame) -> DataFrame:
         .join(customers, "cust_id", "left_semi")
         .withColumn("last_order", F.unix_date(day_of("last_order")))
     )
-    measures = buyers.unpivot([], ["last_order", "total_orders", "total_sales"], "measure", "value")
+    measures = buyers.unpivot("cust_id", ["last_order", "total_orders", "total_sales"], "measure", "value")
     fifths = {f"fifth_{number}": Fraction(number, 5) for number in range(1, 6)}
-    boundaries = {row[0]: row[1:] for row in exact_quantiles(measures, ["measure"], "value", fifths).collect()}
+    per_measure = exact_quantiles(measures, "cust_id", ["measure"], "value", fifths)
+    boundaries = {row.measure: row[1:] for row in per_measure.collect()}
 
     def score(measure: str) -> Column:
         return sum(((F.col(measure) > boundary).cast("int") for boundary in boundaries.get(measure, ())), F.lit(1))

@@ -101,7 +101,8 @@ def abc_classes(facts: DataFrame, products: DataFrame, a_percent: int = 80, b_pe
 def profit_outliers(facts: DataFrame, products: DataFrame, fence: int = 3) -> DataFrame:
     """The facts whose profit lies more than ``fence`` interquartile ranges outside their subcategory's quartiles."""
     lines = with_products(facts, products, "sub_category").select("sales_id", "sub_category", "profit")
-    quartiles = exact_quantiles(lines, ["sub_category"], "profit", {"q1": Fraction(1, 4), "q3": Fraction(3, 4)})
+    shares = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
+    quartiles = exact_quantiles(lines, "sales_id", ["sub_category"], "profit", shares)
     reach = (F.col("q3") - F.col("q1")) * fence
     fences = materialize(quartiles.withColumns({"low": F.col("q1") - reach, "high": F.col("q3") + reach}))
     return (

@@ -1,17 +1,25 @@
-"""Run one warehouse job and show the first rows of its result."""
+"""Run one warehouse job, then show, save or judge its result."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from salesmart.model import WAREHOUSE_TABLES, Table
 from salesmart.plans import all_jobs
 from salesmart.session import session_builder
+from salesmart.storage.csv_export import write_csv
+from salesmart.storage.scratch import checkpoint
 from salesmart.storage.store import Store
 
+# The exit status when --fail-if finds a row. Python ends with 1 on an error, and argparse with 2 on wrong usage.
+CHECK_FAILED = 3
+
 
 def _table(name: str) -> Table:
     for table in WAREHOUSE_TABLES:
@@ -21,12 +29,13 @@ def _table(name: str) -> Table:
 
 
 # How each keyword parameter of a job is given on the command line.
-_OPTIONS = {
+_JOB_OPTIONS = {
     "output_dir": {"help": "where to write; without it the run is a trial whose output is discarded"},
     "stg": {"help": "catalog namespace of the staging layer"},
     "dw": {"help": "catalog namespace of the warehouse layer"},
     "reset": {"action": "store_true", "help": "first drop the tables and views of both namespaces"},
     "correct_financials": {"action": "store_true", "help": "correct impossible sales and profit figures first"},
+    "standardize_cities": {"action": "store_true", "help": "give each city its most used spelling first"},
     "single_file": {"action": "store_true", "help": "write one file; for small reports only"},
     "table": {"type": _table, "help": "the table to lay out"},
     "by": {"nargs": "+", "help": "the columns to sort by"},
@@ -37,26 +46,70 @@ _OPTIONS = {
     "interval": {"help": "keep polling for new files this often, such as '1 minute'"},
 }
 
+# What to do with the DataFrame that a job returns.
+_RESULT_OPTIONS = {
+    "rows": {"type": int, "default": 20, "help": "how many result rows to show"},
+    "save": {"metavar": "FOLDER", "help": "write the whole result to this new folder"},
+    "save_as": {"choices": ["parquet", "csv"], "default": "parquet", "help": "the format of the saved result"},
+    "fail_if": {
+        "metavar": "CONDITION",
+        "help": f"exit with status {CHECK_FAILED} if a result row meets this SQL condition, such as 'violations > 0'",
+    },
+}
+
+
+def _flag(option: str) -> str:
+    return f"--{option.replace('_', '-')}"
+
 
 def build_parser() -> argparse.ArgumentParser:
+    """One sub-command per job, described by the job's docstring and with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="salesmart", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in all_jobs().items():
         about = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
+        summary = about.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(
+            name, help=summary, description=about, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         command.add_argument("data_dir", help="the folder of input tables")
         for option in list(inspect.signature(job).parameters)[2:]:
-            command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[option])
-        command.add_argument("--rows", type=int, default=20, help="how many result rows to show")
+            command.add_argument(_flag(option), default=argparse.SUPPRESS, **_JOB_OPTIONS[option])
+        results = command.add_argument_group("what to do with the result")
+        for option, settings in _RESULT_OPTIONS.items():
+            results.add_argument(_flag(option), **settings)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def _deliver(result: DataFrame, rows: int, save: str | None, save_as: str, fail_if: str | None) -> int:
+    """Save, show and judge a job's result, which is computed only once. Returns the exit status."""
+    if save and save_as == "parquet":
+        result.write.parquet(save)
+        result = result.sparkSession.read.schema(result.schema).parquet(save)
+    elif save or fail_if:
+        result = checkpoint(result)
+        if save:
+            write_csv(result, save)
+    result.show(rows, truncate=False)
+    if fail_if and not result.where(fail_if).isEmpty():
+        print(f"Rows where {fail_if}:")
+        result.where(fail_if).show(rows, truncate=False)
+        return CHECK_FAILED
+    return 0
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run the job that the arguments name and return the exit status."""
     arguments = vars(build_parser().parse_args(argv))
-    name, rows = arguments.pop("job"), arguments.pop("rows")
+    name = arguments.pop("job")
+    delivery = {option: arguments.pop(option) for option in _RESULT_OPTIONS}
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("salesmart").setLevel(logging.INFO)
+
     spark = session_builder(f"salesmart {name}").getOrCreate()
-    all_jobs()[name](spark, **arguments).show(rows, truncate=False)
+    status = _deliver(all_jobs()[name](spark, **arguments), **delivery)
     if "output_dir" in arguments:
         store = Store(spark, arguments["output_dir"])
         for table in store.names():
             print(table, *store.folders(table))
+    return status

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup
 from salesmart.operators.numbering import number_rows
+from salesmart.session import together
+from salesmart.storage.scratch import materialize
 
 
 def next_key(stored: DataFrame, key: str) -> int:
@@ -21,25 +23,31 @@ def lowest_keys(stored: DataFrame, natural_key: Sequence[str], key: str) -> Data
     return stored.groupBy(*natural_key).agg(F.min(key).alias(key))
 
 
-def key_new_members(
-    members: DataFrame, natural_key: Sequence[str], key: str, stored: DataFrame | None = None
-) -> DataFrame:
-    """Those of the distinct ``members`` that are not stored yet, keyed in natural key order above all stored keys."""
+def key_members(
+    members: DataFrame, natural_key: Sequence[str], key: str, stored: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """Give each of the distinct ``members`` its ``key``, and return the known ones and the new ones.
+
+    Known members get their lowest stored key. New ones are numbered in natural key order above all stored keys. The
+    stored table is matched once, and both results are no larger than ``members``.
+    """
     if stored is None:
-        return number_rows(members, natural_key, key)
-    known = stored.select(*natural_key).distinct()
-    unknown = lookup(members, known, natural_key, "left_anti", spread_by=None, nulls_match=True)
-    return number_rows(unknown, natural_key, key, start=next_key(stored, key))
+        new = number_rows(members, natural_key, key)
+        return new.limit(0), new
+    stored_keys = lowest_keys(stored, natural_key, key)
+    matched, first_key = together(
+        members.sparkSession,
+        lambda: materialize(lookup(members, stored_keys, natural_key, "left", spread_by=None, nulls_match=True)),
+        lambda: next_key(stored, key),
+    )
+    new = number_rows(matched.where(F.isnull(key)).drop(key), natural_key, key, start=first_key)
+    return matched.where(F.isnotnull(key)), new
 
 
 def assign_surrogate_keys(
     rows: DataFrame, natural_key: Sequence[str], key: str, stored: DataFrame | None = None
 ) -> DataFrame:
     """Each distinct natural key in ``rows`` with its stored or new surrogate key; ``is_new`` tells which."""
-    members = rows.select(*natural_key).distinct()
-    new = key_new_members(members, natural_key, key, stored).select(*natural_key, key, F.lit(True).alias("is_new"))
-    if stored is None:
-        return new
-    stored_keys = lowest_keys(stored, natural_key, key)
-    known = lookup(members, stored_keys, natural_key, "inner", spread_by=None, nulls_match=True)
-    return known.withColumn("is_new", F.lit(False)).unionByName(new)
+    known, new = key_members(rows.select(*natural_key).distinct(), natural_key, key, stored)
+    both = known.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    return both.select(*natural_key, key, "is_new")

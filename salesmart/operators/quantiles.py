@@ -1,4 +1,9 @@
-"""Quantiles per group that are always values of the data, for groups of any size."""
+"""Quantiles per group that are always values of the data, for groups of any size.
+
+The rows are never sorted. A first scan sketches each group and so learns roughly where the wanted ranks lie. A second
+scan counts the values near those ranks one by one and everything between them in bulk. The answer is read off that
+histogram, which is a small fraction of the table.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +13,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import is_small, lookup
 from salesmart.operators.numbering import running_total
 from salesmart.storage.scratch import materialize
 
+# Spark's quantile sketch misses a rank by at most n / SKETCH_ACCURACY.
+SKETCH_ACCURACY = 2000
+
+# A histogram that is too long for one window per group is handled in slices of 16,384 bins.
+_SLICE_BITS = 14
+
 
 def cumulate(histogram: DataFrame, group_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Add the running ``rows_through`` and the ``group_rows`` to a histogram of ``rows`` with few bins per group."""
@@ -21,63 +32,88 @@ def cumulate(histogram: DataFrame, group_by: Sequence[str], order_by: Sequence[s
     )
 
 
-def value_at(value: str, share: Fraction) -> Column:
-    """Aggregate over a cumulated histogram: the value at position ``ceil(group_rows * share)``."""
-    return F.min(F.when(F.expr(f"rows_through * {share.denominator} >= group_rows * {share.numerator}"), F.col(value)))
-
-
-def exact_quantiles(rows: DataFrame, group_by: Sequence[str], value: str, shares: Mapping[str, Fraction]) -> DataFrame:
-    """Per group, one column for each named share: the value at position ``ceil(n * share)`` in ascending order.
-
-    Equal values are counted together, and the counts of all groups are range-sorted as one table, so a group is
-    spread over as many tasks as it needs.
-    """
-    histogram = rows.groupBy(*group_by, value).agg(F.count("*").alias("rows"))
-    ranked = running_total(histogram, [*group_by, value], "rows").withColumn("slice", F.shiftright("position", 14))
-    # A group's extent is joined back slice by slice, so that the join does not gather the group again.
+def _cumulate_in_slices(histogram: DataFrame, group_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """:func:`cumulate` for any number of bins. All groups are range-sorted as one table, so none gathers in a task."""
+    ranked = running_total(histogram, [*group_by, *order_by], "rows")
+    sliced = ranked.withColumn("slice", F.shiftright("position", _SLICE_BITS))
     group = Window.partitionBy(*group_by)
-    extents = ranked.groupBy(*group_by, "slice").agg(
+    extents = sliced.groupBy(*group_by, "slice").agg(
         F.min(F.min(F.col("running_total") - F.col("rows"))).over(group).alias("rows_before"),
         F.sum(F.sum("rows")).over(group).alias("group_rows"),
     )
-    return (
-        ranked.join(extents, [*group_by, "slice"])
-        .withColumn("rows_through", F.col("running_total") - F.col("rows_before"))
-        .groupBy(*group_by)
-        .agg(*(value_at(value, share).alias(name) for name, share in shares.items()))
-    )
+    rows_through = F.col("running_total") - F.col("rows_before")
+    return sliced.join(extents, [*group_by, "slice"]).withColumn("rows_through", rows_through)
 
 
-def sketched_percentiles(
-    rows: DataFrame, key: str, group_by: Sequence[str], value: str, percentiles: Sequence[int], accuracy: int = 2000
+def value_at(value: str, share: Fraction) -> Column:
+    """Aggregate over a cumulated histogram: the value of the bin that holds position ``ceil(group_rows * share)``."""
+    reached = F.col("rows_through") * share.denominator >= F.col("group_rows") * share.numerator
+    return F.min_by(value, F.when(reached, F.col("rows_through")))
+
+
+def _focused_histogram(
+    rows: DataFrame, key: str, group_by: Sequence[str], value: str, spans: Sequence[tuple[float, float]]
 ) -> DataFrame:
-    """Per group and ``percentile``: ``group_rows``, and a ``value`` whose rank is off by at most n / accuracy.
+    """Count each group's non-null values in bins of ``stretch`` and ``value``, which sort as the values do.
 
-    Two scans, and no shuffle of the rows. The first builds Spark's quantile sketch, which works in doubles. The second
-    finds the decimals behind its estimates, and where several share one double, the one nearest the wanted rank.
-    ``key`` is a column that tells the rows apart.
+    Each span names two quantiles. Between their estimates every value has a bin of its own. The stretches outside
+    the spans have one bin each, with a null ``value``.
     """
-    rows = rows.select(key, *group_by, F.col(value).alias("value"), F.col(value).cast("double").alias("rough"))
-    sketch = F.percentile_approx("rough", [percentile / 100 for percentile in percentiles], accuracy)
-    estimates = materialize(rows.groupBy(*group_by).agg(sketch.alias("estimates")))
+    values = rows.dropna(subset=value).select(key, *group_by, F.col(value).alias("value"))
+    values = values.withColumn("rough", F.col("value").cast("double"))
+    sketch = F.percentile_approx("rough", [share for span in spans for share in span], SKETCH_ACCURACY)
+    estimates = materialize(values.groupBy(*group_by).agg(sketch.alias("edges")))
 
-    estimates_below = " + ".join(f"int(estimates[{index}] < rough)" for index in range(len(percentiles)))
-    histogram = (
-        lookup(rows, estimates, group_by, "inner", spread_by=key)
+    entered = " + ".join(f"int(edges[{2 * span}] <= rough)" for span in range(len(spans)))
+    left = " + ".join(f"int(edges[{2 * span + 1}] < rough)" for span in range(len(spans)))
+    return (
+        lookup(values, estimates, group_by, "inner", spread_by=key)
+        .selectExpr(*group_by, "value", f"{entered} AS spans_entered", f"{left} AS spans_left")
         .groupBy(
             *group_by,
-            F.expr(f"{estimates_below} AS gap"),
-            F.expr("if(array_contains(estimates, rough), value, NULL) AS value"),
+            F.expr("spans_entered + spans_left AS stretch"),
+            F.expr("if(spans_entered > spans_left, value, NULL) AS value"),
         )
         .agg(F.count("*").alias("rows"))
     )
-    wanted = estimates.select(
-        *group_by, F.explode(F.map_from_arrays(F.lit(list(percentiles)), "estimates")).alias("percentile", "rough")
+
+
+def exact_quantiles(
+    rows: DataFrame, key: str, group_by: Sequence[str], value: str, shares: Mapping[str, Fraction]
+) -> DataFrame:
+    """Per group, one column for each named share: the value at position ``ceil(n * share)`` in ascending order.
+
+    ``key`` is a column that tells a group's rows apart. Values are counted singly within twice the sketch's error of
+    each position, so the sketch decides only how much is counted, never the result.
+    """
+    slack = 2 / SKETCH_ACCURACY
+    spans = [(max(share - slack, 0.0), min(share + slack, 1.0)) for share in shares.values()]
+    histogram = materialize(_focused_histogram(rows, key, group_by, value, spans))
+    add_up = cumulate if is_small(histogram) else _cumulate_in_slices
+    missed = F.raise_error("The quantile sketch exceeded its error bound.")
+    return (
+        add_up(histogram, group_by, ["stretch", "value"])
+        .groupBy(*group_by)
+        .agg(*(F.coalesce(value_at("value", share), missed).alias(name) for name, share in shares.items()))
     )
-    candidates = cumulate(histogram, group_by, ["gap", "value"]).withColumn("rough", F.col("value").cast("double"))
-    nearest = "coalesce(min(value) FILTER (WHERE rows_through * 100 >= group_rows * percentile), max(value))"
+
+
+def sketched_percentiles(
+    rows: DataFrame, key: str, group_by: Sequence[str], value: str, percentiles: Sequence[int]
+) -> DataFrame:
+    """Per group and ``percentile``: ``group_rows``, and a ``value`` within the sketch's error of the wanted rank.
+
+    The sketch works in doubles. Only the values behind its estimates are counted singly, and the one nearest the
+    wanted rank is returned. ``key`` is a column that tells a group's rows apart.
+    """
+    spans = [(percentile / 100, percentile / 100) for percentile in percentiles]
+    histogram = cumulate(_focused_histogram(rows, key, group_by, value, spans), group_by, ["stretch", "value"])
+    wanted = F.ceil(F.col("group_rows") * F.col("percentile") / 100)
+    first, last = F.col("rows_through") - F.col("rows") + 1, F.col("rows_through")
+    distance = F.greatest(first - wanted, wanted - last, F.lit(0))
     return (
-        candidates.join(wanted, [*group_by, "rough"])
+        histogram.dropna(subset="value")
+        .withColumn("percentile", F.explode(F.lit(list(percentiles))))
         .groupBy(*group_by, "percentile", "group_rows")
-        .agg(F.expr(nearest).alias("value"))
+        .agg(F.min_by("value", F.struct(distance, "value")).alias("value"))
     )

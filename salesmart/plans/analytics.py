@@ -10,75 +10,128 @@ from salesmart.storage.store import Store
 
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly sales and profit per category, with year-to-date sales and growth on the year before."""
+    """Follow each category's sales and profit from month to month.
+
+    ``ytd_sales`` runs from January. ``growth`` compares with the same month a year earlier, and is null if that month
+    had no sales. Facts without a known product or a real order day are left out.
+    """
     return products.monthly_trend(*Store(spark, data_dir).read_all(SALES_FACT, PRODUCT_DIM))
 
 
 def returns_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return rates, and sales and profit net of returns, per category and subcategory."""
+    """Show how much of each subcategory comes back, and what it earns once returns are taken off.
+
+    An order with at least one true flag counts as returned with all its lines. ``return_rate`` is a share of orders.
+    """
     return products.returns_by_category(*Store(spark, data_dir).read_all(SALES_FACT, PRODUCT_DIM, STG_RETURNS))
 
 
 def discount_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show at which discounts each category starts to lose money."""
+    """Set each category's margin against the discount given, to see how far prices can be cut.
+
+    Returns one row per category and discount, with its lines, its ``loss_lines``, sales, profit and ``margin``.
+    """
     return products.discount_profitability(*Store(spark, data_dir).read_all(SALES_FACT, PRODUCT_DIM))
 
 
 def top_products_per_state(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """The best-selling products in each state."""
+    """Name each state's ``k`` products with the highest sales, as a guide to what to stock where.
+
+    All dimension rows of a ``product_id`` count together. Ties go to the lower id.
+    """
     return products.top_products_per_state(*Store(spark, data_dir).read_all(SALES_FACT, PRODUCT_DIM, GEO_DIM), k)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all products by sales: class A makes the first 80% of sales, B the next 15%, C the rest."""
+    """Tell the few products that carry the business from the long tail.
+
+    Products with positive sales are ranked, best first. Class A runs until 80% of all sales are reached, B until 95%,
+    and C is the rest.
+    """
     return products.abc_classes(*Store(spark, data_dir).read_all(SALES_FACT, PRODUCT_DIM))
 
 
 def profit_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the sale lines whose profit is extreme for their product subcategory."""
+    """Pick out the facts whose profit is so far from their subcategory's usual range that it needs a look.
+
+    A fact is listed, with ``side`` low or high, if it lies more than three interquartile ranges below the exact first
+    quartile ``q1`` or above the third, ``q3``.
+    """
     return products.profit_outliers(*Store(spark, data_dir).read_all(SALES_FACT, PRODUCT_DIM))
 
 
 def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the products that are ordered together, and how much more often than by chance."""
+    """List the pairs of products that share two or more orders, as candidates for cross-selling.
+
+    Returns the orders with both and with each product, and the ``lift``: above 1, they meet more often than by chance.
+    """
     return products.product_pairs(*Store(spark, data_dir).read_all(SALES_FACT, PRODUCT_DIM))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the bundles of products, of any size, that lie in at least 10 orders and one order in 5,000."""
+    """List the bundles of two or more products that customers keep ordering together.
+
+    A bundle must lie in at least 10 orders and in one order of every 5,000. The parts of a larger bundle are listed
+    too.
+    """
     return products.product_bundles(*Store(spark, data_dir).read_all(SALES_FACT, PRODUCT_DIM))
 
 
 def shipping_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how fast each shipping mode ships, per order year."""
+    """Compare the shipping modes, year by year, by the days from order to shipment.
+
+    Returns the mean, the exact median and 90th percentile, and the longest wait. Lines with an unreal date, or shipped
+    before they were ordered, are left out.
+    """
     return shipping.lead_times(*Store(spark, data_dir).read_all(SALES_FACT, SHIPPING_DIM))
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every buying customer from 1 to 5 by recency, frequency and money spent."""
+    """Grade the buying customers for campaigns: how lately, how often and how much they have bought.
+
+    Each of the three scores runs from 1 for the worst fifth of customers to 5 for the best, and ties share a score.
+    ``recency_days`` counts back from the latest order of all.
+    """
     return customers.rfm_scores(*Store(spark, data_dir).read_all(SALES_FACT, CUSTOMER_DIM))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each monthly cohort of new customers through the later months."""
+    """Show how well customers are kept, by the month in which they first ordered.
+
+    Returns one row per cohort and later month with orders: the ``active_customers``, their share of the cohort as
+    ``retention``, and their sales.
+    """
     return customers.cohort_retention(*Store(spark, data_dir).read_all(SALES_FACT, CUSTOMER_DIM))
 
 
 def resolve_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the customer records that belong to one person, through shared ids or shared names and locations."""
+    """Find the customer records that are one person, so that their history can be read as one.
+
+    Records are linked by the same ``customer_id``, or by the same name and a sale at the same location, and links
+    chain. Returns every record with its group's lowest key as ``master_cust_id``, and the ``group_size``.
+    """
     return customers.resolve_identities(*Store(spark, data_dir).read_all(CUSTOMER_DIM, SALES_FACT))
 
 
 def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct orders and customers per state, per country and overall."""
+    """Give dashboards the distinct orders and customers of each state, each country and all, without a large shuffle.
+
+    ``line_count`` is exact. The two distinct counts come from sketches and are usually within 1%.
+    """
     return estimates.distinct_orders(*Store(spark, data_dir).read_all(SALES_FACT, GEO_DIM))
 
 
 def approx_profit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate seven percentiles of line profit per category, to show the spread that the mean hides."""
+    """Outline how line profit is spread within each category, by seven percentiles from the 1st to the 99th.
+
+    Each ``approx_profit`` is a profit that really occurs, within a twentieth of a percentile of the one named.
+    """
     return estimates.profit_percentiles(*Store(spark, data_dir).read_all(SALES_FACT, PRODUCT_DIM))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the customers, products and locations that hold at least 1% of all facts."""
+    """Name the customers, products and locations on at least 1% of all facts: the keys that would skew a join.
+
+    Keys count whether or not their dimension knows them, and null is left out.
+    """
     return estimates.heavy_keys(Store(spark, data_dir).read(SALES_FACT), ["cust_id", "prod_id", "geo_id"])

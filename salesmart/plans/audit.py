@@ -6,98 +6,135 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.model import CUSTOMER_DIM, GEO_DIM, PRODUCT_DIM, SALES_FACT, SHIPPING_DIM, STG_ORDERS
 from salesmart.storage.store import Store
-from salesmart.warehouse import audit, reconciliation, reports
+from salesmart.warehouse import audit, reconciliation, reports, volumes
 from salesmart.warehouse.star import Star
 
 
 def data_quality_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run every audit check, store the results, and return fourteen findings, each 0 when all is well."""
+    """Run all audit checks side by side and boil them down to fourteen findings.
+
+    Each check's result is stored as ``audit_<check>``. The findings are the gaps between staging and the facts,
+    repeated dimension keys, orphaned facts, the amounts that each report misses, and loss-making lines. A finding of 0
+    is ``clear``. Findings never stop the run, and no audited table changes.
+    """
     source = Store(spark, data_dir)
     with Store(spark, output_dir).transaction() as changes:
         return audit.run_audit(source.read(STG_ORDERS), Star.read(source), changes)
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows of staging, the fact table and the customer, product and location dimensions."""
+    """Count the rows of staging, the facts and the three large dimensions, as a first sign of a short load."""
     source = Store(spark, data_dir)
     return audit.table_row_counts({table: source.read(table) for table in audit.COUNTED_TABLES})
 
 
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the product dimension divides into categories, largest first."""
+    """Count the product dimension's rows per category, largest first, to show stray or lopsided categories.
+
+    A product has several rows, so these are not distinct products.
+    """
     return audit.category_distribution(Store(spark, data_dir).read(PRODUCT_DIM))
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each category's percentage of the product dimension."""
+    """Put the product dimension's rows per category as percentages, rounded to one decimal."""
     return audit.category_share(Store(spark, data_dir).read(PRODUCT_DIM))
 
 
 def dimension_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the customer ids, product ids and cities that stand on several dimension rows."""
+    """List the customer ids, product ids and cities that several dimension rows share.
+
+    The ``customer_id`` column holds all three kinds of key, a city as country-city-state. A healthy star has rows here,
+    as products repeat per segment and cities per postal code; ``check_unique`` tests the declared rules.
+    """
     source = Store(spark, data_dir)
     return audit.dimension_duplicates({table: source.read(table) for table in (CUSTOMER_DIM, PRODUCT_DIM, GEO_DIM)})
 
 
 def orphan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the facts that match no row of each dimension."""
+    """Count, per dimension, the facts whose key is null or unknown and which reports on it therefore miss."""
     return audit.orphan_counts(Star.read(Store(spark, data_dir)))
 
 
 def staging_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the control totals and date bounds of the staged order lines."""
+    """Sum up staging in one row, to set against the facts: lines, sales, profit, mean profit and order dates."""
     return audit.staging_totals(Store(spark, data_dir).read(STG_ORDERS))
 
 
 def fact_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the control totals of the fact table."""
+    """Sum up the fact table in one row, which staging and every report can be held against."""
     return audit.fact_totals(Store(spark, data_dir).read(SALES_FACT))
 
 
 def customers_summary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the customer report back up, for comparison with the fact table."""
+    """Total the customer report in one row, which equals ``fact_totals`` if every fact has a known customer.
+
+    ``total_customers`` counts the report's customer-and-city rows, not distinct customers.
+    """
     tables = Store(spark, data_dir).read_all(SALES_FACT, CUSTOMER_DIM, GEO_DIM)
     return audit.customers_summary_totals(reports.customers_summary(*tables))
 
 
 def shipping_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the shipping report back up, for comparison with the fact table."""
+    """Total the shipping report in one row, which equals ``fact_totals`` if every fact has a known mode."""
     tables = Store(spark, data_dir).read_all(SALES_FACT, SHIPPING_DIM)
     return audit.shipping_report_totals(reports.sales_by_shipping_mode(*tables))
 
 
 def city_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the city profit report back up over all cities, for comparison with the fact table."""
+    """Total the profit of all cities in one row, which equals ``fact_totals`` if every fact has a known location.
+
+    ``overall_avg_profit`` is the unweighted mean of the city means, and so differs from the mean per line.
+    """
     return audit.city_report_totals(reports.city_profits(*Store(spark, data_dir).read_all(SALES_FACT, GEO_DIM)))
 
 
 def negative_profit_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the sale lines that lost money."""
+    """Count the facts with a profit below zero, a sudden rise in which points to wrong prices or costs."""
     return audit.negative_profit_count(Store(spark, data_dir).read(SALES_FACT))
 
 
 def discount_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the extreme and mean discounts of the fact table."""
+    """Give the lowest, highest and mean discount of the facts; anything outside 0 to 1 is an error."""
     return audit.discount_range(Store(spark, data_dir).read(SALES_FACT))
 
 
 def order_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the period that the staged orders cover."""
+    """Give the first and last staged order date and the days between them, which shows up mistyped years."""
     return audit.order_date_range(Store(spark, data_dir).read(STG_ORDERS))
 
 
+def check_daily_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the order days with far fewer or far more facts than usual, as a missed or repeated load leaves them.
+
+    Returns each day's ``line_count``, the ``usual_lines`` of that weekday in the four weeks before and after, and a
+    ``verdict``: low or high if more than three times off, else usual, or unjudged where too few lines are usual.
+    """
+    return volumes.daily_volumes(Store(spark, data_dir).read(SALES_FACT))
+
+
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what a full load would lose between staging and the fact table, in rows, sales and profit."""
+    """Preview what cleaning would take out of staging in a full load, without writing anything.
+
+    Returns lines, sales, profit and mean profit, each before and after, with the difference and its percentage.
+    """
     staged = Store(spark, data_dir).read(STG_ORDERS)
     return reconciliation.reconcile_layers(staged, reconciliation.loadable_lines(staged))
 
 
 def reconcile_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tie the totals of the customer, shipping and city reports back to the fact table."""
+    """Check that the customer, shipping and city reports add up to the fact table, to the last decimal place.
+
+    Returns five comparisons. One that fails is short by the facts whose key the report's dimension lacks.
+    """
     tables = Store(spark, data_dir).read_all(SALES_FACT, CUSTOMER_DIM, SHIPPING_DIM, GEO_DIM)
     return reconciliation.reconcile_reports(*tables)
 
 
 def reconcile_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain the gap between staging and the stored fact table order by order."""
+    """Compare staging with the stored facts order by order, to find where their totals part.
+
+    Returns each order's lines in both layers, staging minus fact in sales and profit, and an ``outcome``: match,
+    mismatch, staging_only or fact_only.
+    """
     return reconciliation.reconcile_orders(*Store(spark, data_dir).read_all(STG_ORDERS, SALES_FACT))

@@ -2,7 +2,7 @@
 
 from salesmart.model import CUSTOMER_DIM, DIMENSIONS, GEO_DIM, PRODUCT_DIM, SALES_FACT, SHIPPING_DIM, STG_ORDERS
 from salesmart.plans.reports_sql import CITY_PROFITS, CUSTOMERS_SUMMARY
-from salesmart.plans.shared_sql import MONEY_TOTALS, first_of_equal_lines, mean
+from salesmart.plans.shared_sql import MONEY_TOTALS, day, first_of_equal_lines, mean
 
 _CONTROL_TOTALS = f"count(*) AS total_records, {MONEY_TOTALS}, {mean('profit')} AS avg_profit"
 _ORPHANS = {table: f"sales_fact ANTI JOIN {table} USING ({table.primary_key})" for table in DIMENSIONS}
@@ -130,6 +130,21 @@ RECONCILE_REPORTS = "SELECT *, report_value = fact_value AS matches FROM ({})".f
     )
 )
 
+CHECK_DAILY_VOLUMES = f"""
+    WITH days AS (SELECT {day("order_date_id")} AS d, count(*) AS n FROM sales_fact WHERE d IS NOT NULL GROUP BY d),
+    shifts AS (SELECT range::INTEGER AS shift FROM range(-28, 29, 7)),
+    compared AS (
+        SELECT order_date, max(coalesce(n, 0)) FILTER (shift = 0) AS line_count,
+            if(count(n) FILTER (shift <> 0) > 4, quantile_disc(n, 0.5) FILTER (shift <> 0), 0) AS usual_lines
+        FROM (SELECT DISTINCT d + shift AS order_date FROM days, shifts) JOIN shifts ON true
+            LEFT JOIN days ON d = order_date + shift
+        GROUP BY order_date
+    )
+    SELECT *, CASE WHEN usual_lines < 20 THEN 'unjudged' WHEN 3 * line_count < usual_lines THEN 'low'
+        WHEN line_count > 3 * usual_lines THEN 'high' ELSE 'usual' END AS verdict
+    FROM compared WHERE line_count + usual_lines > 0
+"""
+
 RECONCILE_ORDERS = f"""
     WITH s AS (SELECT order_id, count(*) AS n, {MONEY_TOTALS} FROM stg_orders GROUP BY ALL),
     d AS (SELECT order_id, count(*) AS n, {MONEY_TOTALS} FROM sales_fact GROUP BY ALL)

@@ -6,40 +6,75 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.model import DIMENSIONS, SALES_FACT
 from salesmart.storage.store import Store
-from salesmart.warehouse import integrity
+from salesmart.warehouse import integrity, repairs
 from salesmart.warehouse.star import Star
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the shipping modes, customer ids and locations that are stored more than once."""
+    """List the shipping modes, customer ids and locations that their dimension holds more than once.
+
+    ``key_1`` to ``key_4`` hold the repeated values. As under a SQL UNIQUE constraint, a location without a postal code
+    never conflicts. No rows means that all three rules hold; ``merge_duplicate_members`` repairs what is found.
+    """
     source = Store(spark, data_dir)
     return integrity.repeated_business_keys({table: source.read(table) for table in DIMENSIONS if table.unique})
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the keys of facts that point to no dimension row or no calendar day."""
+    """List each key of a fact that names no dimension row, and each date id that names no real day.
+
+    Returns the fact, the ``column_name`` and the ``missing_key``. As under a SQL FOREIGN KEY constraint, null passes.
+    No rows means that all links hold.
+    """
     return integrity.broken_links(Star.read(Store(spark, data_dir)))
 
 
 def check_star_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the nulls in required columns and the over-long texts of the stored star, column by column."""
+    """Test the stored star against its NOT NULL and length limits, which Parquet files do not enforce.
+
+    Returns one row per table, column and ``rule`` with its ``violations``.
+    """
     return integrity.column_violations(Star.read(Store(spark, data_dir)))
 
 
 def enforce_star_constraints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the rows of the star that its key constraints allow, quarantine the rest, and list those."""
+    """Write the part of the star that a database with its key constraints would have accepted.
+
+    Of dimension rows with one business key, the lowest surrogate key is accepted. A fact needs all four of its keys,
+    each naming an accepted row. Refused rows are quarantined whole. Returns one row for each, with its ``reason``
+    (unique, not_null or foreign_key) and for facts the first ``column_name`` at fault.
+    """
     with Store(spark, output_dir).transaction() as changes:
         return integrity.enforce_constraints(Star.read(Store(spark, data_dir)), changes)
 
 
 def merge_duplicate_members(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the star with each member stored once and its facts repointed, and list the removed dimension rows."""
+    """Write the star with every member stored once, so that reports no longer split its sales.
+
+    The row with the lowest key stays and takes over the facts of the others. Nothing is published unless the number of
+    facts, sales and profit come out the same. Returns each removed row's ``old_key``, ``kept_key`` and ``facts_moved``.
+    """
     with Store(spark, output_dir).transaction() as changes:
-        return integrity.merge_members(Star.read(Store(spark, data_dir)), changes)
+        return repairs.merge_members(Star.read(Store(spark, data_dir)), changes)
 
 
 def duplicate_fact_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the fact table without the lines that were loaded more than once, and list the removed ones."""
+    """Write the fact table without the copies that repeated loads have left in it.
+
+    Of facts that are equal in all but ``sales_id``, the lowest stays and the others are quarantined. Returns the
+    removed facts, each with the ``kept_sales_id`` and the sales and profit by which it had inflated the totals.
+    """
     with Store(spark, output_dir).transaction() as changes:
-        removed = integrity.remove_copies(Store(spark, data_dir).read(SALES_FACT), SALES_FACT, changes)
+        removed = repairs.remove_copies(Store(spark, data_dir).read(SALES_FACT), SALES_FACT, changes)
     return removed.selectExpr("sales_id", "duplicate_of AS kept_sales_id", "order_id", "sales", "profit")
+
+
+def rehome_orphan_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Point facts with a null or unknown key at an "Unknown" member, so that reports add up to the fact table.
+
+    Each dimension gets one such member, which later runs reuse. The job starts from the output's star if there is one.
+    Returns one row per dimension and ``old_key``, null included, with the ``unknown_key`` and the ``facts_moved``.
+    """
+    with Store(spark, output_dir).transaction() as changes:
+        changes.adopt(Store(spark, data_dir), (*DIMENSIONS, SALES_FACT))
+        return repairs.rehome_orphans(changes)

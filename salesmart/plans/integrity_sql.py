@@ -77,3 +77,14 @@ DUPLICATE_FACT_LINES = f"""
         order_id, sales, profit
     FROM sales_fact QUALIFY sales_id > kept_sales_id
 """
+
+REHOME_ORPHAN_FACTS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, {table.primary_key} AS old_key,
+        (SELECT coalesce(
+            min({table.primary_key}) FILTER ({" AND ".join(f"{name} = 'Unknown'" for name in table.natural_key)}),
+            max({table.primary_key}) + 1, 1
+        ) FROM {table}) AS unknown_key,
+        count(*) AS facts_moved
+    FROM sales_fact ANTI JOIN {table} USING ({table.primary_key}) GROUP BY old_key"""
+    for table in DIMENSIONS
+)

@@ -19,7 +19,11 @@ RETURNS_MODEL = "order_returns_model"
 def predict_line_profit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2023
 ) -> DataFrame:
-    """Learn and save the profit to expect from a line, and set it beside the booked profit of the later facts."""
+    """Estimate what each later fact should have earned, so that a wrongly booked profit stands out.
+
+    Learns each product's cost share from the facts before ``year`` and saves it. Returns the later facts with their
+    booked ``profit`` and the saved model's ``predicted_profit``.
+    """
     facts, products = Store(spark, data_dir).read_all(SALES_FACT, PRODUCT_DIM)
     trains = before_year("order_date_id", year)
     store = Store(spark, output_dir)
@@ -32,7 +36,11 @@ def predict_line_profit(
 def predict_order_returns(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2023
 ) -> DataFrame:
-    """Learn and save how likely an order is to be returned, and score the later orders with the saved model."""
+    """Estimate each later order's risk of coming back.
+
+    Fits a logistic regression to the orders before ``year`` and saves it. Returns the later orders with whether they
+    were ``returned`` and the saved model's ``probability``, which never sees their flags.
+    """
     facts, products, flags = Store(spark, data_dir).read_all(SALES_FACT, PRODUCT_DIM, STG_RETURNS)
     categories = order_returns.main_categories(products)
     orders = checkpoint(order_returns.describe_orders(facts, products, flags, categories))
@@ -45,12 +53,18 @@ def predict_order_returns(
 
 
 def cluster_customers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Learn customer segments from how often, how much and how cheaply customers buy."""
+    """Divide the buying customers into ``k`` groups of like habits: how often, how much and how cheaply they buy.
+
+    Returns each customer's three measures and their ``cluster``, whose numbers have no order.
+    """
     return segments.segment_customers(*Store(spark, data_dir).read_all(SALES_FACT, CUSTOMER_DIM), k)
 
 
 def recommend_products(spark: SparkSession, data_dir: str, year: int = 2023, k: int = 10) -> DataFrame:
-    """Recommend to each customer products that they have not bought and that customers of similar taste have."""
+    """Suggest to each customer ``k`` products that they have not bought and that customers of similar taste have.
+
+    Only purchases before ``year`` are used. Returns the suggestions by ``position``, best ``score`` first.
+    """
     facts, customers, products = Store(spark, data_dir).read_all(SALES_FACT, CUSTOMER_DIM, PRODUCT_DIM)
     history = facts.where(before_year("order_date_id", year))
     purchases = with_dimensions(history, customers.select("cust_id"), products.select("prod_id", "product_id"))
@@ -58,6 +72,9 @@ def recommend_products(spark: SparkSession, data_dir: str, year: int = 2023, k:
 
 
 def forecast_category_sales(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
-    """Forecast a year of monthly sales per category from trend and season, beside the actual sales."""
+    """Project each category's monthly sales for ``year`` from the trend and season of the years before.
+
+    Returns twelve rows per category, with the ``actual_sales`` beside the forecast so that its error can be seen.
+    """
     monthly = materialize(monthly_sales(*Store(spark, data_dir).read_all(SALES_FACT, PRODUCT_DIM)).drop("total_profit"))
     return forecast.forecast_year(monthly, year)

@@ -44,9 +44,10 @@ def publish_warehouse(
 def publish_views(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, dw: str | None = None
 ) -> DataFrame:
-    """Publish the customer, category and geography reports as described catalog views over the star where it lies.
+    """Give SQL users the customer, category and geography reports as described catalog views.
 
-    No rows are copied, and later loads into ``output_dir`` show at once. Returns each view's totals, read through it.
+    The star is registered where it lies and no rows are copied, so later loads into ``output_dir`` show at once.
+    Returns each view's row count and totals, read through the view.
     """
     store = Store(spark, output_dir)
     with store.transaction() as changes:
@@ -60,7 +61,11 @@ def publish_views(
 def export_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
 ) -> DataFrame:
-    """Export the customer report as CSV files, best customers first, and return the records as read back."""
+    """Hand the customer report to spreadsheet users as UTF-8 CSV files, highest sales first.
+
+    Every file has a header, and the row order runs on through the files in name order. A new export takes the place of
+    the last one. Returns the records as read back from the files, as text, numbered by ``position``.
+    """
     summary = reports.customers_summary(*Store(spark, data_dir).read_all(SALES_FACT, CUSTOMER_DIM, GEO_DIM))
     report = publishing.best_customers_first(summary)
     with Store(spark, output_dir).transaction() as changes:
@@ -75,9 +80,10 @@ def write_clustered(
     table: Table = SALES_FACT,
     by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Store a table, by default the facts, sorted by its usual filter columns so that such filters skip most files.
+    """Rewrite a table sorted by its usual filter columns, so that filters skip files as they would use an index.
 
-    Returns each value of those columns with its rows, any sales and profit, and the files that hold it.
+    By default the facts are laid out by order date. Returns each value of the columns as read back: its rows, any sales
+    and profit, and the first and last of the files that hold it.
     """
     by = by or table.cluster_by or table.columns[:1]
     rows = Store(spark, data_dir).read(table)

@@ -25,32 +25,51 @@ def _as_csv_file(name: str, report: DataFrame, output_dir: str | None) -> DataFr
 
 
 def customers_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, sales and profit per customer and city, including customers who never bought; also a session view."""
+    """Show what each customer has bought in each city: distinct orders, sales and profit.
+
+    A customer's facts without a known location share a row with a null city, and a customer who never bought has one
+    such row with 0 orders. Replaces the session view ``customers_summary``; ``publish_views`` makes a lasting one.
+    """
     tables = Store(spark, data_dir).read_all(SALES_FACT, CUSTOMER_DIM, GEO_DIM)
     return _as_session_view("customers_summary", reports.customers_summary(*tables))
 
 
 def customers_summary_with_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer report with the segment of each customer's latest staged line; also a session view."""
+    """Show the customer report with a ``segment`` column, which has to come from staging.
+
+    The star keeps no segment per customer, so it is that of their latest staged line, or null if they have none.
+    Replaces the session view ``customers_summary_with_segment``.
+    """
     staged, facts, customers, places = Store(spark, data_dir).read_all(STG_ORDERS, SALES_FACT, CUSTOMER_DIM, GEO_DIM)
     report = reports.with_segments(reports.customers_summary(facts, customers, places), customers, staged)
     return _as_session_view("customers_summary_with_segment", report)
 
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, sales, profit and mean line profit per product category; also a session view."""
+    """Compare the product categories by distinct orders, sales, profit and mean line profit.
+
+    An order counts once in each category it touches, and facts without a known product are left out. Replaces the
+    session view ``v_sales_by_category``; ``publish_views`` makes a lasting one.
+    """
     tables = Store(spark, data_dir).read_all(SALES_FACT, PRODUCT_DIM)
     return _as_session_view("v_sales_by_category", reports.sales_by_category(*tables))
 
 
 def sales_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, sales, profit and mean line profit per city; also a session view."""
+    """Compare the cities by distinct orders, sales, profit and mean line profit.
+
+    The postal codes of a city merge, and facts without a known location are left out. Replaces the session view
+    ``v_sales_by_geography``; ``publish_views`` makes a lasting one.
+    """
     tables = Store(spark, data_dir).read_all(SALES_FACT, GEO_DIM)
     return _as_session_view("v_sales_by_geography", reports.sales_by_geography(*tables))
 
 
 def sales_by_shipping_mode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Sales and line counts per shipping mode, highest sales first; also exported as one CSV file."""
+    """Rank the shipping modes by sales, and export the ranking as one CSV file.
+
+    ``total_orders`` counts lines here. Unused modes, and facts without a known mode, are left out.
+    """
     tables = Store(spark, data_dir).read_all(SALES_FACT, SHIPPING_DIM)
     return _as_csv_file("sales_by_shipping_mode", reports.sales_by_shipping_mode(*tables), output_dir)
 
@@ -58,28 +77,45 @@ def sales_by_shipping_mode(spark: SparkSession, data_dir: str, output_dir: str |
 def top_cities_by_avg_profit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10
 ) -> DataFrame:
-    """The cities with the highest mean profit per sale line; also exported as one CSV file."""
+    """Name the ``k`` cities where a sale line earns most on average, and export them as one CSV file.
+
+    A city needs no minimum number of lines, so read ``avg_profit`` together with ``total_profit``. Ties go by name.
+    """
     tables = Store(spark, data_dir).read_all(SALES_FACT, GEO_DIM)
     return _as_csv_file("top_cities_by_avg_profit", reports.top_cities(*tables, k), output_dir)
 
 
 def bottom_cities_by_avg_profit(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The cities with the lowest mean profit per sale line."""
+    """Name the ``k`` cities where a sale line earns least on average, worst first.
+
+    A city needs no minimum number of lines, so read ``avg_profit`` together with ``total_profit``. Ties go by name.
+    """
     return reports.bottom_cities(*Store(spark, data_dir).read_all(SALES_FACT, GEO_DIM), k)
 
 
 def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The geography report with subtotals per state and country and a grand total."""
+    """Give lines, distinct orders, sales and profit at every ``level`` of a drill-down: city, state, country, all.
+
+    An order that touches several cities counts once in each row, so ``order_count`` alone need not add up between
+    levels.
+    """
     return reports.geography_rollup(*Store(spark, data_dir).read_all(SALES_FACT, GEO_DIM))
 
 
 def profit_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profitability of each sales region in staging, with the managers responsible for it."""
+    """Show each sales region's orders, sales, profit and margin beside the ``managers`` who answer for it.
+
+    Regions never reach the star, so this reads the staged lines as they are, uncleaned.
+    """
     return reports.profit_by_region(*Store(spark, data_dir).read_all(STG_ORDERS, STG_PEOPLE))
 
 
 def refresh_geography_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge newly staged orders into the stored geography report, building it from the facts on the first run."""
+    """Add newly staged orders to a stored per-city report, in place of computing it again from all facts.
+
+    The first run builds the report from the star. Each order is merged once, so applying a load twice changes no
+    figure. Returns the report, each city with its ``outcome``: inserted, updated or unchanged.
+    """
     source, store = Store(spark, data_dir), Store(spark, output_dir)
     if not store.has(geography_refresh.REPORT):
         with store.transaction() as changes:

@@ -24,9 +24,12 @@ def _stage(spark: SparkSession, data_dir: str, output_dir: str | None, table: Ta
 
 
 def stage_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the order files into the typed staging table, and account for every line.
+    """Type the landed order records, so that everything downstream can trust its columns.
 
-    Returns each line's ``outcome``, with its 21 typed values if it was staged.
+    Writes ``stg_orders`` and a quarantine that traces each refused record to its file and line. Returns one row per
+    record with its ``outcome``: broken (bad quoting or width), missing (an empty required field), unfit (wrong
+    notation, range or length), superseded (its ``row_id`` landed again later) or staged. Only staged rows carry the 21
+    typed values.
     """
     staged, rejected = _stage(spark, data_dir, output_dir, STG_ORDERS)
     lines = [staged.withColumn("outcome", F.lit("staged")), rejected.selectExpr("line_id", "reason AS outcome")]
@@ -34,21 +37,31 @@ def stage_orders(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def stage_people(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the files of region managers into their staging table; a person's last line wins."""
+    """Type the landed list of who manages which region.
+
+    Writes ``stg_people`` and a quarantine of refused records, and returns the table. When a person is listed more than
+    once, the well-formed record that landed last gives their region.
+    """
     staged, _ = _stage(spark, data_dir, output_dir, STG_PEOPLE)
     return staged.select(STG_PEOPLE.columns)
 
 
 def stage_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the files of return flags into their staging table; repeated and contradicting flags all stay."""
+    """Type the landed return flags, which may be written true/false, t/f, yes/no, y/n or 1/0.
+
+    Writes ``stg_returns`` and a quarantine of refused records, and returns the flags by ``line_id``. The table has no
+    key: repeated and contradicting flags all stay, and readers decide what they mean.
+    """
     staged, _ = _stage(spark, data_dir, output_dir, STG_RETURNS)
     return staged.select("line_id", *STG_RETURNS.columns)
 
 
 def upsert_staging(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the feed of new and corrected order lines into the staging table, and quarantine bad messages.
+    """Apply the order feed to staging in one batch, replacing or inserting whole lines by ``row_id``.
 
-    Starts from the output's staging table if it has one. Returns the merged table with each line's ``outcome``.
+    Of several messages about a line, the well-formed one that was sent last wins; ill-formed ones go to quarantine. The
+    job starts from the output's staging table if there is one, so running it again is harmless. Returns the merged
+    table, each line with its ``outcome``: inserted, updated or unchanged.
     """
     source = Store(spark, data_dir)
     feed = source.read(ORDER_FEED)
@@ -64,9 +77,11 @@ def upsert_staging(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def clean_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Separate the staged lines that are fit for the star from invalid and duplicate ones, and store both.
+    """Sort the staged lines into those that a load would take and those that it would refuse, and store both.
 
-    Returns each line's ``outcome``, and for a duplicate the kept line that it repeats.
+    Returns each line's ``outcome``: postal_code_too_long (for the star's narrower column), bad_quantity (not positive),
+    duplicate (equal to a lower ``row_id`` in all else) or kept. ``duplicate_of`` names the line that a duplicate
+    repeats.
     """
     with Store(spark, output_dir).transaction() as changes:
         kept, rejected = cleaning.clean_lines(Store(spark, data_dir).read(STG_ORDERS), changes)
@@ -78,8 +93,9 @@ def clean_orders(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def correct_line_financials(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recompute impossible sales and profit figures from each product's usual price and cost.
 
-    Writes a corrected staging table for the loads to read. Returns every line's figures before and after, and the
-    rules that changed them.
+    Writes a corrected ``stg_orders`` for the loads to read; a full load can also apply the same rules on the way.
+    Returns every line's figures before and after. ``sales_rule`` and ``profit_rule`` say why a figure changed, and are
+    null if it did not. A loss alone is never taken for an error.
     """
     corrected = financials.correct_financials(Store(spark, data_dir).read(STG_ORDERS))
     with Store(spark, output_dir).transaction() as changes:
@@ -89,22 +105,37 @@ def correct_line_financials(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def normalize_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map the spelling variants of each staged city to its most used spelling, so that reports do not split it."""
+    """Choose one spelling for each staged city, since reports would list every variant as a city of its own.
+
+    Within a state, spellings that differ only in letter case, spacing or Unicode composition are variants. Returns
+    every spelling with its ``line_count`` and its ``standard_city``, the variant on the most lines.
+    """
     return cleaning.standard_city_names(Store(spark, data_dir).read(STG_ORDERS))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the null or empty values in each required field of the raw order feed."""
+    """Show which required fields the order feed leaves out, before a load refuses those messages.
+
+    Returns one row per required field with its ``violations``: the feed rows in which it is null or empty.
+    """
     return constraints.check_not_null(Store(spark, data_dir).read(ORDER_FEED), STG_ORDERS.required_columns)
 
 
 def check_type_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the values of the raw order feed that would not fit their staging column's type or length."""
+    """Show which fields of the order feed hold values that their staging column cannot take.
+
+    Returns one row per field with its ``violations``. The ``rule`` is length for text, and type for numbers and dates,
+    which must be in plain notation and within range. Missing values are left to ``check_not_null``.
+    """
     return constraints.check_type_limits(Store(spark, data_dir).read(ORDER_FEED), STG_ORDERS)
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ``row_id`` numbers that repeat in the raw order feed; unusable ones are counted under null."""
+    """Show where ``row_id`` fails as a key of the order feed.
+
+    Keys are compared as numbers, so 007 equals 7. Returns each repeated key with its ``occurrences``, and a row with a
+    null key that counts the missing and unreadable ones. No rows means that the key holds.
+    """
     keys = Store(spark, data_dir).read(ORDER_FEED).select(typed_or_null(STG_ORDERS.field("row_id")))
     return constraints.check_primary_key(keys, ["row_id"])
 
@@ -112,17 +143,29 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_value_rules(
     spark: SparkSession, data_dir: str, rules: Mapping[str, Column | str] = cleaning.VALUE_RULES
 ) -> DataFrame:
-    """Count the staged lines that break each named rule on allowed values."""
+    """Measure how plausible the staged lines are, by named rules on their values.
+
+    ``rules`` maps each name to a Column or SQL predicate; the default ones cover quantity, sales, discount, the order
+    of the dates and the postal code. Returns each rule's ``violations``. As with a SQL CHECK constraint, null passes.
+    """
     return constraints.check_value_rules(Store(spark, data_dir).read(STG_ORDERS), rules)
 
 
 def profile_order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every field of the raw order feed, to size columns and to spot dirt and skew."""
+    """Describe what each field of the order feed holds, as a guide to column sizes, dirt and hot keys.
+
+    Returns one row per field: how often it is missing, its exact number of distinct values, their shortest and longest
+    length, and the most frequent one with its count. Values are taken as raw text.
+    """
     return profiling.profile_text(Store(spark, data_dir).read(ORDER_FEED), STG_ORDERS.columns)
 
 
 def attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the customers and products whose staged lines disagree on a name, segment or category."""
+    """List the customers and products that staging describes in more than one way.
+
+    A load silently settles such conflicts, by the latest line or by adding a dimension row, so this is the place to see
+    them. Returns one row per key and attribute in dispute, with its ``variants`` and the ``usual_value``.
+    """
     staged = Store(spark, data_dir).read(STG_ORDERS)
     customers = profiling.attribute_conflicts(staged, "customer_id", ["customer_name", "segment"])
     products = profiling.attribute_conflicts(staged, "product_id", ["product_name", "category", "subcategory"])

@@ -16,51 +16,74 @@ from salesmart.model import (
 )
 from salesmart.operators import keys
 from salesmart.storage.store import Store
-from salesmart.warehouse import financials, loading, star
+from salesmart.warehouse import cleaning, financials, loading, restatement, star
 from salesmart.warehouse.end_to_end import run_warehouse
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every staged customer a key: the stored one, or else the next free one in ``customer_id`` order."""
+    """Work out the ``cust_id`` of every staged customer, in place of a database sequence.
+
+    A stored customer keeps their key, the lowest if they have several. Newcomers are flagged ``is_new`` and continue
+    from the highest stored key in ``customer_id`` order, so the same data gives the same keys on any cluster.
+    """
     source = Store(spark, data_dir)
     return keys.assign_surrogate_keys(source.read(STG_ORDERS), ["customer_id"], "cust_id", source.read(CUSTOMER_DIM))
 
 
 def build_shipping_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive a fresh shipping dimension from the staged lines."""
+    """Make a shipping dimension from staging alone: each ``ship_mode`` once, keyed from 1."""
     return star.build_dimension(Store(spark, data_dir).read(STG_ORDERS), SHIPPING_DIM)
 
 
 def build_customer_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive a fresh customer dimension, with the name and segment of each customer's latest line."""
+    """Make a customer dimension from staging alone: each ``customer_id`` once, keyed from 1.
+
+    Customers change their name and segment, so both are taken from the latest line, by order date and then ``row_id``.
+    """
     return star.build_customers_with_segment(Store(spark, data_dir).read(STG_ORDERS))
 
 
 def build_geo_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive a fresh location dimension from the staged lines; a place without a postal code is a member too."""
+    """Make a location dimension from staging alone: each country, city, state and postal code once, keyed from 1.
+
+    A place without a postal code is a member too, so that its sales keep their city.
+    """
     return star.build_dimension(Store(spark, data_dir).read(STG_ORDERS), GEO_DIM)
 
 
 def build_product_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive a fresh product dimension, with a row for each name and buyer segment of a product."""
+    """Make a product dimension from staging alone, keyed from 1.
+
+    The star keeps the buyer's segment here, so a ``product_id`` has a row for each name, category and segment it sold
+    under.
+    """
     return star.build_dimension(Store(spark, data_dir).read(STG_ORDERS), PRODUCT_DIM)
 
 
 def build_calendar_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive a gapless calendar, with ISO weeks and English day names, that covers all staged dates."""
+    """Make a calendar with one row for every day from the first to the last staged order or ship date.
+
+    Days without sales are included. Weeks follow ISO 8601, and day names are English.
+    """
     return star.build_calendar(star.line_dates(Store(spark, data_dir).read(STG_ORDERS)))
 
 
 def build_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every staged line into a fact with the keys of the stored dimensions, null where they lack a member."""
+    """Express every staged line as a fact, with the keys of the stored dimensions and without any cleaning.
+
+    No line is lost or multiplied: an unknown member gives a null key, and one that is stored twice gives its lowest
+    key. ``sales_id`` counts from 1 in ``row_id`` order.
+    """
     source = Store(spark, data_dir)
-    return star.build_facts(source.read(STG_ORDERS), star.read_dimensions(source))
+    return star.build_facts(source.read(STG_ORDERS), star.one_key_per_member(star.read_dimensions(source)))
 
 
 def upsert_customer_dim(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the staged customers into the customer dimension: overwrite changed names and add newcomers.
+    """Bring the customer dimension up to date with staging, keeping no history.
 
-    Starts from the output's dimension if it has one. Returns the merged dimension with each row's ``outcome``.
+    Stored customers take the name of their latest staged line and keep their keys; newcomers are added. The job starts
+    from the output's dimension if there is one, so running it again is harmless. Returns the written dimension, each
+    row with its ``outcome``: inserted, updated or unchanged.
     """
     source = Store(spark, data_dir)
     with Store(spark, output_dir).transaction() as changes:
@@ -70,29 +93,43 @@ def upsert_customer_dim(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the dated versions of each customer's name and segment, which the dimension overwrites."""
+    """Tell what each customer was called, and in which segment they were, at any date.
+
+    The last line of a day speaks for that day. Returns one row per unbroken run of the same name and segment, valid
+    from its first day up to, but not including, ``valid_to``. The current version has no end.
+    """
     return star.customer_versions(Store(spark, data_dir).read(STG_ORDERS))
 
 
 def warehouse_full_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, correct_financials: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    correct_financials: bool = False,
+    standardize_cities: bool = False,
 ) -> DataFrame:
-    """Clean the staged lines and rebuild the whole star from them, optionally correcting their figures first.
+    """Replace the star by a new one made from the clean staged lines.
 
-    Returns the written facts joined to their dimensions.
+    Writes the five dimensions, the facts and a quarantine of invalid and duplicate lines. They are published together,
+    and only if all keys hold and the facts add up to the lines, so a stopped or faulty run leaves the earlier star in
+    place. Figures can be corrected and city spellings unified on the way. Returns the facts joined to their dimensions.
     """
     staged = Store(spark, data_dir).read(STG_ORDERS)
     if correct_financials:
         staged = financials.correct_financials(staged).select(STG_ORDERS.columns)
+    if standardize_cities:
+        staged = cleaning.with_standard_cities(staged)
     with Store(spark, output_dir).transaction() as changes:
         loaded = loading.full_load(staged, changes)
     return loaded.flatten().select(*SALES_FACT.columns, "customer_name", *star.MEMBER_COLUMNS)
 
 
 def warehouse_incremental_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add newly staged orders to the stored star, extending its dimensions and keeping every existing key.
+    """Append the staged orders that the star does not hold yet, without touching any stored row.
 
-    Starts from the output's star if it has one. Returns the appended facts joined to their dimensions.
+    Lines are cleaned as in a full load. Unknown members and days are added to the dimensions, and all is published at
+    once. The job starts from the output's star if there is one, so a second run appends nothing. Returns the appended
+    facts joined to their dimensions. Orders that were sent again with changes are left to ``restate_changed_orders``.
     """
     source = Store(spark, data_dir)
     with Store(spark, output_dir).transaction() as changes:
@@ -101,11 +138,25 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str, output_dir: s
     return appended.flatten().select(*SALES_FACT.columns, *star.MEMBER_COLUMNS)
 
 
+def restate_changed_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace the facts of orders that were loaded earlier and have since been staged with other lines.
+
+    Staging must hold the whole order. The replaced facts are kept as ``sales_fact_restated``, and a second run changes
+    nothing. Returns one row per restated order: the lines removed and added, and the change in sales and profit.
+    """
+    source = Store(spark, data_dir)
+    with Store(spark, output_dir).transaction() as changes:
+        changes.adopt(source, (*DIMENSIONS, CALENDAR_DIM, SALES_FACT))
+        return restatement.restate_orders(source.read(STG_ORDERS), changes)
+
+
 def warehouse_end_to_end(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stg: str | None = None, dw: str | None = None
 ) -> DataFrame:
-    """Run the whole warehouse: source files to staging, star, views, exported reports and audit.
+    """Take landed files all the way: staging, star, catalog views, CSV reports and audit.
 
-    Safe to run again after a stop. ``stg`` and ``dw`` name the catalog namespaces. Returns the customer view.
+    Each step is published whole and remembers its source files, so a restarted run goes on where it stopped and a
+    changed source rebuilds everything. ``stg`` and ``dw`` name the catalog namespaces. Returns the published customer
+    view.
     """
     return run_warehouse(Store(spark, data_dir), Store(spark, output_dir), stg, dw).read("customers_summary")

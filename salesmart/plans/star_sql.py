@@ -106,6 +106,27 @@ WAREHOUSE_INCREMENTAL_LOAD = on_extended_star(
     f"({first_of_equal_lines('(FROM stg_orders ANTI JOIN sales_fact USING (order_id))')})",
 )
 
+RESTATE_CHANGED_ORDERS = f"""
+    WITH staged AS (
+        SELECT {date_id("order_date")}, {date_id("ship_date")}, {FACT_MEASURES}, {MEMBER_VALUES}
+        FROM ({first_of_equal_lines("stg_orders")}) SEMI JOIN sales_fact USING (order_id)
+    ),
+    stored AS (
+        SELECT order_date_id, ship_date_id, {FACT_MEASURES}, shipping_mode, customer_id, country, city, state,
+            postal_code, product_id, product_name, category, sub_category, segment
+        FROM sales_fact SEMI JOIN staged USING (order_id)
+            LEFT JOIN customer_dim USING (cust_id) LEFT JOIN product_dim USING (prod_id)
+            LEFT JOIN shipping_dim USING (ship_id) LEFT JOIN geo_dim USING (geo_id)
+    ),
+    differences AS ((FROM staged EXCEPT ALL FROM stored) UNION ALL (FROM stored EXCEPT ALL FROM staged))
+    SELECT order_id, before.lines AS lines_removed, after.lines AS lines_added,
+        after.total_sales - before.total_sales AS sales_change,
+        after.total_profit - before.total_profit AS profit_change
+    FROM (SELECT order_id, count(*) AS lines, {MONEY_TOTALS} FROM stored GROUP BY ALL) before
+        JOIN (SELECT order_id, count(*) AS lines, {MONEY_TOTALS} FROM staged GROUP BY ALL) after USING (order_id)
+        SEMI JOIN differences USING (order_id)
+"""
+
 WAREHOUSE_END_TO_END = f"""
     WITH staged AS (SELECT * FROM ({STAGE_ORDERS}) WHERE outcome = 'staged')
     SELECT cust_id, customer_id, customer_name, city, state, country, count(DISTINCT order_id) AS total_orders,

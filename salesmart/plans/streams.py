@@ -24,7 +24,11 @@ def stream_stage_orders(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep a typed staging table current from the feed of new and corrected order lines."""
+    """Maintain ``stg_orders`` from the order feed as it arrives, and return the table.
+
+    Each line is its well-formed message that was sent last, however late or often messages come. Ill-formed ones are
+    quarantined and replace nothing.
+    """
     feed = read_stream(spark, data_dir, ORDER_FEED, files_per_batch)
     staged = run(feed, lines.update_staging, Store(spark, output_dir), STG_ORDERS.name, interval)
     return staged.select(STG_ORDERS.columns)
@@ -37,9 +41,11 @@ def stream_load_star(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Load the order feed into a star that starts with the stored dimensions and no facts, applying corrections.
+    """Maintain a star from the order feed as it arrives, starting with the stored dimensions and no facts.
 
-    Returns the current facts by ``row_id``, joined to their dimensions.
+    New members get lasting keys. A correction replaces its line's fact, or withdraws it if the line is no longer valid.
+    Ill-formed and invalid messages are quarantined. Returns the current facts by ``row_id``, joined to their
+    dimensions.
     """
     store = Store(spark, output_dir)
     with store.transaction() as changes:
@@ -56,7 +62,10 @@ def stream_sales_by_shipping_mode(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep the shipping report current over a feed in which lines get corrected."""
+    """Maintain sales and line counts per shipping mode from the order feed as it arrives.
+
+    A correction takes the line's earlier version out of the totals, even if it moves the line to another mode.
+    """
     feed = read_stream(spark, data_dir, ORDER_FEED, files_per_batch)
     return run(feed, reports.update_shipping_report, Store(spark, output_dir), reports.SHIPPING_REPORT, interval)
 
@@ -68,7 +77,10 @@ def stream_daily_sales(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep daily orders, sales and profit per region current, restating past days for late and corrected lines."""
+    """Maintain lines, distinct orders, sales and profit per order day and region from the order feed.
+
+    No day is ever closed: a late line counts on its order date, and a correction restates the days it leaves and joins.
+    """
     feed = read_stream(spark, data_dir, ORDER_FEED, files_per_batch)
     return run(feed, reports.update_daily_sales, Store(spark, output_dir), reports.DAILY_SALES, interval)
 
@@ -80,7 +92,11 @@ def stream_feed_quality(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Audit the order feed as it arrives, per day of sending. A redelivered message counts once."""
+    """Watch the health of the order feed as it arrives, per day of sending.
+
+    Returns each day's messages, those with missing or unfit fields, and among the others the loss-making lines and the
+    extreme discounts. A redelivered message counts once.
+    """
     feed = read_stream(spark, data_dir, ORDER_FEED, files_per_batch)
     return run(feed, reports.update_feed_quality, Store(spark, output_dir), reports.FEED_QUALITY, interval)
 
@@ -92,7 +108,11 @@ def stream_returned_lines(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Match streamed order lines with streamed return flags, and write each line of a returned order once."""
+    """Collect the lines of returned orders while lines and return flags arrive in separate streams.
+
+    Either side may wait for the other for any length of time. Each line is written once, however often its order is
+    flagged.
+    """
     streams = (read_stream(spark, data_dir, table, files_per_batch) for table in (STG_ORDERS, STG_RETURNS))
     both = returns.lines_and_flags(*streams)
     return run(both, returns.update_returned_lines, Store(spark, output_dir), returns.RETURNED_LINES, interval)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import copy
 import json
+import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from os import PathLike
@@ -26,6 +27,8 @@ from salesmart.storage import files
 from salesmart.storage.catalog import Layer, repoint
 from salesmart.storage.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 _SIDE = "split_side"
 
 
@@ -64,12 +67,7 @@ class Snapshot:
 
         ``pick`` narrows the rows down before retired ones are taken out, so that only those picked have to be checked.
         """
-        if isinstance(table, Table):
-            schema = table.schema
-        elif table in self.manifest["tables"]:
-            schema = StructType.fromJson(self.manifest["tables"][table]["schema"])
-        else:
-            raise LookupError(f"No job has written a table named {table} to {self.root}.")
+        schema = table.schema if isinstance(table, Table) else self._written_schema(table)
         if not self.has_retired_rows(table):
             return pick(self.spark.read.schema(schema).parquet(*self.folders(table)))
         retired = self.read(_retired(table))
@@ -88,6 +86,11 @@ class Snapshot:
         """What a finished transaction recorded under this name."""
         return self.manifest["notes"].get(name)
 
+    def _written_schema(self, table: str) -> StructType:
+        if table not in self.manifest["tables"]:
+            raise LookupError(f"No job has written a table named {table} to {self.root}.")
+        return StructType.fromJson(self.manifest["tables"][table]["schema"])
+
 
 class Transaction(Snapshot):
     """Changes that become visible together. Reads see the transaction's own writes."""
@@ -137,6 +140,25 @@ class Transaction(Snapshot):
         """Rewrite the table as one folder without its retired rows."""
         self.replace(table, self.read(str(table)))
 
+    def merge_small_folders(self, table: str) -> None:
+        """Rewrite the table's latest folders as one. Older ones that each outweigh all that follow stay as they are.
+
+        So a row is rewritten about once each time the table doubles, however often small batches are appended.
+        """
+        folders = self.folders(table)
+        sizes = [files.size(self.spark, folder) for folder in folders]
+        settled = 0
+        while settled < len(folders) - 2 and sizes[settled] > sum(sizes[settled + 1 :]):
+            settled += 1
+        if not settled:
+            self.compact(table)
+            return
+        schema, merged = self._written_schema(table), self._unused_path(table)
+        self._write(self.spark.read.schema(schema).parquet(*folders[settled:]), merged)
+        self.manifest["tables"][table] = self._entry([*folders[:settled], merged], schema)
+        if self.has_retired_rows(table):
+            self.merge_small_folders(_retired(table))
+
     def adopt(self, source: Snapshot, tables: Iterable[Table]) -> None:
         """Start those of the tables that are not here yet from the source's files, which are not copied."""
         for table in tables:
@@ -188,8 +210,12 @@ class Store(Snapshot):
         yield changes
         files.create_text(self.spark, f"{self.root}/_manifests/{version:08d}.json", json.dumps(changes.manifest))
         earlier, self.manifest = self.frozen(), changes.manifest
+        changed = [name for name in self.names() if self.folders(name) != earlier.folders(name)]
+        log.info("Published version %d of %s, changing: %s", version, self.root, ", ".join(changed) or "no table")
         for catalog_name, table in self.manifest["catalog"].items():
-            if self.folders(table) != earlier.folders(table) and not self.has_retired_rows(table):
+            if self.has_retired_rows(table):
+                log.warning("%s shows an earlier state until it is published again.", catalog_name)
+            elif table in changed:
                 repoint(self.spark, catalog_name, self.folders(table))
 
     def register(self, tables: Iterable[Table], layer: Layer) -> None:

@@ -18,7 +18,7 @@ from salesmart.storage.store import Store, Transaction
 
 BatchFunction = Callable[[DataFrame, Transaction], None]
 
-# A table is rewritten as one folder once this many micro-batches have appended to it.
+# Once micro-batches have spread a table over more than this many folders, the small ones are merged.
 COMPACT_AFTER = 64
 
 _STREAMED = "streamed"
@@ -29,7 +29,7 @@ def apply_batch(batch: DataFrame, update: BatchFunction, store: Store, compact_a
     with scratch_scope(), store.transaction() as changes:
         update(batch, changes)
         for table in changes.fragmented_tables(compact_after):
-            changes.compact(table)
+            changes.merge_small_folders(table)
 
 
 def start(stream: DataFrame, update: BatchFunction, store: Store, name: str, interval: str | None) -> StreamingQuery:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from salesmart.model import GEO_DIM
 from salesmart.operators.duplicates import mark_copies
+from salesmart.operators.joins import lookup
 from salesmart.operators.profiling import most_frequent
-from salesmart.storage.scratch import checkpoint
+from salesmart.storage.scratch import checkpoint, materialize
 from salesmart.storage.store import Transaction
 
 CLEAN_LINES = "clean_orders"
@@ -78,3 +79,10 @@ def standard_city_names(lines: DataFrame) -> DataFrame:
     alike = ["country", "state", "folded"]
     standards = spellings.groupBy(*alike).agg(most_frequent("city", "line_count").alias("standard_city"))
     return spellings.join(standards, alike).drop("folded")
+
+
+def with_standard_cities(lines: DataFrame) -> DataFrame:
+    """The lines with every city in its standard spelling. They are joined to the variant spellings only."""
+    variants = materialize(standard_city_names(lines).where("city != standard_city").drop("line_count"))
+    respelt = lookup(lines, variants, ["country", "state", "city"], "left", spread_by="row_id")
+    return respelt.withColumn("city", F.coalesce("standard_city", "city")).select(lines.columns)

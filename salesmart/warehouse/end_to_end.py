@@ -6,6 +6,8 @@ were finished for the same source, and a changed source makes every step replace
 
 from __future__ import annotations
 
+import logging
+
 from salesmart.model import CUSTOMER_DIM, GEO_DIM, SHIPPING_DIM, STAGING_TABLES, STG_ORDERS
 from salesmart.session import for_each, together
 from salesmart.sources.records import read_records, source_paths
@@ -19,6 +21,8 @@ from salesmart.warehouse.publishing import best_customers_first, export_report,
 from salesmart.warehouse.staging import stage_records
 from salesmart.warehouse.star import Star
 
+log = logging.getLogger(__name__)
+
 
 def _stage(source: Snapshot, changes: Transaction) -> None:
     for_each(changes.spark, STAGING_TABLES, lambda table: stage_records(read_records(source, table), table, changes))
@@ -48,10 +52,12 @@ def run_warehouse(source: Snapshot, store: Store, stg: str | None = None, dw: st
         "reported": _report,
     }
     for name, step in steps.items():
-        if store.note(name) != fingerprint:
-            with store.transaction() as changes:
-                step(changes)
-                changes.record(name, fingerprint)
+        if store.note(name) == fingerprint:
+            log.info("These source files have been %s already.", name)
+            continue
+        with store.transaction() as changes:
+            step(changes)
+            changes.record(name, fingerprint)
 
     warehouse = publish_tables(store, stg, dw)["dw"]
     publish_views(warehouse)

@@ -43,6 +43,11 @@ def price_list(lines: DataFrame, min_lines: int = 3, max_factor: int = 5) -> Dat
     )
 
 
+def _corrected(figure: str, recomputed: Column) -> Column:
+    """The figure as it is, or recomputed if its rule column names a fault."""
+    return F.when(F.isnull(f"{figure}_rule"), F.col(figure)).otherwise(recomputed)
+
+
 def correct_financials(lines: DataFrame, min_lines: int = 3, max_factor: int = 5) -> DataFrame:
     """Every line with corrected ``sales`` and ``profit``, its original figures, and the rule that changed each.
 
@@ -63,18 +68,14 @@ def correct_financials(lines: DataFrame, min_lines: int = 3, max_factor: int = 5
         .when(sales <= 0, "not_positive")
         .when((sales >= expected * max_factor) | (sales * max_factor <= expected), "off_list_price")
     )
-    repriced = priced.withColumns(
-        {"sales_rule": sales_rule, "sales": F.when(sales_rule.isNull(), sales).otherwise(expected)}
-    )
+    repriced = priced.withColumn("sales_rule", sales_rule).withColumn("sales", _corrected("sales", expected))
 
     cost = sales - F.col("profit")
     usual_profit = (sales - F.col("unit_cost") * F.col("quantity")).try_cast(PROFIT)
-    profit_rule = (
-        F.when(expected.isNull() | usual_profit.isNull(), None)
-        .when(cost < 0, "negative_cost")
-        .when(cost > F.col("list_price") * F.col("quantity") * max_factor, "excessive_cost")
-    )
-    corrected = repriced.withColumns(
-        {"profit_rule": profit_rule, "profit": F.when(profit_rule.isNull(), F.col("profit")).otherwise(usual_profit)}
+    correctable = expected.isNotNull() & usual_profit.isNotNull()
+    highest_cost = F.col("list_price") * F.col("quantity") * max_factor
+    profit_rule = F.when((F.col("profit") > sales) & correctable, "negative_cost").when(
+        (cost > highest_cost) & correctable, "excessive_cost"
     )
+    corrected = repriced.withColumn("profit_rule", profit_rule).withColumn("profit", _corrected("profit", usual_profit))
     return corrected.select(*lines.columns, "original_sales", "original_profit", "sales_rule", "profit_rule")

@@ -1,4 +1,4 @@
-"""Hold the star to its declared constraints: report what breaks them, keep it out, or repair it."""
+"""Hold the star to its declared constraints: report what breaks them, or keep it out."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import is_real_day
 from salesmart.functions.fields import is_unfit
-from salesmart.functions.money import money_totals, or_zero
+from salesmart.functions.money import money_totals
 from salesmart.model import DIMENSIONS, SALES_FACT, Table
 from salesmart.operators.constraints import check_foreign_keys, check_primary_key, check_unique, key_usage
 from salesmart.operators.duplicates import mark_copies
@@ -116,36 +116,3 @@ def enforce_constraints(star: Star, changes: Transaction) -> DataFrame:
         )
         for table in (*DIMENSIONS, SALES_FACT)
     )
-
-
-def remove_copies(rows: DataFrame, table: Table, changes: Transaction) -> DataFrame:
-    """Write the table without rows that repeat a lower key's natural key, or else all of its other columns.
-
-    Returns the removed rows, which are quarantined with the key they are a ``duplicate_of``.
-    """
-    marked = mark_copies(rows, table.primary_key, table.natural_key)
-    return changes.split(marked, F.isnull("duplicate_of"), table, quarantine_of(table), labels=["duplicate_of"])[1]
-
-
-def merge_members(star: Star, changes: Transaction) -> DataFrame:
-    """Fold dimension rows that describe one member into the one with the lowest key, and repoint their facts.
-
-    Returns one row per removed dimension row. Facts are joined to the removed keys only, not to whole dimensions.
-    """
-    removed = for_each(changes.spark, DIMENSIONS, lambda table: remove_copies(star[table], table, changes))
-
-    keys = [table.primary_key for table in DIMENSIONS]
-    moves = (removed[table].selectExpr(key, f"duplicate_of AS kept_{key}") for table, key in zip(DIMENSIONS, keys))
-    repointed = {key: F.coalesce(f"kept_{key}", key) for key in keys}
-    facts = with_dimensions(star.facts, *moves, how="left").withColumns(repointed)
-    assert_same_totals(star.facts, changes.replace(SALES_FACT, facts.select(SALES_FACT.columns)))
-
-    merges = union_all(
-        rows.selectExpr(f"'{table}' AS table_name", f"{table.primary_key} AS old_key", "duplicate_of AS kept_key")
-        for table, rows in removed.items()
-    )
-    by_table = [F.col(table.primary_key).alias(table.name) for table in DIMENSIONS]
-    uses = star.facts.unpivot([], by_table, "table_name", "old_key").groupBy("table_name", "old_key").count()
-    return merges.join(uses, ["table_name", "old_key"], "left").select(
-        *merges.columns, or_zero("count").alias("facts_moved")
-    )

@@ -8,16 +8,24 @@ from pyspark.sql import DataFrame
 
 from salesmart.model import CALENDAR_DIM, DIMENSIONS, SALES_FACT, STG_ORDERS, Table
 from salesmart.operators.joins import lookup
-from salesmart.operators.keys import next_key
-from salesmart.session import for_each, together
+from salesmart.operators.keys import key_members, next_key
+from salesmart.session import together
 from salesmart.storage.scratch import materialize
 from salesmart.storage.store import Store, Transaction
 from salesmart.warehouse.cleaning import REJECTED_LINES, clean_lines
 from salesmart.warehouse.integrity import assert_same_totals, assert_sound
-from salesmart.warehouse.star import Star, build_calendar, build_dimension, build_facts, line_dates, read_dimensions
-
-
-def _cleaned(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+from salesmart.warehouse.star import (
+    Star,
+    build_calendar,
+    build_dimension,
+    build_facts,
+    line_dates,
+    members,
+    read_dimensions,
+)
+
+
+def clean_in_scratch(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The kept and the refused lines, in scratch space: the warehouse has no use for another copy of the former."""
     with Store(staged.sparkSession).transaction() as scratch:
         return clean_lines(staged.select(STG_ORDERS.columns), scratch)
@@ -25,7 +33,7 @@ def _cleaned(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def full_load(staged: DataFrame, changes: Transaction) -> Star:
     """Replace the star by one built from the clean staged lines, and check it before it is published."""
-    lines, rejected = _cleaned(staged)
+    lines, rejected = clean_in_scratch(staged)
 
     def rebuild(table: Table) -> None:
         changes.replace(table, build_dimension(lines, table))
@@ -42,32 +50,49 @@ def full_load(staged: DataFrame, changes: Transaction) -> Star:
     return star
 
 
+def _extend_dimension(lines: DataFrame, table: Table, changes: Transaction) -> DataFrame:
+    stored = changes.read(table) if changes.has(table) else None
+    known, new = key_members(members(lines, table), table.natural_key, table.primary_key, stored)
+    return changes.append(table, new.select(table.columns)).unionByName(known)
+
+
+def _extend_calendar(lines: DataFrame, changes: Transaction) -> None:
+    """Append the lines' days, and those between them and the stored ones, so that the calendar stays gapless."""
+    if not changes.has(CALENDAR_DIM):
+        changes.replace(CALENDAR_DIM, build_calendar(line_dates(lines)))
+        return
+    stored = changes.read(CALENDAR_DIM)
+    days = build_calendar(line_dates(lines).union(stored.select("date")))
+    changes.append(CALENDAR_DIM, days.join(stored, "dateid", "left_anti"))
+
+
 def extend_dimensions(lines: DataFrame, changes: Transaction) -> dict[Table, DataFrame]:
-    """Append the members and calendar days that the lines need, and return the four extended dimensions."""
+    """Append the members and calendar days that the lines need.
 
-    def extend(table: Table) -> None:
-        stored = changes.read(table) if changes.has(table) else None
-        if table != CALENDAR_DIM:
-            new = build_dimension(lines, table, stored)
-        elif stored is None:
-            new = build_calendar(line_dates(lines))
-        else:
-            new = build_calendar(line_dates(lines).union(stored.select("date"))).join(stored, "dateid", "left_anti")
-        changes.append(table, new)
+    Returns just the members that the lines mention, once each and with their keys, so that a small load can build its
+    facts without going back to a large dimension.
+    """
+    *mentioned, _ = together(
+        changes.spark,
+        *(partial(_extend_dimension, lines, table, changes) for table in DIMENSIONS),
+        partial(_extend_calendar, lines, changes),
+    )
+    return dict(zip(DIMENSIONS, mentioned))
 
-    for_each(changes.spark, (*DIMENSIONS, CALENDAR_DIM), extend)
-    return read_dimensions(changes)
+
+def orders_in_both(staged: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Each ``order_id`` that both tables have, once. For a small load, ``loaded`` is scanned but not shuffled."""
+    staged_orders, loaded_orders = (rows.select("order_id").distinct() for rows in (staged, loaded))
+    return materialize(loaded_orders.join(staged_orders, "order_id", "left_semi"))
 
 
 def lines_of_new_orders(staged: DataFrame, loaded: DataFrame) -> DataFrame:
     """The staged lines whose ``order_id`` does not occur in ``loaded``.
 
-    The overlap is found on order ids alone, and for a small load without shuffling ``loaded``. It is normally small
-    itself, and then the wide lines are not shuffled either.
+    The overlap is found on order ids alone. It is normally small, and then the wide lines are not shuffled.
     """
-    staged_orders, loaded_orders = (rows.select("order_id").distinct() for rows in (staged, loaded))
-    overlap = loaded_orders.join(staged_orders, "order_id", "left_semi")
-    return lookup(staged, materialize(overlap), "order_id", "left_anti", spread_by="row_id").select(staged.columns)
+    overlap = orders_in_both(staged, loaded)
+    return lookup(staged, overlap, "order_id", "left_anti", spread_by="row_id").select(staged.columns)
 
 
 def incremental_load(staged: DataFrame, changes: Transaction) -> Star:
@@ -81,10 +106,10 @@ def incremental_load(staged: DataFrame, changes: Transaction) -> Star:
         lambda: lines_of_new_orders(staged, stored_facts),
         lambda: next_key(stored_facts, "sales_id"),
     )
-    lines, rejected = _cleaned(new_orders)
-    dimensions, _ = together(
+    lines, rejected = clean_in_scratch(new_orders)
+    mentioned, _ = together(
         changes.spark, lambda: extend_dimensions(lines, changes), lambda: changes.accumulate(REJECTED_LINES, rejected)
     )
-    appended = changes.append(SALES_FACT, build_facts(lines, dimensions, first_sales_id))
+    appended = changes.append(SALES_FACT, build_facts(lines, mentioned, first_sales_id))
     assert_same_totals(lines, appended)
-    return Star(appended, dimensions)
+    return Star(appended, read_dimensions(changes))

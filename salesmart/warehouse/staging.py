@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.fields import fault, is_ill_formed, is_well_formed, typed_columns
 from salesmart.model import STG_ORDERS, Table
+from salesmart.operators.joins import is_small
 from salesmart.operators.relational import latest
 from salesmart.sources.records import ORIGIN
 from salesmart.storage.store import Transaction
@@ -61,15 +62,27 @@ def current_lines(feed: DataFrame, columns: Sequence[str] = tuple(STG_ORDERS.col
     return latest(well_formed_messages(feed).select(*columns, *MESSAGE_ORDER), ["row_id"], MESSAGE_ORDER)
 
 
+def _overlay(staged: DataFrame, updates: DataFrame) -> DataFrame:
+    line = F.struct(*STG_ORDERS.columns)
+    before, after = staged.select("row_id", line.alias("before")), updates.select("row_id", line.alias("after"))
+    outcome = (
+        F.when(F.isnull("before"), "inserted").when(F.col("after") != F.col("before"), "updated").otherwise("unchanged")
+    )
+    return (
+        before.join(after, "row_id", "full")
+        .select(F.coalesce("after", "before").alias("line"), outcome.alias("outcome"))
+        .select("line.*", "outcome")
+    )
+
+
 def merge_lines(staged: DataFrame, updates: DataFrame) -> DataFrame:
     """The staged lines with ``updates`` put in by ``row_id``, and an ``outcome``: inserted, updated or unchanged.
 
-    A full outer join would always shuffle the staging table. This form only scans it while the updates are few.
+    While the updated keys are few enough to broadcast, only the lines that they name are shuffled, and the rest of
+    the table is merely scanned. Beyond that, the table is shuffled once.
     """
-    updates = updates.select(STG_ORDERS.columns)
     keys = updates.select("row_id")
+    if not is_small(keys):
+        return _overlay(staged, updates)
     untouched = staged.join(keys, "row_id", "left_anti").withColumn("outcome", F.lit("unchanged"))
-    line = F.struct(*STG_ORDERS.columns)
-    replaced = staged.join(keys, "row_id", "left_semi").select("row_id", line.alias("before"))
-    outcome = F.when(F.isnull("before"), "inserted").when(line == F.col("before"), "unchanged").otherwise("updated")
-    return untouched.unionByName(updates.join(replaced, "row_id", "left").withColumn("outcome", outcome).drop("before"))
+    return untouched.unionByName(_overlay(staged.join(keys, "row_id", "left_semi"), updates))

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import date_id, in_leap_year
 from salesmart.model import CUSTOMER_DIM, DIMENSIONS, GEO_DIM, PRODUCT_DIM, SALES_FACT, SHIPPING_DIM, Table
 from salesmart.operators.joins import lookup, lookup_all
-from salesmart.operators.keys import key_new_members, lowest_keys
-from salesmart.operators.numbering import number_by_id
+from salesmart.operators.keys import key_members, lowest_keys
+from salesmart.operators.numbering import number_by_id, number_rows
 from salesmart.operators.relational import latest
 from salesmart.storage.scratch import materialize
 from salesmart.storage.store import Snapshot
@@ -66,6 +66,12 @@ def current_customers(lines: DataFrame, *attributes: str) -> DataFrame:
     return latest(lines.select("customer_id", *attributes, *LINE_ORDER), ["customer_id"], LINE_ORDER).drop(*LINE_ORDER)
 
 
+def in_star_terms(lines: DataFrame) -> DataFrame:
+    """Order lines under the star's column names, with the ids of their two dates."""
+    date_ids = {"order_date_id": date_id("order_date"), "ship_date_id": date_id("ship_date")}
+    return lines.withColumnsRenamed(_STAR_NAMES).withColumns(date_ids)
+
+
 def members(lines: DataFrame, table: Table) -> DataFrame:
     """The members of a dimension that the lines mention, once each and without surrogate keys."""
     if table == CUSTOMER_DIM:
@@ -73,15 +79,14 @@ def members(lines: DataFrame, table: Table) -> DataFrame:
     return lines.withColumnsRenamed(_STAR_NAMES).select(*table.natural_key).distinct()
 
 
-def build_dimension(lines: DataFrame, table: Table, stored: DataFrame | None = None) -> DataFrame:
-    """A fresh dimension keyed from 1 in natural key order; with ``stored``, only the rows that it lacks."""
-    keyed = key_new_members(members(lines, table), table.natural_key, table.primary_key, stored)
-    return keyed.select(table.columns)
+def build_dimension(lines: DataFrame, table: Table) -> DataFrame:
+    """A fresh dimension keyed from 1 in natural key order."""
+    return number_rows(members(lines, table), table.natural_key, table.primary_key).select(table.columns)
 
 
 def build_customers_with_segment(lines: DataFrame) -> DataFrame:
     """A fresh customer dimension that also has each customer's latest segment."""
-    return key_new_members(current_customers(lines, "customer_name", "segment"), ["customer_id"], "cust_id")
+    return number_rows(current_customers(lines, "customer_name", "segment"), ["customer_id"], "cust_id")
 
 
 def line_dates(lines: DataFrame) -> DataFrame:
@@ -105,17 +110,17 @@ def build_calendar(dates: DataFrame) -> DataFrame:
     )
 
 
-def resolve_keys(lines: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
-    """Swap the lines' natural keys for surrogate keys and add their date ids.
+def one_key_per_member(dimensions: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+    """Stored dimensions made safe to look keys up in: a member that is stored twice keeps its lowest key."""
+    return {table: lowest_keys(rows, table.natural_key, table.primary_key) for table, rows in dimensions.items()}
 
-    No line is lost or multiplied: an unknown member gives a null key, and one stored twice gives its lowest key.
-    """
+
+def resolve_keys(lines: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
+    """Add the lines' surrogate keys and date ids. The dimensions must hold each member once; a missing one is null."""
     keys = {
-        table.natural_key: lowest_keys(dimensions[table], table.natural_key, table.primary_key)
-        for table in _WIDEST_FIRST
+        table.natural_key: dimensions[table].select(*table.natural_key, table.primary_key) for table in _WIDEST_FIRST
     }
-    keyed = lookup_all(lines.withColumnsRenamed(_STAR_NAMES), keys, "left", spread_by="row_id", nulls_match=True)
-    return keyed.withColumns({"order_date_id": date_id("order_date"), "ship_date_id": date_id("ship_date")})
+    return lookup_all(in_star_terms(lines), keys, "left", spread_by="row_id", nulls_match=True)
 
 
 def build_facts(lines: DataFrame, dimensions: Mapping[Table, DataFrame], first_sales_id: int = 1) -> DataFrame:
@@ -134,7 +139,7 @@ def upsert_customers(stored: DataFrame, lines: DataFrame) -> DataFrame:
         F.coalesce("new_name", "customer_name").alias("customer_name"),
         F.when(F.col("new_name") != F.col("customer_name"), "updated").otherwise("unchanged").alias("outcome"),
     )
-    added = key_new_members(staged, ["customer_id"], "cust_id", stored)
+    _, added = key_members(staged, ["customer_id"], "cust_id", stored)
     return kept.unionByName(added.withColumn("outcome", F.lit("inserted")))
 
 

@@ -2,8 +2,8 @@
 
 import pytest
 
-from salesmart.cli import main
-from tests.compare import JOBS
+from salesmart.cli import CHECK_FAILED, main
+from tests.compare import JOBS, assert_matches_sql, expected_sql
 
 
 def test_help_lists_every_job(capsys):
@@ -20,3 +20,18 @@ def test_a_job_takes_its_options(spark, small_sample, capsys):
 def test_a_job_says_where_it_wrote(spark, small_sample, tmp_path, capsys):
     main(["write_clustered", small_sample, "--output-dir", str(tmp_path), "--table", "geo_dim", "--by", "country"])
     assert f"geo_dim file:{tmp_path}/geo_dim/" in capsys.readouterr().out
+
+
+def test_a_whole_result_can_be_saved(spark, small_sample, tmp_path):
+    main(["reconcile_orders", small_sample, "--save", str(tmp_path / "orders"), "--rows", "1"])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "orders")), expected_sql("reconcile_orders"), small_sample)
+
+    main(["fact_totals", small_sample, "--save", str(tmp_path / "totals"), "--save-as", "csv"])
+    (export,) = (tmp_path / "totals").glob("*.csv")
+    assert export.read_text().startswith("source,total_records,total_sales,total_profit,avg_profit\ndw.sales_fact,")
+
+
+@pytest.mark.parametrize(("rule", "status"), [("row_id IS NOT NULL", 0), ("profit > 0", CHECK_FAILED)])
+def test_a_check_can_stop_a_schedule(spark, small_sample, rule, status):
+    options = ["--rules", f'{{"rule": "{rule}"}}', "--fail-if", "violations > 0"]
+    assert main(["check_value_rules", small_sample, *options]) == status

@@ -153,3 +153,45 @@ def test_removing_duplicate_facts_leaves_the_first_of_each(spark, awkward, tmp_p
     others = Store(spark, awkward).read(SALES_FACT).where(~F.col("sales_id").isin(removed))
     assert rows_of(Store(spark, tmp_path).read(SALES_FACT)) == rows_of(others)
     assert integrity.duplicate_fact_lines(spark, tmp_path).isEmpty()
+
+
+def test_rehomed_orphans_show_in_every_report(spark, awkward, tmp_path):
+    moves = integrity.rehome_orphan_facts(spark, awkward, tmp_path).collect()
+    assert {row.table_name for row in moves} == set(map(str, DIMENSIONS))
+    assert {row.orphaned_records for row in audit.orphan_counts(spark, tmp_path).collect()} == {0}
+    assert all(row.matches for row in audit.reconcile_reports(spark, tmp_path).collect())
+
+    repaired = contents(spark, tmp_path, (*DIMENSIONS, SALES_FACT))
+    customers = rows_of(Store(spark, awkward).read(CUSTOMER_DIM))
+    assert repaired["customer_dim"] == [*customers, (42, "Unknown", "Unknown")]
+    assert integrity.rehome_orphan_facts(spark, awkward, tmp_path).isEmpty()
+    assert contents(spark, tmp_path, (*DIMENSIONS, SALES_FACT)) == repaired
+
+
+def test_restating_replaces_altered_orders_and_no_others(spark, tmp_path):
+    output = tmp_path / "out"
+    loaded = [line(1), line(2), line(3, order_id="O-2", quantity=2), line(4), line(5), line(6)]
+    star.warehouse_full_load(spark, write_tables(tmp_path / "first", stg_orders=loaded), output)
+
+    same, repeated, shortened = line(11, order_id="O-1"), line(12, order_id="O-1"), line(2, sales=Decimal(70))
+    moved, invalid, new = line(4, city="Elsewhere"), line(5, quantity=0), line(7)
+    resent = write_tables(tmp_path / "again", stg_orders=[same, repeated, shortened, moved, invalid, new])
+    restated = star.restate_changed_orders(spark, resent, output)
+    assert rows_of(restated) == [("O-2", 2, 1, -130, -20), ("O-4", 1, 1, 0, 0)]
+
+    store = Store(spark, output)
+    assert rows_of(Star.read(store).flatten().select("sales_id", "order_id", "city", "sales")) == [
+        (1, "O-1", "Springfield", 100),
+        (5, "O-5", "Springfield", 100),
+        (6, "O-6", "Springfield", 100),
+        (7, "O-2", "Springfield", 70),
+        (8, "O-4", "Elsewhere", 100),
+    ]
+    assert [row[0] for row in rows_of(store.read("sales_fact_restated"))] == [2, 3, 4]
+    assert star.restate_changed_orders(spark, resent, output).isEmpty()
+
+
+def test_a_load_can_standardize_cities_on_the_way(spark, tmp_path):
+    lines = [line(1), line(2), line(3, city=" SPRINGFIELD"), line(4, city=" SPRINGFIELD", state="West")]
+    loaded = star.warehouse_full_load(spark, write_tables(tmp_path, stg_orders=lines), standardize_cities=True)
+    assert [row[1] for row in rows_of(loaded.select("sales_id", "city"))] == ["Springfield"] * 3 + [" SPRINGFIELD"]

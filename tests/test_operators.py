@@ -110,14 +110,26 @@ def as_frame(spark, groups):
     return spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "id long, name string, x decimal(21,16)")
 
 
-def test_exact_quantiles(spark):
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"], ids=["long histogram", "short histogram"])
+def test_exact_quantiles(spark, broadcast_limit):
     groups, shares = grouped_decimals(), {"low": Fraction(1, 4), "mid": Fraction(1, 2), "top": Fraction(1)}
-    assert rows_of(exact_quantiles(as_frame(spark, groups), ["name"], "x", shares)) == sorted(
+    shares |= {"bottom": Fraction(1, 10**6), "next_to_mid": Fraction(5001, 10_000)}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        found = rows_of(exact_quantiles(as_frame(spark, groups), "id", ["name"], "x", shares))
+    assert found == sorted(
         (name, *(sorted(values)[math.ceil(len(values) * share) - 1] for share in shares.values()))
         for name, values in groups.items()
     )
 
 
+@pytest.mark.parametrize("order", ["id", "999999 - id", "id * 7919 % 1000000"])
+def test_quantiles_stay_exact_when_many_sketches_are_merged(spark, order):
+    rows = spark.range(1_000_000, numPartitions=64).selectExpr("id", "'all' AS name", f"{order} + 1 AS x")
+    shares = {f"seventh_{n}": Fraction(n, 7) for n in range(1, 8)}
+    expected = ("all", *(math.ceil(1_000_000 * share) for share in shares.values()))
+    assert rows_of(exact_quantiles(rows, "id", ["name"], "x", shares)) == [expected]
+
+
 def test_sketched_percentiles_are_real_values_near_their_rank(spark):
     groups = grouped_decimals()
     found = rows_of(sketched_percentiles(as_frame(spark, groups), "id", ["name"], "x", [1, 50, 99]))

@@ -57,6 +57,20 @@ def test_retired_rows_stay_out_through_compaction(spark, tmp_path):
     assert store.names() == ["numbers"] and not store.fragmented_tables(1)
 
 
+def test_merging_small_folders_leaves_a_large_one_alone(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    with store.transaction() as changes:
+        changes.append("numbers", spark.range(20_000))
+        for number in range(20_000, 20_003):
+            changes.append("numbers", spark.range(number, number + 1))
+        changes.retire("numbers", spark.range(1, 20_002, 20_000))
+    large = store.folders("numbers")[0]
+    with store.transaction() as changes:
+        changes.merge_small_folders("numbers")
+    assert len(store.folders("numbers")) == 2 and store.folders("numbers")[0] == large
+    assert ids(spark, tmp_path) == [number for number in range(20_003) if number not in (1, 20_001)]
+
+
 @pytest.mark.parametrize("limit", [0, 2, 9])
 def test_split_accounts_for_every_row(spark, tmp_path, limit):
     with Store(spark, tmp_path).transaction() as changes:
