@@ -1,4 +1,4 @@
-"""Run one warehouse job, then show, save or judge its result."""
+"""Run one warehouse job or SQL query, then show, save or judge its result."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import json
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.model import WAREHOUSE_TABLES, Table
 from salesmart.plans import all_jobs
@@ -16,6 +16,7 @@ from salesmart.session import session_builder
 from salesmart.storage.csv_export import write_csv
 from salesmart.storage.scratch import checkpoint
 from salesmart.storage.store import Store
+from salesmart.warehouse.publishing import attach
 
 # The exit status when --fail-if finds a row. Python ends with 1 on an error, and argparse with 2 on wrong usage.
 CHECK_FAILED = 3
@@ -44,6 +45,7 @@ _JOB_OPTIONS = {
     "year": {"type": int, "help": "the first year that is held out from training"},
     "files_per_batch": {"type": int, "help": "the most input files in one micro-batch"},
     "interval": {"help": "keep polling for new files this often, such as '1 minute'"},
+    "query": {"required": True, "help": "one SELECT statement"},
 }
 
 # What to do with the DataFrame that a job returns.
@@ -58,6 +60,19 @@ _RESULT_OPTIONS = {
 }
 
 
+def _sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
+    """Run a Spark SQL query of your own over a warehouse folder.
+
+    The query can name the staging tables as ``stg.orders`` and so on, and the star and its report views as
+    ``dw.sales_fact``, ``dw.customers_summary`` and so on. These names last for this run only.
+    """
+    attach(Store(spark, data_dir))
+    return spark.sql(query)
+
+
+_COMMANDS = all_jobs() | {"sql": _sql}
+
+
 def _flag(option: str) -> str:
     return f"--{option.replace('_', '-')}"
 
@@ -66,7 +81,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One sub-command per job, described by the job's docstring and with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="salesmart", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in _COMMANDS.items():
         about = inspect.getdoc(job).replace("``", "")
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(
@@ -106,8 +121,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("salesmart").setLevel(logging.INFO)
 
-    spark = session_builder(f"salesmart {name}").getOrCreate()
-    status = _deliver(all_jobs()[name](spark, **arguments), **delivery)
+    builder = session_builder(f"salesmart {name}")
+    if name == "sql":
+        # A private catalog, so that the query's table names never replace those of a shared metastore.
+        builder = builder.config("spark.sql.catalogImplementation", "in-memory")
+    spark = builder.getOrCreate()
+    status = _deliver(_COMMANDS[name](spark, **arguments), **delivery)
     if "output_dir" in arguments:
         store = Store(spark, arguments["output_dir"])
         for table in store.names():

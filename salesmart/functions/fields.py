@@ -70,6 +70,7 @@ def is_well_formed(table: Table) -> Column:
 
 
 def is_ill_formed(table: Table) -> Column:
+    """The opposite of :func:`is_well_formed`, and never null."""
     return F.expr(f"({_well_formed(table)}) IS NOT TRUE")
 
 

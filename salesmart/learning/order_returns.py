@@ -24,6 +24,7 @@ LONGEST_WAIT_DAYS = 30
 
 
 def main_categories(products: DataFrame) -> list[str]:
+    """The categories that get a feature of their own, largest first."""
     return [row.category for row in category_distribution(products).take(NAMED_CATEGORIES)]
 
 
@@ -58,12 +59,14 @@ class ReturnsModel:
 
     @classmethod
     def train(cls, orders: DataFrame, categories: list[str]) -> ReturnsModel:
+        """Fit the model to orders that :func:`describe_orders` described with these categories."""
         examples = _with_vector(orders).selectExpr("vector", "double(returned) AS label")
         rate = examples.agg(F.avg("label")).first()[0] or 0.0
         learner = LogisticRegression(featuresCol="vector", probabilityCol="chances", regParam=0.001, tol=1e-5)
         return cls(categories, rate, learner.fit(examples) if 0 < rate < 1 else None)
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, with the categories that new orders must be described by."""
         if self.regression:
             self.regression.save(f"{path}/regression")
         settings = {"categories": self.categories, "return_rate": self.return_rate}
@@ -71,6 +74,7 @@ class ReturnsModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ReturnsModel:
+        """Read a model that :meth:`save` wrote."""
         settings = json.loads(files.read_text(spark, f"{path}/settings.json"))
         fitted = files.exists(spark, f"{path}/regression")
         return cls(**settings, regression=LogisticRegressionModel.load(f"{path}/regression") if fitted else None)

@@ -47,7 +47,8 @@ class Table:
 
     ``natural_key`` identifies a dimension member when lines are loaded, a null being a value like any other.
     ``unique`` is the declared uniqueness rule, under which a row with a null never conflicts.
-    ``cluster_by`` is the file layout that serves the table's usual filters.
+    ``cluster_by`` is the sort order that serves the table's usual filters; ``searched_by`` are the further columns in
+    which single values are looked up.
     """
 
     name: str
@@ -58,6 +59,7 @@ class Table:
     natural_key: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    searched_by: tuple[str, ...] = ()
 
     def __str__(self) -> str:
         return self.name
@@ -179,6 +181,7 @@ GEO_DIM = Table(
     natural_key=("country", "city", "state", "postal_code"),
     unique=("country", "city", "state", "postal_code"),
     cluster_by=("city", "state"),
+    searched_by=("postal_code",),
 )
 
 PRODUCT_DIM = Table(
@@ -196,6 +199,7 @@ PRODUCT_DIM = Table(
     primary_key="prod_id",
     natural_key=("product_id", "product_name", "category", "sub_category", "segment"),
     cluster_by=("category", "product_id"),
+    searched_by=("product_id",),
 )
 
 CALENDAR_DIM = Table(
@@ -235,6 +239,7 @@ SALES_FACT = Table(
     ),
     primary_key="sales_id",
     cluster_by=("order_date_id",),
+    searched_by=("cust_id", "prod_id", "geo_id"),
 )
 
 CSV_LINES = Table(

@@ -33,9 +33,12 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
 
     They decide which route rows take, never a result.
     """
-    counts = rows.select(*key).sample(SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(*key)).count()
-    needed = counts.agg(F.greatest(F.sum("count") / MAX_HOT_KEYS, F.lit(HOT_ROWS * SAMPLED_SHARE))).scalar()
-    return dict(sorted(counts.where(F.col("count") > needed).collect(), key=lambda row: -row["count"]))
+    codes = rows.select(*key).sample(SAMPLED_SHARE, seed=0).select(F.xxhash64(*key).alias("code"))
+    # The rollup adds a row with a null code, which counts the whole sample.
+    counts = codes.rollup("code").count().where(F.col("count") > HOT_ROWS * SAMPLED_SHARE)
+    largest = dict(counts.orderBy(F.desc("count"), "code").take(MAX_HOT_KEYS + 1))
+    sampled = largest.pop(None, 0)
+    return {code: count for code, count in largest.items() if count * MAX_HOT_KEYS > sampled}
 
 
 def salts_per_key(rows: DataFrame, key: Sequence[str]) -> str | None:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.model import CUSTOMER_DIM, GEO_DIM, PRODUCT_DIM, SALES_FACT, SHIPPING_DIM, STG_ORDERS
+from salesmart.model import CUSTOMER_DIM, GEO_DIM, PRODUCT_DIM, SALES_FACT, SHIPPING_DIM, STG_ORDERS, STG_RETURNS
 from salesmart.storage.store import Store
-from salesmart.warehouse import audit, reconciliation, reports, volumes
+from salesmart.warehouse import audit, drift, reconciliation, reports, volumes
 from salesmart.warehouse.star import Star
 
 
@@ -113,6 +113,25 @@ def check_daily_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     return volumes.daily_volumes(Store(spark, data_dir).read(SALES_FACT))
 
 
+def check_load_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how unlike the stored facts the staged lines are, to catch a changed source before it is loaded.
+
+    Returns one row per attribute, such as category or discount: the numbers of values that only staging or only the
+    star has, the ``drift`` from 0 (distributed alike) to 1 (nothing in common), and the value whose share moved most.
+    """
+    source = Store(spark, data_dir)
+    return drift.load_drift(source.read(STG_ORDERS), Star.read(source))
+
+
+def check_return_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the orders whose return flags cannot be taken at face value, since no constraint guards that table.
+
+    The ``problem`` is unknown_order if neither staging nor the star has the order, or else contradicting if it is
+    flagged both true and false. No rows means that the flags are sound.
+    """
+    return reconciliation.doubtful_flags(*Store(spark, data_dir).read_all(STG_RETURNS, STG_ORDERS, SALES_FACT))
+
+
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview what cleaning would take out of staging in a full load, without writing anything.
 

@@ -145,6 +145,44 @@ CHECK_DAILY_VOLUMES = f"""
     FROM compared WHERE line_count + usual_lines > 0
 """
 
+_VALUES_BY_LAYER = " UNION ALL ".join(
+    f"""SELECT '{name}' AS attribute, {staged_name or name}::VARCHAR AS value, true AS is_staged FROM stg_orders
+    UNION ALL SELECT '{name}', {name}::VARCHAR, false FROM sales_fact {join}"""
+    for name, staged_name, join in [
+        ("quantity", None, ""),
+        ("discount", None, ""),
+        ("category", None, "JOIN product_dim USING (prod_id)"),
+        ("sub_category", "subcategory", "JOIN product_dim USING (prod_id)"),
+        ("segment", None, "JOIN product_dim USING (prod_id)"),
+        ("country", None, "JOIN geo_dim USING (geo_id)"),
+        ("state", None, "JOIN geo_dim USING (geo_id)"),
+        ("shipping_mode", "ship_mode", "JOIN shipping_dim USING (ship_id)"),
+    ]
+)
+
+CHECK_LOAD_DRIFT = f"""
+    WITH counts AS (
+        SELECT attribute, value, sum(is_staged::INTEGER) AS staged, count(*) - staged AS stored
+        FROM ({_VALUES_BY_LAYER}) GROUP BY attribute, value
+    ),
+    gaps AS (
+        SELECT *, abs(staged * sum(stored) OVER w - stored * sum(staged) OVER w) AS gap,
+            sum(stored) OVER w * sum(staged) OVER w AS denominator
+        FROM counts WINDOW w AS (PARTITION BY attribute)
+    )
+    SELECT attribute, count(*) FILTER (stored = 0) AS new_values, count(*) FILTER (staged = 0) AS lost_values,
+        sum(gap) / nullif(2 * max(denominator), 0) AS drift,
+        first(value ORDER BY gap DESC, value) FILTER (gap > 0) AS most_moved_value
+    FROM gaps GROUP BY attribute
+"""
+
+CHECK_RETURN_FLAGS = """
+    SELECT order_id, count(*) FILTER (returned) AS true_flags, count(*) FILTER (NOT returned) AS false_flags,
+        if(order_id IN (SELECT order_id FROM stg_orders UNION SELECT order_id FROM sales_fact),
+            'contradicting', 'unknown_order') AS problem
+    FROM stg_returns GROUP BY order_id, problem HAVING problem = 'unknown_order' OR count(DISTINCT returned) = 2
+"""
+
 RECONCILE_ORDERS = f"""
     WITH s AS (SELECT order_id, count(*) AS n, {MONEY_TOTALS} FROM stg_orders GROUP BY ALL),
     d AS (SELECT order_id, count(*) AS n, {MONEY_TOTALS} FROM sales_fact GROUP BY ALL)

@@ -88,6 +88,7 @@ def write_clustered(
     by = by or table.cluster_by or table.columns[:1]
     rows = Store(spark, data_dir).read(table)
     with Store(spark, output_dir).transaction() as changes:
-        stored = layout.write_clustered(rows, changes.new_folder(table, rows.schema), by, table.primary_key)
+        folder = changes.new_folder(table, rows.schema)
+        stored = layout.write_clustered(rows, folder, by, table.primary_key, table.searched_by)
     money = {"total_sales": sales_total(), "total_profit": profit_total()} if "sales" in table.columns else {}
     return layout.describe_layout(stored, by, line_count=F.count("*"), **money)

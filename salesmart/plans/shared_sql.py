@@ -24,6 +24,7 @@ def mean(value: str, result: str = "DECIMAL(21,16)") -> str:
 
 
 def date_id(day: str) -> str:
+    """The day as the integer yyyymmdd."""
     return f"strftime({day}, '%Y%m%d')::INTEGER"
 
 
@@ -33,6 +34,7 @@ def day(id_column: str) -> str:
 
 
 def first_of_equal_lines(lines: str) -> str:
+    """The lines that a load keeps: valid ones, and of equal ones the lowest row_id."""
     return f"SELECT min(row_id) AS row_id, {LINE_VALUES} FROM {lines} WHERE {IS_VALID_LINE} GROUP BY ALL"
 
 

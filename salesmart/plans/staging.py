@@ -11,15 +11,15 @@ from salesmart.functions.fields import typed_or_null
 from salesmart.model import ORDER_FEED, STG_ORDERS, STG_PEOPLE, STG_RETURNS, Table
 from salesmart.operators import constraints, profiling
 from salesmart.operators.relational import union_all
-from salesmart.session import together
 from salesmart.sources.records import read_records
-from salesmart.storage.scratch import materialize
+from salesmart.storage.scratch import scratch_scope
 from salesmart.storage.store import Store
 from salesmart.warehouse import cleaning, financials, staging
 
 
 def _stage(spark: SparkSession, data_dir: str, output_dir: str | None, table: Table) -> tuple[DataFrame, DataFrame]:
-    with Store(spark, output_dir).transaction() as changes:
+    store = Store(spark, output_dir)
+    with scratch_scope(), store.transaction() as changes:
         return staging.stage_records(read_records(Store(spark, data_dir), table), table, changes)
 
 
@@ -64,16 +64,9 @@ def upsert_staging(spark: SparkSession, data_dir: str, output_dir: str | None =
     table, each line with its ``outcome``: inserted, updated or unchanged.
     """
     source = Store(spark, data_dir)
-    feed = source.read(ORDER_FEED)
     with Store(spark, output_dir).transaction() as changes:
         changes.adopt(source, [STG_ORDERS])
-        staged = changes.read(STG_ORDERS)
-        merged, _ = together(
-            spark,
-            lambda: changes.replace(STG_ORDERS, staging.merge_lines(staged, materialize(staging.current_lines(feed)))),
-            lambda: changes.accumulate(staging.quarantine_of(ORDER_FEED), staging.refused_messages(feed)),
-        )
-    return merged
+        return staging.merge_feed(source.read(ORDER_FEED), changes)
 
 
 def clean_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -59,6 +59,7 @@ class Layer:
         return f"{_identifier(self.namespace)}.{_identifier(name)}"
 
     def read(self, table: Table | str) -> DataFrame:
+        """A table or view of the layer, read through the catalog."""
         return self.spark.table(self.qualify(table))
 
     def contents(self) -> dict[str, str]:
@@ -79,6 +80,7 @@ class Layer:
         self.spark.sql(f"CREATE TABLE {self.qualify(table)} ({columns}) USING parquet {details}")
 
     def replace_view(self, name: str, query: str, comment: str) -> None:
+        """Create the view, or give an existing one this definition and comment."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(name)} COMMENT {_literal(comment)} AS {query}")
 
     def describe(self, table: Table) -> DataFrame:

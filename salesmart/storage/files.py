@@ -21,6 +21,7 @@ def absolute(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder lies at the path."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
@@ -38,6 +39,7 @@ def size(spark: SparkSession, path: str) -> int:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
@@ -82,5 +84,6 @@ class TemporaryFolder:
         self.path = self._system.makeQualified(self._location).toString()
 
     def remove(self) -> None:
+        """Remove the folder now. It can only be the one that this object made."""
         self._system.cancelDeleteOnExit(self._location)
         self._system.delete(self._location, True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.numbering import number_rows
@@ -14,19 +14,26 @@ ROWS_PER_FILE = 10_000_000
 
 
 def write_clustered(
-    rows: DataFrame, path: str, by: Sequence[str], tie_breaker: str | None = None, rows_per_file: int = ROWS_PER_FILE
+    rows: DataFrame,
+    path: str,
+    by: Sequence[str],
+    tie_breaker: str | None = None,
+    searched_by: Sequence[str] = (),
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """Write the rows to a new folder of files that cover successive ranges of ``by``, and read them back.
 
     A filter on ``by`` then skips most files by their statistics. Sorting on by ``tie_breaker``, or else by a hash of
-    the row, spreads a very frequent value over several tasks and neighbouring files.
+    the row, spreads a very frequent value over several tasks and neighbouring files. A table has only one order, so
+    the ``searched_by`` columns get Bloom filters, by which a search for one value skips the row groups that lack it.
     """
     ordered = rows.orderBy(*by, tie_breaker or F.xxhash64(*rows.columns))
-    ordered.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    bloom_filters = {f"parquet.bloom.filter.enabled#{name}": True for name in searched_by}
+    ordered.write.options(maxRecordsPerFile=rows_per_file, **bloom_filters).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def describe_layout(stored: DataFrame, by: Sequence[str], **sums) -> DataFrame:
+def describe_layout(stored: DataFrame, by: Sequence[str], **sums: Column) -> DataFrame:
     """Per value of ``by``: the additive aggregates ``sums``, and the ``first_file`` and ``last_file`` that hold it.
 
     Files are numbered from 1 by their lowest, then their highest value.

@@ -27,7 +27,7 @@ def _shared_folder(spark: SparkSession) -> str:
         if not folder:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-            folder = tempfile.mkdtemp(prefix="salesmart-")
+            folder = files.TemporaryFolder(spark, f"file:{tempfile.gettempdir()}").path
         if not in_use:
             context.setCheckpointDir(folder)
     return folder
@@ -42,7 +42,10 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders that the block makes when it ends, so that a long run does not pile them up."""
+    """Remove the scratch folders that the block or decorated function makes when it ends, so that they do not pile up.
+
+    A DataFrame that outlives the scope must not read from them.
+    """
     made: list[files.TemporaryFolder] = []
     token = _made_in_scope.set(made)
     try:

@@ -45,6 +45,7 @@ class Snapshot:
         return sorted(self.manifest["tables"])
 
     def has(self, table: Table | str) -> bool:
+        """Whether a job has written the table here, or it lies here as plain Parquet."""
         return str(table) in self.manifest["tables"] or files.exists(self.spark, f"{self.root}/{table}.parquet")
 
     def folders(self, table: Table | str) -> list[str]:
@@ -76,6 +77,7 @@ class Snapshot:
         return rows.join(retired, retired.columns, "left_anti").select(schema.names)
 
     def read_all(self, *tables: Table | str) -> list[DataFrame]:
+        """Several tables, in the order given."""
         return [self.read(table) for table in tables]
 
     def frozen(self) -> Snapshot:
@@ -211,7 +213,8 @@ class Store(Snapshot):
         files.create_text(self.spark, f"{self.root}/_manifests/{version:08d}.json", json.dumps(changes.manifest))
         earlier, self.manifest = self.frozen(), changes.manifest
         changed = [name for name in self.names() if self.folders(name) != earlier.folders(name)]
-        log.info("Published version %d of %s, changing: %s", version, self.root, ", ".join(changed) or "no table")
+        if changed:
+            log.info("Published %s as version %d of %s.", ", ".join(changed), version, self.root)
         for catalog_name, table in self.manifest["catalog"].items():
             if self.has_retired_rows(table):
                 log.warning("%s shows an earlier state until it is published again.", catalog_name)

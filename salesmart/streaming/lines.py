@@ -46,17 +46,21 @@ def append_unseen(rows: DataFrame, key: str, table: str, changes: Transaction) -
     return changes.append(table, rows.join(seen, key, "left_anti").select(rows.columns))
 
 
-def upsert_lines(batch: DataFrame, columns: Sequence[str], table: str, changes: Transaction) -> Revision:
+def upsert_lines(
+    batch: DataFrame, columns: Sequence[str], table: str, changes: Transaction, recall_values: bool = True
+) -> Revision:
     """Bring a table with these columns of each line's latest well-formed message up to date.
 
     A message that is no later than the stored one changes nothing. Newer versions are appended and the versions they
-    replace are retired, so what is written follows the size of the batch and not of the table.
+    replace are retired, so what is written follows the size of the batch and not of the table. Without
+    ``recall_values``, replaced versions are only named, and just three columns of the table have to be read.
     """
     arrived = current_lines(batch, columns)
     if not changes.has(table):
         return Revision(changes.replace(table, arrived), None)
     arrived = materialize(arrived)
-    stored = materialize(_stored_for(arrived, "row_id", table, changes))
+    recalled = columns if recall_values else ["row_id"]
+    stored = materialize(_stored_for(arrived, "row_id", table, changes).select(*recalled, *MESSAGE_ORDER))
     version = F.struct(*MESSAGE_ORDER)
     compared = arrived.join(stored.select("row_id", version.alias("stored")), "row_id", "left")
     added = changes.append(table, compared.where(F.isnull("stored") | (version > F.col("stored"))).drop("stored"))
@@ -65,6 +69,10 @@ def upsert_lines(batch: DataFrame, columns: Sequence[str], table: str, changes:
     return Revision(added, replaced)
 
 
+def _stage(batch: DataFrame, changes: Transaction) -> Revision:
+    return upsert_lines(batch, STG_ORDERS.columns, STG_ORDERS.name, changes, recall_values=False)
+
+
 def _quarantine(batch: DataFrame, changes: Transaction, rejections: Mapping[str, str] | None = None) -> None:
     append_unseen(refused_messages(batch, rejections), "feed_id", quarantine_of(ORDER_FEED), changes)
 
@@ -73,7 +81,7 @@ def update_staging(batch: DataFrame, changes: Transaction) -> None:
     """Upsert the batch's well-formed messages into the staging table and quarantine the others."""
     together(
         changes.spark,
-        lambda: upsert_lines(batch, STG_ORDERS.columns, STG_ORDERS.name, changes),
+        lambda: _stage(batch, changes),
         lambda: _quarantine(batch, changes),
     )
 
@@ -86,7 +94,7 @@ def update_star(batch: DataFrame, changes: Transaction) -> None:
     """
 
     def load() -> None:
-        revision = upsert_lines(batch, STG_ORDERS.columns, STG_ORDERS.name, changes)
+        revision = _stage(batch, changes)
         valid = revision.added.where(rejection().isNull())
         facts = resolve_keys(valid, extend_dimensions(valid, changes)).withColumnRenamed("feed_id", "sales_id")
         changes.append(SALES_FACT, facts.select(*SALES_FACT.columns, "row_id"))

@@ -10,7 +10,7 @@ from salesmart.model import CALENDAR_DIM, DIMENSIONS, SALES_FACT, STG_ORDERS, Ta
 from salesmart.operators.joins import lookup
 from salesmart.operators.keys import key_members, next_key
 from salesmart.session import together
-from salesmart.storage.scratch import materialize
+from salesmart.storage.scratch import materialize, scratch_scope
 from salesmart.storage.store import Store, Transaction
 from salesmart.warehouse.cleaning import REJECTED_LINES, clean_lines
 from salesmart.warehouse.integrity import assert_same_totals, assert_sound
@@ -31,6 +31,7 @@ def clean_in_scratch(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
         return clean_lines(staged.select(STG_ORDERS.columns), scratch)
 
 
+@scratch_scope()
 def full_load(staged: DataFrame, changes: Transaction) -> Star:
     """Replace the star by one built from the clean staged lines, and check it before it is published."""
     lines, rejected = clean_in_scratch(staged)
@@ -95,6 +96,7 @@ def lines_of_new_orders(staged: DataFrame, loaded: DataFrame) -> DataFrame:
     return lookup(staged, overlap, "order_id", "left_anti", spread_by="row_id").select(staged.columns)
 
 
+@scratch_scope()
 def incremental_load(staged: DataFrame, changes: Transaction) -> Star:
     """Append the clean lines of orders that the star lacks. Stored rows and their keys are left as they are.
 

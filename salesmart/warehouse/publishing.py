@@ -13,7 +13,7 @@ from salesmart.operators.relational import union_all
 from salesmart.session import for_each
 from salesmart.storage.catalog import Layer, reset_layers
 from salesmart.storage.csv_export import write_csv
-from salesmart.storage.store import Store, Transaction
+from salesmart.storage.store import Snapshot, Store, Transaction
 from salesmart.warehouse import reports
 
 LAYER_COMMENTS = {"stg": "Staging layer: typed source data.", "dw": "Warehouse layer: the sales star and its views."}
@@ -36,12 +36,12 @@ def open_layer(store: Store, layer: str, namespace: str | None = None) -> Layer:
 
 
 def publish_tables(store: Store, stg: str | None, dw: str | None, reset: bool = False) -> dict[str, Layer]:
-    """Register the store's nine tables in their two layers, which ``reset`` empties first, and return the layers."""
+    """Register the store's tables in their two layers, which ``reset`` empties first, and return the layers."""
     layers = {"stg": open_layer(store, "stg", stg), "dw": open_layer(store, "dw", dw)}
     if reset:
         reset_layers(store.spark, layers.values())
     for name, layer in layers.items():
-        store.register([table for table in WAREHOUSE_TABLES if table.layer == name], layer)
+        store.register([table for table in WAREHOUSE_TABLES if table.layer == name and store.has(table)], layer)
     return layers
 
 
@@ -53,6 +53,19 @@ def publish_views(layer: Layer) -> None:
         layer.replace_view(name, queries[view], view.comment)
 
 
+def attach(source: Snapshot, stg: str = "stg", dw: str = "dw") -> None:
+    """Let this session's SQL name a folder's tables and report views, such as ``dw.sales_fact``.
+
+    For sessions without a lasting catalog. The folder is only read, and may lack some of the tables.
+    """
+    store = Store(source.spark)
+    with store.transaction() as changes:
+        changes.adopt(source, WAREHOUSE_TABLES)
+    warehouse = publish_tables(store, stg, dw)["dw"]
+    if all(map(store.has, VIEWED_TABLES)):
+        publish_views(warehouse)
+
+
 def view_totals(layer: Layer) -> DataFrame:
     """One row per published view with its row count and its orders, sales and profit added up."""
     return union_all(

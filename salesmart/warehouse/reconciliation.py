@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.money import FIGURE, exact_difference, or_zero, profit_total, ratio, sales_total
 from salesmart.model import SALES_FACT, STG_ORDERS
+from salesmart.operators.joins import lookup
 from salesmart.operators.relational import union_all
 from salesmart.warehouse import audit, reports
 from salesmart.warehouse.cleaning import rejection
@@ -85,3 +86,19 @@ def reconcile_orders(staged: DataFrame, facts: DataFrame) -> DataFrame:
         WHEN stg_lines = dw_lines AND sales_difference = 0 AND profit_difference = 0 THEN 'match'
         ELSE 'mismatch' END"""
     return orders.withColumn("outcome", F.expr(outcome))
+
+
+def doubtful_flags(flags: DataFrame, staged: DataFrame, facts: DataFrame) -> DataFrame:
+    """The orders that are flagged both ways, or that neither layer has, with their true and false flags counted."""
+    per_order = flags.groupBy("order_id").agg(
+        F.count_if("returned").alias("true_flags"), F.count_if(~F.col("returned")).alias("false_flags")
+    )
+    known = staged.select("order_id").union(facts.select("order_id")).distinct().withColumn("is_known", F.lit(True))
+    problem = F.when(F.isnull("is_known"), "unknown_order").when(
+        (F.col("true_flags") > 0) & (F.col("false_flags") > 0), "contradicting"
+    )
+    return (
+        lookup(per_order, known, "order_id", "left", spread_by=None)
+        .select(*per_order.columns, problem.alias("problem"))
+        .dropna(subset="problem")
+    )

@@ -14,7 +14,7 @@ from salesmart.model import SALES_FACT
 from salesmart.operators.joins import lookup
 from salesmart.operators.keys import next_key
 from salesmart.session import together
-from salesmart.storage.scratch import materialize
+from salesmart.storage.scratch import materialize, scratch_scope
 from salesmart.storage.store import Transaction
 from salesmart.warehouse.cleaning import REJECTED_LINES
 from salesmart.warehouse.integrity import assert_same_totals
@@ -52,6 +52,7 @@ def _effect(removed: DataFrame, added: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def restate_orders(staged: DataFrame, changes: Transaction) -> DataFrame:
     """Replace the facts of each changed order by its clean staged lines, and return the effect per order.
 
@@ -69,7 +70,8 @@ def restate_orders(staged: DataFrame, changes: Transaction) -> DataFrame:
         lambda: next_key(star.facts, "sales_id"),
         lambda: changes.accumulate(REJECTED_LINES, rejected),
     )
-    added = materialize(build_facts(new_lines, extend_dimensions(new_lines, changes), first_sales_id))
+    new_facts = build_facts(new_lines, extend_dimensions(new_lines, changes), first_sales_id)
+    written = changes.replace(SALES_FACT, _by_order(star.facts, changed, "left_anti").unionByName(new_facts))
+    added = written.where(F.col("sales_id") >= first_sales_id)
     assert_same_totals(new_lines, added)
-    changes.replace(SALES_FACT, _by_order(star.facts, changed, "left_anti").unionByName(added))
     return _effect(removed, added)

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.fields import fault, is_ill_formed, is_well_formed, typed_columns
-from salesmart.model import STG_ORDERS, Table
+from salesmart.model import ORDER_FEED, STG_ORDERS, Table
 from salesmart.operators.joins import is_small
 from salesmart.operators.relational import latest
+from salesmart.session import together
 from salesmart.sources.records import ORIGIN
+from salesmart.storage.scratch import materialize, scratch_scope
 from salesmart.storage.store import Transaction
 from salesmart.warehouse.cleaning import rejection
 
@@ -86,3 +88,15 @@ def merge_lines(staged: DataFrame, updates: DataFrame) -> DataFrame:
         return _overlay(staged, updates)
     untouched = staged.join(keys, "row_id", "left_anti").withColumn("outcome", F.lit("unchanged"))
     return untouched.unionByName(_overlay(staged.join(keys, "row_id", "left_semi"), updates))
+
+
+@scratch_scope()
+def merge_feed(feed: DataFrame, changes: Transaction) -> DataFrame:
+    """Write the staging table with the feed's current lines merged in, and return it. Bad messages are quarantined."""
+    staged = changes.read(STG_ORDERS)
+    merged, _ = together(
+        changes.spark,
+        lambda: changes.replace(STG_ORDERS, merge_lines(staged, materialize(current_lines(feed)))),
+        lambda: changes.accumulate(quarantine_of(ORDER_FEED), refused_messages(feed)),
+    )
+    return merged

@@ -38,6 +38,7 @@ class Star:
 
     @classmethod
     def read(cls, store: Snapshot) -> Star:
+        """The star as the store holds it."""
         return cls(store.read(SALES_FACT), read_dimensions(store))
 
     def __getitem__(self, table: Table) -> DataFrame:
@@ -58,6 +59,7 @@ def with_dimensions(facts: DataFrame, *dimensions: DataFrame, how: str = "inner"
 
 
 def read_dimensions(store: Snapshot) -> dict[Table, DataFrame]:
+    """The customer, product, shipping and location dimensions as the store holds them."""
     return {table: store.read(table) for table in DIMENSIONS}
 
 

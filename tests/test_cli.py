@@ -4,6 +4,7 @@ import pytest
 
 from salesmart.cli import CHECK_FAILED, main
 from tests.compare import JOBS, assert_matches_sql, expected_sql
+from tests.rows import fact, line, write_tables
 
 
 def test_help_lists_every_job(capsys):
@@ -35,3 +36,12 @@ def test_a_whole_result_can_be_saved(spark, small_sample, tmp_path):
 def test_a_check_can_stop_a_schedule(spark, small_sample, rule, status):
     options = ["--rules", f'{{"rule": "{rule}"}}', "--fail-if", "violations > 0"]
     assert main(["check_value_rules", small_sample, *options]) == status
+
+
+def test_own_sql_sees_both_layers_and_the_views_and_leaves_the_folder_alone(spark, tmp_path, capsys):
+    folder = write_tables(tmp_path, stg_orders=[line(1)], sales_fact=[fact(1)], customer_dim=[(1, "C-1", "Ash")])
+    before = sorted(tmp_path.rglob("*"))
+    query = "SELECT segment, total_sales FROM dw.customers_summary JOIN stg.orders USING (customer_id)"
+    main(["sql", folder, "--query", query])
+    assert "|Household|100.0000" in capsys.readouterr().out
+    assert sorted(tmp_path.rglob("*")) == before

@@ -3,6 +3,7 @@
 import csv
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -113,3 +114,10 @@ def test_dimensions_have_layouts_of_their_own(spark, small_sample):
     described = jobs.write_clustered(spark, small_sample, table=GEO_DIM)
     per_city = "SELECT city, state, count(*) AS line_count FROM geo_dim GROUP BY ALL"
     assert_matches_sql(described.drop("first_file", "last_file"), per_city, small_sample)
+
+
+def test_searched_columns_let_a_reader_skip_files_whatever_the_order(spark, as_if_large, tmp_path):
+    rows = spark.range(4000).selectExpr("-id AS day", "id * 7919 % 4000 AS customer")
+    write_clustered(rows, str(tmp_path / "days"), ["day"], searched_by=["customer"])
+    probe = f"SELECT bloom_filter_excludes FROM parquet_bloom_probe('{tmp_path}/days/*.parquet', 'customer', 2001)"
+    assert sorted(skipped for (skipped,) in duckdb.sql(probe).fetchall()) == [False, True, True, True]
