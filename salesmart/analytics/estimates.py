@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.analytics.products import with_products
+from salesmart.analytics.products import profits_by
 from salesmart.operators.quantiles import cumulate, sketched_percentiles
 from salesmart.warehouse.reports import rollup_level, with_cities
 
@@ -43,7 +43,7 @@ def distinct_orders(facts: DataFrame, places: DataFrame) -> DataFrame:
 
 def profit_percentiles(facts: DataFrame, products: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Per category, line profits that lie within a twentieth of a percentile of the given ones."""
-    lines = with_products(facts, products, "category")
+    lines = profits_by(facts, products, "category")
     found = sketched_percentiles(lines, "sales_id", ["category"], "profit", percentiles)
     return found.toDF("category", "percentile", "line_count", "approx_profit")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import is_real_day, month_of, year_of
 from salesmart.functions.money import money_totals, or_zero, profit_total, ratio, sales_total
 from salesmart.operators.itemsets import frequent_sets, pair_lift
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import is_small, lookup
 from salesmart.operators.numbering import running_total
 from salesmart.operators.quantiles import exact_quantiles
 from salesmart.operators.relational import top_per_group
@@ -23,6 +23,15 @@ def with_products(facts: DataFrame, products: DataFrame, *attributes: str) -> Da
     return with_dimensions(facts, products.select("prod_id", *attributes))
 
 
+def profits_by(facts: DataFrame, products: DataFrame, attribute: str) -> DataFrame:
+    """Each fact's ``sales_id`` and ``profit`` with one attribute of its product, fit to be scanned several times.
+
+    If the join needs a shuffle, its result is stored so that the scans do not repeat it.
+    """
+    lines = with_products(facts, products, attribute).select("sales_id", attribute, "profit")
+    return lines if is_small(products.select("prod_id", attribute)) else materialize(lines)
+
+
 def monthly_sales(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, sales and profit per category and month of ordering. Facts without a real order day are left out."""
     return (
@@ -100,7 +109,7 @@ def abc_classes(facts: DataFrame, products: DataFrame, a_percent: int = 80, b_pe
 
 def profit_outliers(facts: DataFrame, products: DataFrame, fence: int = 3) -> DataFrame:
     """The facts whose profit lies more than ``fence`` interquartile ranges outside their subcategory's quartiles."""
-    lines = with_products(facts, products, "sub_category").select("sales_id", "sub_category", "profit")
+    lines = profits_by(facts, products, "sub_category")
     shares = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
     quartiles = exact_quantiles(lines, "sales_id", ["sub_category"], "profit", shares)
     reach = (F.col("q3") - F.col("q1")) * fence

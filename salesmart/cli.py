@@ -124,7 +124,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     builder = session_builder(f"salesmart {name}")
     if name == "sql":
         # A private catalog, so that the query's table names never replace those of a shared metastore.
-        builder = builder.config("spark.sql.catalogImplementation", "in-memory")
+        builder = builder.config("spark.sql.catalogImplementation", "in-memory").config("spark.log.level", "ERROR")
     spark = builder.getOrCreate()
     status = _deliver(_COMMANDS[name](spark, **arguments), **delivery)
     if "output_dir" in arguments:

@@ -270,4 +270,5 @@ ORDER_FEED = Table(
 STAGING_TABLES = (STG_ORDERS, STG_PEOPLE, STG_RETURNS)
 # The dimensions that the fact's foreign keys refer to. Each foreign key bears the name of its primary key.
 DIMENSIONS = (CUSTOMER_DIM, PRODUCT_DIM, SHIPPING_DIM, GEO_DIM)
+FOREIGN_KEYS = tuple(table.primary_key for table in DIMENSIONS)
 WAREHOUSE_TABLES = (*STAGING_TABLES, *DIMENSIONS, CALENDAR_DIM, SALES_FACT)

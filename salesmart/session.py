@@ -18,8 +18,16 @@ Result = TypeVar("Result")
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One sketch per state or subcategory fits in memory; by default Spark would sort the rows beyond 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Kept and refused rows are written side by side, without first being sorted apart.
     "spark.sql.maxConcurrentOutputFileWriters": "2",
+    # A load generates more classes than Spark keeps by default, and a stream needs the same ones in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM does not compile longer methods.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # No job adds JARs of its own, and a class loader per session makes every generated class slow to compile.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

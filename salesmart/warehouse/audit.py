@@ -10,11 +10,11 @@ from pyspark.sql.types import DecimalType
 
 from salesmart.functions.money import FIGURE, exact_mean, money_totals, or_zero, profit_total, sales_total
 from salesmart.model import CUSTOMER_DIM, DIMENSIONS, GEO_DIM, PRODUCT_DIM, SALES_FACT, SHIPPING_DIM, STG_ORDERS, Table
-from salesmart.operators.constraints import key_usage
 from salesmart.operators.relational import figures, union_all
 from salesmart.session import for_each
 from salesmart.storage.store import Transaction
 from salesmart.warehouse import reports
+from salesmart.warehouse.integrity import lost_keys
 from salesmart.warehouse.star import Star
 
 FINDINGS = "audit_findings"
@@ -59,12 +59,11 @@ def dimension_duplicates(dimensions: Mapping[Table, DataFrame]) -> DataFrame:
 
 def orphan_counts(star: Star) -> DataFrame:
     """Per dimension, the number of facts whose key is null or unknown."""
-    orphans = key_usage(star.facts, star.dimension_keys()).where("definitions = 0")
     counts = {
         table.name: F.expr(f"coalesce(sum(uses) FILTER (WHERE column_name = '{table.primary_key}'), 0)")
         for table in DIMENSIONS
     }
-    return figures(orphans, counts, "dimension", "orphaned_records")
+    return figures(lost_keys(star), counts, "dimension", "orphaned_records")
 
 
 def control_totals(lines: DataFrame, table: Table, *more: Column) -> DataFrame:

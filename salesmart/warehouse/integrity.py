@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import is_real_day
 from salesmart.functions.fields import is_unfit
 from salesmart.functions.money import money_totals
-from salesmart.model import DIMENSIONS, SALES_FACT, Table
+from salesmart.model import DIMENSIONS, FOREIGN_KEYS, SALES_FACT, Table
 from salesmart.operators.constraints import check_foreign_keys, check_primary_key, check_unique, key_usage
 from salesmart.operators.duplicates import mark_copies
 from salesmart.operators.relational import figures, union_all
 from salesmart.session import for_each, together
+from salesmart.storage.scratch import materialize, scratch_scope
 from salesmart.storage.store import Transaction
 from salesmart.warehouse.staging import quarantine_of
-from salesmart.warehouse.star import Star, with_dimensions
+from salesmart.warehouse.star import Star, read_dimensions, with_dimensions
 
 DATE_IDS = ["order_date_id", "ship_date_id"]
 
@@ -46,6 +47,23 @@ def broken_links(star: Star) -> DataFrame:
     return check_foreign_keys(star.facts, star.dimension_keys(), identity).unionByName(dates)
 
 
+def lost_keys(star: Star) -> DataFrame:
+    """Per foreign key ``column_name``, each ``key`` that its dimension lacks, null included, with its ``uses``."""
+    return key_usage(star.facts, star.dimension_keys()).where("definitions = 0")
+
+
+def flag_lost_keys(facts: DataFrame, lost: DataFrame) -> DataFrame:
+    """Add a column ``lost_<key>`` per foreign key, which is true for a non-null key among the :func:`lost_keys`.
+
+    Those are normally few. If they are stored, so that their size is known, the facts then need no shuffle.
+    """
+    flags = (
+        lost.where(F.col("column_name") == key).selectExpr(f"key AS {key}", f"true AS lost_{key}")
+        for key in FOREIGN_KEYS
+    )
+    return with_dimensions(facts, *flags, how="left")
+
+
 def column_violations(star: Star) -> DataFrame:
     """Per star column and declared ``rule``, ``not_null`` or ``length``, the number of rows that break it."""
 
@@ -81,6 +99,7 @@ def assert_same_totals(before: DataFrame, after: DataFrame) -> None:
         raise IntegrityError(f"Totals changed from {totals[0]} to {totals[1]}.")
 
 
+@scratch_scope()
 def enforce_constraints(star: Star, changes: Transaction) -> DataFrame:
     """Write the rows that a database would accept if they were inserted in key order, and quarantine the others.
 
@@ -100,12 +119,11 @@ def enforce_constraints(star: Star, changes: Transaction) -> DataFrame:
 
     for_each(changes.spark, DIMENSIONS, admit_dimension)
 
-    keys = [table.primary_key for table in DIMENSIONS]
-    accepted = (changes.read(table).selectExpr(key, f"true AS known_{key}") for table, key in zip(DIMENSIONS, keys))
-    facts = with_dimensions(star.facts, *accepted, how="left")
+    accepted = read_dimensions(changes)
+    facts = flag_lost_keys(star.facts, materialize(lost_keys(Star(star.facts, accepted))))
     first_fault = F.coalesce(
-        *(F.when(F.isnull(key), F.lit(["not_null", key])) for key in keys),
-        *(F.when(F.isnull(f"known_{key}"), F.lit(["foreign_key", key])) for key in keys),
+        *(F.when(F.isnull(key), F.lit(["not_null", key])) for key in FOREIGN_KEYS),
+        *(F.when(F.col(f"lost_{key}"), F.lit(["foreign_key", key])) for key in FOREIGN_KEYS),
     )
     labels = first_fault[0].alias("reason"), first_fault[1].alias("column_name")
     admit(SALES_FACT, facts.select(*SALES_FACT.columns, *labels))

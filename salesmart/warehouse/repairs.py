@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import or_zero
-from salesmart.model import DIMENSIONS, SALES_FACT, Table
-from salesmart.operators.constraints import key_usage
+from salesmart.model import DIMENSIONS, FOREIGN_KEYS, SALES_FACT, Table
 from salesmart.operators.duplicates import mark_copies
 from salesmart.operators.relational import union_all
 from salesmart.session import for_each
 from salesmart.storage.scratch import materialize
 from salesmart.storage.store import Transaction
-from salesmart.warehouse.integrity import assert_same_totals
+from salesmart.warehouse.integrity import assert_same_totals, flag_lost_keys, lost_keys
 from salesmart.warehouse.staging import quarantine_of
 from salesmart.warehouse.star import Star, with_dimensions
 
@@ -37,9 +36,8 @@ def merge_members(star: Star, changes: Transaction) -> DataFrame:
     """
     removed = for_each(changes.spark, DIMENSIONS, lambda table: remove_copies(star[table], table, changes))
 
-    keys = [table.primary_key for table in DIMENSIONS]
-    moves = (removed[table].selectExpr(key, f"duplicate_of AS kept_{key}") for table, key in zip(DIMENSIONS, keys))
-    repointed = {key: F.coalesce(f"kept_{key}", key) for key in keys}
+    moves = (rows.selectExpr(key, f"duplicate_of AS kept_{key}") for rows, key in zip(removed.values(), FOREIGN_KEYS))
+    repointed = {key: F.coalesce(f"kept_{key}", key) for key in FOREIGN_KEYS}
     facts = with_dimensions(star.facts, *moves, how="left").withColumns(repointed)
     assert_same_totals(star.facts, changes.replace(SALES_FACT, facts.select(SALES_FACT.columns)))
 
@@ -72,17 +70,18 @@ def rehome_orphans(changes: Transaction) -> DataFrame:
     Returns one row per dimension and replaced key. Facts are joined to the lost keys only, not to whole dimensions.
     """
     star = Star.read(changes)
-    lost = materialize(key_usage(star.facts, star.dimension_keys()).where("definitions = 0"))
-    unknown_keys = for_each(changes.spark, DIMENSIONS, lambda table: _unknown_member(table, changes))
-
-    flags, repointed, moves = [], {}, []
-    for table, unknown_key in unknown_keys.items():
-        key, new_key = table.primary_key, F.lit(unknown_key).cast("bigint")
-        own = lost.where(F.col("column_name") == key)
-        flags.append(own.selectExpr(f"key AS {key}", f"true AS lost_{key}"))
-        repointed[key] = F.when(F.isnull(key) | F.col(f"lost_{key}"), new_key).otherwise(F.col(key))
-        moves.append(own.withColumns({"table_name": F.lit(table.name), "unknown_key": new_key}))
-
-    facts = with_dimensions(star.facts, *flags, how="left").withColumns(repointed)
+    lost = materialize(lost_keys(star))
+    unknown = for_each(changes.spark, DIMENSIONS, lambda table: F.lit(_unknown_member(table, changes)).cast("bigint"))
+
+    repointed = {
+        key: F.when(F.isnull(key) | F.col(f"lost_{key}"), unknown[table]).otherwise(F.col(key))
+        for table, key in zip(DIMENSIONS, FOREIGN_KEYS)
+    }
+    facts = flag_lost_keys(star.facts, lost).withColumns(repointed)
     assert_same_totals(star.facts, changes.replace(SALES_FACT, facts.select(SALES_FACT.columns)))
-    return union_all(moves).selectExpr("table_name", "key AS old_key", "unknown_key", "uses AS facts_moved")
+
+    moves = union_all(
+        lost.where(F.col("column_name") == key).withColumns({"table_name": F.lit(table.name), "new": unknown[table]})
+        for table, key in zip(DIMENSIONS, FOREIGN_KEYS)
+    )
+    return moves.selectExpr("table_name", "key AS old_key", "new AS unknown_key", "uses AS facts_moved")
