@@ -50,10 +50,8 @@ def publish_views(
     Returns each view's row count and totals, read through the view.
     """
     store = Store(spark, output_dir)
-    with store.transaction() as changes:
-        changes.adopt(Store(spark, data_dir), publishing.VIEWED_TABLES)
     layer = publishing.open_layer(store, "dw", dw)
-    store.register(publishing.VIEWED_TABLES, layer)
+    publishing.publish_in_place(Store(spark, data_dir), publishing.VIEWED_TABLES, store, layer)
     publishing.publish_views(layer)
     return publishing.view_totals(layer)
 

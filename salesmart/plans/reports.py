@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.model import CUSTOMER_DIM, GEO_DIM, PRODUCT_DIM, SALES_FACT, SHIPPING_DIM, STG_ORDERS, STG_PEOPLE
+from salesmart.storage.catalog import Layer
 from salesmart.storage.scratch import checkpoint
 from salesmart.storage.store import Store
-from salesmart.warehouse import geography_refresh, reports
-from salesmart.warehouse.publishing import export_report
+from salesmart.warehouse import geography_refresh, publishing, reports, views
+
+
+def _star_in_catalog(source: Store, output_dir: str, dw: str | None) -> Layer:
+    store = Store(source.spark, output_dir)
+    layer = publishing.open_layer(store, "dw", dw)
+    publishing.publish_in_place(source, publishing.VIEWED_TABLES, store, layer)
+    return layer
 
 
 def _as_session_view(name: str, report: DataFrame) -> DataFrame:
@@ -20,49 +27,72 @@ def _as_csv_file(name: str, report: DataFrame, output_dir: str | None) -> DataFr
     """Export a small, ordered report. It is checkpointed, so the facts are read once for file and result."""
     computed = checkpoint(report)
     with Store(report.sparkSession, output_dir).transaction() as changes:
-        export_report(name, computed, changes, single_file=True)
+        publishing.export_report(name, computed, changes, single_file=True)
     return computed
 
 
-def customers_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dw: str | None = None
+) -> DataFrame:
     """Show what each customer has bought in each city: distinct orders, sales and profit.
 
     A customer's facts without a known location share a row with a null city, and a customer who never bought has one
-    such row with 0 orders. Replaces the session view ``customers_summary``; ``publish_views`` makes a lasting one.
+    such row with 0 orders. Replaces the session view ``customers_summary``, and with an ``output_dir`` the catalog view
+    of that name too.
     """
-    tables = Store(spark, data_dir).read_all(SALES_FACT, CUSTOMER_DIM, GEO_DIM)
-    return _as_session_view("customers_summary", reports.customers_summary(*tables))
+    name, source = "customers_summary", Store(spark, data_dir)
+    if output_dir:
+        publishing.publish_views(_star_in_catalog(source, output_dir, dw), {name: views.CUSTOMERS_SUMMARY})
+    return _as_session_view(name, reports.customers_summary(*source.read_all(SALES_FACT, CUSTOMER_DIM, GEO_DIM)))
 
 
-def customers_summary_with_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_summary_with_segment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stg: str | None = None, dw: str | None = None
+) -> DataFrame:
     """Show the customer report with a ``segment`` column, which has to come from staging.
 
     The star keeps no segment per customer, so it is that of their latest staged line, or null if they have none.
-    Replaces the session view ``customers_summary_with_segment``.
+    Replaces the session view ``customers_summary_with_segment``, and with an ``output_dir`` the catalog view of that
+    name too.
     """
-    staged, facts, customers, places = Store(spark, data_dir).read_all(STG_ORDERS, SALES_FACT, CUSTOMER_DIM, GEO_DIM)
-    report = reports.with_segments(reports.customers_summary(facts, customers, places), customers, staged)
-    return _as_session_view("customers_summary_with_segment", report)
-
-
-def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    name, source = "customers_summary_with_segment", Store(spark, data_dir)
+    if output_dir:
+        store = Store(spark, output_dir)
+        staging = publishing.open_layer(store, "stg", stg)
+        publishing.publish_in_place(source, [STG_ORDERS], store, staging)
+        warehouse = _star_in_catalog(source, output_dir, dw)
+        publishing.publish_customer_segments(staging, warehouse)
+        publishing.publish_views(warehouse, {name: views.CUSTOMERS_SUMMARY_WITH_SEGMENT})
+    tables = source.read_all(SALES_FACT, CUSTOMER_DIM, GEO_DIM, STG_ORDERS)
+    return _as_session_view(name, reports.customers_summary_with_segment(*tables))
+
+
+def sales_by_category(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dw: str | None = None
+) -> DataFrame:
     """Compare the product categories by distinct orders, sales, profit and mean line profit.
 
     An order counts once in each category it touches, and facts without a known product are left out. Replaces the
-    session view ``v_sales_by_category``; ``publish_views`` makes a lasting one.
+    session view ``v_sales_by_category``, and with an ``output_dir`` the catalog view of that name too.
     """
-    tables = Store(spark, data_dir).read_all(SALES_FACT, PRODUCT_DIM)
-    return _as_session_view("v_sales_by_category", reports.sales_by_category(*tables))
+    name, source = "v_sales_by_category", Store(spark, data_dir)
+    if output_dir:
+        publishing.publish_views(_star_in_catalog(source, output_dir, dw), {name: views.SALES_BY_CATEGORY})
+    return _as_session_view(name, reports.sales_by_category(*source.read_all(SALES_FACT, PRODUCT_DIM)))
 
 
-def sales_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_geography(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dw: str | None = None
+) -> DataFrame:
     """Compare the cities by distinct orders, sales, profit and mean line profit.
 
     The postal codes of a city merge, and facts without a known location are left out. Replaces the session view
-    ``v_sales_by_geography``; ``publish_views`` makes a lasting one.
+    ``v_sales_by_geography``, and with an ``output_dir`` the catalog view of that name too.
     """
-    tables = Store(spark, data_dir).read_all(SALES_FACT, GEO_DIM)
-    return _as_session_view("v_sales_by_geography", reports.sales_by_geography(*tables))
+    name, source = "v_sales_by_geography", Store(spark, data_dir)
+    if output_dir:
+        publishing.publish_views(_star_in_catalog(source, output_dir, dw), {name: views.SALES_BY_GEOGRAPHY})
+    return _as_session_view(name, reports.sales_by_geography(*source.read_all(SALES_FACT, GEO_DIM)))
 
 
 def sales_by_shipping_mode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

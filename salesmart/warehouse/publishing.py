@@ -3,30 +3,33 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import money_totals
-from salesmart.model import CUSTOMER_DIM, GEO_DIM, PRODUCT_DIM, SALES_FACT, WAREHOUSE_TABLES
+from salesmart.model import CUSTOMER_DIM, GEO_DIM, PRODUCT_DIM, SALES_FACT, STG_ORDERS, WAREHOUSE_TABLES, Table
 from salesmart.operators.relational import union_all
 from salesmart.session import for_each
 from salesmart.storage.catalog import Layer, reset_layers
 from salesmart.storage.csv_export import write_csv
 from salesmart.storage.store import Snapshot, Store, Transaction
-from salesmart.warehouse import reports
+from salesmart.warehouse import views
 
 LAYER_COMMENTS = {"stg": "Staging layer: typed source data.", "dw": "Warehouse layer: the sales star and its views."}
 
 # The customer report is known to its readers under two names.
 VIEWS = {
-    "customers_summary": reports.CUSTOMERS_SUMMARY,
-    "v_customers_summary": reports.CUSTOMERS_SUMMARY,
-    "v_sales_by_category": reports.SALES_BY_CATEGORY,
-    "v_sales_by_geography": reports.SALES_BY_GEOGRAPHY,
+    "customers_summary": views.CUSTOMERS_SUMMARY,
+    "v_customers_summary": views.CUSTOMERS_SUMMARY,
+    "v_sales_by_category": views.SALES_BY_CATEGORY,
+    "v_sales_by_geography": views.SALES_BY_GEOGRAPHY,
 }
 VIEWED_TABLES = (SALES_FACT, CUSTOMER_DIM, PRODUCT_DIM, GEO_DIM)
 
+_SEGMENTS_VIEW = "customer_segments"
+
 
 def open_layer(store: Store, layer: str, namespace: str | None = None) -> Layer:
     """The namespace of the ``stg`` or ``dw`` layer, created if missing. Its default name is particular to the store."""
@@ -45,14 +48,28 @@ def publish_tables(store: Store, stg: str | None, dw: str | None, reset: bool =
     return layers
 
 
-def publish_views(layer: Layer) -> None:
-    """Create or replace the report views over the star tables that are registered in the layer."""
-    names = {table.name: layer.qualify(table) for table in VIEWED_TABLES}
-    queries = for_each(layer.spark, set(VIEWS.values()), lambda view: view.sql(layer.spark, names))
-    for name, view in VIEWS.items():
+def publish_in_place(source: Snapshot, tables: Sequence[Table], store: Store, layer: Layer) -> None:
+    """Register tables without copying them: the store's own if it has them, and otherwise those of the source."""
+    with store.transaction() as changes:
+        changes.adopt(source, tables)
+    store.register([table for table in tables if store.has(table)], layer)
+
+
+def publish_views(layer: Layer, named: Mapping[str, views.View] = VIEWS) -> None:
+    """Create or replace report views over the star tables that are registered in the layer."""
+    names = {str(table): layer.qualify(table) for table in (*VIEWED_TABLES, _SEGMENTS_VIEW)}
+    queries = for_each(layer.spark, set(named.values()), lambda view: view.sql(layer.spark, names))
+    for name, view in named.items():
         layer.replace_view(name, queries[view], view.comment)
 
 
+def publish_customer_segments(staging: Layer, warehouse: Layer) -> None:
+    """Create or replace the view of customers with their segment, which spans both layers."""
+    tables = {"stg_orders": staging.qualify(STG_ORDERS), "customer_dim": warehouse.qualify(CUSTOMER_DIM)}
+    comment = "Each customer with the segment of their latest staged order line."
+    warehouse.replace_view(_SEGMENTS_VIEW, views.CUSTOMER_SEGMENTS.format(**tables), comment)
+
+
 def attach(source: Snapshot, stg: str = "stg", dw: str = "dw") -> None:
     """Let this session's SQL name a folder's tables and report views, such as ``dw.sales_fact``.
 
@@ -83,7 +100,7 @@ def view_totals(layer: Layer) -> DataFrame:
 
 def best_customers_first(summary: DataFrame) -> DataFrame:
     """The customer report in export order. The order has no ties, so equal sales cannot pile up in one task."""
-    return summary.orderBy(F.desc_nulls_first("total_sales"), "cust_id", *reports.CITY)
+    return summary.orderBy(F.desc_nulls_first("total_sales"), "cust_id", *views.CITY)
 
 
 def export_report(name: str, report: DataFrame, changes: Transaction, single_file: bool = False) -> str:

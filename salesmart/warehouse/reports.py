@@ -7,119 +7,43 @@ together, which spreads a hot group over all tasks.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import exact_mean, money_totals, profit_total, ratio, sales_total
-from salesmart.model import GEO_DIM, PRODUCT_DIM, SALES_FACT, Table
-from salesmart.operators.joins import is_small, lookup, salts_per_key
+from salesmart.operators.joins import lookup
+from salesmart.warehouse import views
 from salesmart.warehouse.star import current_customers, with_dimensions
+from salesmart.warehouse.views import CITY
 
-CITY = ("city", "state", "country")
 PLACE_HIERARCHY = ("country", "state", "city")
 
 
-@dataclass(frozen=True)
-class View:
-    """A report written in SQL, so that one definition serves both as a DataFrame and as a catalog view.
-
-    In the query, ``{lines}`` stands for the facts joined to the ``attributes`` of one dimension.
-    """
-
-    query: str
-    dimension: Table
-    attributes: tuple[str, ...]
-    comment: str
-    how: str = "inner"
-
-    def over(self, facts: DataFrame, dimension: DataFrame, **others: DataFrame) -> DataFrame:
-        """The report over DataFrames. ``others`` are the further tables that the query names."""
-        lines = with_dimensions(facts, dimension.select(self.dimension.primary_key, *self.attributes), how=self.how)
-        return facts.sparkSession.sql(self.query, lines=lines, **others)
-
-    def sql(self, spark: SparkSession, names: Mapping[str, str]) -> str:
-        """The report over catalog tables, given the catalog name of each.
-
-        If the dimension is too large to broadcast, the keys that are hot today are salted. The result stays right
-        whichever keys are hot later.
-        """
-        facts, dimension, key = names[SALES_FACT.name], names[self.dimension.name], self.dimension.primary_key
-        fits = is_small(spark.table(dimension).select(key, *self.attributes))
-        if not fits and (salts := salts_per_key(spark.table(facts), [key])):
-            facts = f"(SELECT *, pmod(hash(sales_id), {salts}) AS salt FROM {facts})"
-            dimension = f"(SELECT *, explode(sequence(0, {salts} - 1)) AS salt FROM {dimension})"
-            key = f"{key}, salt"
-        return self.query.format(lines=f"{facts} f {self.how.upper()} JOIN {dimension} d USING ({key})", **names)
-
-
-_SALES = "sum(cast(sales AS decimal(38,4)))"
-_PROFIT = "sum(cast(profit AS decimal(38,16)))"
-_MEASURES = (
-    f"count(DISTINCT order_id) AS order_count, {_SALES} AS total_sales, {_PROFIT} AS total_profit, "
-    f"cast({_PROFIT} / count(*) AS decimal(21,16)) AS avg_profit_per_order"
-)
-
-# Purchases are summed per city first, so a customer with a third of all facts joins with a few thousand rows.
-CUSTOMERS_SUMMARY = View(
-    f"""
-    WITH purchases AS (
-        SELECT cust_id, city, state, country, count(DISTINCT order_id) AS orders,
-               {_SALES} AS total_sales, {_PROFIT} AS total_profit
-        FROM {{lines}} GROUP BY ALL
-    )
-    SELECT cust_id, customer_id, customer_name, city, state, country,
-           coalesce(orders, 0) AS total_orders, total_sales, total_profit
-    FROM {{customer_dim}} LEFT JOIN purchases USING (cust_id)
-    """,
-    GEO_DIM,
-    CITY,
-    "Orders, sales and profit per customer and city, including customers who never bought.",
-    how="left",
-)
-
-SALES_BY_CATEGORY = View(
-    f"SELECT category, {_MEASURES} FROM {{lines}} GROUP BY ALL",
-    PRODUCT_DIM,
-    ("category",),
-    "Orders, sales, profit and mean line profit per product category.",
-)
-
-SALES_BY_GEOGRAPHY = View(
-    f"SELECT country, state, city, {_MEASURES} FROM {{lines}} GROUP BY ALL",
-    GEO_DIM,
-    CITY,
-    "Orders, sales, profit and mean line profit per city.",
-)
-
-
 def customers_summary(facts: DataFrame, customers: DataFrame, places: DataFrame) -> DataFrame:
     """Distinct orders, sales and profit per customer and city.
 
     Facts without a known location share a row with a null city. A customer who never bought has one such row, with
     0 orders and null sums.
     """
-    return CUSTOMERS_SUMMARY.over(facts, places, customer_dim=customers)
+    return views.CUSTOMERS_SUMMARY.over(facts, places, customer_dim=customers)
 
 
-def with_segments(summary: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
+def customers_summary_with_segment(
+    facts: DataFrame, customers: DataFrame, places: DataFrame, lines: DataFrame
+) -> DataFrame:
     """The customer report with the ``segment`` of each customer's latest order line; null if there is none."""
-    segments = lookup(customers, current_customers(lines, "segment"), "customer_id", "inner", spread_by="cust_id")
-    columns = summary.columns
-    columns.insert(columns.index("customer_name") + 1, "segment")
-    return summary.join(segments.select("cust_id", "segment"), "cust_id", "left").select(columns)
+    segmented = lookup(customers, current_customers(lines, "segment"), "customer_id", "left", spread_by="cust_id")
+    return views.CUSTOMERS_SUMMARY_WITH_SEGMENT.over(facts, places, customer_segments=segmented)
 
 
 def sales_by_category(facts: DataFrame, products: DataFrame) -> DataFrame:
     """An order counts once in each category it touches. ``avg_profit_per_order`` is the mean per line."""
-    return SALES_BY_CATEGORY.over(facts, products)
+    return views.SALES_BY_CATEGORY.over(facts, products)
 
 
 def sales_by_geography(facts: DataFrame, places: DataFrame) -> DataFrame:
     """An order counts once in each city it touches. ``avg_profit_per_order`` is the mean per line."""
-    return SALES_BY_GEOGRAPHY.over(facts, places)
+    return views.SALES_BY_GEOGRAPHY.over(facts, places)
 
 
 def with_cities(facts: DataFrame, places: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from salesmart.storage.csv_export import read_csv, write_csv
 from salesmart.storage.layout import write_clustered
 from salesmart.storage.store import Store
 from salesmart.warehouse.publishing import VIEWS
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import JOBS, assert_matches_sql, expected_sql, rows_of
 from tests.rows import fact, frame, line, write_tables
 
 
@@ -57,6 +57,17 @@ def test_views_follow_a_load_without_being_published_again(spark, tmp_path):
     assert rows_of(spark.table("loaded_dw.v_sales_by_category")) == [("Furniture", 2, 200, 40, 20)]
 
 
+@pytest.mark.parametrize(
+    "view", ["customers_summary", "customers_summary_with_segment", "v_sales_by_category", "v_sales_by_geography"]
+)
+def test_a_report_replaces_a_catalog_view_that_other_sessions_can_read(spark, empty, awkward, tmp_path, view):
+    name = view.removeprefix("v_")
+    JOBS[name](spark, empty, tmp_path / "first", dw="report_dw")
+    JOBS[name](spark, awkward, tmp_path / "second", dw="report_dw")
+    assert spark.catalog.getTable(f"report_dw.{view}").description
+    assert_matches_sql(spark.newSession().table(f"report_dw.{view}"), expected_sql(name), awkward)
+
+
 def test_csv_export_keeps_order_and_text_across_files(spark, as_if_large, tmp_path):
     texts = ["a,b", '"', ' " ', " pad ", "a\rb", "a\r\nb", "\n", "back\\", '\\"', "#"]
     texts += ["\\N", "null", "\U0001f600", "\0"]
