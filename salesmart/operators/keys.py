@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup
 from salesmart.operators.numbering import number_rows
+from salesmart.operators.relational import no_rows
 from salesmart.session import together
 from salesmart.storage.scratch import materialize
 
@@ -33,7 +34,7 @@ def key_members(
     """
     if stored is None:
         new = number_rows(members, natural_key, key)
-        return new.limit(0), new
+        return no_rows(new.sparkSession, new.schema), new
     stored_keys = lowest_keys(stored, natural_key, key)
     matched, first_key = together(
         members.sparkSession,

@@ -132,11 +132,11 @@ RECONCILE_REPORTS = "SELECT *, report_value = fact_value AS matches FROM ({})".f
 
 CHECK_DAILY_VOLUMES = f"""
     WITH days AS (SELECT {day("order_date_id")} AS d, count(*) AS n FROM sales_fact WHERE d IS NOT NULL GROUP BY d),
-    shifts AS (SELECT range::INTEGER AS shift FROM range(-28, 29, 7)),
+    candidates AS (SELECT DISTINCT d + unnest(range(-28, 29, 7))::INTEGER AS order_date FROM days),
     compared AS (
         SELECT order_date, max(coalesce(n, 0)) FILTER (shift = 0) AS line_count,
             if(count(n) FILTER (shift <> 0) > 4, quantile_disc(n, 0.5) FILTER (shift <> 0), 0) AS usual_lines
-        FROM (SELECT DISTINCT d + shift AS order_date FROM days, shifts) JOIN shifts ON true
+        FROM (SELECT order_date, unnest(range(-28, 29, 7))::INTEGER AS shift FROM candidates)
             LEFT JOIN days ON d = order_date + shift
         GROUP BY order_date
     )

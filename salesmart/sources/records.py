@@ -65,10 +65,13 @@ def source_paths(source: Snapshot, table: Table) -> list[str]:
     if source.has(CSV_LINES):
         return source.folders(CSV_LINES)
     prefix = f"{source.root}/{table.short_name}"
-    paths = files.matching(source.spark, f"{prefix}*.csv") or files.matching(source.spark, f"{prefix}*.parquet")
-    if not paths:
+    csv_paths = files.matching(source.spark, prefix + "*.{csv,csv.gz}")
+    parquet_paths = files.matching(source.spark, prefix + "*.parquet")
+    if not csv_paths and not parquet_paths:
         raise FileNotFoundError(f"Found neither a {CSV_LINES} table nor {prefix}*.csv or {prefix}*.parquet.")
-    return paths
+    if csv_paths and parquet_paths:
+        raise ValueError(f"{prefix}* holds both CSV and Parquet files. Stage one format at a time.")
+    return csv_paths or parquet_paths
 
 
 def read_records(source: Snapshot, table: Table) -> DataFrame:
@@ -76,6 +79,6 @@ def read_records(source: Snapshot, table: Table) -> DataFrame:
     if source.has(CSV_LINES):
         return csv_records(source.read(CSV_LINES).where(F.col("source_name") == table.short_name), table)
     paths = source_paths(source, table)
-    if paths[0].endswith(".csv"):
-        return csv_records(read_lines(source.spark, paths), table)
-    return parquet_records(source.spark, paths, table)
+    if paths[0].endswith(".parquet"):
+        return parquet_records(source.spark, paths, table)
+    return csv_records(read_lines(source.spark, paths), table)

@@ -1,5 +1,6 @@
 """Reading sources into staging. All records here, sound or corrupt, are made up for the tests."""
 
+import gzip
 from decimal import Decimal
 from itertools import product
 
@@ -82,6 +83,16 @@ def test_parquet_files_are_staged_by_the_same_rules(spark, tmp_path):
     assert result[0].asDict() == {"line_id": 1, "outcome": "staged"} | sound
 
 
+def test_compressed_files_are_staged_and_no_file_is_passed_over(spark, tmp_path):
+    (tmp_path / "people_1.csv").write_text("header\nKim,Coast\nAsh,Coast")
+    (tmp_path / "people_2.csv.gz").write_bytes(gzip.compress(b"header\nKim,Hills"))
+    assert rows_of(jobs.stage_people(spark, tmp_path)) == [("Ash", "Coast"), ("Kim", "Hills")]
+
+    write_file(tmp_path / "people_3.parquet", STG_PEOPLE, [("Lee", "Lakes")])
+    with pytest.raises(ValueError, match="both CSV and Parquet"):
+        jobs.stage_people(spark, tmp_path)
+
+
 def test_a_folder_without_sources_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="people"):
         jobs.stage_people(spark, tmp_path)
