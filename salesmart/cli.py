@@ -32,8 +32,8 @@ def _table(name: str) -> Table:
 # How each keyword parameter of a job is given on the command line.
 _JOB_OPTIONS = {
     "output_dir": {"help": "where to write; without it the run is a trial whose output is discarded"},
-    "stg": {"help": "catalog namespace of the staging layer"},
-    "dw": {"help": "catalog namespace of the warehouse layer"},
+    "stg": {"help": "catalog namespace for the output's staging layer"},
+    "dw": {"help": "catalog namespace for the output's warehouse layer"},
     "reset": {"action": "store_true", "help": "first drop the tables and views of both namespaces"},
     "correct_financials": {"action": "store_true", "help": "correct impossible sales and profit figures first"},
     "standardize_cities": {"action": "store_true", "help": "give each city its most used spelling first"},

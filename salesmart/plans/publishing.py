@@ -49,9 +49,7 @@ def publish_views(
     The star is registered where it lies and no rows are copied, so later loads into ``output_dir`` show at once.
     Returns each view's row count and totals, read through the view.
     """
-    store = Store(spark, output_dir)
-    layer = publishing.open_layer(store, "dw", dw)
-    publishing.publish_in_place(Store(spark, data_dir), publishing.VIEWED_TABLES, store, layer)
+    layer = publishing.publish_in_place(Store(spark, data_dir), publishing.VIEWED_TABLES, Store(spark, output_dir), dw)
     publishing.publish_views(layer)
     return publishing.view_totals(layer)
 

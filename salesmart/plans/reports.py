@@ -12,10 +12,7 @@ from salesmart.warehouse import geography_refresh, publishing, reports, views
 
 
 def _star_in_catalog(source: Store, output_dir: str, dw: str | None) -> Layer:
-    store = Store(source.spark, output_dir)
-    layer = publishing.open_layer(store, "dw", dw)
-    publishing.publish_in_place(source, publishing.VIEWED_TABLES, store, layer)
-    return layer
+    return publishing.publish_in_place(source, publishing.VIEWED_TABLES, Store(source.spark, output_dir), dw)
 
 
 def _as_session_view(name: str, report: DataFrame) -> DataFrame:
@@ -57,9 +54,7 @@ def customers_summary_with_segment(
     """
     name, source = "customers_summary_with_segment", Store(spark, data_dir)
     if output_dir:
-        store = Store(spark, output_dir)
-        staging = publishing.open_layer(store, "stg", stg)
-        publishing.publish_in_place(source, [STG_ORDERS], store, staging)
+        staging = publishing.publish_in_place(source, [STG_ORDERS], Store(spark, output_dir), stg)
         warehouse = _star_in_catalog(source, output_dir, dw)
         publishing.publish_customer_segments(staging, warehouse)
         publishing.publish_views(warehouse, {name: views.CUSTOMERS_SUMMARY_WITH_SEGMENT})

@@ -48,11 +48,16 @@ def publish_tables(store: Store, stg: str | None, dw: str | None, reset: bool =
     return layers
 
 
-def publish_in_place(source: Snapshot, tables: Sequence[Table], store: Store, layer: Layer) -> None:
-    """Register tables without copying them: the store's own if it has them, and otherwise those of the source."""
+def publish_in_place(source: Snapshot, tables: Sequence[Table], store: Store, namespace: str | None) -> Layer:
+    """Register tables of one layer without copying them, and return that layer.
+
+    They are the store's own tables where it has them, and otherwise those of the source.
+    """
     with store.transaction() as changes:
         changes.adopt(source, tables)
+    layer = open_layer(store, tables[0].layer, namespace)
     store.register([table for table in tables if store.has(table)], layer)
+    return layer
 
 
 def publish_views(layer: Layer, named: Mapping[str, views.View] = VIEWS) -> None:

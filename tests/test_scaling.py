@@ -3,9 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.model import STG_ORDERS
 from salesmart.operators.duplicates import mark_copies
 from salesmart.operators.joins import lookup
 from salesmart.operators.relational import latest
+from salesmart.storage.scratch import materialize
+from salesmart.storage.store import Store
+from salesmart.warehouse.integrity import flag_lost_keys, lost_keys
+from salesmart.warehouse.staging import merge_lines
+from salesmart.warehouse.star import Star
 from tests.compare import JOBS, settings
 
 # Adaptive execution is off, so any balance that these tests see is the library's own doing.
@@ -73,3 +79,16 @@ def test_filters_and_column_choices_reach_the_files(spark, small_sample, plan, n
 
 def test_all_four_orphan_counts_take_one_scan_of_the_facts(spark, small_sample, plan):
     assert plan(JOBS["orphan_counts"](spark, small_sample)).count("sales_fact.parquet") == 1
+
+
+def test_facts_with_few_lost_keys_are_flagged_without_a_shuffle(spark, sample, plan):
+    star = Star.read(Store(spark, sample))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        assert "hashpartitioning" in plan(star.flatten())
+        assert "hashpartitioning" not in plan(flag_lost_keys(star.facts, materialize(lost_keys(star))))
+
+
+def test_a_large_merge_reads_the_staging_table_once(spark, sample, small_sample, plan):
+    staged, updates = (Store(spark, folder).read(STG_ORDERS) for folder in (sample, small_sample))
+    with settings(spark, SHUFFLED):
+        assert plan(merge_lines(staged, updates)).count(f"{sample}/stg_orders.parquet") == 1
