@@ -1,22 +1,22 @@
 """Remove passages that the corpus repeats, by hashing sliding spans of sentences.
 
-A sentence ends at a line break, or at ``.``, ``!`` or ``?`` before white space. A span begins at every sentence, and
-spans are compared by a 64-bit hash of their words, whatever the white space and the case of A-Z.
+A sentence ends at a line break, or at ``.``, ``!`` or ``?`` before white space. Spans slide by one sentence, so
+they cover any repeated run of at least their size. They are compared by a 64-bit hash of their words, whatever the
+white space and the case of A-Z.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from salesmart.llm.arrays import owners, slices
 from salesmart.llm.corpus import id_and_text
@@ -42,21 +42,25 @@ class SpanRule:
     enough_words: int = 25
 
     def spans(self, text: bytes) -> list[tuple[int, int, int]]:
-        """The hash, first byte and end of every span of a text."""
+        """The hash, first byte and end of the shortest span that begins, and that ends, with each sentence."""
         sentences = _SENTENCE.findall(text.lower())[:-1]
         words = [sentence.split() for sentence in sentences]
         words_before = list(accumulate(map(len, words), initial=0))
         offsets = list(accumulate(map(len, sentences), initial=0))
         plain = list(map(b" ".join, words))
-        found = []
-        for first, before in enumerate(words_before[:-1]):
-            usual = max(first + self.sentences, bisect_left(words_before, before + self.min_words))
-            early = bisect_left(words_before, before + self.enough_words, first + 1)
-            if min(usual, early) <= len(sentences):
-                for end in {min(usual, early), min(usual, len(sentences))}:
-                    digest = xxhash.xxh3_64_intdigest(b" ".join(plain[first:end]))
-                    found.append((digest, offsets[first], offsets[end]))
-        return found
+
+        def is_span(first: int, end: int) -> bool:
+            needed = self.min_words if end - first >= self.sentences else self.enough_words
+            return first < end and words_before[end] - words_before[first] >= needed
+
+        bounds, first = [], 0
+        for end in range(1, len(sentences) + 1):
+            if is_span(first, end):
+                bounds.append((first, end))
+                while is_span(first + 1, end):
+                    first += 1
+                    bounds.append((first, end))
+        return [(xxh3_64_intdigest(b" ".join(plain[first:end])), offsets[first], offsets[end]) for first, end in bounds]
 
 
 def _hashed_spans(texts: DataFrame, rule: SpanRule) -> DataFrame:
