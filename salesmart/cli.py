@@ -43,8 +43,11 @@ _JOB_OPTIONS = {
     "rules": {"type": json.loads, "help": 'named SQL predicates as JSON, such as {"cheap": "sales < 100"}'},
     "k": {"type": int, "help": "how many to return"},
     "year": {"type": int, "help": "the first year that is held out from training"},
+    "cost_shares": {"type": float, "nargs": 2, "help": "the lowest and highest believable cost as a share of price"},
+    "longest_wait": {"type": int, "help": "the days of waiting beyond which the risk of a return stops growing"},
     "files_per_batch": {"type": int, "help": "the most input files in one micro-batch"},
     "interval": {"help": "keep polling for new files this often, such as '1 minute'"},
+    "statement": {"help": "one SELECT statement"},
     "query": {"required": True, "help": "one SELECT statement"},
 }
 

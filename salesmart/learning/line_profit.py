@@ -7,6 +7,8 @@ fewer lines back it. Training is one aggregation, and the model is a table as la
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +33,12 @@ def _drawn_towards(prior: Column | float, evidence: str) -> Column:
     return (total + prior * PRIOR_LINES) / (lines + PRIOR_LINES)
 
 
-def train(facts: DataFrame, products: DataFrame) -> DataFrame:
+def train(facts: DataFrame, products: DataFrame, believable: Sequence[float] = BELIEVABLE_COST_SHARE) -> DataFrame:
     """The ``cost_share`` of every ``prod_id``, and under a null key the share for unknown products."""
     share = F.try_divide(F.expr("double(sales) - double(cast(profit AS decimal(10,4)))"), _undiscounted())
     per_key = (
         facts.select("prod_id", share.alias("share"))
-        .where(F.col("share").between(*BELIEVABLE_COST_SHARE))
+        .where(F.col("share").between(*believable))
         .groupBy("prod_id")
         .agg(F.sum("share").alias("total"), F.count("*").alias("lines"))
     )

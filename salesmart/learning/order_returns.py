@@ -6,6 +6,7 @@ import json
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,64 +14,69 @@ from pyspark.sql import functions as F
 from salesmart.analytics.products import returned_orders
 from salesmart.functions.dates import day_of
 from salesmart.storage import files
-from salesmart.warehouse.audit import category_distribution
 from salesmart.warehouse.star import with_dimensions
 
-# The largest categories get a feature each; together, all others are what these leave over.
-NAMED_CATEGORIES = 20
+# Categories are hashed into this many features, so any number of them can be told apart without listing them.
+CATEGORY_SLOTS = 1 << 14
 
 # Waiting longer than this is taken to add no further risk, which also tames wrong ship dates.
 LONGEST_WAIT_DAYS = 30
 
+_MEASURES = 4
 
-def main_categories(products: DataFrame) -> list[str]:
-    """The categories that get a feature of their own, largest first."""
-    return [row.category for row in category_distribution(products).take(NAMED_CATEGORIES)]
 
-
-def describe_orders(facts: DataFrame, products: DataFrame, flags: DataFrame, categories: list[str]) -> DataFrame:
-    """One row per order: its ``last_date_id``, its ``features``, and whether it was ``returned``."""
+def describe_orders(
+    facts: DataFrame, products: DataFrame, flags: DataFrame, longest_wait: int = LONGEST_WAIT_DAYS
+) -> DataFrame:
+    """One row per order: its ``last_date_id``, ``features`` and ``categories``, and whether it was ``returned``."""
     wait = F.datediff(day_of("ship_date_id"), day_of("order_date_id"))
     lines = with_dimensions(facts, products.select("prod_id", "category"), how="left")
     features = [
         F.expr("avg(least(greatest(double(discount), 0), 1))"),
         F.log(F.count("*")),
         F.log1p(F.greatest(F.sum(F.col("sales").cast("double")), F.lit(0))),
-        F.least(F.greatest(F.max(wait), F.lit(0)), F.lit(LONGEST_WAIT_DAYS)),
-        *(F.avg(F.col("category").eqNullSafe(category).cast("int")) for category in categories),
+        F.least(F.greatest(F.max(wait), F.lit(0)), F.lit(longest_wait)),
     ]
     orders = lines.groupBy("order_id").agg(
-        F.max("order_date_id").alias("last_date_id"), F.array(*features).alias("features")
+        F.max("order_date_id").alias("last_date_id"),
+        F.array(*features).alias("features"),
+        F.collect_set("category").alias("categories"),
     )
     return orders.join(returned_orders(flags), "order_id", "left").withColumn("returned", F.isnotnull("returned"))
 
 
 def _with_vector(orders: DataFrame) -> DataFrame:
-    return orders.withColumn("vector", array_to_vector(F.col("features")))
+    described = orders.withColumn("measures", array_to_vector(F.col("features")))
+    for step in (
+        HashingTF(numFeatures=CATEGORY_SLOTS, inputCol="categories", outputCol="touched"),
+        Normalizer(p=1.0, inputCol="touched", outputCol="shares"),
+        VectorSizeHint(inputCol="measures", size=_MEASURES, handleInvalid="optimistic"),
+        VectorAssembler(inputCols=["measures", "shares"], outputCol="vector"),
+    ):
+        described = step.transform(described)
+    return described
 
 
 @dataclass(frozen=True)
 class ReturnsModel:
     """A fitted model. If the history lacks either returned or kept orders, it is just the ``return_rate``."""
 
-    categories: list[str]
     return_rate: float
     regression: LogisticRegressionModel | None
 
     @classmethod
-    def train(cls, orders: DataFrame, categories: list[str]) -> ReturnsModel:
-        """Fit the model to orders that :func:`describe_orders` described with these categories."""
+    def train(cls, orders: DataFrame) -> ReturnsModel:
+        """Fit the model to orders that :func:`describe_orders` described."""
         examples = _with_vector(orders).selectExpr("vector", "double(returned) AS label")
         rate = examples.agg(F.avg("label")).first()[0] or 0.0
         learner = LogisticRegression(featuresCol="vector", probabilityCol="chances", regParam=0.001, tol=1e-5)
-        return cls(categories, rate, learner.fit(examples) if 0 < rate < 1 else None)
+        return cls(rate, learner.fit(examples) if 0 < rate < 1 else None)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new folder, with the categories that new orders must be described by."""
+        """Write the model to a new folder."""
         if self.regression:
             self.regression.save(f"{path}/regression")
-        settings = {"categories": self.categories, "return_rate": self.return_rate}
-        files.create_text(spark, f"{path}/settings.json", json.dumps(settings))
+        files.create_text(spark, f"{path}/settings.json", json.dumps({"return_rate": self.return_rate}))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ReturnsModel:

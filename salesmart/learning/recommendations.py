@@ -21,8 +21,8 @@ from salesmart.operators.relational import top_per_group
 from salesmart.session import together
 from salesmart.storage.scratch import checkpoint, materialize
 
-# Taste is told from this many best sellers, which bounds a customer's vector. All products can be recommended.
-MARKER_PRODUCTS = 256
+# All products are hashed into this many slots, which bounds a customer's vector however large the catalogue is.
+TASTE_SLOTS = 4096
 
 # A buyer from any group counts for this much of a buyer from the customer's own.
 OUTSIDER_WEIGHT = 0.02
@@ -33,19 +33,15 @@ _BLOCK = 1024
 
 def taste_groups(purchases: DataFrame, popularity: DataFrame, groups: int, seed: int) -> DataFrame:
     """Each customer's ``taste`` group and the number of products they have ``bought``."""
-    markers = popularity.orderBy(F.desc("buyers"), "product_id").take(MARKER_PRODUCTS)
-    names = [row.product_id for row in markers]
-    profiles = checkpoint(
-        purchases.groupBy("cust_id").agg(
-            F.count("*").alias("bought"),
-            F.collect_list(F.when(F.col("product_id").isin(names), F.col("product_id"))).alias("markers"),
-        )
-    )
-    # What nearly everyone buys says little about taste.
-    rarity = [math.log1p(markers[0].buyers / row.buyers) for row in markers]
+    slot = F.pmod(F.xxhash64("product_id"), F.lit(TASTE_SLOTS)).cast("string").alias("slot")
+    buyers = dict(sorted(popularity.groupBy(slot).sum("buyers").collect()))
+    habits = purchases.groupBy("cust_id").agg(F.count("*").alias("bought"), F.collect_set(slot).alias("slots"))
+    profiles, most = checkpoint(habits), max(buyers.values())
+    # What nearly everyone buys says little about taste, and what hardly anyone buys links no customers.
+    weights = [math.log1p(most / count) * math.log1p(count) for count in buyers.values()]
     for step in (
-        CountVectorizerModel.from_vocabulary(names, inputCol="markers", outputCol="owned"),
-        ElementwiseProduct(scalingVec=rarity, inputCol="owned", outputCol="weighted"),
+        CountVectorizerModel.from_vocabulary(list(buyers), inputCol="slots", outputCol="owned"),
+        ElementwiseProduct(scalingVec=weights, inputCol="owned", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
     ):
         profiles = step.transform(profiles)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.analytics.products import monthly_sales
@@ -17,37 +19,46 @@ RETURNS_MODEL = "order_returns_model"
 
 
 def predict_line_profit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2023
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    year: int = 2023,
+    cost_shares: Sequence[float] = line_profit.BELIEVABLE_COST_SHARE,
 ) -> DataFrame:
     """Estimate what each later fact should have earned, so that a wrongly booked profit stands out.
 
-    Learns each product's cost share from the facts before ``year`` and saves it. Returns the later facts with their
-    booked ``profit`` and the saved model's ``predicted_profit``.
+    Learns each product's cost share from the facts before ``year`` and saves it. Lines whose share lies outside the
+    range ``cost_shares`` are taken for errors and teach nothing. Returns the later facts with their booked ``profit``
+    and the saved model's ``predicted_profit``.
     """
     facts, products = Store(spark, data_dir).read_all(SALES_FACT, PRODUCT_DIM)
     trains = before_year("order_date_id", year)
     store = Store(spark, output_dir)
     with store.transaction() as changes:
-        changes.replace(PROFIT_MODEL, line_profit.train(facts.where(trains), products))
+        changes.replace(PROFIT_MODEL, line_profit.train(facts.where(trains), products, cost_shares))
     scored = line_profit.predict(facts.where(~trains), store.read(PROFIT_MODEL))
     return scored.select("sales_id", "profit", "predicted_profit")
 
 
 def predict_order_returns(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = 2023
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    year: int = 2023,
+    longest_wait: int = order_returns.LONGEST_WAIT_DAYS,
 ) -> DataFrame:
     """Estimate each later order's risk of coming back.
 
     Fits a logistic regression to the orders before ``year`` and saves it. Returns the later orders with whether they
-    were ``returned`` and the saved model's ``probability``, which never sees their flags.
+    were ``returned`` and the saved model's ``probability``, which never sees their flags. Waiting for more than
+    ``longest_wait`` days is taken to add no further risk.
     """
     facts, products, flags = Store(spark, data_dir).read_all(SALES_FACT, PRODUCT_DIM, STG_RETURNS)
-    categories = order_returns.main_categories(products)
-    orders = checkpoint(order_returns.describe_orders(facts, products, flags, categories))
+    orders = checkpoint(order_returns.describe_orders(facts, products, flags, longest_wait))
     trains = before_year("last_date_id", year)
     with Store(spark, output_dir).transaction() as changes:
         folder = changes.new_folder(RETURNS_MODEL)
-        order_returns.ReturnsModel.train(orders.where(trains), categories).save(spark, folder)
+        order_returns.ReturnsModel.train(orders.where(trains)).save(spark, folder)
     scored = order_returns.ReturnsModel.load(spark, folder).predict(orders.where(~trains))
     return scored.select("order_id", "returned", "probability")
 

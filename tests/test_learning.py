@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from salesmart.learning.order_returns import ReturnsModel
+from salesmart.learning.recommendations import recommend
 from salesmart.plans import learning as jobs
 from salesmart.plans.shared_sql import day
 from salesmart.storage.store import Store
@@ -105,6 +106,25 @@ def test_recommendations(spark, folder, sample):
         assert hits > 1.3 * best_seller_hits
 
 
+def test_tastes_that_differ_only_in_slow_sellers_are_told_apart(spark):
+    best_sellers = [(customer, f"best-{number}") for customer in range(60) for number in range(300)]
+    niches = [(customer, f"niche-{customer % 2}-{number}") for customer in range(60) for number in range(30)]
+    owned = best_sellers + [row for row in niches if not row[1].endswith(f"-{row[0] // 2}")]
+    advice = recommend(spark.createDataFrame(owned, "cust_id long, product_id string"), k=2, groups=2)
+    first, second = (advice.where(f"position = {position}").orderBy("cust_id").collect() for position in (1, 2))
+    assert [row.product_id for row in first] == [f"niche-{customer % 2}-{customer // 2}" for customer in range(60)]
+    assert all(own.score > 10 * other.score for own, other in zip(first, second))
+
+
+def test_the_rarest_of_many_categories_can_drive_returns(spark, tmp_path):
+    products = [(number, f"P{number}", "Item", f"Kind {number % 25}", "Any", "Trade") for number in range(49)]
+    facts = [fact(n, prod_id=n % 25, order_date_id=20220301 if n < 1000 else 20230301) for n in range(1025)]
+    flags = [(f"F-{number}", True) for number in range(24, 1025, 25)]
+    folder = write_tables(tmp_path, sales_fact=facts, product_dim=products, stg_returns=flags)
+    scored = jobs.predict_order_returns(spark, folder).collect()
+    assert len(scored) == 25 and all(row.returned == (row.probability > 0.5) for row in scored)
+
+
 def test_forecast(spark, folder, sample):
     monthly = duck(folder).sql(
         f"""SELECT category, order_date_id // 10000, order_date_id // 100 % 100, sum(sales)
