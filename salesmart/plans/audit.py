@@ -107,8 +107,8 @@ def order_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_daily_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the order days with far fewer or far more facts than usual, as a missed or repeated load leaves them.
 
-    Returns each day's ``line_count``, the ``usual_lines`` of that weekday in the four weeks before and after, and a
-    ``verdict``: low or high if more than three times off, else usual, or unjudged where too few lines are usual.
+    Returns every trading day's ``line_count``, the ``usual_lines`` of that weekday in the nearest weeks with facts, and
+    a ``verdict``: low or high if it lies beyond their spread by half again, else usual, or unjudged on thin evidence.
     """
     return volumes.daily_volumes(Store(spark, data_dir).read(SALES_FACT))
 

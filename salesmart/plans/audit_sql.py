@@ -132,17 +132,20 @@ RECONCILE_REPORTS = "SELECT *, report_value = fact_value AS matches FROM ({})".f
 
 CHECK_DAILY_VOLUMES = f"""
     WITH days AS (SELECT {day("order_date_id")} AS d, count(*) AS n FROM sales_fact WHERE d IS NOT NULL GROUP BY d),
-    candidates AS (SELECT DISTINCT d + unnest(range(-28, 29, 7))::INTEGER AS order_date FROM days),
-    compared AS (
-        SELECT order_date, max(coalesce(n, 0)) FILTER (shift = 0) AS line_count,
-            if(count(n) FILTER (shift <> 0) > 4, quantile_disc(n, 0.5) FILTER (shift <> 0), 0) AS usual_lines
-        FROM (SELECT order_date, unnest(range(-28, 29, 7))::INTEGER AS shift FROM candidates)
-            LEFT JOIN days ON d = order_date + shift
-        GROUP BY order_date
-    )
-    SELECT *, CASE WHEN usual_lines < 20 THEN 'unjudged' WHEN 3 * line_count < usual_lines THEN 'low'
-        WHEN line_count > 3 * usual_lines THEN 'high' ELSE 'usual' END AS verdict
-    FROM compared WHERE line_count + usual_lines > 0
+    span AS (SELECT unnest(generate_series(min(d), max(d), INTERVAL 1 DAY))::DATE AS d FROM days WHERE n >= 20),
+    every_day AS (SELECT d, n, avg((n IS NOT NULL)::INTEGER) OVER (PARTITION BY dayofweek(d)) * 3 >= 1 AS trades
+        FROM days FULL JOIN span USING (d)),
+    nearest AS (
+        SELECT own.d, other.n FROM every_day own JOIN days other ON dayofweek(own.d) = dayofweek(other.d)
+        WHERE own.d <> other.d
+        QUALIFY row_number() OVER (PARTITION BY own.d, other.d < own.d ORDER BY abs(other.d - own.d)) <= 4
+    ),
+    compared AS (SELECT d, list(n ORDER BY n) AS near, quantile_disc(n, 0.5) AS usual FROM nearest GROUP BY d)
+    SELECT d AS order_date, coalesce(n, 0) AS line_count, coalesce(usual, 0) AS usual_lines,
+        CASE WHEN NOT trades OR len(near) < 3 OR usual_lines < 20 THEN 'unjudged'
+            WHEN 1.5 * line_count < near[2] THEN 'low' WHEN line_count > 1.5 * near[-2] THEN 'high'
+            ELSE 'usual' END AS verdict
+    FROM every_day LEFT JOIN compared USING (d)
 """
 
 _VALUES_BY_LAYER = " UNION ALL ".join(

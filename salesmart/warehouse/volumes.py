@@ -6,39 +6,45 @@ compared with the same weekday of the weeks around it, which allows for both the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import day_of
-from salesmart.functions.money import or_zero
+from salesmart.storage.scratch import materialize
 
 
-def daily_volumes(facts: DataFrame, weeks: int = 4, factor: int = 3, min_lines: int = 20) -> DataFrame:
-    """Per ``order_date`` that has facts or usually would: its ``line_count``, the ``usual_lines`` and a ``verdict``.
+def daily_volumes(facts: DataFrame, weeks: int = 4, factor: float = 1.5, min_lines: int = 20) -> DataFrame:
+    """Per ``order_date``: its ``line_count``, the ``usual_lines`` and a ``verdict``.
 
-    A day's neighbours are the same weekday in the ``weeks`` before and after. ``usual_lines`` is the lower median of
-    those that have facts, or 0 unless most of them do. A day is ``low`` or ``high`` if it is more than ``factor`` times
-    off that, and otherwise ``usual``. Where fewer than ``min_lines`` are usual, chance alone explains such swings and
-    the verdict is ``unjudged``.
+    Every day with facts has a row, and so has every day of the trading span, which runs from the first to the last day
+    with ``min_lines``. A day's neighbours are the nearest days of its weekday that have facts, ``weeks`` before and
+    after, however long a gap lies between. ``usual_lines`` is their lower median.
+
+    One neighbour at either extreme may itself be faulty. A day is ``low`` or ``high`` if it lies beyond all others by
+    more than ``factor``, and otherwise ``usual``. It is ``unjudged`` if it has under three neighbours, if fewer than
+    ``min_lines`` are usual, or if its weekday has facts in less than a third of the weeks.
     """
     counted = facts.groupBy("order_date_id").agg(F.count("*").alias("lines"))
-    days = counted.select(day_of("order_date_id").alias("day"), "lines").dropna(subset="day")
-
-    # Each day hands its count to its neighbours, so a day that lost all of its facts still gets a row.
-    handed_out = days.withColumn("weeks_away", F.explode(F.sequence(F.lit(-weeks), F.lit(weeks))))
-    is_own = F.col("weeks_away") == 0
-    neighbours = F.sort_array(F.collect_list(F.when(~is_own, F.col("lines"))))
-    median = F.get(neighbours, ((F.size(neighbours) - 1) / 2).cast("int"))
-    compared = handed_out.groupBy(F.date_add("day", F.col("weeks_away") * 7).alias("order_date")).agg(
-        or_zero(F.sum(F.when(is_own, F.col("lines")))).alias("line_count"),
-        or_zero(F.when(F.size(neighbours) > weeks, median)).alias("usual_lines"),
-    )
-
-    lines, usual = F.col("line_count"), F.col("usual_lines")
-    verdict = (
-        F.when(usual < min_lines, "unjudged")
-        .when(lines * factor < usual, "low")
-        .when(lines > usual * factor, "high")
-        .otherwise("usual")
+    days = materialize(counted.select(day_of("order_date_id").alias("order_date"), "lines").dropna())
+    span = days.where(F.col("lines") >= min_lines).selectExpr("sequence(min(order_date), max(order_date)) AS span")
+    every_day = days.join(span.select(F.explode("span").alias("order_date")), "order_date", "full")
+
+    # These windows hold one row per day, so their size follows the calendar and not the facts.
+    weekday = Window.partitionBy(F.dayofweek("order_date"))
+    nearest = (
+        f"lag(lines, {away}) IGNORE NULLS OVER (PARTITION BY dayofweek(order_date) ORDER BY order_date {direction})"
+        for direction in ("ASC", "DESC")
+        for away in range(1, weeks + 1)
     )
-    return compared.where((lines > 0) | (usual > 0)).withColumn("verdict", verdict)
+    compared = every_day.select(
+        "order_date",
+        F.coalesce("lines", F.lit(0)).alias("line_count"),
+        F.expr(f"sort_array(array_compact(array({', '.join(nearest)}))) AS neighbours"),
+        (F.count("lines").over(weekday) * 3 >= F.count("*").over(weekday)).alias("trades"),
+    ).selectExpr("*", "coalesce(get(neighbours, int((size(neighbours) - 1) DIV 2)), 0) AS usual_lines")
+    verdict = f"""CASE
+        WHEN NOT trades OR size(neighbours) < 3 OR usual_lines < {min_lines} THEN 'unjudged'
+        WHEN line_count * {factor} < element_at(neighbours, 2) THEN 'low'
+        WHEN line_count > element_at(neighbours, -2) * {factor} THEN 'high'
+        ELSE 'usual' END"""
+    return compared.selectExpr("order_date", "line_count", "usual_lines", f"{verdict} AS verdict")

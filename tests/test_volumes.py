@@ -1,23 +1,44 @@
 """Finding missed and doubled loads. The gaps and surpluses are planted by the test."""
 
+import math
+import random
 from datetime import date, timedelta
 
-from salesmart.model import SALES_FACT
 from salesmart.warehouse.volumes import daily_volumes
 from tests.compare import rows_of
-from tests.rows import fact, frame
+
+
+def volumes_of(spark, lines):
+    counts = [(int(f"{day:%Y%m%d}"), count) for day, count in lines.items()] + [(20240230, 500)]
+    facts = spark.createDataFrame(counts, "order_date_id int, n int").selectExpr("*", "explode(array_repeat(0, n))")
+    return daily_volumes(facts)
+
+
+def days(count):
+    return [date(2024, 1, 1) + timedelta(number) for number in range(count)]
 
 
 def test_lost_and_repeated_days_stand_out_from_the_weekly_rhythm(spark):
-    days = [date(2024, 1, 1) + timedelta(number) for number in range(84)]
-    lines = {day: 150 if day.weekday() == 5 else 30 for day in days}
-    lines |= {date(2024, 2, 6): 0, date(2024, 2, 10): 30, date(2024, 2, 29): 120}
-    date_ids = [int(f"{day:%Y%m%d}") for day, count in lines.items() for _ in range(count)] + [20240230] * 500
-    volumes = daily_volumes(frame(spark, SALES_FACT, [fact(n, order_date_id=day) for n, day in enumerate(date_ids)]))
-
-    assert [row[0] for row in rows_of(volumes)] == days
-    assert rows_of(volumes.where("verdict IN ('low', 'high')")) == [
+    lines = {day: 150 if day.weekday() == 5 else 30 for day in days(84)}
+    volumes = volumes_of(spark, lines | {date(2024, 2, 6): 0, date(2024, 2, 10): 30, date(2024, 2, 29): 60})
+    assert [row[0] for row in rows_of(volumes)] == days(84)
+    assert rows_of(volumes.where("verdict != 'usual'")) == [
         (date(2024, 2, 6), 0, 30, "low"),
         (date(2024, 2, 10), 30, 150, "low"),
-        (date(2024, 2, 29), 120, 30, "high"),
+        (date(2024, 2, 29), 60, 30, "high"),
     ]
+
+
+def test_every_day_of_a_long_outage_is_low(spark):
+    outage = days(140)[50:85]
+    volumes = volumes_of(spark, {day: 100 for day in days(140) if day not in outage})
+    assert rows_of(volumes.where("verdict != 'usual'")) == [(day, 0, 100, "low") for day in outage]
+
+
+def test_seasons_closed_days_and_stray_dates_raise_no_alarm(spark):
+    dice, weekly = random.Random(1), [100, 90, 95, 110, 140, 220, 0]
+    season = {month: 2 if month == 12 else 1 + 0.3 * math.sin(month / 2) for month in range(1, 13)}
+    lines = {day: round(weekly[day.weekday()] * season[day.month] * dice.uniform(0.88, 1.12)) for day in days(699)}
+    volumes = volumes_of(spark, lines | {date(9999, 1, 1): 1, date(2024, 12, 8): 300, date(2024, 12, 15): 300})
+    assert volumes.count() == len(lines) + 1
+    assert [row[0] for row in rows_of(volumes.where("verdict IN ('low', 'high')"))] == [date(9999, 1, 1)]
