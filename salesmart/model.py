@@ -41,6 +41,14 @@ class Field:
     comment: str | None = None
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """Divides a table into folders called ``<name>=<value>``, by a SQL expression that gives a non-null integer."""
+
+    name: str
+    sql: str
+
+
 @dataclass(frozen=True)
 class Table:
     """A table with its constraints.
@@ -60,6 +68,7 @@ class Table:
     unique: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     searched_by: tuple[str, ...] = ()
+    partitioned_by: Partitioning | None = None
 
     def __str__(self) -> str:
         return self.name
@@ -219,6 +228,13 @@ CALENDAR_DIM = Table(
     primary_key="dateid",
 )
 
+# The month as yyyymm. Date ids that name no month share the partition 0.
+ORDER_MONTH = Partitioning(
+    "month",
+    "if(order_date_id BETWEEN 10000101 AND 99991231 AND order_date_id % 10000 BETWEEN 101 AND 1231,"
+    " order_date_id DIV 100, 0)",
+)
+
 SALES_FACT = Table(
     "sales_fact",
     "dw",
@@ -240,6 +256,7 @@ SALES_FACT = Table(
     primary_key="sales_id",
     cluster_by=("order_date_id",),
     searched_by=("cust_id", "prod_id", "geo_id"),
+    partitioned_by=ORDER_MONTH,
 )
 
 CSV_LINES = Table(

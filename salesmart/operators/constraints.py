@@ -56,20 +56,21 @@ def check_unique(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return check_primary_key(rows.dropna(subset=list(columns)), columns)
 
 
-def key_usage(child: DataFrame, parent_keys: Mapping[str, DataFrame]) -> DataFrame:
+def key_usage(child: DataFrame, parent_keys: Mapping[str, DataFrame], **totals: Column) -> DataFrame:
     """Per foreign key ``column_name`` and ``key``: its ``uses`` in the child and its ``definitions`` in the parent.
 
     ``parent_keys`` maps each foreign key column to a one-column table of the keys it may take. All of them are
-    settled by counting keys in one scan of the child, with no join.
+    settled by counting keys in one scan of the child, with no join. ``totals`` are further sums over the child's rows.
     """
     keys = ["column_name", "key"]
-    used = child.unpivot([], list(parent_keys), *keys).groupBy(*keys).agg(F.count("*").alias("uses"))
+    uses = child.unpivot([name for name in child.columns if name not in parent_keys], list(parent_keys), *keys)
+    used = uses.groupBy(*keys).agg(F.count("*").alias("uses"), *(total.alias(name) for name, total in totals.items()))
     defined = [
         parent.toDF("key").select(F.lit(name).alias("column_name"), "key", F.expr("0 AS uses"), F.expr("1 AS defined"))
         for name, parent in parent_keys.items()
     ]
     both = union_all([used, *defined]).groupBy(*keys)
-    return both.agg(F.sum("uses").alias("uses"), F.count("defined").alias("definitions"))
+    return both.agg(*(F.sum(name).alias(name) for name in ("uses", *totals)), F.count("defined").alias("definitions"))
 
 
 def check_foreign_keys(child: DataFrame, parent_keys: Mapping[str, DataFrame], keep: Sequence[str]) -> DataFrame:

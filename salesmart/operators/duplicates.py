@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 from salesmart.operators.joins import hot_keys
 
 
-def mark_copies(rows: DataFrame, key: str, alike: Sequence[str] | None = None, nulls_equal: bool = True) -> DataFrame:
+def mark_copies(
+    rows: DataFrame,
+    key: str,
+    alike: Sequence[str] | None = None,
+    nulls_equal: bool = True,
+    drawn_from: DataFrame | None = None,
+) -> DataFrame:
     """Add ``duplicate_of``: the lowest ``key`` among the rows equal in ``alike``, or null for that first row itself.
 
     ``alike`` defaults to all other columns, and is always compared in full. The table is shuffled once. Rows with very
-    many copies stay out of that shuffle: their first rows, at most ``MAX_HOT_KEYS``, are aggregated and broadcast back.
+    many copies stay out of that shuffle: their first rows, at most a few per shuffle partition, are aggregated and
+    broadcast back. If ``rows`` are a costly selection, they are looked for in the table they are ``drawn_from``.
     """
     alike = list(alike or (name for name in rows.columns if name != key))
 
@@ -27,7 +34,8 @@ def mark_copies(rows: DataFrame, key: str, alike: Sequence[str] | None = None, n
         firsts = packed.groupBy("_values").agg(F.min(key).alias("_first"))
         return packed.join(F.broadcast(firsts), "_values").drop("_values")
 
-    if hot := hot_keys(rows, alike):
+    (hot,) = hot_keys(rows if drawn_from is None else drawn_from, alike)
+    if hot:
         is_hot = F.xxhash64(*alike).isin(list(hot))
         marked = by_window(rows.where(~is_hot)).unionByName(by_aggregate(rows.where(is_hot)))
     else:

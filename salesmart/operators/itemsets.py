@@ -7,12 +7,13 @@ A basket above that bound is neither cut nor dropped: its pairs are looked up wh
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import lookup, lookup_all
 from salesmart.operators.relational import union_all
 from salesmart.storage.scratch import checkpoint, materialize
 
@@ -56,6 +57,11 @@ def _pairs_by_tile(members: DataFrame, tile: int) -> DataFrame:
     return pairs.selectExpr("basket", "a.item AS a", "b.item AS b")
 
 
+def _with_both_items(pairs: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Join pairs to a table for ``a`` and one for ``b``. A best seller may pair with the whole catalogue."""
+    return lookup_all(pairs.withColumn("pair", F.xxhash64("a", "b")), tables, "inner", spread_by="pair")
+
+
 def _prefix_filtered_pairs(members: DataFrame, tile: int) -> DataFrame:
     """The pairs that matter when some baskets are oversized, by prefix filtering (Chaudhuri et al., ICDE 2006).
 
@@ -68,14 +74,11 @@ def _prefix_filtered_pairs(members: DataFrame, tile: int) -> DataFrame:
     homes = materialize(homes.agg(F.max(F.struct("count", "basket")).alias("home")))
     away = lookup(members, homes, "item", "left", spread_by="basket").where("NOT home.basket <=> basket")
     listed = _pairs_by_tile(away.select("basket", "item"), tile)
-    probes = (
-        listed.select("a", "b")
-        .distinct()
-        .join(homes.toDF("a", "home_a"), "a")
-        .join(homes.toDF("b", "home_b"), "b")
-        .selectExpr("least(home_a, home_b).basket AS basket", "if(home_a < home_b, b, a) AS item", "a", "b")
+    both_homes = {"a": homes.toDF("a", "home_a"), "b": homes.toDF("b", "home_b")}
+    probes = _with_both_items(materialize(listed.select("a", "b").distinct()), both_homes).selectExpr(
+        "least(home_a, home_b).basket AS basket", "if(home_a < home_b, b, a) AS item", "a", "b", "pair"
     )
-    return listed.unionByName(probes.join(members, ["basket", "item"], "left_semi").drop("item"))
+    return listed.unionByName(lookup(probes, members, ["basket", "item"], "left_semi", "pair").drop("item", "pair"))
 
 
 def _members_and_pairs(members: DataFrame, largest: int, tile: int) -> tuple[DataFrame, DataFrame]:
@@ -93,9 +96,9 @@ def pair_lift(members: DataFrame, tile: int = TILE) -> DataFrame:
     """The pairs ``a`` < ``b`` that share two or more baskets, with ``both``, ``with_a``, ``with_b`` and ``lift``."""
     members, baskets, largest = _measured(members, tile)
     members, occurrences = _members_and_pairs(members, largest, tile)
-    singles = members.groupBy("item").count()
-    pairs = occurrences.groupBy("a", "b").agg(F.count("*").alias("both")).where("both > 1")
-    counted = pairs.join(singles.toDF("a", "with_a"), "a").join(singles.toDF("b", "with_b"), "b")
+    singles = materialize(members.groupBy("item").count())
+    pairs = materialize(occurrences.groupBy("a", "b").agg(F.count("*").alias("both")).where("both > 1"))
+    counted = _with_both_items(pairs, {"a": singles.toDF("a", "with_a"), "b": singles.toDF("b", "with_b")})
     lift = f"double(both) * {baskets} / (double(with_a) * with_b) AS lift"
     return counted.selectExpr("a", "b", "both", "with_a", "with_b", lift)
 

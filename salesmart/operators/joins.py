@@ -10,16 +10,17 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A key is hot if it holds more than this many rows, and more than 1 / MAX_HOT_KEYS of all rows.
+# A key is hot if it holds more than this many rows, and more than one salt's share of all rows.
 HOT_ROWS = 2000
-MAX_HOT_KEYS = 1000
 # The share of rows that is counted to find them.
 SAMPLED_SHARE = 0.01
 
-_SALTS_PER_PARTITION = 8
+_SALTS_PER_PARTITION = 4
+# Parts land in tasks at random, so several small ones even out better than one large one.
+_PARTS_PER_SALT = 4
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -28,29 +29,37 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> dict[int, int]:
-    """The ``xxhash64`` of each hot key with its count in a sample, hottest first.
+def salt_count(spark: SparkSession) -> int:
+    """Into how many equal shares a table is thought of as cut. Fewer keys than that can hold more than one."""
+    return _SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    They decide which route rows take, never a result.
+
+def _code(key: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{name}`' for name in key)})"
+
+
+def hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[dict[int, int]]:
+    """For each set of key columns: the ``xxhash64`` of its hot keys, with the number of parts to split each into.
+
+    One pass over a sample finds them all. They decide which route rows take, never a result.
     """
-    codes = rows.select(*key).sample(SAMPLED_SHARE, seed=0).select(F.xxhash64(*key).alias("code"))
-    # The rollup adds a row with a null code, which counts the whole sample.
-    counts = codes.rollup("code").count().where(F.col("count") > HOT_ROWS * SAMPLED_SHARE)
-    largest = dict(counts.orderBy(F.desc("count"), "code").take(MAX_HOT_KEYS + 1))
-    sampled = largest.pop(None, 0)
-    return {code: count for code, count in largest.items() if count * MAX_HOT_KEYS > sampled}
-
-
-def salts_per_key(rows: DataFrame, key: Sequence[str]) -> str | None:
-    """SQL for the number of parts to split a key into: 1, or for a hot key more. None if no key is hot."""
-    hot = hot_keys(rows, key)
-    if not hot:
-        return None
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows_per_salt = sum(hot.values()) / salts
-    parts = ", ".join(f"{code}L, {math.ceil(count / rows_per_salt)}" for code, count in hot.items())
-    code = f"xxhash64({', '.join(f'`{name}`' for name in key)})"
-    return f"if({code} IN ({', '.join(map(str, hot))}), map({parts})[{code}], 1)"
+    sample = rows.select(*dict.fromkeys(name for key in keys for name in key)).sample(SAMPLED_SHARE, seed=0)
+    # The last entry is the same in every row, and so counts the whole sample.
+    codes = sample.selectExpr(f"posexplode(array({', '.join(map(_code, keys))}, 0L)) AS (key, code)")
+    counts = codes.groupBy("key", "code").count().where(F.col("count") > HOT_ROWS * SAMPLED_SHARE)
+    salts = salt_count(rows.sparkSession)
+    largest = counts.orderBy(F.desc("count"), F.desc("key"), "code").take(salts * len(keys) + 1)
+    hot = [{} for _ in keys]
+    for key, code, count in largest[1:]:
+        if (parts := math.ceil(count * salts / largest[0]["count"])) > 1:
+            hot[key][code] = parts * _PARTS_PER_SALT
+    return hot
+
+
+def _parts(key: Sequence[str], hot: Mapping[int, int]) -> str:
+    """SQL for the number of parts to split a key into."""
+    parts = ", ".join(f"{code}L, {count}" for code, count in hot.items())
+    return f"if({_code(key)} IN ({', '.join(map(str, hot))}), map({parts})[{_code(key)}], 1)"
 
 
 def _join_nulls_equal(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -77,14 +86,17 @@ def lookup_all(
       Pass None for ``spread_by`` if ``rows`` too has one row per key.
     """
     join = _join_nulls_equal if nulls_match else DataFrame.join
+    keyed = {(key,) if isinstance(key, str) else key: table for key, table in tables.items()}
+    large = [key for key, table in keyed.items() if not is_small(table)]
+    few_rows = bool(large) and is_small(rows)
+    hot = dict(zip(large, hot_keys(rows, *large))) if large and spread_by and not few_rows else {}
     joined = rows
-    for key, table in tables.items():
-        on = [key] if isinstance(key, str) else list(key)
-        if is_small(table):
-            joined = join(joined, table, on, how)
-        elif is_small(rows):
+    for key, table in keyed.items():
+        on = list(key)
+        if key in large and few_rows:
             joined = join(joined, join(table, rows.select(on).distinct(), on, "left_semi"), on, how)
-        elif spread_by and (salts := salts_per_key(rows, on)):
+        elif hot.get(key):
+            salts = _parts(key, hot[key])
             dealt = joined.selectExpr("*", f"pmod(hash(`{spread_by}`), {salts}) AS _salt")
             hashed_alike = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
             copied = hashed_alike.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")

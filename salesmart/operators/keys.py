@@ -25,15 +25,15 @@ def lowest_keys(stored: DataFrame, natural_key: Sequence[str], key: str) -> Data
 
 
 def key_members(
-    members: DataFrame, natural_key: Sequence[str], key: str, stored: DataFrame | None
+    members: DataFrame, natural_key: Sequence[str], key: str, stored: DataFrame | None, lowest_new: int = 1
 ) -> tuple[DataFrame, DataFrame]:
     """Give each of the distinct ``members`` its ``key``, and return the known ones and the new ones.
 
-    Known members get their lowest stored key. New ones are numbered in natural key order above all stored keys. The
-    stored table is matched once, and both results are no larger than ``members``.
+    Known members get their lowest stored key. New ones are numbered in natural key order above all stored keys, from
+    ``lowest_new`` at least. The stored table is matched once, and both results are no larger than ``members``.
     """
     if stored is None:
-        new = number_rows(members, natural_key, key)
+        new = number_rows(members, natural_key, key, start=lowest_new)
         return no_rows(new.sparkSession, new.schema), new
     stored_keys = lowest_keys(stored, natural_key, key)
     matched, first_key = together(
@@ -41,7 +41,7 @@ def key_members(
         lambda: materialize(lookup(members, stored_keys, natural_key, "left", spread_by=None, nulls_match=True)),
         lambda: next_key(stored, key),
     )
-    new = number_rows(matched.where(F.isnull(key)).drop(key), natural_key, key, start=first_key)
+    new = number_rows(matched.where(F.isnull(key)).drop(key), natural_key, key, start=max(first_key, lowest_new))
     return matched.where(F.isnotnull(key)), new
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.model import DIMENSIONS, SALES_FACT
 from salesmart.storage.store import Store
 from salesmart.warehouse import integrity, repairs
-from salesmart.warehouse.star import Star
+from salesmart.warehouse.star import Star, keyed_tables
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +37,17 @@ def check_star_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.column_violations(Star.read(Store(spark, data_dir)))
 
 
+def check_warehouse_keys(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Test the primary key and the required columns of all eight keyed tables, since a repeated key multiplies reports.
+
+    Returns per table its rows, null keys, repeated keys, the surplus rows of those, the rows that lack a required
+    value, and whether it ``passed``. The keys at fault are stored as ``faulty_keys``. A missing calendar is empty.
+    """
+    tables = keyed_tables(Store(spark, data_dir))
+    with Store(spark, output_dir).transaction() as changes:
+        return integrity.check_keys(tables, changes)
+
+
 def enforce_star_constraints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the part of the star that a database with its key constraints would have accepted.
 
@@ -61,8 +72,8 @@ def merge_duplicate_members(spark: SparkSession, data_dir: str, output_dir: str
 def duplicate_fact_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the fact table without the copies that repeated loads have left in it.
 
-    Of facts that are equal in all but ``sales_id``, the lowest stays and the others are quarantined. Returns the
-    removed facts, each with the ``kept_sales_id`` and the sales and profit by which it had inflated the totals.
+    Of facts that are equal in all but ``sales_id``, the lowest stays and the others go to ``sales_fact_duplicates``.
+    Returns those, each with the ``kept_sales_id`` and the sales and profit by which it had inflated the totals.
     """
     with Store(spark, output_dir).transaction() as changes:
         removed = repairs.remove_copies(Store(spark, data_dir).read(SALES_FACT), SALES_FACT, changes)

@@ -1,6 +1,6 @@
 """What the jobs that check, gate and repair the star return, in DuckDB SQL."""
 
-from salesmart.model import DIMENSIONS, SALES_FACT
+from salesmart.model import CALENDAR_DIM, DIMENSIONS, SALES_FACT, WAREHOUSE_TABLES
 from salesmart.plans.shared_sql import day
 
 CHECK_UNIQUE = """
@@ -35,6 +35,20 @@ CHECK_STAR_COLUMNS = " UNION ALL ".join(
     if declared
 )
 
+KEY_FAULTS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{key}' AS key_column, count(*) AS row_count,
+        count(*) - count({key}) AS null_keys, count(DISTINCT {key}) FILTER (copies > 1) AS repeated_keys,
+        count({key}) - count(DISTINCT {key}) AS surplus_rows,
+        count(*) FILTER ({" OR ".join(f'"{name}" IS NULL' for name in table.required_columns)}) AS incomplete_rows,
+        null_keys + surplus_rows + incomplete_rows = 0 AS passed
+    FROM (SELECT *, count(*) OVER (PARTITION BY {key}) AS copies FROM {table})"""
+    for table in WAREHOUSE_TABLES
+    if (key := table.primary_key)
+)
+
+_NO_DAYS = ", ".join(f'NULL AS "{name}"' for name in CALENDAR_DIM.columns)
+CHECK_WAREHOUSE_KEYS = f"WITH calendar_dim AS (SELECT {_NO_DAYS} LIMIT 0) {KEY_FAULTS}"
+
 ENFORCE_STAR_CONSTRAINTS = """
     WITH modes AS (SELECT min(ship_id) AS k FROM shipping_dim GROUP BY shipping_mode),
     customers AS (SELECT min(cust_id) AS k FROM customer_dim GROUP BY customer_id),

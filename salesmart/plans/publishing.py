@@ -8,13 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import profit_total, sales_total
-from salesmart.model import CALENDAR_DIM, CUSTOMER_DIM, GEO_DIM, SALES_FACT, WAREHOUSE_TABLES, Table
-from salesmart.operators.relational import no_rows, union_all
+from salesmart.model import CUSTOMER_DIM, GEO_DIM, SALES_FACT, WAREHOUSE_TABLES, Table
+from salesmart.operators.relational import union_all
 from salesmart.session import for_each
 from salesmart.storage import layout
-from salesmart.storage.csv_export import read_csv
+from salesmart.storage.catalog import require_query
+from salesmart.storage.csv_export import ROWS_PER_FILE, read_csv
+from salesmart.storage.scratch import materialize
 from salesmart.storage.store import Store
 from salesmart.warehouse import publishing, reports
+from salesmart.warehouse.star import read_warehouse_table
+
+SEGMENT_TOTALS = """
+    SELECT segment, count(DISTINCT cust_id) AS customer_count, count(*) AS row_count, sum(total_orders) AS total_orders,
+           sum(total_sales) AS total_sales, sum(total_profit) AS total_profit
+    FROM customers_summary_with_segment GROUP BY segment
+"""
 
 
 def publish_warehouse(
@@ -31,12 +40,8 @@ def publish_warehouse(
     Returns one row per column, as the catalog and the stored files then show it.
     """
     source, store = Store(spark, data_dir), Store(spark, output_dir)
-
-    def rows_of(table: Table) -> DataFrame:
-        return no_rows(spark, table.schema) if table == CALENDAR_DIM and not source.has(table) else source.read(table)
-
     with store.transaction() as changes:
-        for_each(spark, WAREHOUSE_TABLES, lambda table: changes.replace(table, rows_of(table)))
+        for_each(spark, WAREHOUSE_TABLES, lambda table: changes.replace(table, read_warehouse_table(source, table)))
     layers = publishing.publish_tables(store, stg, dw, reset)
     return union_all(layers[table.layer].describe(table) for table in WAREHOUSE_TABLES)
 
@@ -46,23 +51,37 @@ def publish_views(
 ) -> DataFrame:
     """Give SQL users the customer, category and geography reports as described catalog views.
 
-    The star is registered where it lies and no rows are copied, so later loads into ``output_dir`` show at once.
-    Returns each view's row count and totals, read through the view.
+    The star is registered where it lies and no rows are copied, so later loads show at once, whether they go
+    into ``data_dir`` or ``output_dir``. Returns each view's row count and totals, read through the view.
     """
     layer = publishing.publish_in_place(Store(spark, data_dir), publishing.VIEWED_TABLES, Store(spark, output_dir), dw)
     publishing.publish_views(layer)
     return publishing.view_totals(layer)
 
 
+def query_warehouse(spark: SparkSession, data_dir: str, statement: str = SEGMENT_TOTALS) -> DataFrame:
+    """Answer a SELECT statement over the warehouse as it is stored now. By default, total the customers by segment.
+
+    The statement can name the tables (``stg_orders``, ``sales_fact`` and so on), the four published views and
+    ``customers_summary_with_segment``. They become session views, so no catalog is needed and nothing is written.
+    """
+    require_query(spark, statement)
+    publishing.define_session_views(Store(spark, data_dir), statement)
+    return spark.sql(statement)
+
+
 def export_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, single_file: bool = False
 ) -> DataFrame:
     """Hand the customer report to spreadsheet users as UTF-8 CSV files, highest sales first.
 
-    Every file has a header, and the row order runs on through the files in name order. A new export takes the place of
-    the last one. Returns the records as read back from the files, as text, numbered by ``position``.
+    The export is always ``<output_dir>/customers_summary_csv/``, and a new one takes the place of the last. Every file
+    has a header, and the row order runs on through the files in name order. ``single_file`` is refused for a report
+    beyond the usual size of one file. Returns the records as read back, as text, numbered by ``position``.
     """
     summary = reports.customers_summary(*Store(spark, data_dir).read_all(SALES_FACT, CUSTOMER_DIM, GEO_DIM))
+    if single_file and (summary := materialize(summary)).count() > ROWS_PER_FILE:
+        raise ValueError(f"The report has more than {ROWS_PER_FILE:,} rows, too many for a single file.")
     report = publishing.best_customers_first(summary)
     with Store(spark, output_dir).transaction() as changes:
         folder = publishing.export_report("customers_summary", report, changes, single_file)

@@ -1,7 +1,12 @@
 """What the publishing jobs return, in DuckDB SQL, where that does not depend on how files fall."""
 
 from salesmart.model import CALENDAR_DIM, WAREHOUSE_TABLES
-from salesmart.plans.reports_sql import CUSTOMERS_SUMMARY, SALES_BY_CATEGORY, SALES_BY_GEOGRAPHY
+from salesmart.plans.reports_sql import (
+    CUSTOMERS_SUMMARY,
+    CUSTOMERS_SUMMARY_WITH_SEGMENT,
+    SALES_BY_CATEGORY,
+    SALES_BY_GEOGRAPHY,
+)
 
 PUBLISH_WAREHOUSE = " UNION ALL ".join(
     f"""SELECT '{table.layer}' AS layer, '{table.short_name}' AS table_name, '{field.name}' AS column_name,
@@ -23,6 +28,12 @@ PUBLISH_VIEWS = " UNION ALL ".join(
     )
 )
 
+QUERY_WAREHOUSE = f"""
+    SELECT segment, count(DISTINCT cust_id) AS customer_count, count(*) AS row_count,
+        sum(total_orders)::BIGINT AS total_orders, sum(total_sales) AS total_sales, sum(total_profit) AS total_profit
+    FROM ({CUSTOMERS_SUMMARY_WITH_SEGMENT}) GROUP BY segment
+"""
+
 EXPORT_CSV = f"""
     SELECT row_number() OVER (
             ORDER BY r.total_sales DESC NULLS FIRST, r.cust_id, r.city NULLS FIRST, r.state, r.country

@@ -52,12 +52,10 @@ def customers_summary_with_segment(
     Replaces the session view ``customers_summary_with_segment``, and with an ``output_dir`` the catalog view of that
     name too.
     """
-    name, source = "customers_summary_with_segment", Store(spark, data_dir)
+    name, source = publishing.SEGMENT_REPORT_VIEW, Store(spark, data_dir)
     if output_dir:
         staging = publishing.publish_in_place(source, [STG_ORDERS], Store(spark, output_dir), stg)
-        warehouse = _star_in_catalog(source, output_dir, dw)
-        publishing.publish_customer_segments(staging, warehouse)
-        publishing.publish_views(warehouse, {name: views.CUSTOMERS_SUMMARY_WITH_SEGMENT})
+        publishing.publish_segment_report(staging, _star_in_catalog(source, output_dir, dw))
     tables = source.read_all(SALES_FACT, CUSTOMER_DIM, GEO_DIM, STG_ORDERS)
     return _as_session_view(name, reports.customers_summary_with_segment(*tables))
 
@@ -138,12 +136,11 @@ def profit_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_geography_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add newly staged orders to a stored per-city report, in place of computing it again from all facts.
 
-    The first run builds the report from the star. Each order is merged once, so applying a load twice changes no
-    figure. Returns the report, each city with its ``outcome``: inserted, updated or unchanged.
+    The report of the facts is stored, and later runs read only the facts appended since. The staged orders that the
+    star lacks are merged into it, so the result always equals a fresh report, and a repeated load changes nothing.
+    Returns each city with its ``outcome``: inserted (staged lines only), unchanged (facts only) or updated.
     """
-    source, store = Store(spark, data_dir), Store(spark, output_dir)
-    if not store.has(geography_refresh.REPORT):
-        with store.transaction() as changes:
-            geography_refresh.create_report(*source.read_all(SALES_FACT, GEO_DIM), changes)
-    with store.transaction() as changes:
+    source = Store(spark, data_dir)
+    with Store(spark, output_dir).transaction() as changes:
+        geography_refresh.cover_facts(source, changes)
         return geography_refresh.merge_orders(source.read(STG_ORDERS), changes).drop("line_count")

@@ -59,9 +59,9 @@ def stage_returns(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def upsert_staging(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the order feed to staging in one batch, replacing or inserting whole lines by ``row_id``.
 
-    Of several messages about a line, the well-formed one that was sent last wins; ill-formed ones go to quarantine. The
-    job starts from the output's staging table if there is one, so running it again is harmless. Returns the merged
-    table, each line with its ``outcome``: inserted, updated or unchanged.
+    Of several messages about a line, the well-formed one that was sent last wins, in whichever run it came; ill-formed
+    ones go to quarantine. The job starts from the output's staging table if there is one, so running it again is
+    harmless. Returns the merged table, each line with its ``outcome``: inserted, updated or unchanged.
     """
     source = Store(spark, data_dir)
     with Store(spark, output_dir).transaction() as changes:

@@ -13,11 +13,12 @@ from salesmart.model import (
     SALES_FACT,
     SHIPPING_DIM,
     STG_ORDERS,
+    STG_RETURNS,
 )
 from salesmart.operators import keys
 from salesmart.storage.store import Store
-from salesmart.warehouse import cleaning, financials, loading, restatement, star
-from salesmart.warehouse.end_to_end import run_warehouse
+from salesmart.warehouse import cleaning, financials, loading, marts, restatement, star
+from salesmart.warehouse.end_to_end import run_nightly, run_warehouse
 
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,8 +142,9 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str, output_dir: s
 def restate_changed_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the facts of orders that were loaded earlier and have since been staged with other lines.
 
-    Staging must hold the whole order. The replaced facts are kept as ``sales_fact_restated``, and a second run changes
-    nothing. Returns one row per restated order: the lines removed and added, and the change in sales and profit.
+    Staging must hold the whole order, and one with an invalid line is held back. Only the order months concerned are
+    rewritten. The replaced facts are kept as ``sales_fact_restated``, and a second run changes nothing. Returns each
+    restated or held_back order with that ``outcome``, the lines removed and added, and the change in sales and profit.
     """
     source = Store(spark, data_dir)
     with Store(spark, output_dir).transaction() as changes:
@@ -160,3 +162,37 @@ def warehouse_end_to_end(
     view.
     """
     return run_warehouse(Store(spark, data_dir), Store(spark, output_dir), stg, dw).read("customers_summary")
+
+
+def warehouse_nightly_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stg: str | None = None, dw: str | None = None
+) -> DataFrame:
+    """Bring a warehouse up to date from the order feed: staging, new and changed orders, views, exports and audit.
+
+    ``data_dir`` holds the feed, and ``output_dir`` the warehouse, which starts from the tables beside the feed if it is
+    new. A stored order is restated only if all its staged lines are valid. Refused messages and lines gather in the
+    quarantines, and reruns and redeliveries change nothing. Returns the published geography view.
+    """
+    return run_nightly(Store(spark, data_dir), Store(spark, output_dir), stg, dw).read("v_sales_by_geography")
+
+
+def build_sales_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write ``sales_mart``, one wide row per fact that analysts can query without joins, and return it.
+
+    Each row has real dates, the attributes of its customer, product, shipping mode and place, and whether its order was
+    returned. What is unknown is null, and no line is lost. A filter on ``order_month`` opens only that month's files.
+    """
+    source = Store(spark, data_dir)
+    with Store(spark, output_dir).transaction() as changes:
+        return marts.write_sales_mart(star.Star.read(source), source.read(STG_RETURNS), changes)
+
+
+def build_order_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write ``order_fact``, one row per order, from which true means per order can be taken, and return it.
+
+    Each row has the order's customer, first order day, last ship day, lines, distinct products, totals and whether it
+    was returned. Nothing is published unless lines, sales and profit add up to those of the fact table.
+    """
+    tables = Store(spark, data_dir).read_all(SALES_FACT, CUSTOMER_DIM, PRODUCT_DIM, STG_RETURNS)
+    with Store(spark, output_dir).transaction() as changes:
+        return marts.write_order_fact(*tables, changes)

@@ -1,13 +1,17 @@
 """What the jobs that build and load the star return, in DuckDB SQL."""
 
 from salesmart.plans.shared_sql import (
+    CURRENT_LINES,
     FACT_MEASURES,
     GEO_ORDER,
+    IS_VALID_LINE,
     MEMBER_VALUES,
     MONEY_TOTALS,
     PRODUCT_ORDER,
     date_id,
+    day,
     first_of_equal_lines,
+    mean,
     on_extended_star,
     with_stored_keys,
 )
@@ -107,9 +111,13 @@ WAREHOUSE_INCREMENTAL_LOAD = on_extended_star(
 )
 
 RESTATE_CHANGED_ORDERS = f"""
-    WITH staged AS (
+    WITH held AS (
+        SELECT DISTINCT order_id FROM stg_orders SEMI JOIN sales_fact USING (order_id) WHERE NOT ({IS_VALID_LINE})
+    ),
+    staged AS (
         SELECT {date_id("order_date")}, {date_id("ship_date")}, {FACT_MEASURES}, {MEMBER_VALUES}
         FROM ({first_of_equal_lines("stg_orders")}) SEMI JOIN sales_fact USING (order_id)
+            ANTI JOIN held USING (order_id)
     ),
     stored AS (
         SELECT order_date_id, ship_date_id, {FACT_MEASURES}, shipping_mode, customer_id, country, city, state,
@@ -121,10 +129,11 @@ RESTATE_CHANGED_ORDERS = f"""
     differences AS ((FROM staged EXCEPT ALL FROM stored) UNION ALL (FROM stored EXCEPT ALL FROM staged))
     SELECT order_id, before.lines AS lines_removed, after.lines AS lines_added,
         after.total_sales - before.total_sales AS sales_change,
-        after.total_profit - before.total_profit AS profit_change
+        after.total_profit - before.total_profit AS profit_change, 'restated' AS outcome
     FROM (SELECT order_id, count(*) AS lines, {MONEY_TOTALS} FROM stored GROUP BY ALL) before
         JOIN (SELECT order_id, count(*) AS lines, {MONEY_TOTALS} FROM staged GROUP BY ALL) after USING (order_id)
         SEMI JOIN differences USING (order_id)
+    UNION ALL SELECT order_id, 0, 0, 0, 0, 'held_back' FROM held
 """
 
 WAREHOUSE_END_TO_END = f"""
@@ -133,3 +142,37 @@ WAREHOUSE_END_TO_END = f"""
         {MONEY_TOTALS}
     FROM ({_on_fresh_star("staged")}) GROUP BY ALL
 """
+
+WAREHOUSE_NIGHTLY_RUN = f"""
+    WITH sent AS ({CURRENT_LINES}),
+    merged AS (FROM sent UNION ALL FROM stg_orders ANTI JOIN sent USING (row_id)),
+    held AS (FROM merged SEMI JOIN sales_fact USING (order_id) WHERE NOT ({IS_VALID_LINE})),
+    loaded AS (FROM ({first_of_equal_lines("merged")}) ANTI JOIN held USING (order_id))
+    SELECT country, state, city, count(DISTINCT order_id) AS order_count, {MONEY_TOTALS},
+        {mean("profit")} AS avg_profit_per_order
+    FROM (
+        SELECT country, state, city, order_id, sales, profit FROM loaded
+        UNION ALL
+        SELECT country, state, city, order_id, sales, profit
+        FROM sales_fact JOIN geo_dim USING (geo_id) ANTI JOIN loaded USING (order_id)
+    ) GROUP BY country, state, city
+"""
+
+_RETURNED = "order_id IN (SELECT order_id FROM stg_returns WHERE returned) AS returned"
+
+BUILD_SALES_MART = f"""
+    SELECT sales_id, order_id, {day("order_date_id")} AS order_date, {day("ship_date_id")} AS ship_date,
+        strftime(order_date, '%Y%m')::INTEGER AS order_month, shipping_mode, customer_id, customer_name,
+        country, city, state, postal_code, product_id, product_name, category, sub_category, segment,
+        sales, profit, quantity, discount, {_RETURNED}
+    FROM sales_fact LEFT JOIN customer_dim USING (cust_id) LEFT JOIN product_dim USING (prod_id)
+        LEFT JOIN shipping_dim USING (ship_id) LEFT JOIN geo_dim USING (geo_id)
+"""
+
+BUILD_ORDER_FACT = f"""
+    SELECT order_id, arg_min(c.cust_id, sales_id) AS cust_id, min({day("order_date_id")}) AS order_date,
+        max({day("ship_date_id")}) AS last_ship_date, count(*) AS line_count,
+        count(DISTINCT product_id) AS product_count, sum(quantity)::BIGINT AS total_quantity,
+        {MONEY_TOTALS}, {_RETURNED}
+    FROM sales_fact LEFT JOIN customer_dim c USING (cust_id) LEFT JOIN product_dim USING (prod_id) GROUP BY order_id
+"""

@@ -114,5 +114,5 @@ def stream_returned_lines(
     flagged.
     """
     streams = (read_stream(spark, data_dir, table, files_per_batch) for table in (STG_ORDERS, STG_RETURNS))
-    both = returns.lines_and_flags(*streams)
-    return run(both, returns.update_returned_lines, Store(spark, output_dir), returns.RETURNED_LINES, interval)
+    matches = returns.matched_lines(*streams)
+    return run(matches, returns.update_returned_lines, Store(spark, output_dir), returns.RETURNED_LINES, interval)

@@ -62,11 +62,13 @@ def parquet_records(spark: SparkSession, paths: Sequence[str], table: Table) ->
 
 def source_paths(source: Snapshot, table: Table) -> list[str]:
     """What feeds a staging table: the landed ``csv_lines``, else files like ``orders*.csv`` or ``orders*.parquet``."""
-    if source.has(CSV_LINES):
-        return source.folders(CSV_LINES)
     prefix = f"{source.root}/{table.short_name}"
     csv_paths = files.matching(source.spark, prefix + "*.{csv,csv.gz}")
     parquet_paths = files.matching(source.spark, prefix + "*.parquet")
+    if source.has(CSV_LINES):
+        if csv_paths:
+            raise ValueError(f"{source.root} holds both {CSV_LINES} and {prefix}*.csv. Stage one source at a time.")
+        return source.folders(CSV_LINES)
     if not csv_paths and not parquet_paths:
         raise FileNotFoundError(f"Found neither a {CSV_LINES} table nor {prefix}*.csv or {prefix}*.parquet.")
     if csv_paths and parquet_paths:
@@ -76,9 +78,9 @@ def source_paths(source: Snapshot, table: Table) -> list[str]:
 
 def read_records(source: Snapshot, table: Table) -> DataFrame:
     """The records that the :func:`source_paths` hold for a staging table."""
+    paths = source_paths(source, table)
     if source.has(CSV_LINES):
         return csv_records(source.read(CSV_LINES).where(F.col("source_name") == table.short_name), table)
-    paths = source_paths(source, table)
     if paths[0].endswith(".parquet"):
         return parquet_records(source.spark, paths, table)
     return csv_records(read_lines(source.spark, paths), table)

@@ -1,19 +1,38 @@
 """Make stored tables and views reachable by name from Spark SQL.
 
 Tables are registered as external, so no catalog operation here ever removes data files.
+
+A registered table follows the store that owns its files. For each such store, a view in the namespace
+``salesmart_followers`` lists the catalog tables to repoint when the store changes. That list lives in the catalog, so
+publishing writes nothing into the store, and a load in any session that shares the catalog finds it.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import posixpath
-from collections.abc import Iterable
+import threading
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.model import Table
 
+_FOLLOWERS = "salesmart_followers"
+# The table property that names the stores which a table follows. An earlier one that writes it takes it over.
+_STORES = "salesmart.stores"
+
+_listing_followers = threading.Lock()
+
+
+def store_tag(root: str) -> str:
+    """A short name for a store's folder that can stand in catalog names."""
+    return hashlib.sha256(root.encode()).hexdigest()[:10]
+
 
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -31,14 +50,36 @@ def _location(folders: list[str]) -> str:
     return _literal(parent + "{" + ",".join(folder.removeprefix(parent) for folder in folders) + "}")
 
 
-def repoint(spark: SparkSession, name: str, folders: list[str]) -> bool:
-    """Point an external catalog table at other files. Returns false if the catalog has no table of that name."""
-    if not spark.catalog.tableExists(name):
-        return False
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} exists and is not an external table.")
+def _point(spark: SparkSession, name: str, folders: list[str], roots: Sequence[str]) -> None:
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_STORES}' = {_literal(json.dumps(roots))})")
     spark.sql(f"ALTER TABLE {name} SET LOCATION {_location(folders)}")
-    return True
+
+
+def _followers_view(root: str) -> str:
+    return f"{_FOLLOWERS}.store_{store_tag(root)}"
+
+
+def _followers(spark: SparkSession, root: str) -> dict[str, str]:
+    """The catalog names that were registered for a store, each with the name of its table there."""
+    view = _followers_view(root)
+    return dict(spark.table(view).collect()) if spark.catalog.tableExists(view) else {}
+
+
+def _add_followers(spark: SparkSession, root: str, added: Mapping[str, str]) -> None:
+    with _listing_followers:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_FOLLOWERS}")
+        followers = {**_followers(spark, root), **added}
+        rows = ", ".join(f"({_literal(name)}, {_literal(table)})" for name, table in followers.items())
+        spark.sql(f"CREATE OR REPLACE VIEW {_followers_view(root)} COMMENT {_literal(root)} AS VALUES {rows}")
+
+
+def update_followers(spark: SparkSession, root: str, changed: Mapping[str, list[str]]) -> None:
+    """Point the catalog tables that still follow the store at the new folders of its ``changed`` tables."""
+    for name, table in _followers(spark, root).items():
+        if table in changed and spark.catalog.tableExists(name):
+            roots = json.loads(dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_STORES, "[]"))
+            if root in roots:
+                _point(spark, name, changed[table], roots[: roots.index(root) + 1])
 
 
 @dataclass(frozen=True)
@@ -67,10 +108,22 @@ class Layer:
         entries = self.spark.catalog.listTables(_identifier(self.namespace))
         return {self.qualify(entry.name): entry.tableType for entry in entries if not entry.isTemporary}
 
-    def register(self, table: Table, folders: list[str]) -> None:
-        """Point the catalog table at these files, creating it with its schema and comments if need be."""
-        if repoint(self.spark, self.qualify(table), folders):
-            return
+    def register(self, tables: Mapping[Table, tuple[list[str], list[str]]]) -> None:
+        """Point each catalog table at its folders, and let it follow the stores with the given roots from now on.
+
+        A table that the catalog lacks is created with its schema and comments.
+        """
+        for table, (folders, roots) in tables.items():
+            name = self.qualify(table)
+            if not self.spark.catalog.tableExists(name):
+                self._create_table(table, folders)
+            elif self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} exists and is not an external table.")
+            _point(self.spark, name, folders, roots)
+        for root in {root for _, roots in tables.values() for root in roots}:
+            _add_followers(self.spark, root, {self.qualify(table): table.name for table in tables})
+
+    def _create_table(self, table: Table, folders: list[str]) -> None:
         columns = ", ".join(
             f"{_identifier(field.name)} {field.type.simpleString()}"
             + (f" COMMENT {_literal(field.comment)}" if field.comment else "")
@@ -105,3 +158,11 @@ def reset_layers(spark: SparkSession, layers: Iterable[Layer]) -> None:
         raise ValueError(f"A reset would delete the data of {', '.join(managed)}.")
     for name, kind in contents.items():
         spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+
+
+def require_query(spark: SparkSession, statement: str) -> None:
+    """Raise unless the statement only reads. ``spark.sql`` would carry out any other at once."""
+    try:
+        spark._jsparkSession.sessionState().sqlParser().parseQuery(statement)
+    except ParseException as error:
+        raise ValueError(f"Expected one SELECT statement. {error}") from None

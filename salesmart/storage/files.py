@@ -32,12 +32,6 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes of all files under the path."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -61,6 +55,13 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder an unused name on the same file system."""
+    system, location = _locate(spark, path)
+    if exists(spark, target) or not system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {path} to {target}.")
+
+
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     """A digest of the names, sizes and modification times of all files under the paths. No content is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(sorted(paths))

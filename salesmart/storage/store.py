@@ -4,8 +4,9 @@ Spark's own overwrite deletes a table before it writes the new one, and knows no
 load would leave half a star. Here every write goes to a new sub-folder, and one small JSON manifest then names the
 sub-folders that make up each table. Until the manifest exists, readers see the earlier state. Nothing is deleted.
 
-A table that no manifest names is read from ``<name>.parquet``, so a plain folder of Parquet files is a store too, and
-the output of any job can be the input of the next. A store takes one writer at a time.
+The folders are plain Parquet: ``spark.read.parquet(*store.folders(table))`` gives a table's current rows. A table that
+no manifest names is read from ``<name>.parquet``, so a plain folder of Parquet files is a store too, and the output of
+any job can be the input of the next. A store takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,8 +14,11 @@ from __future__ import annotations
 import copy
 import json
 import logging
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import posixpath
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from os import PathLike
 from uuid import uuid4
 
@@ -22,14 +26,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesmart.model import Table
+from salesmart.model import Partitioning, Table
+from salesmart.operators.relational import no_rows
 from salesmart.storage import files
-from salesmart.storage.catalog import Layer, repoint
+from salesmart.storage.catalog import update_followers
 from salesmart.storage.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
 _SIDE = "split_side"
+_EXPORTS = "_exports"
+
+
+@dataclass(frozen=True)
+class Partitions:
+    """Some of the partitions of a table."""
+
+    by: Partitioning
+    values: frozenset[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, by: Partitioning) -> Partitions:
+        """Those that the rows belong to."""
+        return cls(by, frozenset(value for (value,) in rows.selectExpr(by.sql).distinct().collect()))
+
+    def overlap(self, folder: str) -> bool:
+        """Whether the folder may hold rows of them. One that was not written by this partitioning always may."""
+        name, _, value = posixpath.basename(folder).partition("=")
+        return bool(self.values) and (name != self.by.name or int(value) in self.values)
 
 
 class Snapshot:
@@ -54,27 +78,13 @@ class Snapshot:
         paths = entry["folders"] if entry else [f"./{table}.parquet"]
         return [self.root + path[1:] if path.startswith("./") else path for path in paths]
 
-    def has_retired_rows(self, table: Table | str) -> bool:
-        """Whether the table's files still hold rows that :meth:`Transaction.retire` took out."""
-        return bool(self.manifest["tables"].get(_retired(table)))
-
-    def fragmented_tables(self, folders: int) -> list[str]:
-        """The tables that are spread over more than this many folders."""
-        key_lists = set(map(_retired, self.names()))
-        return [name for name in self.names() if name not in key_lists and len(self.folders(name)) > folders]
-
-    def read(self, table: Table | str, pick: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(self, table: Table | str, within: Partitions | None = None) -> DataFrame:
         """The table's rows, with its declared schema or else the schema it was written with.
 
-        ``pick`` narrows the rows down before retired ones are taken out, so that only those picked have to be checked.
+        With ``within``, only the folders that overlap those partitions are opened.
         """
         schema = table.schema if isinstance(table, Table) else self._written_schema(table)
-        if not self.has_retired_rows(table):
-            return pick(self.spark.read.schema(schema).parquet(*self.folders(table)))
-        retired = self.read(_retired(table))
-        with_keys = StructType([*schema, *(key for key in retired.schema if key.name not in schema.names)])
-        rows = pick(self.spark.read.schema(with_keys).parquet(*self.folders(table)))
-        return rows.join(retired, retired.columns, "left_anti").select(schema.names)
+        return self._open([path for path in self.folders(table) if not within or within.overlap(path)], schema)
 
     def read_all(self, *tables: Table | str) -> list[DataFrame]:
         """Several tables, in the order given."""
@@ -88,6 +98,9 @@ class Snapshot:
         """What a finished transaction recorded under this name."""
         return self.manifest["notes"].get(name)
 
+    def _open(self, folders: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
+
     def _written_schema(self, table: str) -> StructType:
         if table not in self.manifest["tables"]:
             raise LookupError(f"No job has written a table named {table} to {self.root}.")
@@ -95,7 +108,10 @@ class Snapshot:
 
 
 class Transaction(Snapshot):
-    """Changes that become visible together. Reads see the transaction's own writes."""
+    """Changes that become visible together. Reads see the transaction's own writes.
+
+    A table that declares a partitioning is written with one folder for each partition.
+    """
 
     def new_folder(self, name: Table | str, schema: StructType | None = None) -> str:
         """An unused path that replaces whatever the store holds under this name. The caller writes to it."""
@@ -103,91 +119,90 @@ class Transaction(Snapshot):
         self._point(name, [folder], schema)
         return folder
 
+    @contextmanager
+    def fixed_folder(self, name: str) -> Iterator[str]:
+        """A path to write files to that readers without the manifest need. They then move to ``<root>/<name>``.
+
+        What lay there before is kept among the :meth:`Store.superseded_folders`.
+        """
+        draft, address = self._unused_path(_EXPORTS), f"{self.root}/{name}"
+        yield draft
+        if files.exists(self.spark, address):
+            files.move(self.spark, address, self._unused_path(_EXPORTS))
+        files.move(self.spark, draft, address)
+        self._point(name, [address], None)
+
     def replace(self, table: Table | str, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table and return them as written."""
-        return self._write(rows, self.new_folder(table, rows.schema))
+        return self._write(table, rows, _partitioning(table), beside=[])
 
     def append(self, table: Table | str, rows: DataFrame) -> DataFrame:
         """Add the rows, leaving the table's files as they are, and return the added rows as written."""
-        if not self.has(table):
-            return self.replace(table, rows)
-        folder = self._unused_path(table)
-        self.manifest["tables"][str(table)] = self._entry([*self.folders(table), folder], rows.schema)
-        return self._write(rows, folder)
+        return self._write(table, rows, _partitioning(table), beside=self._existing(table))
 
     def accumulate(self, table: str, rows: DataFrame) -> None:
         """Add those of the rows that the table does not hold already."""
         self.append(table, rows.subtract(self.read(table)) if self.has(table) else rows)
 
+    def replace_within(self, table: Table | str, partitions: Partitions, rows: DataFrame) -> DataFrame:
+        """Put the rows in place of those that :meth:`read` gives for the partitions, and return them as written."""
+        others = [path for path in self._existing(table) if not partitions.overlap(path)]
+        return self._write(table, rows, partitions.by, beside=others)
+
     def split(
-        self, rows: DataFrame, keep: Column, kept: Table | str, others: str, labels: Sequence[str]
+        self, rows: DataFrame, keep: Column, kept: Table | str, others: str, labels: Sequence[str], gather: bool = False
     ) -> tuple[DataFrame, DataFrame]:
         """Replace two tables in one pass: ``kept`` by the rows that satisfy ``keep``, ``others`` by the rest.
 
-        The ``labels`` columns say why a row was set aside, and are not part of the kept table.
-        """
-        folder = self._unused_path(kept)
-        rows.withColumn(_SIDE, F.when(keep, "kept").otherwise("others")).write.partitionBy(_SIDE).parquet(folder)
-        for table, side, schema in (kept, "kept", rows.drop(*labels).schema), (others, "others", rows.schema):
-            path = f"{folder}/{_SIDE}={side}"
-            files.create_folder(self.spark, path)
-            self._point(table, [path], schema)
-        return self.read(kept), self.read(others)
-
-    def retire(self, table: Table | str, keys: DataFrame) -> None:
-        """Take out the rows with these keys without rewriting the table. A retired key must not be used again."""
-        self.append(_retired(table), keys)
-
-    def compact(self, table: Table | str) -> None:
-        """Rewrite the table as one folder without its retired rows."""
-        self.replace(table, self.read(str(table)))
-
-    def merge_small_folders(self, table: str) -> None:
-        """Rewrite the table's latest folders as one. Older ones that each outweigh all that follow stay as they are.
-
-        So a row is rewritten about once each time the table doubles, however often small batches are appended.
+        The ``labels`` columns say why a row was set aside, and are not part of the kept table. With ``gather``,
+        ``others`` also keeps the rows of earlier runs. Returns both sides of this run.
         """
-        folders = self.folders(table)
-        sizes = [files.size(self.spark, folder) for folder in folders]
-        settled = 0
-        while settled < len(folders) - 2 and sizes[settled] > sum(sizes[settled + 1 :]):
-            settled += 1
-        if not settled:
-            self.compact(table)
-            return
-        schema, merged = self._written_schema(table), self._unused_path(table)
-        self._write(self.spark.read.schema(schema).parquet(*folders[settled:]), merged)
-        self.manifest["tables"][table] = self._entry([*folders[:settled], merged], schema)
-        if self.has_retired_rows(table):
-            self.merge_small_folders(_retired(table))
+        folder, by = self._unused_path(kept), _partitioning(kept)
+        sided = rows.withColumn(_SIDE, F.when(keep, "kept").otherwise("others"))
+        _write_files(sided, folder, by and Partitioning(by.name, f"if({_SIDE} = 'kept', {by.sql}, 0)"), _SIDE)
+        kept_folders, other_folders = (self._written(f"{folder}/{_SIDE}={side}", by) for side in ("kept", "others"))
+        self._point(kept, kept_folders, rows.drop(*labels).schema)
+        set_aside = self._open(other_folders, rows.schema)
+        if gather and self.has(others):
+            self.accumulate(others, set_aside)
+        else:
+            self._point(others, other_folders, rows.schema)
+        return self.read(kept), set_aside
 
     def adopt(self, source: Snapshot, tables: Iterable[Table]) -> None:
         """Start those of the tables that are not here yet from the source's files, which are not copied."""
         for table in tables:
             if not self.has(table) and source.has(table):
                 self._point(table, source.folders(table), table.schema)
-                if source.has_retired_rows(table):
-                    self.manifest["tables"][_retired(table)] = source.manifest["tables"][_retired(table)]
 
     def record(self, name: str, value: str) -> None:
         """Leave a :meth:`Snapshot.note`, such as which input a step has consumed."""
         self.manifest["notes"][name] = value
 
+    def _existing(self, table: Table | str) -> list[str]:
+        return self.folders(table) if self.has(table) else []
+
     def _unused_path(self, name: Table | str) -> str:
         return f"{self.root}/{name}/v{self.manifest['version']:08d}-{uuid4().hex[:8]}"
 
-    def _entry(self, folders: list[str], schema: StructType | None) -> dict:
+    def _point(self, name: Table | str, folders: list[str], schema: StructType | None) -> None:
         """The store's own folders are recorded relative to it, so that it can be moved or copied."""
         paths = [f".{path[len(self.root) :]}" if path.startswith(f"{self.root}/") else path for path in folders]
-        return {"folders": paths, "schema": schema and schema.jsonValue()}
+        self.manifest["tables"][str(name)] = {"folders": paths, "schema": schema and schema.jsonValue()}
 
-    def _point(self, name: Table | str, folders: list[str], schema: StructType | None) -> None:
-        self.manifest["tables"][str(name)] = self._entry(folders, schema)
-        self.manifest["tables"].pop(_retired(name), None)
+    def _written(self, folder: str, by: Partitioning | None) -> list[str]:
+        """The folders of the partitions under a folder, or else that folder."""
+        files.create_folder(self.spark, folder)
+        return (by and files.matching(self.spark, f"{folder}/{by.name}=*")) or [folder]
 
-    def _write(self, rows: DataFrame, folder: str) -> DataFrame:
-        rows.write.parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+    def _write(self, table: Table | str, rows: DataFrame, by: Partitioning | None, beside: list[str]) -> DataFrame:
+        folder = self._unused_path(table)
+        _write_files(rows, folder, by)
+        written = self._written(folder, by)
+        if by and beside and written == [folder]:
+            written = []
+        self._point(table, [*beside, *written], rows.schema)
+        return self._open(written, rows.schema)
 
 
 class Store(Snapshot):
@@ -195,49 +210,53 @@ class Store(Snapshot):
 
     def __init__(self, spark: SparkSession, root: str | PathLike | None = None):
         root = scratch_folder(spark) if root is None else files.absolute(spark, str(root))
-        manifests = files.matching(spark, f"{root}/_manifests/*.json")
-        if manifests:
-            super().__init__(spark, root, json.loads(files.read_text(spark, manifests[-1])))
-        else:
-            super().__init__(spark, root, {"version": 0, "tables": {}, "notes": {}, "catalog": {}})
+        super().__init__(spark, root, {"version": 0, "tables": {}, "notes": {}})
+        if version := self._latest_version():
+            self.manifest = json.loads(files.read_text(spark, self._manifest_path(version)))
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Publish the block's changes when it ends, or none of them if it raises.
+        """Publish the block's changes when it ends, or none of them if it raises. Catalog tables then follow.
 
         Raises ``FileExistsError`` if another writer has published since this store was opened.
         """
         version = self.manifest["version"] + 1
         changes = Transaction(self.spark, self.root, {**copy.deepcopy(self.manifest), "version": version})
         yield changes
-        files.create_text(self.spark, f"{self.root}/_manifests/{version:08d}.json", json.dumps(changes.manifest))
+        files.create_text(self.spark, self._manifest_path(version), json.dumps(changes.manifest))
         earlier, self.manifest = self.frozen(), changes.manifest
-        changed = [name for name in self.names() if self.folders(name) != earlier.folders(name)]
-        if changed:
+        if changed := [name for name in self.names() if self.folders(name) != earlier.folders(name)]:
             log.info("Published %s as version %d of %s.", ", ".join(changed), version, self.root)
-        for catalog_name, table in self.manifest["catalog"].items():
-            if self.has_retired_rows(table):
-                log.warning("%s shows an earlier state until it is published again.", catalog_name)
-            elif table in changed:
-                repoint(self.spark, catalog_name, self.folders(table))
-
-    def register(self, tables: Iterable[Table], layer: Layer) -> None:
-        """Make the tables known to the catalog, which from now on follows every transaction that changes them.
-
-        The catalog sees whole files. While a table has retired rows, it keeps showing the last state without any.
-        """
-        with self.transaction() as changes:
-            for table in tables:
-                if changes.has_retired_rows(table):
-                    changes.compact(table)
-                layer.register(table, changes.folders(table))
-                changes.manifest["catalog"][layer.qualify(table)] = table.name
+            update_followers(self.spark, self.root, {name: self.folders(name) for name in changed})
 
     def superseded_folders(self) -> list[str]:
         """Sub-folders left by earlier or stopped runs, for housekeeping to remove once nothing reads them."""
-        current = {path.split(f"/{_SIDE}=")[0] for name in self.names() for path in self.folders(name)}
-        return [path for path in files.matching(self.spark, f"{self.root}/*/v????????-????????") if path not in current]
+        current = (path for entry in self.manifest["tables"].values() for path in entry["folders"])
+        in_use = {tuple(path.split("/")[1:3]) for path in current}
+        written = files.matching(self.spark, f"{self.root}/*/v????????-????????")
+        return [path for path in written if tuple(path.split("/")[-2:]) not in in_use]
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/_manifests/{version:08d}.json"
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last one however many a stream has left."""
+
+        def is_unused(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(version))
+
+        unused = 1
+        while not is_unused(unused):
+            unused *= 2
+        return bisect_left(range(unused), True, lo=unused // 2 + 1, key=is_unused) - 1
+
+
+def _partitioning(table: Table | str) -> Partitioning | None:
+    return table.partitioned_by if isinstance(table, Table) else None
 
 
-def _retired(table: Table | str) -> str:
-    return f"{table}_retired"
+def _write_files(rows: DataFrame, folder: str, by: Partitioning | None, *sides: str) -> None:
+    """Rebalancing gives each partition few files, and still spreads a large one over many tasks."""
+    if by:
+        rows = rows.withColumn(by.name, F.expr(by.sql)).hint("rebalance", by.name)
+    rows.write.partitionBy(*sides, *([by.name] if by else [])).parquet(folder)

@@ -3,102 +3,64 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from salesmart.model import ORDER_FEED, SALES_FACT, STG_ORDERS
+from salesmart.model import CALENDAR_DIM, DIMENSIONS, ORDER_FEED, SALES_FACT, STG_ORDERS
 from salesmart.session import together
-from salesmart.storage.scratch import materialize
 from salesmart.storage.store import Transaction
+from salesmart.streaming.tables import Revision, blocks_of, upsert
 from salesmart.warehouse.cleaning import REJECTIONS, rejection
 from salesmart.warehouse.loading import extend_dimensions
 from salesmart.warehouse.staging import MESSAGE_ORDER, current_lines, quarantine_of, refused_messages
 from salesmart.warehouse.star import resolve_keys
 
+# Each batch appends a folder to every dimension. One that has more than this many is written anew.
+MAX_DIMENSION_FOLDERS = 256
 
-@dataclass(frozen=True)
-class Revision:
-    """What a micro-batch did to the current lines: the versions it ``added`` and the ones they ``replaced``."""
 
-    added: DataFrame
-    replaced: DataFrame | None
-
-    def signed(self) -> DataFrame:
-        """Both kinds together, with a ``sign`` of 1 for added versions and -1 for replaced ones."""
-        added = self.added.withColumn("sign", F.lit(1))
-        return added if self.replaced is None else added.unionByName(self.replaced.withColumn("sign", F.lit(-1)))
-
-
-def _stored_for(batch: DataFrame, key: str, table: str, changes: Transaction) -> DataFrame:
-    """The stored rows with the batch's keys. Files outside the batch's range of keys are skipped, not scanned."""
-    in_range = F.col(key).between(*batch.agg(F.min(key), F.max(key)).first())
-    return changes.read(table, pick=lambda rows: rows.where(in_range).join(batch, key, "left_semi"))
-
-
-def append_unseen(rows: DataFrame, key: str, table: str, changes: Transaction) -> DataFrame:
-    """Append those of the rows whose key the table does not hold yet, and return them."""
-    if not changes.has(table):
-        return changes.replace(table, rows)
-    rows = materialize(rows)
-    seen = _stored_for(rows, key, table, changes)
-    return changes.append(table, rows.join(seen, key, "left_anti").select(rows.columns))
-
-
-def upsert_lines(
-    batch: DataFrame, columns: Sequence[str], table: str, changes: Transaction, recall_values: bool = True
-) -> Revision:
+def upsert_lines(batch: DataFrame, columns: Sequence[str], table: str, changes: Transaction) -> Revision:
     """Bring a table with these columns of each line's latest well-formed message up to date.
 
-    A message that is no later than the stored one changes nothing. Newer versions are appended and the versions they
-    replace are retired, so what is written follows the size of the batch and not of the table. Without
-    ``recall_values``, replaced versions are only named, and just three columns of the table have to be read.
+    A message that is no later than the stored one changes nothing.
     """
-    arrived = current_lines(batch, columns)
-    if not changes.has(table):
-        return Revision(changes.replace(table, arrived), None)
-    arrived = materialize(arrived)
-    recalled = columns if recall_values else ["row_id"]
-    stored = materialize(_stored_for(arrived, "row_id", table, changes).select(*recalled, *MESSAGE_ORDER))
-    version = F.struct(*MESSAGE_ORDER)
-    compared = arrived.join(stored.select("row_id", version.alias("stored")), "row_id", "left")
-    added = changes.append(table, compared.where(F.isnull("stored") | (version > F.col("stored"))).drop("stored"))
-    replaced = stored.join(added, "row_id", "left_semi")
-    changes.retire(table, replaced.select("feed_id"))
-    return Revision(added, replaced)
+    return upsert(current_lines(batch, columns), "row_id", table, changes, MESSAGE_ORDER)
 
 
 def _stage(batch: DataFrame, changes: Transaction) -> Revision:
-    return upsert_lines(batch, STG_ORDERS.columns, STG_ORDERS.name, changes, recall_values=False)
+    return upsert_lines(batch, STG_ORDERS.columns, STG_ORDERS.name, changes)
 
 
 def _quarantine(batch: DataFrame, changes: Transaction, rejections: Mapping[str, str] | None = None) -> None:
-    append_unseen(refused_messages(batch, rejections), "feed_id", quarantine_of(ORDER_FEED), changes)
+    upsert(refused_messages(batch, rejections), "feed_id", quarantine_of(ORDER_FEED), changes)
 
 
 def update_staging(batch: DataFrame, changes: Transaction) -> None:
     """Upsert the batch's well-formed messages into the staging table and quarantine the others."""
-    together(
-        changes.spark,
-        lambda: _stage(batch, changes),
-        lambda: _quarantine(batch, changes),
-    )
+    together(changes.spark, lambda: _stage(batch, changes), lambda: _quarantine(batch, changes))
+
+
+def _update_facts(lines: DataFrame, changes: Transaction) -> None:
+    table = SALES_FACT.name
+    valid = lines.where(rejection().isNull())
+    facts = resolve_keys(valid, extend_dimensions(valid, changes)).withColumnRenamed("feed_id", "sales_id")
+    facts, blocks = facts.select(*SALES_FACT.columns, "row_id"), blocks_of(lines, "row_id", table, changes)
+    if blocks.values:
+        facts = facts.unionByName(changes.read(table, blocks).join(lines.select("row_id"), "row_id", "left_anti"))
+    changes.replace_within(table, blocks, facts)
+    for dimension in (*DIMENSIONS, CALENDAR_DIM):
+        if len(changes.folders(dimension)) > MAX_DIMENSION_FOLDERS:
+            changes.replace(dimension, changes.read(dimension))
 
 
 def update_star(batch: DataFrame, changes: Transaction) -> None:
     """Stage the batch, add the dimension members that it brings, and make the facts follow the staged lines.
 
-    A fact's ``sales_id`` is the ``feed_id`` of the message it came from. A correction retires the line's earlier
+    A fact's ``sales_id`` is the ``feed_id`` of the message it came from. A correction takes out the line's earlier
     fact, and adds a new one only if the corrected line is valid.
     """
-
-    def load() -> None:
-        revision = _stage(batch, changes)
-        valid = revision.added.where(rejection().isNull())
-        facts = resolve_keys(valid, extend_dimensions(valid, changes)).withColumnRenamed("feed_id", "sales_id")
-        changes.append(SALES_FACT, facts.select(*SALES_FACT.columns, "row_id"))
-        if revision.replaced is not None:
-            changes.retire(SALES_FACT, revision.replaced.selectExpr("feed_id AS sales_id"))
-
-    together(changes.spark, load, lambda: _quarantine(batch, changes, REJECTIONS))
+    together(
+        changes.spark,
+        lambda: _update_facts(_stage(batch, changes).added, changes),
+        lambda: _quarantine(batch, changes, REJECTIONS),
+    )

@@ -12,17 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.fields import MISSING, UNFIT, fault, is_ill_formed, typed_columns
-from salesmart.functions.money import money_totals, or_zero, sales_total
-from salesmart.model import STG_ORDERS
-from salesmart.operators.joins import lookup
+from salesmart.functions.money import money_totals, sales_total
+from salesmart.model import STG_ORDERS, Partitioning
+from salesmart.operators.relational import union_all
+from salesmart.session import together
 from salesmart.storage.scratch import materialize
 from salesmart.storage.store import Transaction
-from salesmart.streaming.lines import append_unseen, upsert_lines
+from salesmart.streaming.lines import upsert_lines
+from salesmart.streaming.tables import touched, upsert
 
 SHIPPING_REPORT = "shipping_report"
 DAILY_SALES = "daily_sales"
 FEED_QUALITY = "feed_quality"
 
+_BY_MONTH = Partitioning("month", "year(order_date) * 100 + month(order_date)")
+
 
 def _signed(amount: str) -> Column:
     return F.when(F.col("sign") > 0, F.col(amount)).otherwise(-F.col(amount))
@@ -50,25 +54,26 @@ def update_shipping_report(batch: DataFrame, changes: Transaction) -> None:
 def update_daily_sales(batch: DataFrame, changes: Transaction) -> None:
     """Lines, distinct orders, sales and profit per order day and region.
 
-    An order starts to count in a group with its first line there and stops with its last, so only the stored lines
-    of the orders that the batch touches need counting.
+    An order starts to count in a group with its first line there and stops with its last. So its number of lines there
+    is stored too, by order month, and a batch reads only the months that it touches.
     """
-    group, order = ["order_date", "region"], ["order_date", "region", "order_id"]
-    lines = f"{DAILY_SALES}_lines"
-    earlier = changes.frozen()
-    revision = upsert_lines(batch, ["row_id", *order, "sales", "profit"], lines, changes)
-    touched = revision.signed().groupBy(*order)
-    touched = touched.agg(F.sum("sign").alias("line_count"), *money_totals(_signed("sales"), _signed("profit")))
-
-    had = F.lit(0)
-    if earlier.has(lines):
-        touched = materialize(touched)
-        their_lines = earlier.read(lines, lambda rows: lookup(rows, touched, order, "left_semi", spread_by="row_id"))
-        touched = touched.join(their_lines.groupBy(*order).count(), order, "left")
-        had = or_zero("count")
-    order_count = (had + F.col("line_count") > 0).cast("int") - (had > 0).cast("int")
-    deltas = touched.select(*group, "line_count", order_count.alias("order_count"), "total_sales", "total_profit")
-    changes.replace(DAILY_SALES, _merged(DAILY_SALES, deltas, group, changes).where("line_count > 0"))
+    group, order, table = ["order_date", "region"], ["order_date", "region", "order_id"], f"{DAILY_SALES}_orders"
+    revision = upsert_lines(batch, ["row_id", *order, "sales", "profit"], f"{DAILY_SALES}_lines", changes)
+    sums = F.sum("sign").alias("line_count"), *money_totals(_signed("sales"), _signed("profit"))
+    moved = materialize(revision.signed().groupBy(*order).agg(*sums))
+    months = touched(moved, _BY_MONTH, table, changes)
+    counts = moved.select(*order, F.col("line_count").alias("lines"))
+    stored = changes.read(table, months) if months.values else counts.limit(0)
+
+    before = moved.join(stored.join(moved, order, "left_semi"), order, "left").fillna({"lines": 0})
+    after = before.select(*order, (F.col("lines") + F.col("line_count")).alias("lines")).where("lines > 0")
+    order_count = F.expr("int(lines + line_count > 0) - int(lines > 0) AS order_count")
+    deltas = before.select(*group, "line_count", order_count, "total_sales", "total_profit")
+    together(
+        changes.spark,
+        lambda: changes.replace_within(table, months, union_all([after, stored.join(moved, order, "left_anti")])),
+        lambda: changes.replace(DAILY_SALES, _merged(DAILY_SALES, deltas, group, changes).where("line_count > 0")),
+    )
 
 
 def update_feed_quality(batch: DataFrame, changes: Transaction) -> None:
@@ -76,7 +81,7 @@ def update_feed_quality(batch: DataFrame, changes: Transaction) -> None:
     problem = F.when(is_ill_formed(STG_ORDERS), fault(STG_ORDERS)).alias("fault")
     judged = batch.select("feed_id", F.to_date("sent_at").alias("sent_date"), problem, *typed_columns(STG_ORDERS))
     messages = judged.selectExpr("feed_id", "sent_date", "fault", "profit < 0 AS is_loss", "discount").distinct()
-    deltas = append_unseen(messages, "feed_id", f"{FEED_QUALITY}_messages", changes).selectExpr(
+    deltas = upsert(messages, "feed_id", f"{FEED_QUALITY}_messages", changes).added.selectExpr(
         "sent_date",
         "1 AS messages",
         f"int(fault <=> '{MISSING}') AS missing_messages",

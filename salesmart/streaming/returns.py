@@ -1,47 +1,32 @@
 """Match a stream of order lines with a stream of return flags, whichever arrives first.
 
-Spark's stream-stream join would need a time bound between the two, or else keep every line in executor state and
-every line of one order in one task. Here both sides wait in Parquet tables for as long as it takes.
+Both sides wait in the state of Spark's stream-stream join for as long as it takes, so a micro-batch only looks up its
+own keys. No watermark can free that state, so give a large stream the RocksDB state store, which keeps it on disk.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from salesmart.operators.joins import lookup
-from salesmart.operators.relational import union_all
-from salesmart.session import together
 from salesmart.storage.store import Transaction
-from salesmart.streaming.lines import append_unseen
+from salesmart.streaming.tables import upsert
 
 RETURNED_LINES = "returned_lines"
-_SEEN_LINES = f"{RETURNED_LINES}_seen"
-_RETURNED_ORDERS = f"{RETURNED_LINES}_orders"
-_LINE = ["row_id", "order_id", "region", "sales", "profit"]
-
 
-def lines_and_flags(lines: DataFrame, flags: DataFrame) -> DataFrame:
-    """Both streams as one, so that a micro-batch takes whatever has arrived of each. Only flags have ``returned``."""
-    return union_all([lines.select(_LINE), flags.where("returned")])
+# The lines of one order are dealt over so many state keys. A stream must keep the number that it was started with.
+_SALTS = 16
+_LINE = ["row_id", "order_id", "region", "sales", "profit"]
 
 
-def _of_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    return lookup(lines, orders, "order_id", "left_semi", spread_by="row_id")
+def matched_lines(lines: DataFrame, flags: DataFrame) -> DataFrame:
+    """The stream of the lines whose order has been flagged as returned."""
+    orders = flags.where("returned").select("order_id").dropDuplicates()
+    copied = orders.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    dealt = lines.select(*_LINE, F.pmod(F.hash("row_id"), F.lit(_SALTS)).alias("salt"))
+    return dealt.join(copied, ["order_id", "salt"]).select(_LINE)
 
 
-def update_returned_lines(batch: DataFrame, changes: Transaction) -> None:
-    """Append the new lines of returned orders, and the earlier lines of newly returned ones."""
-    earlier = changes.frozen()
-    lines = batch.where("returned IS NULL").select(_LINE)
-    orders = batch.where("returned").select("order_id").distinct()
-    new_lines, new_orders = together(
-        changes.spark,
-        lambda: append_unseen(lines, "row_id", _SEEN_LINES, changes),
-        lambda: append_unseen(orders, "order_id", _RETURNED_ORDERS, changes),
-    )
-    matches = [_of_orders(new_lines, new_orders)]
-    if earlier.has(RETURNED_LINES):
-        their_orders = new_lines.select("order_id").distinct()
-        flagged_before = earlier.read(_RETURNED_ORDERS).join(their_orders, "order_id", "left_semi")
-        matches += [_of_orders(new_lines, flagged_before), _of_orders(earlier.read(_SEEN_LINES), new_orders)]
-    changes.append(RETURNED_LINES, union_all(matches).select(_LINE).distinct())
+def update_returned_lines(matches: DataFrame, changes: Transaction) -> None:
+    """Store a micro-batch of matches. A line that was delivered twice is stored once."""
+    upsert(matches.dropDuplicates(["row_id"]), "row_id", RETURNED_LINES, changes)

@@ -1,7 +1,7 @@
 """Run a stream whose micro-batches update the tables of a store.
 
-Messages may be months late, so no watermark could ever drop state. State is therefore kept in Parquet tables, not in
-executor memory, and each micro-batch is an ordinary adaptive batch job that appends only what has changed. Batch
+Messages may be months late, so no watermark could ever drop state. The feed's state is therefore kept in partitioned
+Parquet tables, and each micro-batch is an ordinary adaptive batch job over the partitions that it touches. Batch
 functions treat a repeated row as a redelivery, so a batch that is replayed after a stop changes nothing.
 """
 
@@ -18,18 +18,13 @@ from salesmart.storage.store import Store, Transaction
 
 BatchFunction = Callable[[DataFrame, Transaction], None]
 
-# Once micro-batches have spread a table over more than this many folders, the small ones are merged.
-COMPACT_AFTER = 64
-
 _STREAMED = "streamed"
 
 
-def apply_batch(batch: DataFrame, update: BatchFunction, store: Store, compact_after: int = COMPACT_AFTER) -> None:
+def apply_batch(batch: DataFrame, update: BatchFunction, store: Store) -> None:
     """Publish all that one micro-batch changes in one transaction."""
     with scratch_scope(), store.transaction() as changes:
         update(batch, changes)
-        for table in changes.fragmented_tables(compact_after):
-            changes.merge_small_folders(table)
 
 
 def start(stream: DataFrame, update: BatchFunction, store: Store, name: str, interval: str | None) -> StreamingQuery:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -10,8 +11,10 @@ from pyspark.sql.types import DecimalType
 
 from salesmart.functions.money import FIGURE, exact_mean, money_totals, or_zero, profit_total, sales_total
 from salesmart.model import CUSTOMER_DIM, DIMENSIONS, GEO_DIM, PRODUCT_DIM, SALES_FACT, SHIPPING_DIM, STG_ORDERS, Table
+from salesmart.operators.constraints import key_usage
 from salesmart.operators.relational import figures, union_all
-from salesmart.session import for_each
+from salesmart.session import for_each, together
+from salesmart.storage.scratch import materialize, scratch_scope
 from salesmart.storage.store import Transaction
 from salesmart.warehouse import reports
 from salesmart.warehouse.integrity import lost_keys
@@ -59,11 +62,15 @@ def dimension_duplicates(dimensions: Mapping[Table, DataFrame]) -> DataFrame:
 
 def orphan_counts(star: Star) -> DataFrame:
     """Per dimension, the number of facts whose key is null or unknown."""
+    return _orphans_of(lost_keys(star))
+
+
+def _orphans_of(lost: DataFrame) -> DataFrame:
     counts = {
         table.name: F.expr(f"coalesce(sum(uses) FILTER (WHERE column_name = '{table.primary_key}'), 0)")
         for table in DIMENSIONS
     }
-    return figures(lost_keys(star), counts, "dimension", "orphaned_records")
+    return figures(lost, counts, "dimension", "orphaned_records")
 
 
 def control_totals(lines: DataFrame, table: Table, *more: Column) -> DataFrame:
@@ -123,12 +130,15 @@ def negative_profit_count(facts: DataFrame) -> DataFrame:
     return facts.where(F.col("profit") < 0).agg(F.count("*").alias("negative_profit_count"))
 
 
+def _discount_figures() -> list[Column]:
+    mean = exact_mean(F.sum(F.col("discount").cast("decimal(20,2)")), F.count("discount"), DecimalType(18, 16))
+    extremes = F.min("discount").alias("min_discount"), F.max("discount").alias("max_discount")
+    return [*extremes, mean.alias("avg_discount")]
+
+
 def discount_range(facts: DataFrame) -> DataFrame:
     """The lowest, highest and mean discount per line."""
-    mean = exact_mean(F.sum(F.col("discount").cast("decimal(20,2)")), F.count("discount"), DecimalType(18, 16))
-    return facts.agg(
-        F.min("discount").alias("min_discount"), F.max("discount").alias("max_discount"), mean.alias("avg_discount")
-    )
+    return facts.agg(*_discount_figures())
 
 
 def order_date_range(staged: DataFrame) -> DataFrame:
@@ -180,27 +190,65 @@ def summarise(results: Mapping[str, DataFrame]) -> DataFrame:
     return findings.withColumn("clear", F.col("finding") == 0)
 
 
-def run_audit(staged: DataFrame, star: Star, changes: Transaction) -> DataFrame:
-    """Run all checks side by side, store each result as ``audit_<check>``, and store and return the findings."""
-    facts = star.facts
-    counted = {table: staged if table == STG_ORDERS else star[table] for table in COUNTED_TABLES}
-    checks = {
-        "table_row_counts": lambda: table_row_counts(counted),
-        "category_distribution": lambda: category_distribution(star[PRODUCT_DIM]),
-        "dimension_duplicates": lambda: dimension_duplicates(star.dimensions),
-        "orphan_counts": lambda: orphan_counts(star),
-        "staging_totals": lambda: staging_totals(staged),
-        "fact_totals": lambda: fact_totals(facts),
-        "customers_summary_totals": lambda: customers_summary_totals(
-            reports.customers_summary(facts, star[CUSTOMER_DIM], star[GEO_DIM])
-        ),
-        "shipping_report_totals": lambda: shipping_report_totals(
-            reports.sales_by_shipping_mode(facts, star[SHIPPING_DIM])
-        ),
-        "city_report_totals": lambda: city_report_totals(reports.city_profits(facts, star[GEO_DIM])),
-        "negative_profit_count": lambda: negative_profit_count(facts),
-        "discount_range": lambda: discount_range(facts),
-        "order_date_range": lambda: order_date_range(staged),
+def _checks_on_totals(staged: DataFrame, star: Star) -> dict[str, DataFrame]:
+    """The checks that one aggregate over staging and one over the facts answer."""
+    losses = F.count_if(F.col("profit") < 0).alias("negative_profit_count")
+    staging, facts = together(
+        staged.sparkSession,
+        lambda: materialize(staging_totals(staged)),
+        lambda: materialize(control_totals(star.facts, SALES_FACT, losses, *_discount_figures())),
+    )
+    layers = union_all([staging, facts]).selectExpr("source AS table_name", "total_records AS record_count")
+    dimensions = table_row_counts({table: star[table] for table in COUNTED_TABLES if table in DIMENSIONS})
+    return {
+        "table_row_counts": layers.union(dimensions),
+        "staging_totals": staging,
+        "order_date_range": order_date_range(staging.selectExpr("explode(array(min_date, max_date)) AS order_date")),
+        "fact_totals": facts.select(fact_totals(star.facts).columns),
+        "negative_profit_count": facts.select("negative_profit_count"),
+        "discount_range": facts.select(discount_range(star.facts).columns),
     }
-    results = for_each(changes.spark, checks, lambda name: changes.replace(f"audit_{name}", checks[name]()))
-    return changes.replace(FINDINGS, summarise(results))
+
+
+def _checks_on_keys(star: Star) -> dict[str, DataFrame]:
+    """The checks that one aggregate of the facts per foreign key answers."""
+    sales = sales_total(F.when(F.col("column_name") == "ship_id", F.col("sales")))
+    profit = profit_total(F.when(F.col("column_name") == "geo_id", F.col("profit")))
+    usage = materialize(key_usage(star.facts, star.dimension_keys(), sales=sales, profit=profit).where("uses > 0"))
+
+    def per(key: str) -> DataFrame:
+        return usage.where(F.col("column_name") == key).withColumnsRenamed({"key": key, "uses": "lines"})
+
+    return {
+        "orphan_counts": _orphans_of(usage.where("definitions = 0")),
+        "shipping_report_totals": shipping_report_totals(reports.shipping_report(per("ship_id"), star[SHIPPING_DIM])),
+        "city_report_totals": city_report_totals(reports.city_report(per("geo_id"), star[GEO_DIM])),
+    }
+
+
+def _other_checks(star: Star) -> dict[str, DataFrame]:
+    customers = reports.customers_summary(star.facts, star[CUSTOMER_DIM], star[GEO_DIM])
+    return {
+        "customers_summary_totals": customers_summary_totals(customers),
+        "category_distribution": category_distribution(star[PRODUCT_DIM]),
+        "dimension_duplicates": dimension_duplicates(star.dimensions),
+    }
+
+
+@scratch_scope()
+def run_audit(staged: DataFrame, star: Star, changes: Transaction) -> DataFrame:
+    """Run all checks, store each result as ``audit_<check>``, and store and return the findings.
+
+    They share three scans of the facts and one of staging, which run side by side.
+    """
+
+    def store(checks: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        return for_each(changes.spark, checks, lambda name: changes.replace(f"audit_{name}", checks[name]))
+
+    results = together(
+        changes.spark,
+        lambda: store(_checks_on_totals(staged, star)),
+        lambda: store(_checks_on_keys(star)),
+        lambda: store(_other_checks(star)),
+    )
+    return changes.replace(FINDINGS, summarise(ChainMap(*results)))

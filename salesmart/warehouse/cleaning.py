@@ -40,12 +40,15 @@ def rejection(rejections: Mapping[str, str] = REJECTIONS) -> Column:
     return F.coalesce(*reasons, F.lit(None).cast("string"))
 
 
-def judge_lines(lines: DataFrame, rejections: Mapping[str, str] = REJECTIONS) -> DataFrame:
+def judge_lines(
+    lines: DataFrame, rejections: Mapping[str, str] = REJECTIONS, drawn_from: DataFrame | None = None
+) -> DataFrame:
     """Add the ``reason`` to refuse each line, null if there is none, and for a duplicate the line it repeats.
 
     A valid line is a ``duplicate`` if one with a lower ``row_id`` equals it in every other column.
+    ``drawn_from`` is as for :func:`mark_copies`.
     """
-    marked = mark_copies(lines, "row_id").withColumn("reason", rejection(rejections))
+    marked = mark_copies(lines, "row_id", drawn_from=drawn_from).withColumn("reason", rejection(rejections))
     return marked.withColumns(
         {
             "reason": F.coalesce("reason", F.when(F.isnotnull("duplicate_of"), "duplicate")),
@@ -55,10 +58,13 @@ def judge_lines(lines: DataFrame, rejections: Mapping[str, str] = REJECTIONS) ->
 
 
 def clean_lines(
-    lines: DataFrame, changes: Transaction, rejections: Mapping[str, str] = REJECTIONS
+    lines: DataFrame,
+    changes: Transaction,
+    rejections: Mapping[str, str] = REJECTIONS,
+    drawn_from: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Write the kept lines unchanged and the refused ones with their reason, and return both."""
-    judged = judge_lines(lines, rejections)
+    judged = judge_lines(lines, rejections, drawn_from)
     return changes.split(judged, F.isnull("reason"), CLEAN_LINES, REJECTED_LINES, labels=["reason", "duplicate_of"])
 
 

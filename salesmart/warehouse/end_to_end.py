@@ -1,14 +1,19 @@
-"""The whole warehouse in one run: source files to staging, star, views, exports and audit.
-
-Each step publishes its tables together with a fingerprint of the source files. A restarted run skips the steps that
-were finished for the same source, and a changed source makes every step replace its earlier output.
-"""
+"""The whole warehouse in one run: from source files or the order feed to staging, star, views, exports and audit."""
 
 from __future__ import annotations
 
 import logging
 
-from salesmart.model import CUSTOMER_DIM, GEO_DIM, SHIPPING_DIM, STAGING_TABLES, STG_ORDERS
+from salesmart.model import (
+    CUSTOMER_DIM,
+    FOREIGN_KEYS,
+    GEO_DIM,
+    ORDER_FEED,
+    SHIPPING_DIM,
+    STAGING_TABLES,
+    STG_ORDERS,
+    WAREHOUSE_TABLES,
+)
 from salesmart.session import for_each, together
 from salesmart.sources.records import read_records, source_paths
 from salesmart.storage import files
@@ -17,9 +22,10 @@ from salesmart.storage.scratch import scratch_scope
 from salesmart.storage.store import Snapshot, Store, Transaction
 from salesmart.warehouse import reports
 from salesmart.warehouse.audit import run_audit
-from salesmart.warehouse.loading import full_load
+from salesmart.warehouse.loading import full_load, incremental_load
 from salesmart.warehouse.publishing import best_customers_first, export_report, publish_tables, publish_views
-from salesmart.warehouse.staging import stage_records
+from salesmart.warehouse.restatement import restate_orders
+from salesmart.warehouse.staging import merge_feed, stage_records
 from salesmart.warehouse.star import Star
 
 log = logging.getLogger(__name__)
@@ -43,8 +49,18 @@ def _report(changes: Transaction) -> None:
     )
 
 
+def _publish(store: Store, stg: str | None, dw: str | None) -> Layer:
+    warehouse = publish_tables(store, stg, dw)["dw"]
+    publish_views(warehouse)
+    return warehouse
+
+
 def run_warehouse(source: Snapshot, store: Store, stg: str | None = None, dw: str | None = None) -> Layer:
-    """Bring the store up to date with the source, and return the catalog layer that holds the star and its views."""
+    """Rebuild the store from the source files, and return the catalog layer that holds the star and its views.
+
+    Each step publishes its tables together with a fingerprint of the source files. A restarted run skips the steps that
+    were finished for the same source, and a changed source makes every step replace its earlier output.
+    """
     paths = {path for table in STAGING_TABLES for path in source_paths(source, table)}
     fingerprint = files.fingerprint(store.spark, paths)
     steps = {
@@ -59,7 +75,22 @@ def run_warehouse(source: Snapshot, store: Store, stg: str | None = None, dw: st
         with scratch_scope(), store.transaction() as changes:
             step(changes)
             changes.record(name, fingerprint)
+    return _publish(store, stg, dw)
 
-    warehouse = publish_tables(store, stg, dw)["dw"]
-    publish_views(warehouse)
+
+def run_nightly(source: Snapshot, store: Store, stg: str | None = None, dw: str | None = None) -> Layer:
+    """Apply the source's order feed to the store, and return the catalog layer that holds the star and its views.
+
+    The store takes the tables that it lacks from the source. Staging and star change in one transaction, and applying
+    the same feed again changes no row, so a stopped run is simply run again.
+    """
+    with store.transaction() as changes:
+        changes.adopt(source, WAREHOUSE_TABLES)
+        merge_feed(source.read(ORDER_FEED), changes)
+        staged = changes.read(STG_ORDERS)
+        restate_orders(staged, changes, shunned_keys=FOREIGN_KEYS)
+        incremental_load(staged, changes, shunned_keys=FOREIGN_KEYS)
+    warehouse = _publish(store, stg, dw)
+    with scratch_scope(), store.transaction() as changes:
+        _report(changes)
     return warehouse

@@ -1,63 +1,93 @@
 """A stored geography report that takes in new orders without being recomputed.
 
-Whole orders are merged, each once, so even the distinct order counts simply add up. A list of the orders that the
-report covers is stored beside it, which makes merging the same load again harmless.
+Whole orders are merged, each once, so even the distinct order counts simply add up. The report of the facts is stored
+with the orders and the fact folders that it covers. Staged orders are merged into a copy of it, so that they do not
+count twice once they have been loaded.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import exact_mean, money_totals, profit_total
+from salesmart.model import GEO_DIM, SALES_FACT
 from salesmart.operators.joins import lookup
+from salesmart.operators.relational import union_all
 from salesmart.session import together
-from salesmart.storage.scratch import checkpoint
-from salesmart.storage.store import Transaction
+from salesmart.storage import files
+from salesmart.storage.store import Snapshot, Transaction
 from salesmart.warehouse.reports import PLACE_HIERARCHY, with_cities
 
 REPORT = "geography_report"
-COVERED_ORDERS = "geography_report_orders"
+FACT_REPORT = f"{REPORT}_of_facts"
+COVERED_ORDERS = f"{REPORT}_orders"
+UNKNOWN_PLACES = f"{REPORT}_unknown_places"
 
 
-def _per_order(lines: DataFrame) -> DataFrame:
+def _per_order(lines: DataFrame, is_new: bool) -> DataFrame:
     """Each order's contribution to each city that it touches."""
     return lines.groupBy(*PLACE_HIERARCHY, "order_id").agg(
-        F.lit(1).alias("order_count"), F.count("*").alias("line_count"), *money_totals()
+        F.lit(1).alias("order_count"), F.count("*").alias("line_count"), *money_totals(), F.lit(is_new).alias("is_new")
     )
 
 
-def _add_up(contributions: DataFrame) -> DataFrame:
-    """The report over contributions that are flagged ``is_new`` or not."""
-    outcome = F.when(F.bool_and("is_new"), "inserted").when(F.bool_or("is_new"), "updated").otherwise("unchanged")
-    return contributions.groupBy(*PLACE_HIERARCHY).agg(
-        F.sum("order_count").alias("order_count"),
-        *money_totals("total_sales", "total_profit"),
-        exact_mean(profit_total("total_profit"), F.sum("line_count")).alias("avg_profit_per_order"),
-        outcome.alias("outcome"),
-        F.sum("line_count").alias("line_count"),
+def _add_up(*contributions: DataFrame) -> DataFrame:
+    """The report over contributions, which are old unless they are flagged ``is_new``."""
+    is_new = F.col("is_new").eqNullSafe(True)
+    outcome = F.when(F.bool_and(is_new), "inserted").when(F.bool_or(is_new), "updated").otherwise("unchanged")
+    return (
+        union_all(contributions)
+        .groupBy(*PLACE_HIERARCHY)
+        .agg(
+            F.sum("order_count").alias("order_count"),
+            *money_totals("total_sales", "total_profit"),
+            exact_mean(profit_total("total_profit"), F.sum("line_count")).alias("avg_profit_per_order"),
+            outcome.alias("outcome"),
+            F.sum("line_count").alias("line_count"),
+        )
     )
 
 
-def create_report(facts: DataFrame, places: DataFrame, changes: Transaction) -> None:
-    """Store the report over the facts with a known location. Every order of the fact table counts as covered."""
-    report = _add_up(_per_order(with_cities(facts, places)).withColumn("is_new", F.lit(True)))
-    together(
+def _appended_facts(source: Snapshot, changes: Transaction) -> DataFrame | None:
+    """The facts that have come since the report was stored, or None if merging them would not give a fresh report.
+
+    That is so if a covered file has changed, a covered order has gained facts, or an unknown place has become known.
+    """
+    covered = json.loads(changes.note(REPORT) or "null")
+    if not covered or not set(covered["folders"]) <= {*source.folders(SALES_FACT), *source.folders(GEO_DIM)}:
+        return None
+    if files.fingerprint(source.spark, covered["folders"]) != covered["fingerprint"]:
+        return None
+    facts = source.read(SALES_FACT).limit(0)
+    if folders := [path for path in source.folders(SALES_FACT) if path not in covered["folders"]]:
+        facts = source.spark.read.schema(SALES_FACT.schema).parquet(*folders)
+    grown = changes.read(COVERED_ORDERS).join(facts.select("order_id").distinct(), "order_id", "left_semi")
+    found = changes.read(UNKNOWN_PLACES).join(source.read(GEO_DIM), "geo_id", "left_semi")
+    return facts if grown.isEmpty() and found.isEmpty() else None
+
+
+def cover_facts(source: Snapshot, changes: Transaction) -> None:
+    """Bring the stored report of the facts up to date: by merging appended facts if it can, and otherwise anew."""
+    facts, places = _appended_facts(source, changes), source.read(GEO_DIM)
+    if facts is None:
+        facts, stored, keep = source.read(SALES_FACT), [], changes.replace
+    else:
+        stored, keep = [changes.read(FACT_REPORT)], changes.append
+    folders = [*source.folders(SALES_FACT), *source.folders(GEO_DIM)]
+    fingerprint, *_ = together(
         changes.spark,
-        lambda: changes.replace(REPORT, report),
-        lambda: changes.replace(COVERED_ORDERS, facts.select("order_id").distinct()),
+        lambda: files.fingerprint(source.spark, folders),
+        lambda: changes.replace(FACT_REPORT, _add_up(_per_order(with_cities(facts, places), is_new=False), *stored)),
+        lambda: keep(COVERED_ORDERS, facts.select("order_id").distinct()),
+        lambda: keep(UNKNOWN_PLACES, facts.select("geo_id").distinct().join(places, "geo_id", "left_anti")),
     )
+    changes.record(REPORT, json.dumps({"folders": folders, "fingerprint": fingerprint}))
 
 
 def merge_orders(lines: DataFrame, changes: Transaction) -> DataFrame:
-    """Add the orders that the stored report does not cover yet, and return it with each city's ``outcome``."""
+    """Store and return the report of the facts with the orders that they lack merged in."""
     uncovered = lookup(lines, changes.read(COVERED_ORDERS), "order_id", "left_anti", spread_by="row_id")
-    new = checkpoint(_per_order(uncovered))
-    stored = changes.read(REPORT).withColumn("is_new", F.lit(False))
-    merged = _add_up(stored.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True))
-    report, _ = together(
-        changes.spark,
-        lambda: changes.replace(REPORT, merged),
-        lambda: changes.append(COVERED_ORDERS, new.select("order_id").distinct()),
-    )
-    return report
+    return changes.replace(REPORT, _add_up(_per_order(uncovered, is_new=True), changes.read(FACT_REPORT)))

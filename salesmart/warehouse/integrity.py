@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import is_real_day
 from salesmart.functions.fields import is_unfit
-from salesmart.functions.money import money_totals
+from salesmart.functions.money import money_totals, or_zero
 from salesmart.model import DIMENSIONS, FOREIGN_KEYS, SALES_FACT, Table
 from salesmart.operators.constraints import check_foreign_keys, check_primary_key, check_unique, key_usage
 from salesmart.operators.duplicates import mark_copies
@@ -20,6 +20,7 @@ from salesmart.storage.store import Transaction
 from salesmart.warehouse.staging import quarantine_of
 from salesmart.warehouse.star import Star, read_dimensions, with_dimensions
 
+FAULTY_KEYS = "faulty_keys"
 DATE_IDS = ["order_date_id", "ship_date_id"]
 
 
@@ -77,6 +78,34 @@ def column_violations(star: Star) -> DataFrame:
     )
 
 
+def check_keys(tables: Mapping[Table, DataFrame], changes: Transaction) -> DataFrame:
+    """Per table, the faults of its primary key and required columns, and whether it ``passed``.
+
+    Every null or repeated key is stored, as text, with its table and ``occurrences``. Only key columns are shuffled.
+    """
+
+    def faulty(table: Table) -> DataFrame:
+        found = check_primary_key(tables[table], [table.primary_key])
+        return found.selectExpr(f"'{table}' AS table_name", f"string({table.primary_key}) AS key", "occurrences")
+
+    def counted(table: Table) -> DataFrame:
+        incomplete = " OR ".join(f"`{name}` IS NULL" for name in table.required_columns)
+        names = f"'{table}' AS table_name", f"'{table.primary_key}' AS key_column"
+        return tables[table].selectExpr(*names, "count(*) AS row_count", f"count_if({incomplete}) AS incomplete_rows")
+
+    faults = changes.replace(FAULTY_KEYS, union_all(map(faulty, tables))).selectExpr(
+        "table_name",
+        "if(key IS NULL, occurrences, 0) AS null_keys",
+        "if(key IS NULL, 0, 1) AS repeated_keys",
+        "if(key IS NULL, 0, occurrences - 1) AS surplus_rows",
+    )
+    kinds = [*faults.columns[1:], "incomplete_rows"]
+    sums = (or_zero(F.sum(name)).alias(name) for name in ("row_count", *kinds))
+    both = union_all([faults, *map(counted, tables)]).groupBy("table_name")
+    summary = both.agg(F.max("key_column").alias("key_column"), *sums)
+    return summary.withColumn("passed", F.greatest(*kinds) == 0)
+
+
 def assert_sound(star: Star, lines: DataFrame) -> None:
     """Raise unless the star's keys hold and its facts add up to the ``lines`` they were made from."""
     usage = key_usage(star.facts, star.dimension_keys()).where("definitions != 1 OR key IS NULL")
@@ -92,9 +121,11 @@ def assert_sound(star: Star, lines: DataFrame) -> None:
         raise IntegrityError(f"The star breaks its {', '.join(sorted(row.problem for row in found))}.")
 
 
-def assert_same_totals(before: DataFrame, after: DataFrame) -> None:
-    """Raise unless both tables have the same number of rows, sales and profit."""
-    totals = union_all(rows.agg(F.count("*").alias("lines"), *money_totals()) for rows in (before, after)).collect()
+def assert_same_totals(before: DataFrame, after: DataFrame, lines_per_row: Column | None = None) -> None:
+    """Raise unless both tables have the same lines, sales and profit. A row of ``after`` may sum up several lines."""
+    lines_after = F.count("*") if lines_per_row is None else or_zero(F.sum(lines_per_row))
+    counted = (before, F.count("*")), (after, lines_after)
+    totals = union_all(rows.agg(lines.alias("lines"), *money_totals()) for rows, lines in counted).collect()
     if totals[0] != totals[1]:
         raise IntegrityError(f"Totals changed from {totals[0]} to {totals[1]}.")
 
@@ -103,21 +134,23 @@ def assert_same_totals(before: DataFrame, after: DataFrame) -> None:
 def enforce_constraints(star: Star, changes: Transaction) -> DataFrame:
     """Write the rows that a database would accept if they were inserted in key order, and quarantine the others.
 
-    Returns one row per refused row. A fact that refers to a refused dimension row is refused with it.
+    Returns one row per row refused in this run; the quarantines keep those of earlier runs too. A fact that refers to a
+    refused dimension row is refused with it.
     """
 
-    def admit(table: Table, judged: DataFrame) -> None:
-        changes.split(judged, F.isnull("reason"), table, quarantine_of(table), labels=["reason", "column_name"])
+    def admit(table: Table, judged: DataFrame) -> DataFrame:
+        labels = ["reason", "column_name"]
+        return changes.split(judged, F.isnull("reason"), table, quarantine_of(table), labels, gather=True)[1]
 
-    def admit_dimension(table: Table) -> None:
+    def admit_dimension(table: Table) -> DataFrame:
         rows, repeated = star[table], F.lit(False)
         if table.unique:
             rows = mark_copies(rows, table.primary_key, table.unique, nulls_equal=False)
             repeated = F.isnotnull("duplicate_of")
         labels = {"reason": F.when(repeated, "unique"), "column_name": F.lit(None).cast("string")}
-        admit(table, rows.withColumns(labels).drop("duplicate_of"))
+        return admit(table, rows.withColumns(labels).drop("duplicate_of"))
 
-    for_each(changes.spark, DIMENSIONS, admit_dimension)
+    refused = for_each(changes.spark, DIMENSIONS, admit_dimension)
 
     accepted = read_dimensions(changes)
     facts = flag_lost_keys(star.facts, materialize(lost_keys(Star(star.facts, accepted))))
@@ -126,11 +159,9 @@ def enforce_constraints(star: Star, changes: Transaction) -> DataFrame:
         *(F.when(F.col(f"lost_{key}"), F.lit(["foreign_key", key])) for key in FOREIGN_KEYS),
     )
     labels = first_fault[0].alias("reason"), first_fault[1].alias("column_name")
-    admit(SALES_FACT, facts.select(*SALES_FACT.columns, *labels))
+    refused[SALES_FACT] = admit(SALES_FACT, facts.select(*SALES_FACT.columns, *labels))
 
     return union_all(
-        changes.read(quarantine_of(table)).selectExpr(
-            f"'{table}' AS table_name", f"{table.primary_key} AS row_key", "reason", "column_name"
-        )
-        for table in (*DIMENSIONS, SALES_FACT)
+        rows.selectExpr(f"'{table}' AS table_name", f"{table.primary_key} AS row_key", "reason", "column_name")
+        for table, rows in refused.items()
     )

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salesmart.model import CALENDAR_DIM, DIMENSIONS, SALES_FACT, STG_ORDERS, Table
 from salesmart.operators.joins import lookup
-from salesmart.operators.keys import key_members, next_key
+from salesmart.operators.keys import key_members
 from salesmart.session import together
 from salesmart.storage.scratch import materialize, scratch_scope
 from salesmart.storage.store import Store, Transaction
@@ -25,10 +27,10 @@ from salesmart.warehouse.star import (
 )
 
 
-def clean_in_scratch(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_in_scratch(lines: DataFrame, drawn_from: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The kept and the refused lines, in scratch space: the warehouse has no use for another copy of the former."""
-    with Store(staged.sparkSession).transaction() as scratch:
-        return clean_lines(staged.select(STG_ORDERS.columns), scratch)
+    with Store(lines.sparkSession).transaction() as scratch:
+        return clean_lines(lines.select(STG_ORDERS.columns), scratch, drawn_from=drawn_from)
 
 
 @scratch_scope()
@@ -51,9 +53,9 @@ def full_load(staged: DataFrame, changes: Transaction) -> Star:
     return star
 
 
-def _extend_dimension(lines: DataFrame, table: Table, changes: Transaction) -> DataFrame:
+def _extend_dimension(lines: DataFrame, table: Table, changes: Transaction, lowest_new: int) -> DataFrame:
     stored = changes.read(table) if changes.has(table) else None
-    known, new = key_members(members(lines, table), table.natural_key, table.primary_key, stored)
+    known, new = key_members(members(lines, table), table.natural_key, table.primary_key, stored, lowest_new)
     return changes.append(table, new.select(table.columns)).unionByName(known)
 
 
@@ -67,15 +69,24 @@ def _extend_calendar(lines: DataFrame, changes: Transaction) -> None:
     changes.append(CALENDAR_DIM, days.join(stored, "dateid", "left_anti"))
 
 
-def extend_dimensions(lines: DataFrame, changes: Transaction) -> dict[Table, DataFrame]:
-    """Append the members and calendar days that the lines need.
+def unused_keys(facts: DataFrame, *keys: str) -> dict[str, int]:
+    """For ``sales_id`` and each of these foreign keys, one above the highest value that any fact holds."""
+    highest = facts.agg(*(F.max(key).alias(key) for key in ("sales_id", *keys))).first()
+    return {key: (value or 0) + 1 for key, value in highest.asDict().items()}
+
+
+def extend_dimensions(
+    lines: DataFrame, changes: Transaction, unused: Mapping[str, int] | None = None
+) -> dict[Table, DataFrame]:
+    """Append the members and calendar days that the lines need. New keys are no lower than the ``unused`` ones.
 
     Returns just the members that the lines mention, once each and with their keys, so that a small load can build its
     facts without going back to a large dimension.
     """
+    lowest = {table: (unused or {}).get(table.primary_key, 1) for table in DIMENSIONS}
     *mentioned, _ = together(
         changes.spark,
-        *(partial(_extend_dimension, lines, table, changes) for table in DIMENSIONS),
+        *(partial(_extend_dimension, lines, table, changes, lowest[table]) for table in DIMENSIONS),
         partial(_extend_calendar, lines, changes),
     )
     return dict(zip(DIMENSIONS, mentioned))
@@ -97,21 +108,24 @@ def lines_of_new_orders(staged: DataFrame, loaded: DataFrame) -> DataFrame:
 
 
 @scratch_scope()
-def incremental_load(staged: DataFrame, changes: Transaction) -> Star:
+def incremental_load(staged: DataFrame, changes: Transaction, shunned_keys: Sequence[str] = ()) -> Star:
     """Append the clean lines of orders that the star lacks. Stored rows and their keys are left as they are.
 
-    Returns the appended facts with the extended dimensions.
+    For the foreign keys in ``shunned_keys``, new members also avoid the values of orphaned facts, which would otherwise
+    become theirs. Returns the appended facts with the extended dimensions.
     """
     stored_facts = changes.read(SALES_FACT)
-    new_orders, first_sales_id = together(
+    new_orders, unused = together(
         changes.spark,
         lambda: lines_of_new_orders(staged, stored_facts),
-        lambda: next_key(stored_facts, "sales_id"),
+        lambda: unused_keys(stored_facts, *shunned_keys),
     )
-    lines, rejected = clean_in_scratch(new_orders)
+    lines, rejected = clean_in_scratch(new_orders, drawn_from=staged)
     mentioned, _ = together(
-        changes.spark, lambda: extend_dimensions(lines, changes), lambda: changes.accumulate(REJECTED_LINES, rejected)
+        changes.spark,
+        lambda: extend_dimensions(lines, changes, unused),
+        lambda: changes.accumulate(REJECTED_LINES, rejected),
     )
-    appended = changes.append(SALES_FACT, build_facts(lines, mentioned, first_sales_id))
+    appended = changes.append(SALES_FACT, build_facts(lines, mentioned, unused["sales_id"]))
     assert_same_totals(lines, appended)
     return Star(appended, read_dimensions(changes))

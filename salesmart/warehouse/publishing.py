@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from salesmart.functions.money import money_totals
 from salesmart.model import CUSTOMER_DIM, GEO_DIM, PRODUCT_DIM, SALES_FACT, STG_ORDERS, WAREHOUSE_TABLES, Table
 from salesmart.operators.relational import union_all
-from salesmart.session import for_each
-from salesmart.storage.catalog import Layer, reset_layers
+from salesmart.storage.catalog import Layer, reset_layers, store_tag
 from salesmart.storage.csv_export import write_csv
 from salesmart.storage.store import Snapshot, Store, Transaction
-from salesmart.warehouse import views
+from salesmart.warehouse import reports, views
+from salesmart.warehouse.star import read_warehouse_table
 
 LAYER_COMMENTS = {"stg": "Staging layer: typed source data.", "dw": "Warehouse layer: the sales star and its views."}
 
@@ -28,51 +28,61 @@ VIEWS = {
 }
 VIEWED_TABLES = (SALES_FACT, CUSTOMER_DIM, PRODUCT_DIM, GEO_DIM)
 
+SEGMENT_REPORT_VIEW = "customers_summary_with_segment"
 _SEGMENTS_VIEW = "customer_segments"
 
 
 def open_layer(store: Store, layer: str, namespace: str | None = None) -> Layer:
     """The namespace of the ``stg`` or ``dw`` layer, created if missing. Its default name is particular to the store."""
-    opened = Layer(store.spark, namespace or f"{layer}_{hashlib.sha256(store.root.encode()).hexdigest()[:10]}")
+    opened = Layer(store.spark, namespace or f"{layer}_{store_tag(store.root)}")
     opened.create(LAYER_COMMENTS[layer], f"{store.root}/_layers/{layer}")
     return opened
 
 
-def publish_tables(store: Store, stg: str | None, dw: str | None, reset: bool = False) -> dict[str, Layer]:
-    """Register the store's tables in their two layers, which ``reset`` empties first, and return the layers."""
+def _register(layer: Layer, tables: Iterable[Table], *stores: Snapshot) -> None:
+    """Each table is that of the first store that has it, until a store before that one writes its own."""
+    located = {}
+    for table in tables:
+        if (owner := next((place for place, store in enumerate(stores) if store.has(table)), None)) is not None:
+            located[table] = stores[owner].folders(table), [store.root for store in stores[: owner + 1]]
+    layer.register(located)
+
+
+def publish_tables(
+    store: Store, stg: str | None, dw: str | None, reset: bool = False, source: Snapshot | None = None
+) -> dict[str, Layer]:
+    """Register the store's tables, or else the source's, in their two layers, which ``reset`` empties first."""
     layers = {"stg": open_layer(store, "stg", stg), "dw": open_layer(store, "dw", dw)}
     if reset:
         reset_layers(store.spark, layers.values())
     for name, layer in layers.items():
-        store.register([table for table in WAREHOUSE_TABLES if table.layer == name and store.has(table)], layer)
+        _register(layer, (table for table in WAREHOUSE_TABLES if table.layer == name), store, source or store)
     return layers
 
 
 def publish_in_place(source: Snapshot, tables: Sequence[Table], store: Store, namespace: str | None) -> Layer:
     """Register tables of one layer without copying them, and return that layer.
 
-    They are the store's own tables where it has them, and otherwise those of the source.
+    They are the store's own tables where it has or later gets them, and otherwise follow those of the source.
     """
-    with store.transaction() as changes:
-        changes.adopt(source, tables)
     layer = open_layer(store, tables[0].layer, namespace)
-    store.register([table for table in tables if store.has(table)], layer)
+    _register(layer, tables, store, source)
     return layer
 
 
 def publish_views(layer: Layer, named: Mapping[str, views.View] = VIEWS) -> None:
     """Create or replace report views over the star tables that are registered in the layer."""
     names = {str(table): layer.qualify(table) for table in (*VIEWED_TABLES, _SEGMENTS_VIEW)}
-    queries = for_each(layer.spark, set(named.values()), lambda view: view.sql(layer.spark, names))
     for name, view in named.items():
-        layer.replace_view(name, queries[view], view.comment)
+        layer.replace_view(name, view.sql(layer.spark, names), view.comment)
 
 
-def publish_customer_segments(staging: Layer, warehouse: Layer) -> None:
-    """Create or replace the view of customers with their segment, which spans both layers."""
+def publish_segment_report(staging: Layer, warehouse: Layer) -> None:
+    """Create or replace the customer report with segment, and the view beneath it that spans both layers."""
     tables = {"stg_orders": staging.qualify(STG_ORDERS), "customer_dim": warehouse.qualify(CUSTOMER_DIM)}
     comment = "Each customer with the segment of their latest staged order line."
     warehouse.replace_view(_SEGMENTS_VIEW, views.CUSTOMER_SEGMENTS.format(**tables), comment)
+    publish_views(warehouse, {SEGMENT_REPORT_VIEW: views.CUSTOMERS_SUMMARY_WITH_SEGMENT})
 
 
 def attach(source: Snapshot, stg: str = "stg", dw: str = "dw") -> None:
@@ -80,12 +90,30 @@ def attach(source: Snapshot, stg: str = "stg", dw: str = "dw") -> None:
 
     For sessions without a lasting catalog. The folder is only read, and may lack some of the tables.
     """
-    store = Store(source.spark)
-    with store.transaction() as changes:
-        changes.adopt(source, WAREHOUSE_TABLES)
-    warehouse = publish_tables(store, stg, dw)["dw"]
-    if all(map(store.has, VIEWED_TABLES)):
-        publish_views(warehouse)
+    layers = publish_tables(Store(source.spark), stg, dw, source=source)
+    if all(map(source.has, VIEWED_TABLES)):
+        publish_views(layers["dw"])
+        if source.has(STG_ORDERS):
+            publish_segment_report(layers["stg"], layers["dw"])
+
+
+def define_session_views(source: Snapshot, statement: str) -> None:
+    """Define session views for those of the folder's tables and reports whose names the statement holds."""
+    customer_tables = SALES_FACT, CUSTOMER_DIM, GEO_DIM
+    computed = {
+        "customers_summary": (reports.customers_summary, customer_tables),
+        "v_customers_summary": (reports.customers_summary, customer_tables),
+        "v_sales_by_category": (reports.sales_by_category, (SALES_FACT, PRODUCT_DIM)),
+        "v_sales_by_geography": (reports.sales_by_geography, (SALES_FACT, GEO_DIM)),
+        SEGMENT_REPORT_VIEW: (reports.customers_summary_with_segment, (*customer_tables, STG_ORDERS)),
+    }
+    named = set(re.findall(r"\w+", statement.lower()))
+    for name in named & computed.keys():
+        report, tables = computed[name]
+        report(*source.read_all(*tables)).createOrReplaceTempView(name)
+    for table in WAREHOUSE_TABLES:
+        if table.name in named:
+            read_warehouse_table(source, table).createOrReplaceTempView(table.name)
 
 
 def view_totals(layer: Layer) -> DataFrame:
@@ -109,7 +137,7 @@ def best_customers_first(summary: DataFrame) -> DataFrame:
 
 
 def export_report(name: str, report: DataFrame, changes: Transaction, single_file: bool = False) -> str:
-    """Write the report as the store's ``<name>_csv``, in place of any earlier export, and return its folder."""
-    folder = changes.new_folder(f"{name}_csv")
-    write_csv(report, folder, single_file)
-    return folder
+    """Export the report to ``<name>_csv`` in the store's folder, in place of any earlier one, and return that path."""
+    with changes.fixed_folder(f"{name}_csv") as draft:
+        write_csv(report, draft, single_file)
+    return changes.folders(f"{name}_csv")[0]

@@ -5,15 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.money import FIGURE, exact_difference, or_zero, profit_total, ratio, sales_total
+from salesmart.functions.money import FIGURE, exact_difference, profit_total, ratio, sales_total
 from salesmart.model import SALES_FACT, STG_ORDERS
+from salesmart.operators.constraints import key_usage
 from salesmart.operators.joins import lookup
-from salesmart.operators.relational import union_all
-from salesmart.warehouse import audit, reports
+from salesmart.warehouse import audit
 from salesmart.warehouse.cleaning import rejection
 
 _CONTROL_TOTALS = {name: name for name in ("total_records", "total_sales", "total_profit", "avg_profit")}
 
+# The report, the foreign key by which it finds its facts, and the figure that must agree.
+_TIE_OUTS = (
+    ("customers", "cust_id", "total_sales"),
+    ("customers", "cust_id", "total_profit"),
+    ("shipping", "ship_id", "total_sales"),
+    ("shipping", "ship_id", "total_records"),
+    ("cities", "geo_id", "total_profit"),
+)
+
 
 def _as_metrics(totals: DataFrame, value: str, **metrics: str) -> DataFrame:
     """A one-row result as rows of ``metric`` and ``value``; ``metrics`` maps each metric to its column."""
@@ -38,32 +47,24 @@ def reconcile_layers(staged: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def reconcile_reports(facts: DataFrame, customers: DataFrame, modes: DataFrame, places: DataFrame) -> DataFrame:
-    """Each report's own totals beside those of the whole fact table. They differ by the facts a report misses."""
-    totals = {
-        "customers": _as_metrics(
-            audit.customers_summary_totals(reports.customers_summary(facts, customers, places)),
-            "report_value",
-            total_sales="total_sales_view",
-            total_profit="total_profit_view",
-        ),
-        "shipping": _as_metrics(
-            audit.shipping_report_totals(reports.sales_by_shipping_mode(facts, modes)),
-            "report_value",
-            total_sales="total_sales_all_methods",
-            total_records="total_orders_all_methods",
-        ),
-        "cities": _as_metrics(
-            audit.city_report_totals(reports.city_profits(facts, places)),
-            "report_value",
-            total_profit="overall_total_profit",
-        ),
-    }
-    reported = union_all(rows.withColumn("report", F.lit(report)) for report, rows in totals.items())
-    return (
-        reported.join(_as_metrics(audit.fact_totals(facts), "fact_value", **_CONTROL_TOTALS), "metric")
-        .select("report", "metric", *(or_zero(name).alias(name) for name in ("report_value", "fact_value")))
-        .withColumn("matches", F.col("report_value") == F.col("fact_value"))
+    """What each report covers beside the totals of the whole fact table, from one scan that sums per foreign key."""
+    dimensions = {"cust_id": customers, "ship_id": modes, "geo_id": places}
+    keys = {key: rows.select(key) for key, rows in dimensions.items()}
+    usage = key_usage(facts, keys, total_sales=sales_total(), total_profit=profit_total())
+    # A report counts a fact once for each dimension row with its key. Copy 0 stands for the fact table itself.
+    copies = usage.selectExpr("*", "uses AS total_records", "explode(sequence(0, definitions)) AS copy")
+
+    def total(key: str, metric: str, copy: str) -> str:
+        summed = f"sum({metric}) FILTER (WHERE column_name = '{key}' AND copy {copy})"
+        return f"cast(coalesce({summed}, 0) AS {FIGURE.simpleString()})"
+
+    rows = ", ".join(
+        f"struct('{report}' AS report, '{metric}' AS metric,"
+        f" {total(key, metric, '> 0')} AS report_value, {total(key, metric, '= 0')} AS fact_value)"
+        for report, key, metric in _TIE_OUTS
     )
+    compared = copies.selectExpr(f"array({rows}) AS rows").select(F.inline("rows"))
+    return compared.withColumn("matches", F.col("report_value") == F.col("fact_value"))
 
 
 def reconcile_orders(staged: DataFrame, facts: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from salesmart.session import for_each
 from salesmart.storage.scratch import materialize
 from salesmart.storage.store import Transaction
 from salesmart.warehouse.integrity import assert_same_totals, flag_lost_keys, lost_keys
-from salesmart.warehouse.staging import quarantine_of
 from salesmart.warehouse.star import Star, with_dimensions
 
 # Fills every column of the member that stands in for a lost one. It fits the narrowest of them.
@@ -23,10 +22,11 @@ UNKNOWN = "Unknown"
 def remove_copies(rows: DataFrame, table: Table, changes: Transaction) -> DataFrame:
     """Write the table without rows that repeat a lower key's natural key, or else all of its other columns.
 
-    Returns the removed rows, which are quarantined with the key they are a ``duplicate_of``.
+    Returns the removed rows, which gather in ``<table>_duplicates`` with the key they are a ``duplicate_of``.
     """
     marked = mark_copies(rows, table.primary_key, table.natural_key)
-    return changes.split(marked, F.isnull("duplicate_of"), table, quarantine_of(table), labels=["duplicate_of"])[1]
+    is_first = F.isnull("duplicate_of")
+    return changes.split(marked, is_first, table, f"{table}_duplicates", ["duplicate_of"], gather=True)[1]
 
 
 def merge_members(star: Star, changes: Transaction) -> DataFrame:
@@ -67,7 +67,8 @@ def _unknown_member(table: Table, changes: Transaction) -> int:
 def rehome_orphans(changes: Transaction) -> DataFrame:
     """Point every null or unknown key of the facts at its dimension's unknown member, so that no report misses them.
 
-    Returns one row per dimension and replaced key. Facts are joined to the lost keys only, not to whole dimensions.
+    Returns one row per dimension and replaced key. Facts are joined to the lost keys only, not to whole dimensions,
+    and are not rewritten if there are none.
     """
     star = Star.read(changes)
     lost = materialize(lost_keys(star))
@@ -77,8 +78,9 @@ def rehome_orphans(changes: Transaction) -> DataFrame:
         key: F.when(F.isnull(key) | F.col(f"lost_{key}"), unknown[table]).otherwise(F.col(key))
         for table, key in zip(DIMENSIONS, FOREIGN_KEYS)
     }
-    facts = flag_lost_keys(star.facts, lost).withColumns(repointed)
-    assert_same_totals(star.facts, changes.replace(SALES_FACT, facts.select(SALES_FACT.columns)))
+    if not lost.isEmpty():
+        facts = flag_lost_keys(star.facts, lost).withColumns(repointed)
+        assert_same_totals(star.facts, changes.replace(SALES_FACT, facts.select(SALES_FACT.columns)))
 
     moves = union_all(
         lost.where(F.col("column_name") == key).withColumns({"table_name": F.lit(table.name), "new": unknown[table]})

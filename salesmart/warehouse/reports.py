@@ -54,6 +54,11 @@ def with_cities(facts: DataFrame, places: DataFrame) -> DataFrame:
 def sales_by_shipping_mode(facts: DataFrame, modes: DataFrame) -> DataFrame:
     """Sales per shipping mode, highest first. ``total_orders`` counts lines, not distinct orders."""
     per_key = facts.groupBy("ship_id").agg(sales_total().alias("sales"), F.count("*").alias("lines"))
+    return shipping_report(per_key, modes)
+
+
+def shipping_report(per_key: DataFrame, modes: DataFrame) -> DataFrame:
+    """:func:`sales_by_shipping_mode` from the ``sales`` and ``lines`` of each ``ship_id``."""
     return (
         per_key.join(modes, "ship_id")
         .groupBy("shipping_mode")
@@ -65,6 +70,11 @@ def sales_by_shipping_mode(facts: DataFrame, modes: DataFrame) -> DataFrame:
 def city_profits(facts: DataFrame, places: DataFrame) -> DataFrame:
     """Mean and total line profit per city. Postal codes merge; same-named cities of different states do not."""
     per_key = facts.groupBy("geo_id").agg(profit_total().alias("profit"), F.count("*").alias("lines"))
+    return city_report(per_key, places)
+
+
+def city_report(per_key: DataFrame, places: DataFrame) -> DataFrame:
+    """:func:`city_profits` from the ``profit`` and ``lines`` of each ``geo_id``."""
     return (
         per_key.join(places, "geo_id")
         .groupBy(*CITY)

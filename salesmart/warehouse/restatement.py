@@ -1,27 +1,31 @@
 """Bring orders that the star already holds into line with their altered, newly staged version.
 
 An incremental load skips such orders. Facts carry no line number by which single lines could be matched, so an order
-is compared, and if need be replaced, as a whole. This relies on the source sending whole orders.
+is compared, and if need be replaced, as a whole. This relies on the source sending whole orders. One with an
+invalid line is not whole, and is held back until that line is corrected.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import profit_total, sales_total
-from salesmart.model import SALES_FACT
+from salesmart.model import ORDER_MONTH, SALES_FACT
 from salesmart.operators.joins import lookup
-from salesmart.operators.keys import next_key
+from salesmart.operators.relational import union_all
 from salesmart.session import together
 from salesmart.storage.scratch import materialize, scratch_scope
-from salesmart.storage.store import Transaction
+from salesmart.storage.store import Partitions, Transaction
 from salesmart.warehouse.cleaning import REJECTED_LINES
 from salesmart.warehouse.integrity import assert_same_totals
-from salesmart.warehouse.loading import clean_in_scratch, extend_dimensions, orders_in_both
+from salesmart.warehouse.loading import clean_in_scratch, extend_dimensions, orders_in_both, unused_keys
 from salesmart.warehouse.star import MEMBER_COLUMNS, Star, build_facts, in_star_terms
 
 REPLACED_FACTS = "sales_fact_restated"
+OUTCOMES = "restatement_outcomes"
 
 # All that a fact says about a sale, with its members by value so that surrogate keys play no part.
 _COMPARED = ["order_id", "order_date_id", "ship_date_id", "sales", "profit", "quantity", "discount", *MEMBER_COLUMNS]
@@ -52,26 +56,51 @@ def _effect(removed: DataFrame, added: DataFrame) -> DataFrame:
     )
 
 
+def _replace_facts(
+    lines: DataFrame, removed: DataFrame, orders: DataFrame, changes: Transaction, shunned_keys: Sequence[str]
+) -> DataFrame:
+    """Rewrite the order months that the orders leave or join, and return their new facts."""
+    dates = removed.select("order_date_id").union(in_star_terms(lines).select("order_date_id"))
+    months, unused = together(
+        changes.spark,
+        lambda: Partitions.of(dates, ORDER_MONTH),
+        lambda: unused_keys(changes.read(SALES_FACT), *shunned_keys),
+    )
+    new_facts = build_facts(lines, extend_dimensions(lines, changes, unused), unused["sales_id"])
+    others = _by_order(changes.read(SALES_FACT, months), orders, "left_anti")
+    written = changes.replace_within(SALES_FACT, months, others.unionByName(new_facts))
+    added = written.where(F.col("sales_id") >= unused["sales_id"])
+    assert_same_totals(lines, added)
+    return added
+
+
 @scratch_scope()
-def restate_orders(staged: DataFrame, changes: Transaction) -> DataFrame:
-    """Replace the facts of each changed order by its clean staged lines, and return the effect per order.
+def restate_orders(staged: DataFrame, changes: Transaction, shunned_keys: Sequence[str] = ()) -> DataFrame:
+    """Replace the facts of each changed order by its staged lines, and store and return the ``outcome`` per order.
 
-    The replaced facts are kept in a table of their own. An order without any clean staged line stays as it is.
+    That is restated, with the effect, or held_back. The replaced facts are kept in a table of their own, and no facts
+    are written if no order changed. ``shunned_keys`` is as for an incremental load.
     """
     spark, star = changes.spark, Star.read(changes)
-    lines, rejected = clean_in_scratch(_by_order(staged, orders_in_both(staged, star.facts), "left_semi"))
-    their_facts = materialize(_by_order(star.facts, lines.select("order_id").distinct(), "left_semi"))
-    changed = materialize(changed_orders(lines, Star(their_facts, star.dimensions)))
-
-    new_lines, removed, first_sales_id, _ = together(
+    resent = _by_order(staged, orders_in_both(staged, star.facts), "left_semi")
+    clean, rejected = clean_in_scratch(resent, drawn_from=staged)
+    held = materialize(rejected.where("reason != 'duplicate'").select("order_id").distinct())
+    lines = _by_order(clean, held, "left_anti")
+    their_facts = materialize(_by_order(star.facts, materialize(lines.select("order_id").distinct()), "left_semi"))
+    changed, _ = together(
         spark,
-        lambda: materialize(_by_order(lines, changed, "left_semi")),
-        lambda: changes.append(REPLACED_FACTS, _by_order(their_facts, changed, "left_semi")),
-        lambda: next_key(star.facts, "sales_id"),
+        lambda: materialize(changed_orders(lines, Star(their_facts, star.dimensions))),
         lambda: changes.accumulate(REJECTED_LINES, rejected),
     )
-    new_facts = build_facts(new_lines, extend_dimensions(new_lines, changes), first_sales_id)
-    written = changes.replace(SALES_FACT, _by_order(star.facts, changed, "left_anti").unionByName(new_facts))
-    added = written.where(F.col("sales_id") >= first_sales_id)
-    assert_same_totals(new_lines, added)
-    return _effect(removed, added)
+
+    removed = added = their_facts.limit(0)
+    if not changed.isEmpty():
+        new_lines, removed = together(
+            spark,
+            lambda: materialize(_by_order(lines, changed, "left_semi")),
+            lambda: changes.append(REPLACED_FACTS, _by_order(their_facts, changed, "left_semi")),
+        )
+        added = _replace_facts(new_lines, removed, changed, changes, shunned_keys)
+    outcomes = {"restated": _effect(removed, added), "held_back": held}
+    labelled = union_all(orders.withColumn("outcome", F.lit(outcome)) for outcome, orders in outcomes.items())
+    return changes.replace(OUTCOMES, labelled.fillna(0))

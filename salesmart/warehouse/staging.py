@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.fields import fault, is_ill_formed, is_well_formed, typed_columns
 from salesmart.model import ORDER_FEED, STG_ORDERS, Table
-from salesmart.operators.joins import is_small
+from salesmart.operators.joins import is_small, lookup
 from salesmart.operators.relational import latest
 from salesmart.session import together
 from salesmart.sources.records import ORIGIN
@@ -20,6 +21,9 @@ from salesmart.warehouse.cleaning import rejection
 # Of two messages about one order line, the later by these columns is the one that counts.
 MESSAGE_ORDER = ["sent_at", "feed_id"]
 
+# Staging with the message that each line came from. Both columns are null for a line that came from a file.
+SENT_LINES = replace(STG_ORDERS, fields=(*STG_ORDERS.fields, *map(ORDER_FEED.field, MESSAGE_ORDER)))
+
 
 def quarantine_of(table: Table | str) -> str:
     """The name of the table that holds the rows refused by ``table``."""
@@ -32,15 +36,20 @@ def stage_records(records: DataFrame, table: Table, changes: Transaction) -> tup
     Of well-formed records with the same primary key, the one that landed last is staged. Staged rows carry their
     ``line_id``; the others their origin and a ``reason``: broken, missing, unfit or superseded.
     """
-    well_formed = records.where(~F.col("broken") & is_well_formed(table)).select(*typed_columns(table), "line_id")
-    if table.primary_key:
-        staged = changes.replace(table, latest(well_formed, [table.primary_key], ["line_id"]))
-        rejected = records.join(staged, "line_id", "left_anti")
-    else:
-        staged = changes.replace(table, well_formed)
-        rejected = records.where(F.col("broken") | is_ill_formed(table))
-    reason = F.when(F.col("broken"), "broken").when(is_ill_formed(table), fault(table)).otherwise("superseded")
-    return staged, changes.replace(quarantine_of(table), rejected.select(*ORIGIN, reason.alias("reason")))
+    reason = F.when(F.col("broken"), "broken").when(is_ill_formed(table), fault(table))
+    judged = materialize(records.select(*ORIGIN, reason.alias("reason"), *typed_columns(table)))
+    if key := table.primary_key:
+        # Keys that landed again are found from two columns. They are normally few, and then no record is shuffled.
+        landings = judged.where("reason IS NULL").groupBy(key).agg(F.max("line_id").alias("last"), F.min("line_id"))
+        repeated = materialize(landings.toDF(key, "last", "first").where("last > first").drop("first"))
+        superseded = F.when(F.col("line_id") < F.col("last"), "superseded")
+        judged = lookup(judged, repeated, key, "left", "line_id").withColumn("reason", F.coalesce("reason", superseded))
+    staged, rejected = together(
+        changes.spark,
+        lambda: changes.replace(table, judged.where("reason IS NULL").select(*table.columns, "line_id")),
+        lambda: changes.replace(quarantine_of(table), judged.where("reason IS NOT NULL").select(*ORIGIN, "reason")),
+    )
+    return staged, rejected
 
 
 def well_formed_messages(feed: DataFrame) -> DataFrame:
@@ -65,21 +74,19 @@ def current_lines(feed: DataFrame, columns: Sequence[str] = tuple(STG_ORDERS.col
 
 
 def _overlay(staged: DataFrame, updates: DataFrame) -> DataFrame:
-    line = F.struct(*STG_ORDERS.columns)
-    before, after = staged.select("row_id", line.alias("before")), updates.select("row_id", line.alias("after"))
-    outcome = (
-        F.when(F.isnull("before"), "inserted").when(F.col("after") != F.col("before"), "updated").otherwise("unchanged")
-    )
-    return (
-        before.join(after, "row_id", "full")
-        .select(F.coalesce("after", "before").alias("line"), outcome.alias("outcome"))
-        .select("line.*", "outcome")
-    )
+    version = F.struct(F.struct(*MESSAGE_ORDER).alias("sent"), F.struct(*STG_ORDERS.columns).alias("line"))
+    before, after = staged.select("row_id", version.alias("before")), updates.select("row_id", version.alias("after"))
+    winner = "if(before IS NULL OR after.sent > before.sent, after, before) AS winner"
+    outcome = "if(before IS NULL, 'inserted', if(winner.line = before.line, 'unchanged', 'updated'))"
+    both = before.join(after, "row_id", "full").selectExpr("before", winner)
+    return both.selectExpr("winner.line.*", "winner.sent.*", f"{outcome} AS outcome")
 
 
 def merge_lines(staged: DataFrame, updates: DataFrame) -> DataFrame:
     """The staged lines with ``updates`` put in by ``row_id``, and an ``outcome``: inserted, updated or unchanged.
 
+    Both have the columns of ``SENT_LINES``, and an update only wins over a line that was sent earlier or never.
+
     While the updated keys are few enough to broadcast, only the lines that they name are shuffled, and the rest of
     the table is merely scanned. Beyond that, the table is shuffled once.
     """
@@ -93,10 +100,10 @@ def merge_lines(staged: DataFrame, updates: DataFrame) -> DataFrame:
 @scratch_scope()
 def merge_feed(feed: DataFrame, changes: Transaction) -> DataFrame:
     """Write the staging table with the feed's current lines merged in, and return it. Bad messages are quarantined."""
-    staged = changes.read(STG_ORDERS)
+    staged = changes.read(SENT_LINES)
     merged, _ = together(
         changes.spark,
         lambda: changes.replace(STG_ORDERS, merge_lines(staged, materialize(current_lines(feed)))),
         lambda: changes.accumulate(quarantine_of(ORDER_FEED), refused_messages(feed)),
     )
-    return merged
+    return merged.drop(*MESSAGE_ORDER)

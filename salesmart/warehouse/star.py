@@ -5,15 +5,25 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import date_id, in_leap_year
-from salesmart.model import CUSTOMER_DIM, DIMENSIONS, GEO_DIM, PRODUCT_DIM, SALES_FACT, SHIPPING_DIM, Table
+from salesmart.model import (
+    CALENDAR_DIM,
+    CUSTOMER_DIM,
+    DIMENSIONS,
+    GEO_DIM,
+    PRODUCT_DIM,
+    SALES_FACT,
+    SHIPPING_DIM,
+    WAREHOUSE_TABLES,
+    Table,
+)
 from salesmart.operators.joins import lookup, lookup_all
 from salesmart.operators.keys import key_members, lowest_keys
 from salesmart.operators.numbering import number_by_id, number_rows
-from salesmart.operators.relational import latest
+from salesmart.operators.relational import latest, no_rows
 from salesmart.storage.scratch import materialize
 from salesmart.storage.store import Snapshot
 
@@ -63,6 +73,16 @@ def read_dimensions(store: Snapshot) -> dict[Table, DataFrame]:
     return {table: store.read(table) for table in DIMENSIONS}
 
 
+def read_warehouse_table(store: Snapshot, table: Table) -> DataFrame:
+    """One of the nine tables. Reports need no calendar, so a warehouse may lack it, and then it is empty."""
+    return no_rows(store.spark, table.schema) if table == CALENDAR_DIM and not store.has(table) else store.read(table)
+
+
+def keyed_tables(store: Snapshot) -> dict[Table, DataFrame]:
+    """The tables of both layers that declare a primary key."""
+    return {table: read_warehouse_table(store, table) for table in WAREHOUSE_TABLES if table.primary_key}
+
+
 def current_customers(lines: DataFrame, *attributes: str) -> DataFrame:
     """One row per ``customer_id`` with the given attributes as the customer's latest line has them."""
     return latest(lines.select("customer_id", *attributes, *LINE_ORDER), ["customer_id"], LINE_ORDER).drop(*LINE_ORDER)
@@ -100,16 +120,21 @@ def build_calendar(dates: DataFrame) -> DataFrame:
     """One row per day from the earliest to the latest ``date``. Its size follows the time span, not the data."""
     span = dates.agg(F.min("date").alias("first"), F.max("date").alias("last"))
     offsets = span.select("first", F.explode(F.sequence(F.lit(0), F.datediff("last", "first"))).alias("offset"))
-    return offsets.select(F.date_add("first", "offset").alias("date")).select(
-        date_id("date").alias("dateid"),
+    days = offsets.select(F.date_add("first", "offset").alias("date"))
+    return days.select(date_id("date").alias("dateid"), *day_attributes())
+
+
+def day_attributes() -> list[Column]:
+    """The calendar's columns after its key, from a column ``date``."""
+    return [
         F.year("date").alias("year"),
         F.quarter("date").alias("quarter"),
         F.month("date").alias("month"),
         F.weekofyear("date").alias("week"),
-        "date",
+        F.col("date"),
         F.date_format("date", "EEEE").alias("week_day"),
         in_leap_year("date").alias("leap"),
-    )
+    ]
 
 
 def one_key_per_member(dimensions: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.model import GEO_DIM, PRODUCT_DIM, SALES_FACT, Table
-from salesmart.operators.joins import is_small, salts_per_key
+from salesmart.operators.joins import is_small, salt_count
 from salesmart.warehouse.star import with_dimensions
 
 # What tells one city from another.
@@ -36,14 +36,16 @@ class View:
     def sql(self, spark: SparkSession, names: Mapping[str, str]) -> str:
         """The report over catalog tables, given the catalog name of each.
 
-        If the dimension is too large to broadcast, the keys that are hot today are salted. The result stays right
-        whichever keys are hot later.
+        If the dimension is too large to broadcast, the view salts whichever keys are hot when it is read.
         """
         facts, dimension, key = names[SALES_FACT.name], names[self.dimension.name], self.dimension.primary_key
-        fits = is_small(spark.table(dimension).select(key, *self.attributes))
-        if not fits and (salts := salts_per_key(spark.table(facts), [key])):
-            facts = f"(SELECT *, pmod(hash(sales_id), {salts}) AS salt FROM {facts})"
-            dimension = f"(SELECT *, explode(sequence(0, {salts} - 1)) AS salt FROM {dimension})"
+        if not is_small(spark.table(dimension).select(key, *self.attributes)):
+            # A key gets one part for each equal share of the facts that it holds, so fewer keys than shares are hot.
+            parts = f"ceil(count(*) * {salt_count(spark)} / (SELECT count(*) FROM {facts})) AS parts"
+            hot = f"LEFT JOIN (SELECT {key}, {parts} FROM {facts} GROUP BY {key} HAVING parts > 1) hot USING ({key})"
+            select = "SELECT /*+ BROADCAST(hot) */ * EXCEPT (parts)"
+            facts = f"({select}, pmod(hash(sales_id), nvl(parts, 1)) AS salt FROM {facts} {hot})"
+            dimension = f"({select}, explode(sequence(0, nvl(parts, 1) - 1)) AS salt FROM {dimension} {hot})"
             key = f"{key}, salt"
         return self.query.format(lines=f"{facts} f {self.how.upper()} JOIN {dimension} d USING ({key})", **names)
 

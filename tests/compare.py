@@ -88,3 +88,21 @@ def large_scale_plans(spark):
     }
     with settings(spark, large), patch.multiple(joins, HOT_ROWS=3, SAMPLED_SHARE=1.0):
         yield
+
+
+@contextmanager
+def rows_read(spark):
+    """Collects the number of rows that each stage run inside the block reads from files."""
+    context, counts = spark.sparkContext, []
+
+    def stages():
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        no_quantiles = context._gateway.new_array(context._jvm.double, 0)
+        return context._jsc.sc().statusStore().stageList(None, False, False, no_quantiles, None)
+
+    spark.range(1).collect()
+    last_before = stages().head().stageId()
+    yield counts
+    newest_first = stages().iterator()
+    while (stage := newest_first.next()).stageId() > last_before:
+        counts.append(stage.inputRecords())

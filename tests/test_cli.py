@@ -44,4 +44,6 @@ def test_own_sql_sees_both_layers_and_the_views_and_leaves_the_folder_alone(spar
     query = "SELECT segment, total_sales FROM dw.customers_summary JOIN stg.orders USING (customer_id)"
     main(["sql", folder, "--query", query])
     assert "|Household|100.0000" in capsys.readouterr().out
+    main(["sql", folder, "--query", "SELECT segment, total_orders FROM dw.customers_summary_with_segment"])
+    assert "|Household|1" in capsys.readouterr().out
     assert sorted(tmp_path.rglob("*")) == before

@@ -12,11 +12,11 @@ from salesmart.storage.store import Store
 from salesmart.warehouse import end_to_end, loading
 from salesmart.warehouse.integrity import IntegrityError, assert_sound
 from salesmart.warehouse.star import Star
-from tests.compare import assert_matches_sql, expected_sql, rows_of
-from tests.rows import as_text, csv_text, fact, frame, line, write_tables
+from tests.compare import assert_matches_sql, expected_sql, rows_of, rows_read
+from tests.rows import as_text, csv_text, fact, frame, line, message, write_tables
 
 
-def stop(*_):
+def stop(*_, **__):
     raise InterruptedError
 
 
@@ -164,7 +164,9 @@ def test_rehomed_orphans_show_in_every_report(spark, awkward, tmp_path):
     repaired = contents(spark, tmp_path, (*DIMENSIONS, SALES_FACT))
     customers = rows_of(Store(spark, awkward).read(CUSTOMER_DIM))
     assert repaired["customer_dim"] == [*customers, (42, "Unknown", "Unknown")]
+    folders = Store(spark, tmp_path).folders(SALES_FACT)
     assert integrity.rehome_orphan_facts(spark, awkward, tmp_path).isEmpty()
+    assert Store(spark, tmp_path).folders(SALES_FACT) == folders
     assert contents(spark, tmp_path, (*DIMENSIONS, SALES_FACT)) == repaired
 
 
@@ -175,9 +177,11 @@ def test_restating_replaces_altered_orders_and_no_others(spark, tmp_path):
 
     same, repeated, shortened = line(11, order_id="O-1"), line(12, order_id="O-1"), line(2, sales=Decimal(70))
     moved, invalid, new = line(4, city="Elsewhere"), line(5, quantity=0), line(7)
-    resent = write_tables(tmp_path / "again", stg_orders=[same, repeated, shortened, moved, invalid, new])
+    its_rest = line(13, order_id="O-5", sales=Decimal(1))
+    resent = write_tables(tmp_path / "again", stg_orders=[same, repeated, shortened, moved, invalid, its_rest, new])
     restated = star.restate_changed_orders(spark, resent, output)
-    assert rows_of(restated) == [("O-2", 2, 1, -130, -20), ("O-4", 1, 1, 0, 0)]
+    held_back = ("O-5", 0, 0, 0, 0, "held_back")
+    assert rows_of(restated) == [("O-2", 2, 1, -130, -20, "restated"), ("O-4", 1, 1, 0, 0, "restated"), held_back]
 
     store = Store(spark, output)
     assert rows_of(Star.read(store).flatten().select("sales_id", "order_id", "city", "sales")) == [
@@ -188,7 +192,72 @@ def test_restating_replaces_altered_orders_and_no_others(spark, tmp_path):
         (8, "O-4", "Elsewhere", 100),
     ]
     assert [row[0] for row in rows_of(store.read("sales_fact_restated"))] == [2, 3, 4]
-    assert star.restate_changed_orders(spark, resent, output).isEmpty()
+    assert rows_of(star.restate_changed_orders(spark, resent, output)) == [held_back]
+    assert Store(spark, output).folders(SALES_FACT) == store.folders(SALES_FACT)
+
+
+def test_facts_lie_by_month_and_restating_rewrites_only_the_months_concerned(spark, tmp_path):
+    lines = [line(number, order_date=date(2024, number % 6 + 1, 1)) for number in range(60)]
+    output = tmp_path / "out"
+    star.warehouse_full_load(spark, write_tables(tmp_path / "first", stg_orders=lines), output)
+    with rows_read(spark) as counts:
+        assert len(Store(spark, output).read(SALES_FACT).where("order_date_id BETWEEN 20240301 AND 20240331").collect())
+    assert sum(counts) == 10
+
+    before = set(Store(spark, output).folders(SALES_FACT))
+    moved = write_tables(tmp_path / "again", stg_orders=[line(0, order_date=date(2024, 2, 2))])
+    star.restate_changed_orders(spark, moved, output)
+    rewritten = set(Store(spark, output).folders(SALES_FACT)) - before
+    assert {folder.rpartition("=")[2] for folder in rewritten} == {"202401", "202402"}
+    assert Store(spark, output).read(SALES_FACT).count() == 60
+
+
+def test_repairs_in_place_lose_no_row_that_any_of_them_set_aside(spark, tmp_path):
+    members = {table.name: [(1, *"a" * (len(table.fields) - 1))] for table in DIMENSIONS}
+    folder = write_tables(tmp_path, sales_fact=[fact(1), fact(2, order_id="F-1"), fact(3, geo_id=9)], **members)
+    for later in [fact(4, order_id="F-1"), fact(5, geo_id=None)], []:
+        integrity.enforce_star_constraints(spark, folder, folder)
+        integrity.duplicate_fact_lines(spark, folder, folder)
+        with Store(spark, folder).transaction() as changes:
+            changes.append(SALES_FACT, frame(spark, SALES_FACT, later))
+    tables = Store(spark, folder).read_all(SALES_FACT, "sales_fact_quarantine", "sales_fact_duplicates")
+    assert [[row[0] for row in rows_of(rows)] for rows in tables] == [[1], [3, 5], [2, 4]]
+
+
+def test_nightly_runs_continue_from_each_other_and_survive_a_stop(spark, tmp_path, monkeypatch):
+    output, place = tmp_path / "out", (1, "Norland", "Springfield", "East", "01103")
+
+    def night(name, *feed, **tables):
+        view = star.warehouse_nightly_run(spark, write_tables(tmp_path / name, order_feed=feed, **tables), output)
+        return rows_of(view.select("city", "order_count", "total_sales"))
+
+    stored = {"sales_fact": [fact(1, order_id="O-1"), fact(2, geo_id=2)], "geo_dim": [place]}
+    first = message(1, 1, day=9, sales="7"), message(2, 2, city="Newtown"), message(3, 3, city="")
+    assert night("first", *first, **stored) == [("Newtown", 1, 100), ("Springfield", 1, 7)]
+
+    second, before = (message(4, 1, day=2, sales="8"), message(5, 2, day=2), message(6, 6)), contents(spark, output)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(end_to_end, "incremental_load", stop)
+        night("second", *second)
+    assert contents(spark, output) == before
+    assert night("second", *second) == [("Springfield", 3, 207)]
+
+    after = contents(spark, output)
+    assert night("again", *first, *second) == [("Springfield", 3, 207)] and contents(spark, output) == after
+    assert rows_of(Store(spark, output).read("order_feed_quarantine").select("feed_id", "reason")) == [(3, "missing")]
+    assert list((output / "customers_summary_csv").glob("*.csv")) and Store(spark, output).has("audit_findings")
+
+
+def test_a_repeated_key_is_found_in_every_stored_table(spark, tmp_path):
+    star.warehouse_full_load(spark, write_tables(tmp_path, stg_orders=[line(1)], stg_people=[("Kim", None)]), tmp_path)
+    keyed = [table for table in WAREHOUSE_TABLES if table.primary_key]
+    with Store(spark, tmp_path).transaction() as changes:
+        for table in keyed:
+            changes.append(table, changes.read(table).limit(1))
+    found = integrity.check_warehouse_keys(spark, tmp_path, tmp_path / "out")
+    faults = rows_of(found.select("table_name", "repeated_keys", "surplus_rows", "incomplete_rows", "passed"))
+    assert faults == sorted((table.name, 1, 1, 2 * (table.name == "stg_people"), False) for table in keyed)
+    assert ("stg_people", "Kim", 2) in rows_of(Store(spark, tmp_path / "out").read("faulty_keys"))
 
 
 def test_a_load_can_standardize_cities_on_the_way(spark, tmp_path):

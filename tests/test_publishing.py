@@ -7,15 +7,18 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from salesmart.model import GEO_DIM, SALES_FACT
+from salesmart.model import GEO_DIM, ORDER_FEED, SALES_FACT, STG_PEOPLE
 from salesmart.plans import publishing as jobs
 from salesmart.plans.star import warehouse_incremental_load
+from salesmart.plans.streams import stream_load_star
 from salesmart.storage.csv_export import read_csv, write_csv
 from salesmart.storage.layout import write_clustered
 from salesmart.storage.store import Store
 from salesmart.warehouse.publishing import VIEWS
 from tests.compare import JOBS, assert_matches_sql, expected_sql, rows_of
-from tests.rows import fact, frame, line, write_tables
+from tests.rows import fact, frame, line, message, write_file, write_tables
+
+REPORT_VIEWS = ["customers_summary", "customers_summary_with_segment", "v_sales_by_category", "v_sales_by_geography"]
 
 
 def test_reset_drops_only_the_two_layers_and_no_files(spark, small_sample, tmp_path):
@@ -50,16 +53,52 @@ def test_views_are_described_and_show_later_facts(spark, tmp_path):
     assert rows_of(spark.table("live_dw.v_sales_by_category")) == [("Furniture", 2, 200, 40, 20)]
 
 
-def test_views_follow_a_load_without_being_published_again(spark, tmp_path):
-    folder = one_sale(tmp_path)
-    jobs.publish_views(spark, folder, folder, dw="loaded_dw")
+@pytest.mark.parametrize(("published_in", "loaded_into"), [("in", "in"), (None, "in"), ("out", "in"), ("out", "out")])
+def test_views_follow_a_load_without_being_published_again(spark, tmp_path, published_in, loaded_into):
+    folder, output = one_sale(tmp_path / "in"), published_in and tmp_path / published_in
+    jobs.publish_views(spark, folder, output, dw="loaded_dw")
+    warehouse_incremental_load(spark.newSession(), folder, tmp_path / loaded_into)
+    assert rows_of(spark.newSession().table("loaded_dw.v_sales_by_category")) == [("Furniture", 2, 200, 40, 20)]
+    again = jobs.publish_views(spark, folder, output, dw="loaded_dw")
+    assert again.where("view_name = 'v_sales_by_category'").first().total_sales == 200
+
+
+def test_views_stop_following_a_store_once_they_are_published_over_another(spark, tmp_path):
+    first, second = one_sale(tmp_path / "first"), one_sale(tmp_path / "second")
+    for folder in first, second:
+        jobs.publish_views(spark, folder, dw="moved_dw")
+    warehouse_incremental_load(spark, first, first)
+    assert spark.table("moved_dw.sales_fact").count() == 1
+
+
+def test_views_follow_a_stream_and_its_corrections(spark, tmp_path):
+    folder, star = write_tables(tmp_path, order_feed=[message(1, 1)]), tmp_path / "star"
+    stream_load_star(spark, folder, star)
+    jobs.publish_views(spark, star, dw="streamed_dw").collect()
+    write_file(tmp_path / "order_feed.parquet/later.parquet", ORDER_FEED, [message(2, 2), message(3, 1, sales="7")])
+    stream_load_star(spark, folder, star)
+    assert rows_of(spark.table("streamed_dw.v_sales_by_category")) == [("Furniture", 2, 107, 40, 20)]
+
+
+def test_the_views_of_the_report_jobs_follow_a_load(spark, as_if_large, tmp_path):
+    folder = write_tables(tmp_path, stg_orders=[line(1)])
+    for view in REPORT_VIEWS:
+        JOBS[view.removeprefix("v_")](spark, folder, tmp_path / "out", dw="reported_dw")
+    warehouse_incremental_load(spark, folder, folder)
+    assert [spark.table(f"reported_dw.{view}").first().total_sales for view in REPORT_VIEWS] == [100] * 4
+
+
+def test_own_statements_see_later_rows_and_cannot_write(spark, tmp_path):
+    folder, statement = one_sale(tmp_path), "SELECT max(total_sales), (SELECT count(*) FROM stg_orders) FROM {}"
+    assert rows_of(jobs.query_warehouse(spark, folder, statement.format("V_Sales_By_Category"))) == [(100, 1)]
     warehouse_incremental_load(spark, folder, folder)
-    assert rows_of(spark.table("loaded_dw.v_sales_by_category")) == [("Furniture", 2, 200, 40, 20)]
+    assert rows_of(jobs.query_warehouse(spark, folder, statement.format("v_sales_by_category"))) == [(200, 1)]
+    with pytest.raises(ValueError, match="SELECT"):
+        jobs.query_warehouse(spark, folder, "INSERT INTO stg_people VALUES ('Kim', 'Hills')")
+    assert Store(spark, folder).read(STG_PEOPLE).isEmpty()
 
 
-@pytest.mark.parametrize(
-    "view", ["customers_summary", "customers_summary_with_segment", "v_sales_by_category", "v_sales_by_geography"]
-)
+@pytest.mark.parametrize("view", REPORT_VIEWS)
 def test_a_report_replaces_a_catalog_view_that_other_sessions_can_read(spark, empty, awkward, tmp_path, view):
     name = view.removeprefix("v_")
     JOBS[name](spark, empty, tmp_path / "first", dw="report_dw")
@@ -85,9 +124,15 @@ def test_csv_export_keeps_order_and_text_across_files(spark, as_if_large, tmp_pa
 def test_a_new_export_replaces_the_earlier_one(spark, small_sample, awkward, tmp_path):
     jobs.export_csv(spark, small_sample, tmp_path)
     second = jobs.export_csv(spark, awkward, tmp_path, single_file=True)
-    (folder,) = Store(spark, tmp_path).folders("customers_summary_csv")
-    (path,) = Path(folder.removeprefix("file:")).glob("*.csv")
+    (path,) = (tmp_path / "customers_summary_csv").rglob("*.csv")
     assert len(list(csv.DictReader(path.open(newline="")))) == second.count()
+    assert path.parent.name == "customers_summary_csv" and len(Store(spark, tmp_path).superseded_folders()) == 1
+
+
+def test_a_large_report_is_not_sent_through_one_task(spark, small_sample, monkeypatch):
+    monkeypatch.setattr(jobs, "ROWS_PER_FILE", 10)
+    with pytest.raises(ValueError, match="single file"):
+        jobs.export_csv(spark, small_sample, single_file=True)
 
 
 def value_ranges(folder, column):

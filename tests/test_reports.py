@@ -7,11 +7,13 @@ from pathlib import Path
 import pytest
 
 from salesmart.model import CALENDAR_DIM, CUSTOMER_DIM
+from salesmart.model import GEO_DIM, SALES_FACT
 from salesmart.plans import audit, reports
 from salesmart.plans.star import warehouse_full_load
 from salesmart.storage.store import Store
+from salesmart.warehouse.geography_refresh import COVERED_ORDERS
 from tests.compare import JOBS, assert_matches_sql, expected_sql, rows_of
-from tests.rows import frame, line, write_tables
+from tests.rows import fact, frame, frame, line, write_tables
 
 
 def sale(row_id, order_id, sales, profit, discount="0", **changes):
@@ -125,5 +127,27 @@ def test_the_audit_keeps_the_result_of_every_check(spark, awkward, tmp_path):
 
 
 def test_refreshing_with_the_same_load_changes_no_figure(spark, awkward, tmp_path):
-    first = rows_of(reports.refresh_geography_report(spark, awkward, tmp_path).drop("outcome"))
-    assert rows_of(reports.refresh_geography_report(spark, awkward, tmp_path)) == [(*row, "unchanged") for row in first]
+    first = rows_of(reports.refresh_geography_report(spark, awkward, tmp_path))
+    assert rows_of(reports.refresh_geography_report(spark, awkward, tmp_path)) == first
+
+
+def test_a_refreshed_report_equals_a_fresh_one_whatever_changed(spark, tmp_path):
+    place = (1, "Norland", "Springfield", "East", "01103")
+    folder = write_tables(tmp_path, sales_fact=[fact(1), fact(2, geo_id=9)], geo_dim=[place], stg_orders=[line(1)])
+
+    def refresh_after(table=None, rows=(), write="append"):
+        if table:
+            with Store(spark, folder).transaction() as changes:
+                getattr(changes, write)(table, frame(spark, table, rows))
+        refreshed = rows_of(reports.refresh_geography_report(spark, folder, tmp_path / "report"))
+        assert refreshed == rows_of(reports.refresh_geography_report(spark, folder))
+        return len(Store(spark, tmp_path / "report").folders(COVERED_ORDERS)) > 1
+
+    merged = [
+        refresh_after(),
+        refresh_after(SALES_FACT, [fact(3), fact(4, order_id="O-1")]),
+        refresh_after(SALES_FACT, [fact(5, order_id="F-1")]),
+        refresh_after(GEO_DIM, [(9, *place[1:])]),
+        refresh_after(SALES_FACT, [fact(6)], "replace"),
+    ]
+    assert merged == [False, True, False, False, False]

@@ -3,16 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.model import STG_ORDERS
+from salesmart.model import CSV_LINES, SALES_FACT, STG_ORDERS
 from salesmart.operators.duplicates import mark_copies
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import hot_keys, lookup, lookup_all
 from salesmart.operators.relational import latest
 from salesmart.storage.scratch import materialize
 from salesmart.storage.store import Store
 from salesmart.warehouse.integrity import flag_lost_keys, lost_keys
-from salesmart.warehouse.staging import merge_lines
+from salesmart.warehouse.staging import SENT_LINES, merge_lines
 from salesmart.warehouse.star import Star
-from tests.compare import JOBS, settings
+from tests.compare import JOBS, rows_read, settings
 
 # Adaptive execution is off, so any balance that these tests see is the library's own doing.
 SHUFFLED = {
@@ -53,6 +53,40 @@ def test_copies_of_one_row_never_gather_in_one_task(spark):
         assert largest_task_share(mark_copies(skewed(spark), "id")) < 0.06
 
 
+def test_a_rare_key_is_hot_once_it_fills_several_partitions(spark):
+    rows = spark.range(20_000_000).selectExpr("if(id % 2000 = 0, 7, id % 100000) AS key")
+    assert hot_keys(rows, ["key"]) == [{}]
+    with settings(spark, {"spark.sql.shuffle.partitions": "8000"}):
+        (hot,) = hot_keys(rows, ["key"])
+    assert len(hot) == 1 and min(hot.values()) > 4
+
+
+def test_one_pass_finds_the_hot_keys_of_several_joins(spark):
+    rows = materialize(skewed(spark).selectExpr("*", "id % 2 AS other"))
+    tables = {name: spark.range(300_000).toDF(name) for name in ("key", "other")}
+    with settings(spark, SHUFFLED):
+        with rows_read(spark) as counts:
+            joined = lookup_all(rows, tables, "inner", spread_by="id")
+        assert sum(counts) == 300_000 and largest_task_share(joined) < 0.08
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "scans"),
+    [
+        ("data_quality_audit", SALES_FACT, 3),
+        ("data_quality_audit", STG_ORDERS, 1),
+        ("reconcile_reports", SALES_FACT, 1),
+        ("stage_orders", CSV_LINES, 1),
+        ("warehouse_incremental_load", STG_ORDERS, 3),
+    ],
+)
+def test_large_tables_are_scanned_no_more_often_than_needed(spark, sample, name, table, scans):
+    size = Store(spark, sample).read(table).count()
+    with rows_read(spark) as counts:
+        JOBS[name](spark, sample).collect()
+    assert counts.count(size) == scans
+
+
 def test_latest_rows_are_picked_before_the_shuffle(spark, plan):
     assert "row_number(), 1, Partial" in plan(latest(skewed(spark), ["key"], ["id"]))
 
@@ -89,6 +123,6 @@ def test_facts_with_few_lost_keys_are_flagged_without_a_shuffle(spark, sample, p
 
 
 def test_a_large_merge_reads_the_staging_table_once(spark, sample, small_sample, plan):
-    staged, updates = (Store(spark, folder).read(STG_ORDERS) for folder in (sample, small_sample))
+    staged, updates = (Store(spark, folder).read(SENT_LINES) for folder in (sample, small_sample))
     with settings(spark, SHUFFLED):
         assert plan(merge_lines(staged, updates)).count(f"{sample}/stg_orders.parquet") == 1

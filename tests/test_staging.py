@@ -120,6 +120,22 @@ def test_merging_the_feed_twice_changes_nothing(spark, tmp_path):
     assert rows_of(quarantine.select("feed_id", "quantity", "reason")) == [(12, "six", "unfit")]
 
 
+def test_an_older_message_does_not_win_in_a_later_run(spark, tmp_path):
+    def merge(name, *feed):
+        merged = jobs.upsert_staging(spark, write_tables(tmp_path / name, order_feed=feed), tmp_path / "out")
+        return rows_of(merged.select("row_id", "quantity", "outcome"))
+
+    merge("first", message(1, 1, day=9, quantity="9"), message(2, 2, day=1))
+    late, newer = message(3, 1, day=2, quantity="2"), message(4, 2, day=2, quantity="2")
+    assert merge("second", late, newer) == [(1, 9, "unchanged"), (2, 2, "updated")]
+
+
+def test_files_beside_landed_lines_are_not_passed_over(spark, tmp_path):
+    (tmp_path / "people_1.csv").write_text("header\nKim,Coast")
+    with pytest.raises(ValueError, match="one source at a time"):
+        jobs.stage_people(spark, write_tables(tmp_path))
+
+
 def test_cleaning_loses_no_line_and_leaves_nothing_to_clean(spark, awkward, tmp_path):
     jobs.clean_orders(spark, awkward, tmp_path)
     kept, rejected = Store(spark, tmp_path).read_all(CLEAN_LINES, REJECTED_LINES)

@@ -7,10 +7,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from salesmart.model import STG_PEOPLE
+from salesmart.model import STG_PEOPLE, Partitioning
 from salesmart.session import together
-from salesmart.storage import scratch
-from salesmart.storage.store import Store
+from salesmart.storage import files, scratch
+from salesmart.storage.store import Partitions, Store
 from tests.compare import rows_of
 from tests.rows import frame, write_tables
 
@@ -42,33 +42,30 @@ def test_a_second_writer_is_refused(spark, tmp_path):
     assert ids(spark, tmp_path) == [0]
 
 
-def test_retired_rows_stay_out_through_compaction(spark, tmp_path):
-    store = Store(spark, tmp_path)
-    with store.transaction() as changes:
-        changes.append("numbers", spark.range(3))
-        changes.append("numbers", spark.range(3, 5))
-        changes.retire("numbers", spark.range(1, 2))
-        changes.retire("numbers", spark.range(3, 4))
-    assert ids(spark, tmp_path) == [0, 2, 4]
-    assert store.fragmented_tables(1) == ["numbers"]
-    with store.transaction() as changes:
-        changes.compact("numbers")
-    assert ids(spark, tmp_path) == [0, 2, 4]
-    assert store.names() == ["numbers"] and not store.fragmented_tables(1)
+def test_replacing_partitions_leaves_the_others_alone_and_all_plain_parquet(spark, tmp_path):
+    store, tens = Store(spark, tmp_path), Partitioning("tens", "id DIV 10")
 
+    def remove(*numbers):
+        with store.transaction() as changes:
+            touched = Partitions.of(spark.createDataFrame([(number,) for number in numbers], "id long"), tens)
+            rest = changes.read("numbers", touched).where(~F.col("id").isin(*numbers))
+            changes.replace_within("numbers", touched, rest)
+        return set(store.folders("numbers"))
 
-def test_merging_small_folders_leaves_a_large_one_alone(spark, tmp_path):
-    store = Store(spark, tmp_path)
-    with store.transaction() as changes:
-        changes.append("numbers", spark.range(20_000))
-        for number in range(20_000, 20_003):
-            changes.append("numbers", spark.range(number, number + 1))
-        changes.retire("numbers", spark.range(1, 20_002, 20_000))
-    large = store.folders("numbers")[0]
     with store.transaction() as changes:
-        changes.merge_small_folders("numbers")
-    assert len(store.folders("numbers")) == 2 and store.folders("numbers")[0] == large
-    assert ids(spark, tmp_path) == [number for number in range(20_003) if number not in (1, 20_001)]
+        changes.replace("numbers", spark.range(31))
+    first, second = remove(5), remove(15, 30)
+    assert (len(first), len(second), len(first & second)) == (4, 3, 2)
+    assert rows_of(spark.read.parquet(*second)) == [(number,) for number in range(30) if number not in (5, 15)]
+    assert len(store.superseded_folders()) == 1
+
+
+def test_the_latest_version_is_found_without_listing_them_all(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(files, "matching")
+    for version in range(1, 19):
+        with Store(spark, tmp_path).transaction() as changes:
+            changes.record("last", str(version))
+        assert Store(spark, tmp_path).note("last") == str(version)
 
 
 @pytest.mark.parametrize("limit", [0, 2, 9])

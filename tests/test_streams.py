@@ -6,12 +6,12 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from salesmart.model import DIMENSIONS, ORDER_FEED, SALES_FACT, STG_ORDERS, STG_RETURNS
+from salesmart.model import CALENDAR_DIM, DIMENSIONS, ORDER_FEED, SALES_FACT, STG_ORDERS, STG_RETURNS
 from salesmart.plans import audit, streams
 from salesmart.sources.streams import read_stream
 from salesmart.storage.store import Store
-from salesmart.streaming import lines, reports, runner
-from tests.compare import JOBS, assert_matches_sql, expected_sql, rows_of
+from salesmart.streaming import lines, reports, runner, tables
+from tests.compare import JOBS, assert_matches_sql, expected_sql, rows_of, rows_read, settings
 from tests.rows import fact, frame, line, message, write_file, write_tables
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
@@ -86,18 +86,33 @@ def test_lines_and_flags_match_whichever_comes_first(spark, tmp_path):
     assert after([line(3, order_id="O-1"), line(4)], [("O-1", True), ("o-4", True)]) == [1, 2, 3]
 
 
-def test_a_batch_appends_only_its_changes_until_compaction(spark, tmp_path):
-    store = Store(spark, tmp_path)
+@pytest.mark.parametrize(
+    "update",
+    [lines.update_star, reports.update_shipping_report, reports.update_daily_sales, reports.update_feed_quality],
+)
+def test_a_small_batch_reads_no_more_when_history_grows_tenfold(spark, update):
+    def on_day(number):
+        return {"order_date": f"2024-{10 - number // 200:02}-01"}
+
+    def cost(history):
+        store, earlier = Store(spark), [message(n, n, **on_day(n)) for n in range(history)]
+        runner.apply_batch(frame(spark, ORDER_FEED, earlier), update, store)
+        batch = frame(spark, ORDER_FEED, [message(9000, 7, day=2, **on_day(7)), message(9001, 9001, **on_day(0))])
+        with rows_read(spark) as counts:
+            runner.apply_batch(batch, update, store)
+        return sum(counts) - (store.read(CALENDAR_DIM).count() * 2 if store.has(CALENDAR_DIM) else 0)
 
-    def apply(*messages):
-        runner.apply_batch(frame(spark, ORDER_FEED, messages), lines.update_staging, store, compact_after=2)
-        return [spark.read.parquet(folder).count() for folder in store.folders(STG_ORDERS)]
+    with settings(spark, {tables.BLOCK_SETTING: "200"}):
+        assert cost(2000) < 1.1 * cost(200)
 
-    assert apply(*(message(n, n, order_date="0001-01-01") for n in range(50))) == [50]
-    assert apply(message(100, 7, quantity="2")) == [50, 1]
-    assert apply(message(101, 7, quantity="3")) == [50]
-    staged = rows_of(store.read(STG_ORDERS).select("row_id", "quantity", "order_date"))
-    assert staged[6:8] == [(6, 1, date(1, 1, 1)), (7, 3, date(2024, 3, 1))]
+
+def test_streamed_tables_are_plain_parquet(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    first = [message(n, n * 20_000, order_date="0001-01-01") for n in range(9)]
+    for batch in first, [message(100, 140_000, quantity="2")], [message(101, 140_000, quantity="3")]:
+        runner.apply_batch(frame(spark, ORDER_FEED, batch), lines.update_staging, store)
+    staged = rows_of(spark.read.parquet(*store.folders(STG_ORDERS)).select("row_id", "quantity", "order_date"))
+    assert len(staged) == 9 and staged[6:8] == [(120_000, 1, date(1, 1, 1)), (140_000, 3, date(2024, 3, 1))]
 
 
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
