@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,6 +73,8 @@ def _sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
     return spark.sql(query)
 
 
+Commands = Mapping[str, Callable[..., DataFrame]]
+
 _COMMANDS = all_jobs() | {"sql": _sql}
 
 
@@ -80,11 +82,11 @@ def _flag(option: str) -> str:
     return f"--{option.replace('_', '-')}"
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Commands = _COMMANDS, description: str = __doc__) -> argparse.ArgumentParser:
     """One sub-command per job, described by the job's docstring and with an option for each of its parameters."""
-    parser = argparse.ArgumentParser(prog="salesmart", description=__doc__)
+    parser = argparse.ArgumentParser(prog="salesmart", description=description)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in _COMMANDS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(
@@ -116,9 +118,9 @@ def _deliver(result: DataFrame, rows: int, save: str | None, save_as: str, fail_
     return 0
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, commands: Commands = _COMMANDS, about: str = __doc__) -> int:
     """Run the job that the arguments name and return the exit status."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(commands, about).parse_args(argv))
     name = arguments.pop("job")
     delivery = {option: arguments.pop(option) for option in _RESULT_OPTIONS}
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -129,7 +131,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         # A private catalog, so that the query's table names never replace those of a shared metastore.
         builder = builder.config("spark.sql.catalogImplementation", "in-memory").config("spark.log.level", "ERROR")
     spark = builder.getOrCreate()
-    status = _deliver(_COMMANDS[name](spark, **arguments), **delivery)
+    status = _deliver(commands[name](spark, **arguments), **delivery)
     if "output_dir" in arguments:
         store = Store(spark, arguments["output_dir"])
         for table in store.names():

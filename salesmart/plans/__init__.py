@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,11 +18,16 @@ from salesmart.plans import analytics, audit, integrity, learning, publishing, r
 JOB_MODULES = (staging, star, integrity, reports, publishing, audit, analytics, streams, learning)
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name."""
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that the modules define, by name."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every warehouse job by name."""
+    return jobs_in(*JOB_MODULES)
