@@ -16,6 +16,7 @@ from salesmart.llm.arrays import binary_array, offsets_of, owners, ranges, slice
 from salesmart.llm.bins import best_fit_decreasing, improve
 from salesmart.llm.corpus import id_and_text
 from salesmart.llm.tokens import Encoder
+from salesmart.operators.joins import hot_keys
 from salesmart.storage.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -77,13 +78,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces
     but any earlier places are replaced. Pieces are dealt into shards by a hash, so each shard has the same mix of
     lengths, whatever the order of the corpus.
     """
-    # The lot is drawn once and stored, so that repeated rows spread too and a rerun task deals alike.
-    lot = F.xxhash64("doc_id", "piece", F.monotonically_increasing_id())
-    stored = materialize(pieces.drop(*_PLACES).withColumn("sequence_id", lot))
+    stored = materialize(pieces.drop(*_PLACES).withColumn("sequence_id", F.monotonically_increasing_id()))
     total, fitting = stored.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
     if fitting < total:
         raise ValueError(f"{total - fitting} pieces do not have a length from 1 to {capacity}.")
-    shard = F.pmod("sequence_id", F.lit(max(math.ceil(total / shard_pieces), 1)))
+    # Only the pieces of a much repeated id are dealt by their stored row number too. All else is repeatable.
+    (repeated,) = hot_keys(stored, ["doc_id", "piece"])
+    row = F.when(F.xxhash64("doc_id", "piece").isin(list(repeated)), F.col("sequence_id"))
+    shard = F.pmod(F.xxhash64("doc_id", "piece", row), F.lit(max(math.ceil(total / shard_pieces), 1)))
     schema = stored.withColumn("offset", F.col("sequence_id")).schema
     shards = stored.withColumn("sequence_id", shard).groupBy("sequence_id")
     return shards.applyInArrow(lambda rows: _pack_shard(rows, capacity), schema)

@@ -179,9 +179,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of ``docs`` for each component, that with the smallest ``doc_id``, with all its columns.
 
-    Rows that repeat an id are one document, and one of them stays. Rows with a null id are left out.
+    Rows that repeat an id are one document, and one of them stays. Rows with a null id link nothing, and all stay.
     """
     name = unused_name(docs, "first_id")
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias(name))
-    return docs.join(firsts, F.col("doc_id") == F.col(name), "left_semi").dropDuplicates(["doc_id"])
+    kept = docs.join(firsts, F.col("doc_id") == F.col(name), "left_semi").dropDuplicates(["doc_id"])
+    return kept.union(docs.where("doc_id IS NULL"))

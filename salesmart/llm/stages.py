@@ -32,7 +32,7 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates. All texts without words are one group; null ids go."""
+    """The first document of each group of near duplicates. All texts without words are one group; null ids stay."""
     return drop_near_duplicates(docs)
 
 

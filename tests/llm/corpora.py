@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 SYLLABLES = ("ka", "lo", "mi", "ne", "ru", "sá", "te", "vo", "zü", "Di")
@@ -34,7 +35,8 @@ def odd_rows():
 
 def documents(spark, rows):
     """The (``doc_id``, ``text``) rows in several partitions, with extra columns whose names clash."""
-    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(3)
+    columns = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.string())
+    docs = spark.createDataFrame(pa.table(columns, ["doc_id", "text"])).coalesce(3)
     return docs.withColumns({name: F.lit("extra") for name in CLASHING})
 
 

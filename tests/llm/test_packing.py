@@ -88,6 +88,12 @@ def test_sequences_unpack_to_the_documents(spark, path):
     assert {row.sequence_id: bytes(row.ids) for row in training_sequences(packed).collect()} == expected
 
 
+def test_a_much_repeated_row_is_spread_over_shards(spark):
+    pieces = spark.range(30_000).selectExpr("if(id % 3 = 0, 7, id) AS doc_id", "0 AS piece", "2048L AS length")
+    shards = pack_pieces(pieces, shard_pieces=3000).selectExpr("shiftright(sequence_id, 32) AS shard")
+    assert max(count for _, count in shards.groupBy("shard").count().collect()) < 3500
+
+
 def test_empty_table_and_oversized_pieces(spark, path):
     assert pack_pieces(token_pieces(documents(spark, []), path)).count() == 0
     with pytest.raises(ValueError, match="length from 1 to 8"):

@@ -35,12 +35,12 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
         gone[name] = {row.doc_id for row in before.exceptAll(docs).collect()}
     assert gone == {
         "toxicity": {2},
-        "near_duplicates": {3, 4, 902, 903, 904, None},
+        "near_duplicates": {3, 4, 902, 903, 904},
         "decontamination": {5},
         "personal_data": {6},
     }
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
-    assert {row.doc_id for row in pieces.collect()} == {1, 6, 901, 904, -906, 907, 908}
+    assert {row.doc_id for row in pieces.collect()} == {1, 6, 901, 904, None, -906, 907, 908}
 
 
 def test_empty_tables(spark, tmp_path):

@@ -61,7 +61,7 @@ def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, ROWS)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id for row in kept.collect()) == sorted({row[2] for row in all_pairs(ROWS)} - {None})
+    assert in_order(kept.select("doc_id").collect()) == in_order({row[2:] for row in all_pairs(ROWS)})
 
 
 def test_empty_table(spark):
