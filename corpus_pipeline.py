@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.llm import stages
 from salesmart.llm.corpus import read_table
-from salesmart.storage.scratch import materialize
+from salesmart.storage.scratch import scratch_folder, scratch_scope
 
 STAGES = [
     ("toxicity", stages.reject_toxic),
@@ -21,9 +21,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages in order to the folder's ``documents``, and return the places of the packed pieces.
 
     Each stage reads what the one before it wrote as Parquet to the shared checkpoint folder, so a lost executor never
-    makes an earlier stage run again.
+    makes an earlier stage run again. A stage's own working tables are removed as soon as it has written its result.
     """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = f"{scratch_folder(spark)}/{name}"
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
