@@ -22,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Kept and refused rows are written side by side, without first being sorted apart.
     "spark.sql.maxConcurrentOutputFileWriters": "2",
+    # Years of month folders are listed faster at once than by a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # A load generates more classes than Spark keeps by default, and a stream needs the same ones in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM does not compile longer methods.

@@ -45,7 +45,7 @@ def _update_facts(lines: DataFrame, changes: Transaction) -> None:
     valid = lines.where(rejection().isNull())
     facts = resolve_keys(valid, extend_dimensions(valid, changes)).withColumnRenamed("feed_id", "sales_id")
     facts, blocks = facts.select(*SALES_FACT.columns, "row_id"), blocks_of(lines, "row_id", table, changes)
-    if blocks.values:
+    if changes.has(table):
         facts = facts.unionByName(changes.read(table, blocks).join(lines.select("row_id"), "row_id", "left_anti"))
     changes.replace_within(table, blocks, facts)
     for dimension in (*DIMENSIONS, CALENDAR_DIM):

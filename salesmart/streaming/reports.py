@@ -17,9 +17,9 @@ from salesmart.model import STG_ORDERS, Partitioning
 from salesmart.operators.relational import union_all
 from salesmart.session import together
 from salesmart.storage.scratch import materialize
-from salesmart.storage.store import Transaction
+from salesmart.storage.store import Partitions, Transaction
 from salesmart.streaming.lines import upsert_lines
-from salesmart.streaming.tables import touched, upsert
+from salesmart.streaming.tables import upsert
 
 SHIPPING_REPORT = "shipping_report"
 DAILY_SALES = "daily_sales"
@@ -61,7 +61,7 @@ def update_daily_sales(batch: DataFrame, changes: Transaction) -> None:
     revision = upsert_lines(batch, ["row_id", *order, "sales", "profit"], f"{DAILY_SALES}_lines", changes)
     sums = F.sum("sign").alias("line_count"), *money_totals(_signed("sales"), _signed("profit"))
     moved = materialize(revision.signed().groupBy(*order).agg(*sums))
-    months = touched(moved, _BY_MONTH, table, changes)
+    months = Partitions.of(moved if changes.has(table) else moved.limit(0), _BY_MONTH)
     counts = moved.select(*order, F.col("line_count").alias("lines"))
     stored = changes.read(table, months) if months.values else counts.limit(0)
 

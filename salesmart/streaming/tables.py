@@ -6,6 +6,7 @@ ids fall into. New ids rise, so these are mostly the latest few.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,21 +17,23 @@ from salesmart.model import Partitioning
 from salesmart.storage.scratch import materialize
 from salesmart.storage.store import Partitions, Transaction
 
-# The ids per block. Raise it to keep a very large table under some ten thousand folders; the next batch then rewrites
-# the table once.
-BLOCK_SETTING = "spark.salesmart.stream.blockIds"
-DEFAULT_BLOCK_IDS = 1 << 16
+# Blocks start this narrow. A table that would have too many is rewritten once with blocks that are so much wider.
+FIRST_BLOCK_IDS = 4096
+MAX_BLOCKS = 4096
+_WIDENING = 8
 
 
 def blocks_of(rows: DataFrame, key: str, table: str, changes: Transaction) -> Partitions:
-    """The stored blocks of the table that the rows' ids fall into."""
-    ids = int(changes.spark.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_IDS)))
-    return touched(rows, Partitioning(f"block_of_{ids}", f"{key} DIV {ids}"), table, changes)
-
-
-def touched(rows: DataFrame, by: Partitioning, table: str, changes: Transaction) -> Partitions:
-    """The stored partitions of the table that the rows belong to. A new table has none."""
-    return Partitions.of(rows, by) if changes.has(table) else Partitions(by, frozenset())
+    """The blocks of the table that the rows' ids fall into."""
+    named = (re.search(r"block_of_(\d+)=(-?\d+)$", folder) for folder in changes.folders(table))
+    stored = [(int(match[1]), int(match[2])) for match in named if match]
+    ids = max((width for width, _ in stored), default=FIRST_BLOCK_IDS)
+    while True:
+        by = Partitioning(f"block_of_{ids}", f"{key} DIV {ids}")
+        touched = frozenset(block for (block,) in rows.selectExpr(by.sql).distinct().take(MAX_BLOCKS + 1))
+        if len(touched | {block * width // ids for width, block in stored}) <= MAX_BLOCKS:
+            return Partitions(by, touched)
+        ids *= _WIDENING
 
 
 @dataclass(frozen=True)
@@ -47,11 +50,11 @@ class Revision:
 
 def upsert(rows: DataFrame, key: str, table: str, changes: Transaction, order_by: Sequence[str] = ()) -> Revision:
     """Store those of the rows, one per id in ``key``, that are new or later by ``order_by`` than the stored one."""
-    if not changes.has(table):
-        added = changes.replace_within(table, blocks_of(rows, key, table, changes), rows)
-        return Revision(added, added.limit(0))
     rows = materialize(rows)
     blocks = blocks_of(rows, key, table, changes)
+    if not changes.has(table):
+        changes.replace_within(table, blocks, rows)
+        return Revision(rows, rows.limit(0))
     if not blocks.values:
         return Revision(rows, rows)
     stored = changes.read(table, blocks)

@@ -11,7 +11,7 @@ from salesmart.plans import audit, streams
 from salesmart.sources.streams import read_stream
 from salesmart.storage.store import Store
 from salesmart.streaming import lines, reports, runner, tables
-from tests.compare import JOBS, assert_matches_sql, expected_sql, rows_of, rows_read, settings
+from tests.compare import JOBS, assert_matches_sql, expected_sql, rows_of, rows_read
 from tests.rows import fact, frame, line, message, write_file, write_tables
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
@@ -90,7 +90,7 @@ def test_lines_and_flags_match_whichever_comes_first(spark, tmp_path):
     "update",
     [lines.update_star, reports.update_shipping_report, reports.update_daily_sales, reports.update_feed_quality],
 )
-def test_a_small_batch_reads_no_more_when_history_grows_tenfold(spark, update):
+def test_a_small_batch_reads_no_more_when_history_grows_tenfold(spark, monkeypatch, update):
     def on_day(number):
         return {"order_date": f"2024-{10 - number // 200:02}-01"}
 
@@ -102,15 +102,17 @@ def test_a_small_batch_reads_no_more_when_history_grows_tenfold(spark, update):
             runner.apply_batch(batch, update, store)
         return sum(counts) - (store.read(CALENDAR_DIM).count() * 2 if store.has(CALENDAR_DIM) else 0)
 
-    with settings(spark, {tables.BLOCK_SETTING: "200"}):
-        assert cost(2000) < 1.1 * cost(200)
+    monkeypatch.setattr(tables, "FIRST_BLOCK_IDS", 200)
+    assert cost(2000) < 1.1 * cost(200)
 
 
-def test_streamed_tables_are_plain_parquet(spark, tmp_path):
+def test_streamed_tables_are_plain_parquet_in_a_bounded_number_of_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_BLOCKS", 6)
     store = Store(spark, tmp_path)
     first = [message(n, n * 20_000, order_date="0001-01-01") for n in range(9)]
-    for batch in first, [message(100, 140_000, quantity="2")], [message(101, 140_000, quantity="3")]:
+    for batch in first[:5], first[5:], [message(100, 140_000, quantity="2")], [message(101, 140_000, quantity="3")]:
         runner.apply_batch(frame(spark, ORDER_FEED, batch), lines.update_staging, store)
+        assert 5 <= len(store.folders(STG_ORDERS)) <= 6
     staged = rows_of(spark.read.parquet(*store.folders(STG_ORDERS)).select("row_id", "quantity", "order_date"))
     assert len(staged) == 9 and staged[6:8] == [(120_000, 1, date(1, 1, 1)), (140_000, 3, date(2024, 3, 1))]
 
