@@ -61,8 +61,9 @@ class Anchoring:
 def excerpts(pieces: pa.Table, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Table:
     """Parts of the pieces as pieces of their own. ``starts`` count from the beginning of each piece."""
     data, offsets = flat_bytes(pieces["text"])
-    view, firsts = memoryview(data), (offsets[rows] + starts).tolist()
-    texts = [view[first : first + length] for first, length in zip(firsts, lengths.tolist())]
+    # Bytes and not a memoryview, because Arrow never releases a view that it has converted.
+    whole, firsts = data.tobytes(), (offsets[rows] + starts).tolist()
+    texts = [whole[first : first + length] for first, length in zip(firsts, lengths.tolist())]
     places = {"doc_id": pieces["doc_id"].take(rows), "start": pieces["start"].to_numpy()[rows] + starts}
     return pa.table(places | {"text": pa.array(texts, pa.binary())})
 
