@@ -16,7 +16,7 @@ BRANCHING = 16
 
 _LLOYD_STEPS = 10
 # A branch promises the inner product of its centre plus this many standard deviations of its members.
-_OPTIMISM = 2.5
+_OPTIMISM = 4.0
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
