@@ -78,12 +78,13 @@ def _match_shard(shard: pa.Table, window: int, shard_bytes: int) -> pa.Table:
 
 def _shards(passages: DataFrame, shard_bytes: int) -> DataFrame:
     """Add a ``shard`` to each passage. A source with very many copies is indexed in several, which share them out."""
-    owner = ["owner_id", "owner_start"]
-    loads = passages.where("NOT owned").groupBy(*owner).agg(F.ceil(F.sum("size") * 4 / shard_bytes).alias("salts"))
+    (total,) = passages.agg(F.sum("size")).first()
+    owner, shards = ["owner_id", "owner_start"], group_count(passages.sparkSession, total, shard_bytes)
+    half_shards = F.ceil(F.sum("size") * 2 / (total / shards))
+    loads = passages.where("NOT owned").groupBy(*owner).agg(F.least(half_shards, F.count("*")).alias("salts"))
     salted = lookup(passages, materialize(loads.where("salts > 1")), owner, "left", spread_by="doc_id")
     salts = "if(owned, sequence(0L, salts - 1), array(pmod(xxhash64(doc_id, start), salts)))"
     salted = salted.fillna({"salts": 1}).selectExpr("*", f"explode({salts}) AS salt")
-    shards = group_count(passages.sparkSession, passages.agg(F.sum("size")).first()[0] or 0, shard_bytes)
     shard = F.pmod(F.xxhash64(*owner, "salt"), F.lit(shards))
     return salted.select("doc_id", "start", "text", "owner_id", "owned", shard.alias("shard"))
 
