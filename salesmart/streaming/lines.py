@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from salesmart.model import CALENDAR_DIM, DIMENSIONS, ORDER_FEED, SALES_FACT, STG_ORDERS
 from salesmart.session import together
 from salesmart.storage.store import Transaction
-from salesmart.streaming.tables import Revision, blocks_of, upsert
+from salesmart.streaming.tables import Revision, Update, blocks_of, upsert
 from salesmart.warehouse.cleaning import REJECTIONS, rejection
 from salesmart.warehouse.loading import extend_dimensions
 from salesmart.warehouse.staging import MESSAGE_ORDER, current_lines, quarantine_of, refused_messages
@@ -19,16 +19,18 @@ from salesmart.warehouse.star import resolve_keys
 MAX_DIMENSION_FOLDERS = 256
 
 
-def upsert_lines(batch: DataFrame, columns: Sequence[str], table: str, changes: Transaction) -> Revision:
+def upsert_lines(
+    batch: DataFrame, columns: Sequence[str], table: str, changes: Transaction, update: Update | None = None
+) -> None:
     """Bring a table with these columns of each line's latest well-formed message up to date.
 
-    A message that is no later than the stored one changes nothing.
+    A message that is no later than the stored one changes nothing. ``update`` passes the revision on to other tables.
     """
-    return upsert(current_lines(batch, columns), "row_id", table, changes, MESSAGE_ORDER)
+    upsert(current_lines(batch, columns), "row_id", table, changes, MESSAGE_ORDER, update)
 
 
-def _stage(batch: DataFrame, changes: Transaction) -> Revision:
-    return upsert_lines(batch, STG_ORDERS.columns, STG_ORDERS.name, changes)
+def _stage(batch: DataFrame, changes: Transaction, update: Update | None = None) -> None:
+    upsert_lines(batch, STG_ORDERS.columns, STG_ORDERS.name, changes, update)
 
 
 def _quarantine(batch: DataFrame, changes: Transaction, rejections: Mapping[str, str] | None = None) -> None:
@@ -40,8 +42,8 @@ def update_staging(batch: DataFrame, changes: Transaction) -> None:
     together(changes.spark, lambda: _stage(batch, changes), lambda: _quarantine(batch, changes))
 
 
-def _update_facts(lines: DataFrame, changes: Transaction) -> None:
-    table = SALES_FACT.name
+def _update_facts(revision: Revision, changes: Transaction) -> None:
+    lines, table = revision.added, SALES_FACT.name
     valid = lines.where(rejection().isNull())
     facts = resolve_keys(valid, extend_dimensions(valid, changes)).withColumnRenamed("feed_id", "sales_id")
     facts, blocks = facts.select(*SALES_FACT.columns, "row_id"), blocks_of(lines, "row_id", table, changes)
@@ -61,6 +63,6 @@ def update_star(batch: DataFrame, changes: Transaction) -> None:
     """
     together(
         changes.spark,
-        lambda: _update_facts(_stage(batch, changes).added, changes),
+        lambda: _stage(batch, changes, _update_facts),
         lambda: _quarantine(batch, changes, REJECTIONS),
     )

@@ -19,7 +19,7 @@ from salesmart.session import together
 from salesmart.storage.scratch import materialize
 from salesmart.storage.store import Partitions, Transaction
 from salesmart.streaming.lines import upsert_lines
-from salesmart.streaming.tables import upsert
+from salesmart.streaming.tables import Revision, upsert
 
 SHIPPING_REPORT = "shipping_report"
 DAILY_SALES = "daily_sales"
@@ -41,7 +41,10 @@ def _merged(report: str, deltas: DataFrame, key: Sequence[str], changes: Transac
 
 def update_shipping_report(batch: DataFrame, changes: Transaction) -> None:
     """Sales and line counts per shipping mode. A mode that is left without lines loses its row."""
-    revision = upsert_lines(batch, ["row_id", "ship_mode", "sales"], f"{SHIPPING_REPORT}_lines", changes)
+    upsert_lines(batch, ["row_id", "ship_mode", "sales"], f"{SHIPPING_REPORT}_lines", changes, _revise_shipping_report)
+
+
+def _revise_shipping_report(revision: Revision, changes: Transaction) -> None:
     deltas = (
         revision.signed()
         .groupBy(F.col("ship_mode").alias("shipping_mode"))
@@ -57,8 +60,12 @@ def update_daily_sales(batch: DataFrame, changes: Transaction) -> None:
     An order starts to count in a group with its first line there and stops with its last. So its number of lines there
     is stored too, by order month, and a batch reads only the months that it touches.
     """
+    columns = ["row_id", "order_date", "region", "order_id", "sales", "profit"]
+    upsert_lines(batch, columns, f"{DAILY_SALES}_lines", changes, _revise_daily_sales)
+
+
+def _revise_daily_sales(revision: Revision, changes: Transaction) -> None:
     group, order, table = ["order_date", "region"], ["order_date", "region", "order_id"], f"{DAILY_SALES}_orders"
-    revision = upsert_lines(batch, ["row_id", *order, "sales", "profit"], f"{DAILY_SALES}_lines", changes)
     sums = F.sum("sign").alias("line_count"), *money_totals(_signed("sales"), _signed("profit"))
     moved = materialize(revision.signed().groupBy(*order).agg(*sums))
     months = Partitions.of(moved if changes.has(table) else moved.limit(0), _BY_MONTH)
@@ -81,7 +88,11 @@ def update_feed_quality(batch: DataFrame, changes: Transaction) -> None:
     problem = F.when(is_ill_formed(STG_ORDERS), fault(STG_ORDERS)).alias("fault")
     judged = batch.select("feed_id", F.to_date("sent_at").alias("sent_date"), problem, *typed_columns(STG_ORDERS))
     messages = judged.selectExpr("feed_id", "sent_date", "fault", "profit < 0 AS is_loss", "discount").distinct()
-    deltas = upsert(messages, "feed_id", f"{FEED_QUALITY}_messages", changes).added.selectExpr(
+    upsert(messages, "feed_id", f"{FEED_QUALITY}_messages", changes, update=_count_new_messages)
+
+
+def _count_new_messages(revision: Revision, changes: Transaction) -> None:
+    deltas = revision.added.selectExpr(
         "sent_date",
         "1 AS messages",
         f"int(fault <=> '{MISSING}') AS missing_messages",

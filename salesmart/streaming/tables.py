@@ -7,13 +7,15 @@ ids fall into. New ids rise, so these are mostly the latest few.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.model import Partitioning
+from salesmart.session import together
 from salesmart.storage.scratch import materialize
 from salesmart.storage.store import Partitions, Transaction
 
@@ -48,19 +50,31 @@ class Revision:
         return self.added.withColumn("sign", F.lit(1)).unionByName(self.replaced.withColumn("sign", F.lit(-1)))
 
 
-def upsert(rows: DataFrame, key: str, table: str, changes: Transaction, order_by: Sequence[str] = ()) -> Revision:
-    """Store those of the rows, one per id in ``key``, that are new or later by ``order_by`` than the stored one."""
+Update = Callable[[Revision, Transaction], None]
+
+
+def upsert(
+    rows: DataFrame,
+    key: str,
+    table: str,
+    changes: Transaction,
+    order_by: Sequence[str] = (),
+    update: Update | None = None,
+) -> None:
+    """Store those of the rows, one per id in ``key``, that are new or later by ``order_by`` than the stored one.
+
+    ``update`` passes the revision on to other tables, while this one is being written.
+    """
     rows = materialize(rows)
     blocks = blocks_of(rows, key, table, changes)
-    if not changes.has(table):
-        changes.replace_within(table, blocks, rows)
-        return Revision(rows, rows.limit(0))
-    if not blocks.values:
-        return Revision(rows, rows)
-    stored = changes.read(table, blocks)
-    rivals = materialize(stored.join(rows.select(key), key, "left_semi"))
-    version = F.struct(key, *order_by)
-    compared = rows.join(rivals.select(key, version.alias("_stored")), key, "left")
-    added = materialize(compared.where(F.isnull("_stored") | (version > F.col("_stored"))).select(rows.columns))
-    changes.replace_within(table, blocks, added.unionByName(stored.join(added.select(key), key, "left_anti")))
-    return Revision(added, rivals.join(added.select(key), key, "left_semi"))
+    revision, current = Revision(rows, rows.limit(0)), rows
+    if blocks.values and changes.has(table):
+        stored = changes.read(table, blocks)
+        rivals = materialize(stored.join(rows.select(key), key, "left_semi"))
+        version = F.struct(key, *order_by)
+        compared = rows.join(rivals.select(key, version.alias("_stored")), key, "left")
+        added = materialize(compared.where(F.isnull("_stored") | (version > F.col("_stored"))).select(rows.columns))
+        revision = Revision(added, rivals.join(added.select(key), key, "left_semi"))
+        current = added.unionByName(stored.join(added.select(key), key, "left_anti"))
+    updates = [partial(update, revision, changes)] if update else []
+    together(changes.spark, partial(changes.replace_within, table, blocks, current), *updates)
