@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _setting_up = threading.Lock()
 _made_in_scope: ContextVar[list[files.TemporaryFolder]] = ContextVar("made_in_scope")
@@ -56,6 +57,17 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in the block as it ends, and not at some later collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage. The cheaper choice for rows that are read back whole."""
     _shared_folder(rows.sparkSession)
