@@ -22,7 +22,7 @@ from salesmart.llm.arrays import owners, slices
 from salesmart.llm.corpus import id_and_text
 from salesmart.llm.cutting import cut_spans
 from salesmart.operators.joins import lookup
-from salesmart.storage.scratch import materialize
+from salesmart.storage.scratch import freeing_shuffles, materialize
 
 # A sentence with the white space around it; stops inside a word, as in "2.5", do not end it.
 _SENTENCE = re.compile(rb"""\s*+(?:[^.!?\n]++|[.!?]++["')\]]*+(?=\S))*+[.!?]*+["')\]]*+\s*+""")
@@ -97,5 +97,7 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     each row of ``docs``. A null text is empty, a repeated row is the same document and loses nothing to itself, and a
     row with a null id neither loses text nor makes others lose any.
     """
-    cut = cut_spans(id_and_text(docs), repeated_sentence_spans(docs, rule))
+    with freeing_shuffles(docs.sparkSession):
+        spans = materialize(repeated_sentence_spans(docs, rule).drop("first_doc_id"))
+    cut = cut_spans(id_and_text(docs), spans)
     return cut.selectExpr("doc_id", "string(kept) AS text", "n_bytes - length(kept) AS n_removed", "removed")
