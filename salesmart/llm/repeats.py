@@ -26,7 +26,7 @@ from salesmart.llm.corpus import group_count, id_and_text
 from salesmart.llm.cutting import cut_spans
 from salesmart.llm.run_index import RunIndex
 from salesmart.operators.joins import lookup
-from salesmart.storage.scratch import materialize
+from salesmart.storage.scratch import freeing_shuffles, materialize
 
 MIN_MATCH_BYTES = 50
 # Documents are routed in overlapping pieces of this size, and one index serves about this much text.
@@ -123,4 +123,6 @@ def remove_repeats(
     ``docs``. A null text is empty, a repeated row is the same document and loses nothing to itself, and a row with a
     null id neither loses text nor makes others lose any.
     """
-    return cut_spans(id_and_text(docs), repeated_spans(docs, min_match, piece_bytes, shard_bytes))
+    with freeing_shuffles(docs.sparkSession):
+        spans = repeated_spans(docs, min_match, piece_bytes, shard_bytes)
+    return cut_spans(id_and_text(docs), spans)
