@@ -1,7 +1,8 @@
 """Find and remove documents that quote a benchmark, with suffix arrays over the training text.
 
 Each task cuts its documents into shards, builds a suffix array over the words of each shard, and binary-searches it
-for every suffix of every benchmark item. The corpus is read where it lies and is never shuffled.
+for every suffix of every benchmark item. Each occurrence that is long enough grows into the longest verbatim match at
+its place, a *quote*, and the quotes decide which documents go. The corpus is searched where it lies.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A null text has no words.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.arrays import list_array, offsets_of, owners, ranges, run_starts, slices, split_words, word_table
 from salesmart.llm.corpus import id_and_text, text_of, unused_name
-from salesmart.llm.suffix_array import Prefixes, SuffixIndex
+from salesmart.llm.suffix_array import Prefixes, SuffixIndex, longest_prefixes
 from salesmart.storage.scratch import materialize
 
 WINDOW_WORDS = 13
@@ -33,7 +34,7 @@ SHARD_BYTES = 3 << 20
 BLOCK_BYTES = 8 << 20
 
 _WORDS = word_table(byte for byte in range(128) if not chr(byte).isalnum())
-_QUOTES = "struct<n_words: long, quotes: array<struct<item_id: string, start: long, end: long>>>"
+_QUOTES = "struct<n_words: long, quotes: array<struct<item_id: string, item_start: long, start: long, end: long>>>"
 
 
 class _Texts(NamedTuple):
@@ -57,6 +58,18 @@ class _Texts(NamedTuple):
         return texts, positions - self.offsets[texts]
 
 
+class _Windows(NamedTuple):
+    """Places of windows in some texts, in order. Equal windows of one item have the same number, from 0."""
+
+    positions: np.ndarray
+    numbers: np.ndarray
+
+    def spelt(self) -> np.ndarray:
+        """The numbers as positive symbols, with a zero wherever the next word begins none of the windows."""
+        ends = np.flatnonzero(np.diff(self.positions, append=-1) != 1) + 1
+        return np.insert(self.numbers + 1, ends, 0)
+
+
 class _Shard:
     """Some training documents under one suffix array."""
 
@@ -68,31 +81,44 @@ class _Shard:
         own_numbers = pc.index_in(items.vocabulary, self.docs.vocabulary).fill_null(-2).to_numpy() + 1
         return self.index.search(np.append(-1, own_numbers)[items.symbols])
 
-    def windows(self, items: _Texts, window: int) -> tuple[np.ndarray, np.ndarray]:
-        """The item and the position of every occurrence of a window, sorted by both."""
+    def windows(self, items: _Texts, window: int) -> tuple[np.ndarray, _Windows, _Windows]:
+        """The item of each window that occurs; where the items have those, and where the documents do, item by item."""
         item_at = owners(items.word_counts + 1)
         needed = np.minimum(items.word_counts, window)[item_at]
-        found = [np.empty((0, 3), np.int64)]
+        found = [np.empty((0, 4), np.int64)]
         for length, starts, lows, highs in self.search(items):
-            found.append(np.column_stack([item_at[starts], lows, highs])[needed[starts] == length])
+            found.append(np.column_stack([starts, item_at[starts], lows, highs])[needed[starts] == length])
             if length == window:
                 break
+        found = np.unique(np.concatenate(found), axis=0)
         # A window that an item repeats is located once.
-        item, lows, highs = np.unique(np.concatenate(found), axis=0).T
-        item, positions = np.repeat(item, highs - lows), self.index.order[ranges(lows, highs - lows)]
-        order = np.lexsort([positions, item])
-        return item[order], positions[order]
+        distinct, numbers = np.unique(found[:, 1:], axis=0, return_inverse=True)
+        item, lows, highs = distinct.T
+        occurring, positions = owners(highs - lows), self.index.order[ranges(lows, highs - lows)]
+        order = np.lexsort([positions, item[occurring]])
+        return item, _Windows(found[:, 0], numbers.ravel()), _Windows(positions[order], occurring[order])
+
+    def matches(self, items: _Texts, window: int) -> np.ndarray:
+        """The longest matches in the order of the shard: their positions in the items and in it, and their lengths.
+
+        Each holds a window at least, and none lies inside another match with the same item.
+        """
+        item_of, in_items, in_docs = self.windows(items, window)
+        if not len(item_of):
+            return np.empty((3, 0), np.int64)
+        text, source, item = in_docs.spelt(), in_items.spelt(), item_of[in_docs.numbers]
+        in_a_row, places = (each[text > 0] for each in longest_prefixes(text, source))
+        origins = in_items.positions[np.cumsum(source > 0)[places] - 1]
+        lengths = in_a_row - 1 + np.minimum(items.word_counts, window)[item]
+        outermost = np.array([origins, in_docs.positions, lengths])[:, run_starts(item, in_docs.positions + lengths)]
+        return outermost[:, np.argsort(outermost[1], kind="stable")]
 
     def quotes(self, items: _Texts, item_ids: pa.Array, window: int) -> pa.Array:
-        """Per document, its number of words and the runs of consecutive windows of one item."""
-        item, positions = self.windows(items, window)
-        firsts = np.flatnonzero(run_starts(item, positions - np.arange(len(positions))))
-        lengths = np.diff(firsts, append=len(item)) - 1 + np.minimum(items.word_counts, window)[item[firsts]]
-        in_text_order = np.argsort(positions[firsts], kind="stable")
-        firsts, lengths = firsts[in_text_order], lengths[in_text_order]
-        doc, starts = self.docs.locate(positions[firsts])
-        columns = [item_ids.take(item[firsts]), starts, starts + lengths]
-        quotes = pa.StructArray.from_arrays(columns, ["item_id", "start", "end"])
+        """Per document, its number of words and its longest matches."""
+        origins, positions, lengths = self.matches(items, window)
+        (item, item_starts), (doc, starts) = items.locate(origins), self.docs.locate(positions)
+        columns = [item_ids.take(item), item_starts, starts, starts + lengths]
+        quotes = pa.StructArray.from_arrays(columns, ["item_id", "item_start", "start", "end"])
         per_doc = list_array(quotes, np.bincount(doc, minlength=len(self.docs.word_counts)))
         return pa.StructArray.from_arrays([self.docs.word_counts, per_doc], ["n_words", "quotes"])
 
@@ -144,7 +170,7 @@ def _with_quotes(
 
 def _words_hit(found: Column) -> Column:
     """The number of words in at least one quote."""
-    spans = F.array_sort(F.transform(found.quotes, lambda quote: quote.dropFields("item_id")))
+    spans = F.array_sort(F.transform(found.quotes, lambda quote: quote.dropFields("item_id", "item_start")))
 
     def add(so_far: Column, span: Column) -> Column:
         reach = F.greatest(so_far.reach, span.end)
@@ -170,8 +196,9 @@ def contamination(
 
     A window is ``window`` consecutive words of an item, or the whole of a shorter item that has any. Returns one row
     for each row of ``docs``, repeated rows and null ids included: ``doc_id``, ``n_words``, ``n_hit`` (words inside an
-    occurrence of a window), ``item_ids`` (sorted as strings; a null id is the empty string), ``quotes`` (item and word
-    range of each run of windows) and ``contaminated``. An empty benchmark contaminates nothing.
+    occurrence of a window), ``item_ids`` (sorted as strings; a null id is the empty string), ``quotes`` and
+    ``contaminated``. A quote is a longest verbatim match: the document's words from ``start`` to ``end`` stand in the
+    item from ``item_start`` on. An empty benchmark contaminates nothing.
     """
     found = F.col("found")
     measured = _with_quotes(id_and_text(docs), benchmark, "found", window, shard_bytes, block_bytes).select(

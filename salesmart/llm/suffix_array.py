@@ -45,6 +45,28 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     return order
 
 
+def longest_prefixes(text: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each suffix of ``text``, the length of its longest prefix that occurs in ``source``, and a start there.
+
+    Zeros match nothing, and both arrays end with one. Strings of 1, 2, 4, ... symbols are compared by their ranks, so
+    a long or repetitive match costs no more than a few sorts.
+    """
+    symbols = np.concatenate([text, source])
+    size, own = len(symbols), np.arange(len(text))
+    ranks = [np.unique_inverse(np.where(symbols == 0, -np.arange(size), symbols)).inverse_indices]
+    while ranks[-1].max() + 1 < size:
+        second_half = np.roll(ranks[-1], -(1 << (len(ranks) - 1)))
+        ranks.append(np.unique_inverse(ranks[-1] * size + second_half).inverse_indices)
+    order = len(text) + np.argsort(ranks[-1][len(text) :])
+    above = np.searchsorted(ranks[-1][order], ranks[-1][own])
+    neighbours = order.take([above - 1, above], mode="clip")
+    lengths = np.zeros_like(neighbours)
+    for power in reversed(range(len(ranks))):
+        lengths += (ranks[power][own + lengths] == ranks[power][neighbours + lengths]) * (1 << power)
+    better = lengths.argmax(axis=0)
+    return lengths[better, own], neighbours[better, own] - len(text)
+
+
 class Prefixes(NamedTuple):
     """The pattern suffixes at ``starts`` whose first ``length`` symbols occur in rows ``lows`` up to ``highs``."""
 

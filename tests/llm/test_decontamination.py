@@ -1,6 +1,7 @@
 """Suffix arrays and benchmark decontamination, against plain search."""
 
 import hashlib
+import random
 import re
 
 import numpy as np
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from salesmart.llm import jobs
 from salesmart.llm.decontamination import contamination, drop_contaminated, longest_matches
-from salesmart.llm.suffix_array import suffix_array
+from salesmart.llm.suffix_array import longest_prefixes, suffix_array
 from tests.llm.corpora import documents, in_order, odd_rows, prose, sample_rows
 
 
@@ -66,7 +67,40 @@ def test_hits_do_not_depend_on_shards_and_blocks(spark, bounds):
 
 def test_quotes_give_the_place_of_each_match(spark):
     (row,) = contamination(documents(spark, ROWS[:1]), benchmark(spark, ITEMS)).collect()
-    assert in_order(row.quotes) == [("10", 50, 70), ("2", 50, 80)]
+    assert in_order(row.quotes) == [("10", 0, 50, 70), ("2", 0, 50, 80)]
+
+
+def shared_prefix(one, other):
+    return next(place for place, (a, b) in enumerate(zip([*one, 0], [*other, 0])) if a != b or a == 0)
+
+
+@given(st.lists(st.integers(0, 3)), st.lists(st.integers(0, 3)), st.integers(1, 4))
+def test_longest_prefixes_equal_a_scan(text, source, repeats):
+    text, source = [*text * repeats, 0], [*source * repeats, 0]
+    for start, (length, place) in enumerate(zip(*longest_prefixes(np.array(text), np.array(source)))):
+        shared = [shared_prefix(text[start:], source[other:]) for other in range(len(source))]
+        assert length == shared[place] == max(shared)
+
+
+def test_quotes_are_the_longest_verbatim_matches_even_in_repetitive_text(spark):
+    dice = random.Random(3)
+    rows, items = ([(each, " ".join(dice.choices("ab", k=size))) for each in range(12)] for size in (60, 25))
+    for row in contamination(documents(spark, rows), benchmark(spark, items), window=4, shard_bytes=300).collect():
+        doc, expected = words(rows[row.doc_id][1]), {}
+        for item_id, item in ((item_id, words(text)) for item_id, text in items):
+            for start in range(len(doc)):
+                length = max(shared_prefix(doc[start:], item[other:]) for other in range(len(item)))
+                if length >= 4:
+                    expected.setdefault((str(item_id), start + length), start)
+        assert {(quote.item_id, quote.end): quote.start for quote in row.quotes} == expected
+        for item_id, item_start, start, end in row.quotes:
+            assert words(items[int(item_id)][1])[item_start:][: end - start] == doc[start:end]
+
+
+def test_a_very_long_repetitive_item_is_one_quote(spark):
+    rows = [(1, "la " * 50_000)]
+    (row,) = contamination(documents(spark, rows), benchmark(spark, rows)).collect()
+    assert in_order(row.quotes) == [("1", 0, 0, 50_000)]
 
 
 def test_contaminated_documents_go_and_the_others_keep_all_columns(spark):
