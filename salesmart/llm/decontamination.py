@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.arrays import list_array, offsets_of, owners, ranges, run_starts, slices, split_words, word_table
 from salesmart.llm.corpus import id_and_text, text_of, unused_name
 from salesmart.llm.suffix_array import Prefixes, SuffixIndex, longest_prefixes
+from salesmart.operators.joins import lookup
 from salesmart.storage.scratch import materialize
 
 WINDOW_WORDS = 13
@@ -157,15 +158,21 @@ def _quotes_of(block: Broadcast, window: int, shard_bytes: int) -> Column:
 def _with_quotes(
     docs: DataFrame, benchmark: DataFrame, name: str, window: int, shard_bytes: int, block_bytes: int
 ) -> DataFrame:
-    """Add a struct of ``n_words`` and ``quotes``. Each block of the benchmark takes one pass over the documents."""
+    """Add a struct of ``n_words`` and ``quotes``. Each block of the benchmark takes one pass over the documents.
+
+    All passes but one store only their quotes, under a digest of the text, so the corpus is never written again.
+    """
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    blocks = _blocks(benchmark, block_bytes)
-    docs = docs.withColumn(name, _quotes_of(next(blocks), window, shard_bytes))
-    for block in blocks:
-        quotes = F.concat(F.col(name).quotes, _quotes_of(block, window, shard_bytes).quotes)
-        docs = materialize(docs).withColumn(name, F.col(name).withField("quotes", quotes))
-    return docs
+    searches = (_quotes_of(block, window, shard_bytes) for block in _blocks(benchmark, block_bytes))
+    quoted, digest = docs.withColumn(name, next(searches)), F.unhex(F.sha2(text_of(), 256)).alias("digest")
+    stored = [materialize(docs.select(digest, F.explode(found.quotes).alias("quote"))) for found in searches]
+    if not stored:
+        return quoted
+    more = materialize(reduce(DataFrame.union, stored).groupBy("digest").agg(F.collect_set("quote").alias("more")))
+    rows = lookup(quoted.select(F.struct("*").alias("row"), "doc_id", digest), more, "digest", "left", "doc_id")
+    quotes = F.concat(F.col("row")[name].quotes, F.coalesce(F.array_sort("more"), F.array()))
+    return rows.select(F.col("row").withField(f"{name}.quotes", quotes).alias("row")).select("row.*")
 
 
 def _words_hit(found: Column) -> Column:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from salesmart.llm import jobs
 from salesmart.llm.decontamination import contamination, drop_contaminated, longest_matches
@@ -103,12 +104,19 @@ def test_a_very_long_repetitive_item_is_one_quote(spark):
     assert in_order(row.quotes) == [("1", 0, 0, 50_000)]
 
 
-def test_contaminated_documents_go_and_the_others_keep_all_columns(spark):
-    docs = documents(spark, ROWS)
-    kept = drop_contaminated(docs, benchmark(spark, ITEMS))
+@pytest.mark.parametrize("bounds", [{}, {"block_bytes": 200}])
+def test_contaminated_documents_go_and_the_others_keep_all_columns(spark, as_if_large, bounds):
+    docs = documents(spark, ROWS).withColumns(dict.fromkeys(["digest", "more", "_salt", "a.b"], F.lit(1)))
+    kept = drop_contaminated(docs, benchmark(spark, ITEMS), **bounds)
+    assert kept.columns == docs.columns
     assert in_order(kept.collect()) == in_order(row for row in docs.collect() if row.doc_id not in (1, 3, 6, 7))
 
 
+def test_a_benchmark_of_several_blocks_makes_no_copy_of_the_texts(spark):
+    stored = drop_contaminated(documents(spark, ROWS), benchmark(spark, ITEMS), block_bytes=300).inputFiles()
+    assert stored and "text" not in spark.read.parquet(*stored).schema.simpleString()
+
+
 def test_longest_matches_equal_a_scan(spark):
     rows, items = ROWS[:7], ITEMS[:4]
     expected = []
