@@ -21,7 +21,9 @@ from salesmart.storage.scratch import materialize
 
 _HOST_AND_PATH = r"://([^/?#]*+)([^?#]*+)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*+=\s*+["']?(?:https?:)?//([^/?#"'\s<>]++)"""
-_DOMAIN = r"\.([^.]++\.[a-z][^.:]*+)(?::[0-9]*+)?\z"
+# Endings such as co.uk, under which country registries hand out names to unrelated owners.
+_REGISTRY = r"(?:ac|co|com|edu|go|gob|gov|ne|net|or|org)\.[a-z]{2}(?![^:])"
+_DOMAIN = rf"\.(?!{_REGISTRY})([^.]++\.(?:{_REGISTRY}|[a-z][^.:]*+))(?::[0-9]*+)?\z"
 
 
 class Rule(NamedTuple):
@@ -80,7 +82,7 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def domain_ties(hosts: DataFrame, weight: float) -> DataFrame:
-    """Edges both ways between each distinct ``host`` and the domain that its last two labels name."""
+    """Edges both ways between each distinct ``host`` and its owner's domain, such as example.org or example.co.uk."""
     tied = hosts.select("host", F.regexp_extract("host", _DOMAIN, 1).alias("domain"), F.lit(weight).alias("weight"))
     both_ways = "stack(2, host, domain, domain, host) AS (source, target)"
     return tied.where("domain != '' AND weight > 0").selectExpr(both_ways, "weight")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from salesmart.llm import jobs
-from salesmart.llm.url_filter import Propagation, Rule, apply_rules, host_links, judge_pages, propagate
+from salesmart.llm.url_filter import Propagation, Rule, apply_rules, domain_ties, host_links, judge_pages, propagate
 from tests.llm.corpora import in_order
 
 
@@ -42,6 +42,14 @@ def test_links_count_pages_between_different_hosts(spark):
     assert in_order(host_links(pages(spark, rows)).collect()) == [("a.test", "b.test", 2.0), ("a.test", "c.test", 1.0)]
 
 
+def test_hosts_are_tied_to_their_owner_and_never_to_a_registry(spark):
+    owners = {"a.b.one.test": "one.test", "www.shop.co.uk:80": "shop.co.uk", "a.co.test": "co.test"}
+    hosts = spark.createDataFrame([*owners, "shop.co.uk", "co.uk", "one.test", "10.0.0.1", ""], "string").toDF("host")
+    assert {(row.source, row.target) for row in domain_ties(hosts, 1.0).collect()} == {
+        pair for host, domain in owners.items() for pair in ((host, domain), (domain, host))
+    }
+
+
 def test_propagation_equals_matrix_arithmetic(spark, as_if_large):
     dice, size, steps = random.Random(1), 30, 4
     weights, seeds = np.zeros((size, size)), np.zeros((size, 2))
