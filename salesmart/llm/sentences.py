@@ -1,8 +1,11 @@
 """Remove passages that the corpus repeats, by hashing sliding spans of sentences.
 
 A sentence ends at a line break, or at ``.``, ``!`` or ``?`` before white space. Spans slide by one sentence, so
-they cover any repeated run of at least their size. They are compared by a 64-bit hash of their words, whatever the
-white space and the case of A-Z.
+they cover any repeated run of at least their size. They are compared by a 96-bit hash of their words, whatever the
+white space and the case of A-Z; among the trillions of spans of a large corpus, 64 bits would collide.
+
+A passage that was pasted into the middle of long sentences may hold no whole span. There, and only there, parts of
+sentences are spans too. So no verbatim passage of ``passage_words`` survives twice, however it is punctuated.
 """
 
 from __future__ import annotations
@@ -11,12 +14,14 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_128_digest
 
 from salesmart.llm.arrays import owners, slices
 from salesmart.llm.corpus import id_and_text
@@ -26,7 +31,16 @@ from salesmart.storage.scratch import freeing_shuffles, materialize
 
 # A sentence with the white space around it; stops inside a word, as in "2.5", do not end it.
 _SENTENCE = re.compile(rb"""\s*+(?:[^.!?\n]++|[.!?]++["')\]]*+(?=\S))*+[.!?]*+["')\]]*+\s*+""")
+_IS_SPACE = bytes(bytes([byte]).isspace() for byte in range(256))
 _HASHED_AT_ONCE = 4 << 20
+_DIGEST = np.dtype([("hash", "<i8"), ("check", "<i4"), ("unused", "<i4")])
+_KEY = ("hash", "check")
+
+
+def _word_offsets(text: bytes) -> np.ndarray:
+    """The bytes before each word, and last all bytes. White space goes with the word before it, or with the first."""
+    spaces = np.frombuffer((b" " + text).translate(_IS_SPACE), bool)
+    return np.concatenate([[0], np.flatnonzero(spaces[:-1] > spaces[1:])[1:], [len(text)]])
 
 
 @dataclass(frozen=True)
@@ -34,46 +48,66 @@ class SpanRule:
     """A span is ``sentences`` long, but its words count too.
 
     Short sentences recur by chance, so a span goes on until it has ``min_words``. Fewer long sentences are a passage
-    already, so they are a span too once they have ``enough_words``.
+    already, so they are a span too once they have ``enough_words``. Where ``passage_words`` in a row hold no whole
+    span, ``part_words`` of them stand in for one.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 25
+    passage_words: int = 50
+    part_words: int = 36
+
+    def __post_init__(self):
+        if min(self.min_words, self.enough_words, self.part_words) < 1 or self.part_words > self.passage_words:
+            raise ValueError("A span needs at least one word, and a part cannot be longer than a passage.")
 
-    def spans(self, text: bytes) -> list[tuple[int, int, int]]:
-        """The hash, first byte and end of the shortest span that begins, and that ends, with each sentence."""
-        sentences = _SENTENCE.findall(text.lower())[:-1]
-        words = [sentence.split() for sentence in sentences]
-        words_before = list(accumulate(map(len, words), initial=0))
-        offsets = list(accumulate(map(len, sentences), initial=0))
-        plain = list(map(b" ".join, words))
+    def _sentence_runs(self, text: bytes) -> np.ndarray:
+        """The first word and the end of the shortest span that begins, and that ends, with each sentence, in order."""
+        words_before = list(accumulate((len(each.split()) for each in _SENTENCE.findall(text)[:-1]), initial=0))
 
         def is_span(first: int, end: int) -> bool:
             needed = self.min_words if end - first >= self.sentences else self.enough_words
-            return first < end and words_before[end] - words_before[first] >= needed
+            return words_before[end] - words_before[first] >= needed
 
         bounds, first = [], 0
-        for end in range(1, len(sentences) + 1):
+        for end in range(1, len(words_before)):
             if is_span(first, end):
-                bounds.append((first, end))
+                bounds += first, end
                 while is_span(first + 1, end):
                     first += 1
-                    bounds.append((first, end))
-        return [(xxh3_64_intdigest(b" ".join(plain[first:end])), offsets[first], offsets[end]) for first, end in bounds]
+                    bounds += first, end
+        return np.array(words_before)[bounds].reshape(-1, 2)
+
+    def _parts(self, words: list[bytes], runs: np.ndarray) -> np.ndarray:
+        """The bounds of one part of each passage that encloses no run. Its words choose it, so all copies agree."""
+        passages = np.arange(len(words) - self.passage_words + 1)
+        next_end = np.append(runs[:, 1], len(words))[np.searchsorted(runs[:, 0], passages, "right")]
+        bare = passages[next_end >= passages + self.passage_words]
+        if not len(bare):
+            return runs[:0]
+        lots = sliding_window_view(np.fromiter(map(crc32, words), np.uint32), self.passage_words - self.part_words + 1)
+        return np.unique(bare + lots[bare].argmin(axis=1))[:, None] + [0, self.part_words]
+
+    def spans(self, text: bytes) -> tuple[bytes, np.ndarray]:
+        """The digests of a text's spans end to end, and the first byte and the end of each."""
+        words, runs = text.lower().split(), self._sentence_runs(text)
+        bounds, plain = np.concatenate([runs, self._parts(words, runs)]), b" ".join(words) + b" "
+        digests = [xxh3_128_digest(plain[start:end]) for start, end in zip(*_word_offsets(plain)[bounds.T].tolist())]
+        return b"".join(digests), _word_offsets(text)[bounds]
 
 
 def _hashed_spans(texts: DataFrame, rule: SpanRule) -> DataFrame:
     def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"], _HASHED_AT_ONCE):
-                per_doc = [rule.spans(text) for text in batch["text"][rows].to_pylist()]
-                spans = np.array([span for spans in per_doc for span in spans], np.uint64).reshape(-1, 3)
-                doc_ids = batch["doc_id"][rows].take(owners(np.array(list(map(len, per_doc)))))
-                yield pa.record_batch([doc_ids, *spans.view(np.int64).T], ["doc_id", "hash", "start", "end"])
+                digests, bounds = zip(*map(rule.spans, batch["text"][rows].to_pylist()))
+                keys = (np.frombuffer(b"".join(digests), _DIGEST)[name] for name in _KEY)
+                doc_ids = batch["doc_id"][rows].take(owners(np.array(list(map(len, bounds)))))
+                yield pa.record_batch([doc_ids, *keys, *np.concatenate(bounds).T], ["doc_id", *_KEY, "start", "end"])
 
     named = texts.where("doc_id IS NOT NULL").selectExpr("doc_id", "binary(text) AS text")
-    return named.mapInArrow(hash_spans, "doc_id long, hash long, start long, end long")
+    return named.mapInArrow(hash_spans, "doc_id long, hash long, check int, start long, end long")
 
 
 def repeated_sentence_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -83,9 +117,9 @@ def repeated_sentence_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> Dat
     and the join back is salted for spans that very many documents share.
     """
     spans = materialize(_hashed_spans(id_and_text(docs), rule))
-    seen = spans.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("times"))
+    seen = spans.groupBy(*_KEY).agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("times"))
     repeated = materialize(seen.where("times > 1").drop("times"))
-    copies = lookup(spans, repeated, "hash", "inner", spread_by="doc_id")
+    copies = lookup(spans, repeated, _KEY, "inner", spread_by="doc_id")
     later = copies.where("doc_id != first.doc_id OR start != first.start")
     return later.selectExpr("doc_id", "start", "end", "first.doc_id AS first_doc_id")
 

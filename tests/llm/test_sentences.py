@@ -2,6 +2,10 @@
 
 import random
 
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+
 from salesmart.llm import jobs
 from salesmart.llm.sentences import SpanRule, remove_repeated_sentences
 from tests.llm.corpora import documents, in_order, odd_rows, prose, sample_rows
@@ -40,6 +44,34 @@ def test_one_long_sentence_is_a_passage(spark):
     assert remaining(spark, [(1, sentence), (2, f"Own words. {sentence}")]) == [(1, sentence), (2, "Own words. ")]
 
 
+def punctuated(least, most):
+    word = st.tuples(st.text("abé", min_size=1, max_size=3), st.sampled_from([" "] * 20 + [". ", "\n", '?" ', "\t"]))
+    return st.lists(word.map("".join), min_size=least, max_size=most).map(lambda words: "".join(words).encode())
+
+
+@given(punctuated(50, 50), st.lists(st.tuples(punctuated(0, 40), punctuated(0, 40)), min_size=2, max_size=2))
+def test_copies_of_a_passage_share_a_span_whatever_surrounds_them(passage, surroundings):
+    def spans_inside(before, after):
+        text = before + passage + after
+        _, bounds = SpanRule().spans(text)
+        return {text[start:end] for start, end in bounds if len(before) <= start and end <= len(before + passage)}
+
+    assert set.intersection(*(spans_inside(*each) for each in surroundings))
+
+
+def test_a_passage_inside_long_sentences_is_cut_and_the_words_around_it_stay(spark):
+    passage, *own = (prose(seed, 200).replace(".", "") for seed in range(5))
+    rows = [(1, f"{own[0]} {passage} {own[1]}"), (2, f"{own[2]} {passage} {own[3]}")]
+    first, (_, second) = remaining(spark, rows)
+    assert first == rows[0] and second.startswith(own[2]) and second.endswith(own[3])
+    assert len(second.split()) <= 400 + 2 * (SpanRule.passage_words - SpanRule.part_words)
+
+
+def test_impossible_rules_are_refused():
+    with pytest.raises(ValueError):
+        SpanRule(passage_words=10)
+
+
 def test_odd_rows_and_empty_table(spark):
     assert remaining(spark, odd_rows()) == in_order((doc_id, text or "") for doc_id, text in odd_rows())
     assert remaining(spark, []) == []
