@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.sql import DataFrame
+
 from salesmart.model import (
     CUSTOMER_DIM,
+    DIMENSIONS,
     FOREIGN_KEYS,
     GEO_DIM,
     ORDER_FEED,
+    SALES_FACT,
     SHIPPING_DIM,
     STAGING_TABLES,
     STG_ORDERS,
@@ -18,18 +22,20 @@ from salesmart.session import for_each, together
 from salesmart.sources.records import read_records, source_paths
 from salesmart.storage import files
 from salesmart.storage.catalog import Layer
-from salesmart.storage.scratch import scratch_scope
+from salesmart.storage.scratch import materialize, scratch_scope
 from salesmart.storage.store import Snapshot, Store, Transaction
 from salesmart.warehouse import reports
 from salesmart.warehouse.audit import run_audit
 from salesmart.warehouse.loading import full_load, incremental_load
 from salesmart.warehouse.publishing import best_customers_first, export_report, publish_tables, publish_views
 from salesmart.warehouse.restatement import restate_orders
-from salesmart.warehouse.staging import merge_feed, stage_records
+from salesmart.warehouse.staging import lines_of_touched_orders, merge_feed, stage_records
 from salesmart.warehouse.star import Star
 
 log = logging.getLogger(__name__)
 
+_IN_STEP = "star_in_step_with_staging"
+
 
 def _stage(source: Snapshot, changes: Transaction) -> None:
     for_each(changes.spark, STAGING_TABLES, lambda table: stage_records(read_records(source, table), table, changes))
@@ -78,18 +84,35 @@ def run_warehouse(source: Snapshot, store: Store, stg: str | None = None, dw: st
     return _publish(store, stg, dw)
 
 
+def _staging_and_star(tables: Snapshot) -> str:
+    """A fingerprint that changes whenever anyone writes to the staged lines, the facts or their dimensions."""
+    paths = (path for table in (STG_ORDERS, SALES_FACT, *DIMENSIONS) for path in tables.folders(table))
+    return files.fingerprint(tables.spark, paths)
+
+
+@scratch_scope()
+def _apply_feed(feed: DataFrame, changes: Transaction) -> None:
+    in_step = (left_as := changes.note(_IN_STEP)) and left_as == _staging_and_star(changes)
+    earlier = changes.read(STG_ORDERS)
+    merged = merge_feed(feed, changes)
+    staged = materialize(lines_of_touched_orders(earlier, merged)) if in_step else changes.read(STG_ORDERS)
+    restate_orders(staged, changes, shunned_keys=FOREIGN_KEYS)
+    incremental_load(staged, changes, shunned_keys=FOREIGN_KEYS)
+    changes.record(_IN_STEP, _staging_and_star(changes))
+
+
 def run_nightly(source: Snapshot, store: Store, stg: str | None = None, dw: str | None = None) -> Layer:
     """Apply the source's order feed to the store, and return the catalog layer that holds the star and its views.
 
     The store takes the tables that it lacks from the source. Staging and star change in one transaction, and applying
     the same feed again changes no row, so a stopped run is simply run again.
+
+    If both are as the last run left them, only the orders that the feed touches are cleaned and compared with their
+    facts. Otherwise all staged orders are.
     """
     with store.transaction() as changes:
         changes.adopt(source, WAREHOUSE_TABLES)
-        merge_feed(source.read(ORDER_FEED), changes)
-        staged = changes.read(STG_ORDERS)
-        restate_orders(staged, changes, shunned_keys=FOREIGN_KEYS)
-        incremental_load(staged, changes, shunned_keys=FOREIGN_KEYS)
+        _apply_feed(source.read(ORDER_FEED), changes)
     warehouse = _publish(store, stg, dw)
     with scratch_scope(), store.transaction() as changes:
         _report(changes)

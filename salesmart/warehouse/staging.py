@@ -107,3 +107,11 @@ def merge_feed(feed: DataFrame, changes: Transaction) -> DataFrame:
         lambda: changes.accumulate(quarantine_of(ORDER_FEED), refused_messages(feed)),
     )
     return merged.drop(*MESSAGE_ORDER)
+
+
+def lines_of_touched_orders(earlier: DataFrame, merged: DataFrame) -> DataFrame:
+    """All lines, after :func:`merge_feed`, of the orders that gained, lost or changed one against the ``earlier``."""
+    updated = materialize(merged.where("outcome = 'updated'").select("row_id"))
+    former_orders = earlier.join(updated, "row_id", "left_semi").select("order_id")
+    orders = materialize(merged.where("outcome != 'unchanged'").select("order_id").union(former_orders).distinct())
+    return lookup(merged, orders, "order_id", "left_semi", spread_by="row_id").select(STG_ORDERS.columns)

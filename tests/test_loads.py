@@ -248,6 +248,30 @@ def test_nightly_runs_continue_from_each_other_and_survive_a_stop(spark, tmp_pat
     assert list((output / "customers_summary_csv").glob("*.csv")) and Store(spark, output).has("audit_findings")
 
 
+def test_a_later_night_looks_only_at_touched_orders_unless_others_wrote(spark, tmp_path, monkeypatch):
+    output, looked_at = tmp_path / "out", []
+
+    def load(staged, *arguments, **options):
+        looked_at.append(sorted(row.row_id for row in staged.collect()))
+        loading.incremental_load(staged, *arguments, **options)
+
+    def night(name, *feed, **tables):
+        star.warehouse_nightly_run(spark, write_tables(tmp_path / name, order_feed=feed, **tables), output)
+        return rows_of(Store(spark, output).read(SALES_FACT).select("order_id", "quantity"))
+
+    monkeypatch.setattr(end_to_end, "incremental_load", load)
+    monkeypatch.setattr(end_to_end, "_report", lambda changes: None)
+    night("first", stg_orders=[line(1), line(2, order_id="O-1", quantity=2), line(3), line(4)])
+    moved_and_new = message(1, 2, order_id="O-3", quantity="2"), message(2, 4), message(3, 5)
+    expected = [("O-1", 1), ("O-3", 1), ("O-3", 2), ("O-4", 1), ("O-5", 1)]
+    assert night("second", *moved_and_new) == expected
+
+    with Store(spark, output).transaction() as changes:
+        changes.replace(SALES_FACT, changes.read(SALES_FACT).where("order_id != 'O-4'"))
+    assert night("third") == expected
+    assert looked_at == [[1, 2, 3, 4], [1, 2, 3, 5], [1, 2, 3, 4, 5]]
+
+
 def test_a_repeated_key_is_found_in_every_stored_table(spark, tmp_path):
     star.warehouse_full_load(spark, write_tables(tmp_path, stg_orders=[line(1)], stg_people=[("Kim", None)]), tmp_path)
     keyed = [table for table in WAREHOUSE_TABLES if table.primary_key]
