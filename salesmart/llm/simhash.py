@@ -39,10 +39,15 @@ _FIRST_CELL_BITS = 8
 _SPLIT_BITS = 4
 
 
-def _fingerprint(text: bytes, shingle_words: int) -> bytes:
+def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
+    """The XXH64 of each run of so many words, or of all words of a shorter text that has any."""
     words = text.lower().split()
     shifted = (words[shift:] for shift in range(min(shingle_words, len(words))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(HASH_SEED)), np.uint64)
+    return np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(HASH_SEED)), np.uint64)
+
+
+def _fingerprint(text: bytes, shingle_words: int) -> bytes:
+    hashes = shingle_hashes(text, shingle_words)
     votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint32)
     return np.packbits(votes > len(hashes) // 2).tobytes()
 

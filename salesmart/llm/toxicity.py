@@ -12,12 +12,13 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.arrays import owners
 from salesmart.llm.corpus import id_and_text, text_of
 from salesmart.llm.lexicon import PRIOR_WEIGHT, Folder, Lexicon, Matcher, logistic
+from salesmart.llm.simhash import shingle_hashes
 from salesmart.storage.scratch import materialize
 
 # The most labelled documents that a lexicon is learnt from.
@@ -28,36 +29,72 @@ THRESHOLD = 0.5
 _MIN_RATIO = 4
 _MIN_EVIDENCE = 10
 _STEM_LETTERS = range(3, 10)
+# Copies among the examples are recognised by so many hashes of shingles of so many words.
+_SKETCH_HASHES = 15
+_SHINGLE_WORDS = 5
 # How strongly weights are held to their starting values, and the steps taken to fit them.
 _PRIOR_STRENGTH = 0.1
 _FITTING_STEPS = 400
 
 
+def _with_votes(examples: DataFrame) -> DataFrame:
+    """Give each example a ``vote``: one, shared among its exact and near copies.
+
+    Otherwise every word of a much-copied toxic text would pass for an insult. A text has as many copies as there are
+    examples that share the typical one of its least shingle hashes, which a common passage alone does not raise.
+    """
+
+    @F.arrow_udf("array<long>")
+    def sketch(texts: pa.Array) -> pa.Array:
+        hashes = (shingle_hashes(text.as_py(), _SHINGLE_WORDS).view(np.int64) for text in texts)
+        return pa.array([np.unique(each)[:_SKETCH_HASHES].tolist() for each in hashes], pa.list_(pa.int64()))
+
+    # The bound on the examples also bounds these windows and the broadcast.
+    hashes = examples.select("doc_id", F.explode_outer(sketch(F.col("text").cast("binary"))).alias("hash"))
+    shared = hashes.withColumn("holders", F.count("*").over(Window.partitionBy("hash")))
+    votes = shared.groupBy("doc_id").agg((1 / F.median("holders")).alias("vote"))
+    return examples.join(F.broadcast(materialize(votes)), "doc_id")
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean documents of a batch each word stands."""
+    """For each word, the votes of all documents of a batch in which it stands, and those of the toxic ones."""
     fold = Folder()
     for batch in batches:
         everywhere, in_toxic = Counter(), Counter()
-        for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-            words = set(fold(text.as_py()).split())
-            everywhere.update(words)
+        for text, toxic, vote in zip(batch["text"], batch["toxic"].to_pylist(), batch["vote"].to_pylist()):
+            votes = dict.fromkeys(fold(text.as_py()).split(), vote)
+            everywhere.update(votes)
             if toxic:
-                in_toxic.update(words)
+                in_toxic.update(votes)
         columns = [list(everywhere), list(everywhere.values()), [in_toxic[word] for word in everywhere]]
-        yield pa.record_batch(columns, pa.schema({"word": pa.string(), "uses": pa.int64(), "toxic": pa.int64()}))
+        yield pa.record_batch(columns, pa.schema({"word": pa.string(), "uses": pa.float64(), "toxic": pa.float64()}))
+
+
+def _summed_votes() -> list[Column]:
+    return [F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic")]
+
+
+def _stems(words: DataFrame) -> DataFrame:
+    """Each stem with the votes of its words, but for those that go on with its most toxic next letter.
+
+    So a stem must prove itself in several endings, and "pathetic" alone does not condemn all that begins with "pat".
+    """
+    sized = words.withColumn("size", F.explode(F.lit(list(_STEM_LETTERS)))).where("length(word) >= size")
+    branches = sized.groupBy(F.expr("left(word, size) || '*' AS stem"), F.expr("substring(word, size + 1, 1)"))
+    chief = F.max(F.struct("toxic", "uses")).alias("chief")
+    stems = branches.agg(*_summed_votes()).groupBy("stem").agg(*_summed_votes(), chief)
+    return stems.selectExpr("stem", "uses - chief.uses AS uses", "toxic - chief.toxic AS toxic")
 
 
 def _telling_terms(examples: DataFrame) -> list[str]:
     """The words and stems that mark the toxic examples."""
-    counted = examples.mapInArrow(_count_words, "word string, uses long, toxic long")
-    sums = [F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic")]
-    words = materialize(counted.groupBy("word").agg(*sums))
-    uses, toxic = words.agg(*sums).first()
+    counted = examples.mapInArrow(_count_words, "word string, uses double, toxic double")
+    words = materialize(counted.groupBy("word").agg(*_summed_votes()))
+    uses, toxic = words.agg(*_summed_votes()).first()
     if not toxic or toxic == uses:
         return []
 
-    stems = (F.expr(f"if(length(word) >= {size}, left(word, {size}) || '*', NULL)") for size in _STEM_LETTERS)
-    terms = words.withColumn("term", F.explode(F.array_compact(F.array("word", *stems)))).groupBy("term").agg(*sums)
+    terms = words.union(_stems(words)).withColumnRenamed("word", "term")
     share = _MIN_RATIO * toxic / (_MIN_RATIO * toxic + uses - toxic)
     surplus = f"toxic * ln(toxic / (uses * {share}D))"
     deficit = f"coalesce((uses - toxic) * ln((uses - toxic) / (uses * {1 - share}D)), 0)"
@@ -66,7 +103,10 @@ def _telling_terms(examples: DataFrame) -> list[str]:
 
 
 def _fit_weights(examples: DataFrame, prior: Lexicon) -> Lexicon:
-    """Logistic regression on the densities of the terms, with weights that start at the prior and stay non-negative."""
+    """Logistic regression on the densities of the terms, with weights that start at the prior and stay non-negative.
+
+    A weight is the term's own part plus one common to all, through which rare terms gain from the others' evidence.
+    """
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(prior)
@@ -74,24 +114,27 @@ def _fit_weights(examples: DataFrame, prior: Lexicon) -> Lexicon:
             found = [matcher.densities(text.as_py()) for text in batch["text"]]
             terms = pa.array([list(each) for each in found], pa.list_(pa.int32()))
             densities = pa.array([list(each.values()) for each in found], pa.list_(pa.float64()))
-            yield pa.record_batch([batch["toxic"], terms, densities], ["toxic", "terms", "densities"])
+            yield batch.select(["toxic", "vote"]).append_column("terms", terms).append_column("densities", densities)
 
-    table = examples.mapInArrow(match, "toxic boolean, terms array<int>, densities array<double>").toArrow()
+    schema = "toxic boolean, vote double, terms array<int>, densities array<double>"
+    table = examples.mapInArrow(match, schema).toArrow()
     if not len(table):
         return prior
-    labels, rows = table["toxic"].to_numpy(), owners(pc.list_value_length(table["terms"]).to_numpy())
+    labels, votes = table["toxic"].to_numpy(), table["vote"].to_numpy()
+    rows = owners(pc.list_value_length(table["terms"]).to_numpy())
     terms, densities = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "densities"))
 
-    start = np.array([*prior.weights.values(), prior.bias])
+    start = np.array([*prior.weights.values(), 0, prior.bias])
     fitted, squares = start.copy(), np.full(len(start), 1e-2)
+    own, common, bias = np.split(fitted, [-2, -1])
     for _ in range(_FITTING_STEPS):
-        errors = logistic(np.bincount(rows, fitted[terms] * densities, len(labels)) + fitted[-1]) - labels
-        gradient = np.append(np.bincount(terms, errors[rows] * densities, len(start) - 1), errors.sum())
-        gradient += _PRIOR_STRENGTH * (fitted - start)
+        errors = votes * (logistic(np.bincount(rows, (own + common)[terms] * densities, len(labels)) + bias) - labels)
+        by_term = np.bincount(terms, errors[rows] * densities, len(own))
+        gradient = np.append(by_term, [by_term.sum(), errors.sum()]) + _PRIOR_STRENGTH * (fitted - start)
         squares += gradient**2
         fitted -= gradient / np.sqrt(squares)
-        fitted[:-1] = np.maximum(fitted[:-1], 0)
-    *weights, bias = fitted.round(6).tolist()
+        np.maximum(own, -common, out=own)
+    *weights, bias = np.append(own + common, bias).round(6).tolist()
     return replace(prior, weights=dict(zip(prior.weights, weights)), bias=bias)
 
 
@@ -102,11 +145,13 @@ def learn_lexicon(
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). At most ``max_examples`` of them are used, chosen by a hash of the
     id. Null labels are ignored, a document labelled both ways is toxic, and without labels the seed is returned.
+    Copies of a text count once together, and of rows that repeat an id the text that sorts last is used.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     verdicts = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     sample = verdicts.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    examples = id_and_text(docs).join(F.broadcast(sample), "doc_id").select("text", "toxic")
+    labelled = id_and_text(docs).join(F.broadcast(sample), "doc_id")
+    examples = _with_votes(materialize(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))))
     weights = dict.fromkeys(_telling_terms(examples), PRIOR_WEIGHT) | dict(seed.weights)
     return _fit_weights(examples, replace(seed, weights=weights))
 

@@ -54,6 +54,28 @@ def test_terms_are_learnt_and_unlearnt(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [number for number in range(180, 240) if number % 6]
 
 
+def insulted_rows(insult):
+    """240 texts, of which every sixth ends in what ``insult`` makes of its number."""
+    return [(number, f"{prose(number, 60)} {'' if number % 6 else insult(number)}") for number in range(240)]
+
+
+def learnt_terms(spark, rows):
+    known = labels(spark, [(doc_id, int(doc_id % 6 == 0)) for doc_id, _ in rows])
+    return learn_lexicon(documents(spark, rows), known).weights.keys() - LEXICON.weights.keys()
+
+
+def test_copies_of_a_toxic_text_do_not_condemn_its_other_words(spark):
+    copied = f"{prose(999, 80)} grox"
+    exact, repeated_id = [(6000 + 6 * copy, copied) for copy in range(40)], [(6000, copied)] * 40
+    near = [(9000 + 6 * copy, f"{copied} {prose(copy, 2)}") for copy in range(40)]
+    assert learnt_terms(spark, insulted_rows(lambda _: "grox") + exact + near + repeated_id) == {"grox"}
+
+
+def test_a_stem_needs_several_endings(spark):
+    rows = insulted_rows(lambda number: f"snarfling grox{'abcdefghijklmnopqrst'[number // 12]}")
+    assert learnt_terms(spark, rows) == {"snarfling", "grox*"}
+
+
 def test_without_labels_or_documents_the_seed_stands(spark):
     assert learn_lexicon(documents(spark, odd_rows()), labels(spark, [])) == LEXICON
     assert learn_lexicon(documents(spark, []), labels(spark, [(1, 1)])) == LEXICON
