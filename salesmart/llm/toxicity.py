@@ -5,9 +5,10 @@ A score is the logistic of the weighted hits per hundred words. It depends on th
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import replace
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.arrays import owners
+from salesmart.llm.arrays import owners, run_starts
 from salesmart.llm.corpus import id_and_text, text_of
 from salesmart.llm.lexicon import PRIOR_WEIGHT, Folder, Lexicon, Matcher, logistic
-from salesmart.llm.simhash import shingle_hashes
 from salesmart.storage.scratch import materialize
 
 # The most labelled documents that a lexicon is learnt from.
@@ -29,45 +29,52 @@ THRESHOLD = 0.5
 _MIN_RATIO = 4
 _MIN_EVIDENCE = 10
 _STEM_LETTERS = range(3, 10)
-# Copies among the examples are recognised by so many hashes of shingles of so many words.
+# Copies among the examples are recognised by so many hashes of five-word shingles. Each word has an odd factor.
 _SKETCH_HASHES = 15
-_SHINGLE_WORDS = 5
+_SHINGLE_FACTORS = np.random.default_rng(0).integers(1 << 62, size=5) * 2 + 1
 # How strongly weights are held to their starting values, and the steps taken to fit them.
 _PRIOR_STRENGTH = 0.1
 _FITTING_STEPS = 400
 
 
-def _with_votes(examples: DataFrame) -> DataFrame:
-    """Give each example a ``vote``: one, shared among its exact and near copies.
+def _sketch(text: bytes) -> list[int]:
+    """The least distinct hashes of a text's word shingles. Every text has at least one."""
+    shingles = np.convolve([0, *map(crc32, text.lower().split())], _SHINGLE_FACTORS)
+    shingles.sort()
+    return shingles[run_starts(shingles)][:_SKETCH_HASHES].tolist()
+
+
+def _with_votes(labelled: DataFrame) -> DataFrame:
+    """One example for each id, with a ``vote``: one, shared among the text's exact and near copies.
 
     Otherwise every word of a much-copied toxic text would pass for an insult. A text has as many copies as there are
-    examples that share the typical one of its least shingle hashes, which a common passage alone does not raise.
+    examples that share the median one of its sketched hashes, which a common passage alone does not raise.
     """
 
     @F.arrow_udf("array<long>")
     def sketch(texts: pa.Array) -> pa.Array:
-        hashes = (shingle_hashes(text.as_py(), _SHINGLE_WORDS).view(np.int64) for text in texts)
-        return pa.array([np.unique(each)[:_SKETCH_HASHES].tolist() for each in hashes], pa.list_(pa.int64()))
+        return pa.array([_sketch(text.as_py()) for text in texts], pa.list_(pa.int64()))
 
-    # The bound on the examples also bounds these windows and the broadcast.
-    hashes = examples.select("doc_id", F.explode_outer(sketch(F.col("text").cast("binary"))).alias("hash"))
+    stored = materialize(labelled.withColumn("row", F.monotonically_increasing_id()))
+    sketched = stored.select("doc_id", sketch(F.col("text").cast("binary")).alias("hashes"), "row")
+    chosen = sketched.groupBy("doc_id").agg(F.min(F.struct("hashes", "row")).alias("one"))
+    # From here on there is one row for each sampled label, which bounds the windows and the broadcast.
+    hashes = chosen.select("one.row", F.explode_outer("one.hashes").alias("hash"))
     shared = hashes.withColumn("holders", F.count("*").over(Window.partitionBy("hash")))
-    votes = shared.groupBy("doc_id").agg((1 / F.median("holders")).alias("vote"))
-    return examples.join(F.broadcast(materialize(votes)), "doc_id")
+    votes = shared.groupBy("row").agg((1 / F.median("holders")).alias("vote"))
+    return stored.join(F.broadcast(materialize(votes)), "row").select("text", "toxic", "vote")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each word, the votes of all documents of a batch in which it stands, and those of the toxic ones."""
+    """Partial sums for each word: the votes of all documents in which it stands, and those of the toxic ones."""
     fold = Folder()
     for batch in batches:
-        everywhere, in_toxic = Counter(), Counter()
+        alike = defaultdict(Counter)
         for text, toxic, vote in zip(batch["text"], batch["toxic"].to_pylist(), batch["vote"].to_pylist()):
-            votes = dict.fromkeys(fold(text.as_py()).split(), vote)
-            everywhere.update(votes)
-            if toxic:
-                in_toxic.update(votes)
-        columns = [list(everywhere), list(everywhere.values()), [in_toxic[word] for word in everywhere]]
-        yield pa.record_batch(columns, pa.schema({"word": pa.string(), "uses": pa.float64(), "toxic": pa.float64()}))
+            alike[toxic, vote].update(set(fold(text.as_py()).split()))
+        for (toxic, vote), counts in alike.items():
+            uses = np.fromiter(counts.values(), float) * vote
+            yield pa.record_batch([pa.array(list(counts), pa.string()), uses, uses * toxic], ["word", "uses", "toxic"])
 
 
 def _summed_votes() -> list[Column]:
@@ -145,13 +152,12 @@ def learn_lexicon(
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). At most ``max_examples`` of them are used, chosen by a hash of the
     id. Null labels are ignored, a document labelled both ways is toxic, and without labels the seed is returned.
-    Copies of a text count once together, and of rows that repeat an id the text that sorts last is used.
+    Copies of a text count once together, and of rows that repeat an id one is used, chosen by its text.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     verdicts = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     sample = verdicts.orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    labelled = id_and_text(docs).join(F.broadcast(sample), "doc_id")
-    examples = _with_votes(materialize(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))))
+    examples = _with_votes(id_and_text(docs).join(F.broadcast(sample), "doc_id"))
     weights = dict.fromkeys(_telling_terms(examples), PRIOR_WEIGHT) | dict(seed.weights)
     return _fit_weights(examples, replace(seed, weights=weights))
 
