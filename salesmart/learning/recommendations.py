@@ -79,6 +79,6 @@ def recommend(purchases: DataFrame, k: int = 10, groups: int = 12, seed: int = 1
     places = blocks.repartition("cust_id", "block").selectExpr(
         "cust_id", f"explode(sequence(block, least(block + {_BLOCK - 1}, last))) AS place"
     )
-    candidates = lookup(places, rankings, "place", "inner", spread_by="cust_id")
+    candidates = lookup(places, rankings, "place", "inner", spread_by="cust_id", exploded=True)
     unowned = candidates.join(purchases, ["cust_id", "product_id"], "left_anti")
     return top_per_group(unowned, ["cust_id"], ["place"], k).select("cust_id", "position", "product_id", "score")

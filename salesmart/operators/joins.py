@@ -74,6 +74,7 @@ def lookup_all(
     how: str,
     spread_by: str | None,
     nulls_match: bool = False,
+    exploded: bool = False,
 ) -> DataFrame:
     """Join ``rows`` in turn to tables that have one row per key; ``tables`` maps the key columns to each.
 
@@ -84,15 +85,20 @@ def lookup_all(
     - Otherwise the rows of each hot key are dealt over many tasks by ``spread_by``, a column that tells them apart,
       and the table's row is sent to all of those. The dealing is a function of the row, so a rerun task repeats it.
       Pass None for ``spread_by`` if ``rows`` too has one row per key.
+
+    Spark estimates ``exploded`` rows at the size they had before, however many they have become. Saying so keeps them
+    from being taken for small, and from being gathered in one process for a broadcast.
     """
     join = _join_nulls_equal if nulls_match else DataFrame.join
     keyed = {(key,) if isinstance(key, str) else key: table for key, table in tables.items()}
     large = [key for key, table in keyed.items() if not is_small(table)]
-    few_rows = bool(large) and is_small(rows)
+    few_rows = bool(large) and not exploded and is_small(rows)
     hot = dict(zip(large, hot_keys(rows, *large))) if large and spread_by and not few_rows else {}
     joined = rows
     for key, table in keyed.items():
         on = list(key)
+        if exploded:
+            table = table.hint("merge" if key in large else "broadcast")
         if key in large and few_rows:
             joined = join(joined, join(table, rows.select(on).distinct(), on, "left_semi"), on, how)
         elif hot.get(key):
@@ -113,6 +119,7 @@ def lookup(
     how: str,
     spread_by: str | None,
     nulls_match: bool = False,
+    exploded: bool = False,
 ) -> DataFrame:
     """:func:`lookup_all` for a single table."""
-    return lookup_all(rows, {on if isinstance(on, str) else tuple(on): table}, how, spread_by, nulls_match)
+    return lookup_all(rows, {on if isinstance(on, str) else tuple(on): table}, how, spread_by, nulls_match, exploded)

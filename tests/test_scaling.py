@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.learning.recommendations import recommend
 from salesmart.model import CSV_LINES, SALES_FACT, STG_ORDERS
 from salesmart.operators.duplicates import mark_copies
 from salesmart.operators.joins import hot_keys, lookup, lookup_all
@@ -126,3 +127,20 @@ def test_a_large_merge_reads_the_staging_table_once(spark, sample, small_sample,
     staged, updates = (Store(spark, folder).read(SENT_LINES) for folder in (sample, small_sample))
     with settings(spark, SHUFFLED):
         assert plan(merge_lines(staged, updates)).count(f"{sample}/stg_orders.parquet") == 1
+
+
+def broadcast_sides(node):
+    """The parts of a physical plan that are broadcast, as text."""
+    if node.nodeName() == "BroadcastExchange":
+        return [node.toString()]
+    children = node.children()
+    return [side for place in range(children.size()) for side in broadcast_sides(children.apply(place))]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["16k", "10m"])
+def test_the_candidates_of_all_customers_are_never_broadcast(spark, broadcast_limit):
+    purchases = materialize(spark.range(6000).selectExpr("id % 20 AS cust_id", "string(id) AS product_id"))
+    advice = recommend(purchases, groups=2)
+    with settings(spark, {**SHUFFLED, "spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        sides = broadcast_sides(advice._jdf.queryExecution().executedPlan())
+    assert not [side for side in sides if "explode" in side and "cust_id" in side]
