@@ -9,19 +9,31 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.joins import hot_keys
 
+# The Bloom filter of repeated rows has at most this many 64-bit words, so it can be broadcast whatever the table.
+_FILTER_WORDS = 2**19
 
-def mark_copies(
-    rows: DataFrame,
-    key: str,
-    alike: Sequence[str] | None = None,
-    nulls_equal: bool = True,
-    drawn_from: DataFrame | None = None,
-) -> DataFrame:
+
+def flag_possible_copies(rows: DataFrame, key: str, drawn_from: DataFrame | None = None) -> DataFrame:
+    """Add ``may_repeat``: true for every row that equals another in all but ``key``, and by chance for a few more.
+
+    Only a hash of each row is shuffled, and those that repeat come back as a Bloom filter. If ``rows`` are a costly
+    selection, the hashes are taken from the table they are ``drawn_from``.
+    """
+    code = F.xxhash64(*(name for name in rows.columns if name != key)).alias("_code")
+    word = F.expr(f"pmod(shiftright(_code, 12), {_FILTER_WORDS})").alias("_word")
+    bits = "(shiftleft(1L, int(_code & 63)) | shiftleft(1L, int(shiftright(_code, 6) & 63)))"
+    repeated = (rows if drawn_from is None else drawn_from).groupBy(code).count().where("count > 1")
+    words = repeated.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    probed = rows.select("*", code).select("*", word).join(F.broadcast(words), "_word", "left")
+    return probed.select(*rows.columns, F.expr(f"(_bits & {bits}) <=> {bits} AS may_repeat"))
+
+
+def mark_copies(rows: DataFrame, key: str, alike: Sequence[str] | None = None, nulls_equal: bool = True) -> DataFrame:
     """Add ``duplicate_of``: the lowest ``key`` among the rows equal in ``alike``, or null for that first row itself.
 
     ``alike`` defaults to all other columns, and is always compared in full. The table is shuffled once. Rows with very
     many copies stay out of that shuffle: their first rows, at most a few per shuffle partition, are aggregated and
-    broadcast back. If ``rows`` are a costly selection, they are looked for in the table they are ``drawn_from``.
+    broadcast back.
     """
     alike = list(alike or (name for name in rows.columns if name != key))
 
@@ -34,7 +46,7 @@ def mark_copies(
         firsts = packed.groupBy("_values").agg(F.min(key).alias("_first"))
         return packed.join(F.broadcast(firsts), "_values").drop("_values")
 
-    (hot,) = hot_keys(rows if drawn_from is None else drawn_from, alike)
+    (hot,) = hot_keys(rows, alike)
     if hot:
         is_hot = F.xxhash64(*alike).isin(list(hot))
         marked = by_window(rows.where(~is_hot)).unionByName(by_aggregate(rows.where(is_hot)))

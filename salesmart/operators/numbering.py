@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.storage.scratch import checkpoint
+from salesmart.storage.scratch import checkpoint, materialize
 
 # monotonically_increasing_id() holds the partition above its lowest 33 bits and the place in the partition below.
 _PARTITION = "int(shiftright(_slot, 33))"
@@ -21,6 +21,8 @@ _PLACE = f"_slot & {2**33 - 1}"
 
 # Ids are numbered in blocks of 4,096 consecutive values.
 _ID_BLOCK_BITS = 12
+# Ids are dense if the words of their bitmap hold this many of them on average.
+_DENSE_IDS_PER_WORD = 8
 
 
 def _sorted_into_slots(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
@@ -60,12 +62,28 @@ def running_total(rows: DataFrame, order_by: Sequence[Column | str], weight: str
     ).drop("_slot")
 
 
+def _number_by_bitmap(rows: DataFrame, ids: DataFrame, name: str, start: int) -> DataFrame | None:
+    """Number the rows by the bits below their own in a bitmap of all ids. None unless those are dense and unique."""
+    (id_column,) = ids.columns
+    word, bit = F.shiftright(id_column, 6).alias("_word"), f"int(`{id_column}` & 63)"
+    words = materialize(ids.groupBy(word).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits"), F.expr("count(*) n")))
+    if not words.selectExpr(f"every(n <=> bit_count(_bits)) AND avg(n) >= {_DENSE_IDS_PER_WORD}").first()[0]:
+        return None
+    totals = running_total(words, ["_word"], "n")
+    offsets = materialize(totals.selectExpr("_word", "_bits", "running_total - n AS _before"))
+    number = F.expr(f"_before + bit_count(_bits & ~shiftleft(-1L, {bit}))") + start
+    return rows.select("*", word).join(offsets, "_word", "left").select(number.alias(name), *rows.columns)
+
+
 def number_by_id(rows: DataFrame, ids: DataFrame, name: str, start: int = 1) -> DataFrame:
     """Like :func:`number_rows` for rows ordered by a unique integer, but without sampling or checkpointing them.
 
-    ``ids`` is that one column, taken from wherever it is cheapest to read. Unique ids cannot overfill a block of
+    ``ids`` is that one column, taken from wherever it is cheapest to read. Dense ids are numbered from a bitmap, and
+    while that is small enough to broadcast, the rows are not shuffled. Other ids cannot overfill a block of
     consecutive values, so each block is numbered by a small window, and only the blocks' sizes are sorted.
     """
+    if (numbered := _number_by_bitmap(rows, ids, name, start)) is not None:
+        return numbered
     (id_column,) = ids.columns
     block = F.shiftright(id_column, _ID_BLOCK_BITS).alias("_block")
     blocks = running_total(ids.groupBy(block).count(), ["_block"], "count")

@@ -17,7 +17,7 @@ import logging
 import posixpath
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from os import PathLike
 from uuid import uuid4
@@ -28,15 +28,21 @@ from pyspark.sql.types import StructType
 
 from salesmart.model import Partitioning, Table
 from salesmart.operators.relational import no_rows
+from salesmart.session import setting
 from salesmart.storage import files
 from salesmart.storage.catalog import update_followers
 from salesmart.storage.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
+COMPRESSION = "zstd"
+
 _SIDE = "split_side"
 _EXPORTS = "_exports"
 
+# Rows are not worth shuffling by partition if they make no more files than this for each task and partition.
+_FILES_WITHOUT_SHUFFLE = 4
+
 
 @dataclass(frozen=True)
 class Partitions:
@@ -110,7 +116,8 @@ class Snapshot:
 class Transaction(Snapshot):
     """Changes that become visible together. Reads see the transaction's own writes.
 
-    A table that declares a partitioning is written with one folder for each partition.
+    A table that declares a partitioning is written with one folder for each partition. Rows are shuffled for that,
+    unless the caller says that they are ``arranged``: that each task holds those of few partitions already.
     """
 
     def new_folder(self, name: Table | str, schema: StructType | None = None) -> str:
@@ -132,22 +139,24 @@ class Transaction(Snapshot):
         files.move(self.spark, draft, address)
         self._point(name, [address], None)
 
-    def replace(self, table: Table | str, rows: DataFrame) -> DataFrame:
+    def replace(self, table: Table | str, rows: DataFrame, arranged: bool = False) -> DataFrame:
         """Make the rows the whole table and return them as written."""
-        return self._write(table, rows, _partitioning(table), beside=[])
+        return self._write(table, rows, _partitioning(table), beside=[], arranged=arranged)
 
-    def append(self, table: Table | str, rows: DataFrame) -> DataFrame:
+    def append(self, table: Table | str, rows: DataFrame, arranged: bool = False) -> DataFrame:
         """Add the rows, leaving the table's files as they are, and return the added rows as written."""
-        return self._write(table, rows, _partitioning(table), beside=self._existing(table))
+        return self._write(table, rows, _partitioning(table), beside=self._existing(table), arranged=arranged)
 
     def accumulate(self, table: str, rows: DataFrame) -> None:
         """Add those of the rows that the table does not hold already."""
         self.append(table, rows.subtract(self.read(table)) if self.has(table) else rows)
 
-    def replace_within(self, table: Table | str, partitions: Partitions, rows: DataFrame) -> DataFrame:
+    def replace_within(
+        self, table: Table | str, partitions: Partitions, rows: DataFrame, arranged: bool = False
+    ) -> DataFrame:
         """Put the rows in place of those that :meth:`read` gives for the partitions, and return them as written."""
         others = [path for path in self._existing(table) if not partitions.overlap(path)]
-        return self._write(table, rows, partitions.by, beside=others)
+        return self._write(table, rows, partitions.by, beside=others, arranged=arranged)
 
     def split(
         self, rows: DataFrame, keep: Column, kept: Table | str, others: str, labels: Sequence[str], gather: bool = False
@@ -195,9 +204,11 @@ class Transaction(Snapshot):
         files.create_folder(self.spark, folder)
         return (by and files.matching(self.spark, f"{folder}/{by.name}=*")) or [folder]
 
-    def _write(self, table: Table | str, rows: DataFrame, by: Partitioning | None, beside: list[str]) -> DataFrame:
+    def _write(
+        self, table: Table | str, rows: DataFrame, by: Partitioning | None, beside: list[str], arranged: bool = False
+    ) -> DataFrame:
         folder = self._unused_path(table)
-        _write_files(rows, folder, by)
+        _write_files(rows, folder, by, arranged=arranged)
         written = self._written(folder, by)
         if by and beside and written == [folder]:
             written = []
@@ -255,8 +266,21 @@ def _partitioning(table: Table | str) -> Partitioning | None:
     return table.partitioned_by if isinstance(table, Table) else None
 
 
-def _write_files(rows: DataFrame, folder: str, by: Partitioning | None, *sides: str) -> None:
+def is_arranged(rows: DataFrame, by: Partitioning) -> bool:
+    """Whether each task reads so few partitions that the rows give few files without being shuffled."""
+    pieces = rows.selectExpr("spark_partition_id() AS task", f"{by.sql} AS part").distinct()
+    count, tasks, parts = pieces.selectExpr("count(*)", "count(DISTINCT task)", "count(DISTINCT part)").first()
+    return count <= _FILES_WITHOUT_SHUFFLE * (tasks + parts)
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """In this block a task writes to a few folders side by side, without first sorting, and spilling, all its rows."""
+    return setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "16")
+
+
+def _write_files(rows: DataFrame, folder: str, by: Partitioning | None, *sides: str, arranged: bool = False) -> None:
     """Rebalancing gives each partition few files, and still spreads a large one over many tasks."""
     if by:
-        rows = rows.withColumn(by.name, F.expr(by.sql)).hint("rebalance", by.name)
-    rows.write.partitionBy(*sides, *([by.name] if by else [])).parquet(folder)
+        rows = rows.withColumn(by.name, F.expr(by.sql))
+        rows = rows if arranged else rows.hint("rebalance", by.name)
+    rows.write.partitionBy(*sides, *([by.name] if by else [])).parquet(folder, compression=COMPRESSION)

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.model import GEO_DIM
-from salesmart.operators.duplicates import mark_copies
+from salesmart.operators.duplicates import flag_possible_copies, mark_copies
 from salesmart.operators.joins import lookup
 from salesmart.operators.profiling import most_frequent
-from salesmart.storage.scratch import checkpoint, materialize
-from salesmart.storage.store import Transaction
+from salesmart.session import together
+from salesmart.storage.scratch import checkpoint, materialize, scratch_scope
+from salesmart.storage.store import Transaction, unsorted_writes
 
 CLEAN_LINES = "clean_orders"
 REJECTED_LINES = "clean_orders_quarantine"
@@ -40,15 +41,12 @@ def rejection(rejections: Mapping[str, str] = REJECTIONS) -> Column:
     return F.coalesce(*reasons, F.lit(None).cast("string"))
 
 
-def judge_lines(
-    lines: DataFrame, rejections: Mapping[str, str] = REJECTIONS, drawn_from: DataFrame | None = None
-) -> DataFrame:
+def judge_lines(lines: DataFrame, rejections: Mapping[str, str] = REJECTIONS) -> DataFrame:
     """Add the ``reason`` to refuse each line, null if there is none, and for a duplicate the line it repeats.
 
     A valid line is a ``duplicate`` if one with a lower ``row_id`` equals it in every other column.
-    ``drawn_from`` is as for :func:`mark_copies`.
     """
-    marked = mark_copies(lines, "row_id", drawn_from=drawn_from).withColumn("reason", rejection(rejections))
+    marked = mark_copies(lines, "row_id").withColumn("reason", rejection(rejections))
     return marked.withColumns(
         {
             "reason": F.coalesce("reason", F.when(F.isnotnull("duplicate_of"), "duplicate")),
@@ -63,9 +61,23 @@ def clean_lines(
     rejections: Mapping[str, str] = REJECTIONS,
     drawn_from: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Write the kept lines unchanged and the refused ones with their reason, and return both."""
-    judged = judge_lines(lines, rejections, drawn_from)
-    return changes.split(judged, F.isnull("reason"), CLEAN_LINES, REJECTED_LINES, labels=["reason", "duplicate_of"])
+    """Write the kept lines unchanged and the refused ones with their reason, and return both.
+
+    Valid lines that cannot have a copy are written as they are read, and only the rest are shuffled to be judged.
+    ``drawn_from`` is as for :func:`flag_possible_copies`.
+    """
+    flagged = flag_possible_copies(lines, "row_id", drawn_from)
+    beyond_doubt = ~F.col("may_repeat") & rejection(rejections).isNull()
+    with unsorted_writes(changes.spark):
+        _, doubtful = changes.split(flagged, beyond_doubt, CLEAN_LINES, REJECTED_LINES, labels=["may_repeat"])
+    with scratch_scope():
+        judged = materialize(judge_lines(doubtful.select(lines.columns), rejections))
+        _, rejected = together(
+            changes.spark,
+            lambda: changes.append(CLEAN_LINES, judged.where("reason IS NULL").select(lines.columns)),
+            lambda: changes.replace(REJECTED_LINES, judged.where("reason IS NOT NULL")),
+        )
+    return changes.read(CLEAN_LINES), rejected
 
 
 def standard_city_names(lines: DataFrame) -> DataFrame:

@@ -43,15 +43,15 @@ def _stage(source: Snapshot, changes: Transaction) -> None:
 
 def _report(changes: Transaction) -> None:
     star = Star.read(changes)
-    customers = best_customers_first(reports.customers_summary(star.facts, star[CUSTOMER_DIM], star[GEO_DIM]))
+    customers = materialize(reports.customers_summary(star.facts, star[CUSTOMER_DIM], star[GEO_DIM], gather=True))
     shipping = reports.sales_by_shipping_mode(star.facts, star[SHIPPING_DIM])
     cities = reports.top_cities(star.facts, star[GEO_DIM])
     together(
         changes.spark,
-        lambda: export_report("customers_summary", customers, changes),
+        lambda: export_report("customers_summary", best_customers_first(customers), changes),
         lambda: export_report("sales_by_shipping_mode", shipping, changes, single_file=True),
         lambda: export_report("top_cities_by_avg_profit", cities, changes, single_file=True),
-        lambda: run_audit(changes.read(STG_ORDERS), star, changes),
+        lambda: run_audit(changes.read(STG_ORDERS), star, changes, customers),
     )
 
 

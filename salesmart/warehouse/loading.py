@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.model import CALENDAR_DIM, DIMENSIONS, SALES_FACT, STG_ORDERS, Table
+from salesmart.operators.blocks import joins_in_place
 from salesmart.operators.joins import lookup
 from salesmart.operators.keys import key_members
 from salesmart.session import together
@@ -126,6 +127,8 @@ def incremental_load(staged: DataFrame, changes: Transaction, shunned_keys: Sequ
         lambda: extend_dimensions(lines, changes, unused),
         lambda: changes.accumulate(REJECTED_LINES, rejected),
     )
-    appended = changes.append(SALES_FACT, build_facts(lines, mentioned, unused["sales_id"]))
+    facts = build_facts(lines, mentioned, unused["sales_id"], for_load=True)
+    with joins_in_place(changes.spark):
+        appended = changes.append(SALES_FACT, facts, arranged=True)
     assert_same_totals(lines, appended)
     return Star(appended, read_dimensions(changes))

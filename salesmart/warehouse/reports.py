@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import exact_mean, money_totals, profit_total, ratio, sales_total
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import hot_keys, lookup
 from salesmart.warehouse import views
 from salesmart.warehouse.star import current_customers, with_dimensions
 from salesmart.warehouse.views import CITY
@@ -19,13 +19,22 @@ from salesmart.warehouse.views import CITY
 PLACE_HIERARCHY = ("country", "state", "city")
 
 
-def customers_summary(facts: DataFrame, customers: DataFrame, places: DataFrame) -> DataFrame:
+def customers_summary(facts: DataFrame, customers: DataFrame, places: DataFrame, gather: bool = False) -> DataFrame:
     """Distinct orders, sales and profit per customer and city.
 
     Facts without a known location share a row with a null city. A customer who never bought has one such row, with
     0 orders and null sums.
+
+    With ``gather``, the lines of all but the busiest customers are shuffled once, by customer, in place of three times.
+    Setting those apart takes two more scans of the facts.
     """
-    return views.CUSTOMERS_SUMMARY.over(facts, places, customer_dim=customers)
+    report = views.CUSTOMERS_SUMMARY.over
+    if not gather:
+        return report(facts, places, customer_dim=customers)
+    (hot,) = hot_keys(facts, ["cust_id"])
+    is_hot = F.xxhash64(F.col("cust_id").cast(facts.schema["cust_id"].dataType)).isin(list(hot))
+    ordinary = report(facts.where(~is_hot), places, gather_by="cust_id", customer_dim=customers.where(~is_hot))
+    return ordinary.unionByName(report(facts.where(is_hot), places, customer_dim=customers.where(is_hot)))
 
 
 def customers_summary_with_segment(

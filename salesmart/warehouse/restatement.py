@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.money import profit_total, sales_total
 from salesmart.model import ORDER_MONTH, SALES_FACT
-from salesmart.operators.joins import lookup
+from salesmart.operators.blocks import joins_in_place
+from salesmart.operators.joins import is_small, lookup
 from salesmart.operators.relational import union_all
 from salesmart.session import together
 from salesmart.storage.scratch import materialize, scratch_scope
-from salesmart.storage.store import Partitions, Transaction
+from salesmart.storage.store import Partitions, Transaction, is_arranged, unsorted_writes
 from salesmart.warehouse.cleaning import REJECTED_LINES
 from salesmart.warehouse.integrity import assert_same_totals
 from salesmart.warehouse.loading import clean_in_scratch, extend_dimensions, orders_in_both, unused_keys
@@ -59,16 +60,22 @@ def _effect(removed: DataFrame, added: DataFrame) -> DataFrame:
 def _replace_facts(
     lines: DataFrame, removed: DataFrame, orders: DataFrame, changes: Transaction, shunned_keys: Sequence[str]
 ) -> DataFrame:
-    """Rewrite the order months that the orders leave or join, and return their new facts."""
+    """Rewrite the order months that the orders leave or join, and return their new facts.
+
+    Where the stored facts lie by month already, those of other orders are copied without a shuffle.
+    """
     dates = removed.select("order_date_id").union(in_star_terms(lines).select("order_date_id"))
     months, unused = together(
         changes.spark,
         lambda: Partitions.of(dates, ORDER_MONTH),
         lambda: unused_keys(changes.read(SALES_FACT), *shunned_keys),
     )
-    new_facts = build_facts(lines, extend_dimensions(lines, changes, unused), unused["sales_id"])
-    others = _by_order(changes.read(SALES_FACT, months), orders, "left_anti")
-    written = changes.replace_within(SALES_FACT, months, others.unionByName(new_facts))
+    new_facts = build_facts(lines, extend_dimensions(lines, changes, unused), unused["sales_id"], for_load=True)
+    stored = changes.read(SALES_FACT, months)
+    arranged = is_small(orders) and is_arranged(stored, ORDER_MONTH)
+    others = _by_order(stored, orders, "left_anti")
+    with joins_in_place(changes.spark), unsorted_writes(changes.spark):
+        written = changes.replace_within(SALES_FACT, months, others.unionByName(new_facts), arranged)
     added = written.where(F.col("sales_id") >= unused["sales_id"])
     assert_same_totals(lines, added)
     return added
@@ -83,7 +90,7 @@ def restate_orders(staged: DataFrame, changes: Transaction, shunned_keys: Sequen
     """
     spark, star = changes.spark, Star.read(changes)
     resent = _by_order(staged, orders_in_both(staged, star.facts), "left_semi")
-    clean, rejected = clean_in_scratch(resent, drawn_from=staged)
+    clean, rejected = clean_in_scratch(resent)
     held = materialize(rejected.where("reason != 'duplicate'").select("order_id").distinct())
     lines = _by_order(clean, held, "left_anti")
     their_facts = materialize(_by_order(star.facts, materialize(lines.select("order_id").distinct()), "left_semi"))

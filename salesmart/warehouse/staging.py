@@ -87,14 +87,16 @@ def merge_lines(staged: DataFrame, updates: DataFrame) -> DataFrame:
 
     Both have the columns of ``SENT_LINES``, and an update only wins over a line that was sent earlier or never.
 
-    While the updated keys are few enough to broadcast, only the lines that they name are shuffled, and the rest of
-    the table is merely scanned. Beyond that, the table is shuffled once.
+    While the keys that both have are few enough to broadcast, only the lines that they name are shuffled; new and
+    untouched lines are merely scanned. Beyond that, the table is shuffled once.
     """
-    keys = updates.select("row_id")
+    keys = materialize(staged.select("row_id").join(updates.select("row_id").hint("merge"), "row_id", "left_semi"))
     if not is_small(keys):
         return _overlay(staged, updates)
     untouched = staged.join(keys, "row_id", "left_anti").withColumn("outcome", F.lit("unchanged"))
-    return untouched.unionByName(_overlay(staged.join(keys, "row_id", "left_semi"), updates))
+    new = updates.join(keys, "row_id", "left_anti").withColumn("outcome", F.lit("inserted"))
+    matched = _overlay(staged.join(keys, "row_id", "left_semi"), updates.join(keys, "row_id", "left_semi"))
+    return untouched.unionByName(new).unionByName(matched)
 
 
 @scratch_scope()

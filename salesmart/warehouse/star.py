@@ -14,13 +14,16 @@ from salesmart.model import (
     CUSTOMER_DIM,
     DIMENSIONS,
     GEO_DIM,
+    ORDER_MONTH,
     PRODUCT_DIM,
     SALES_FACT,
     SHIPPING_DIM,
     WAREHOUSE_TABLES,
     Table,
 )
-from salesmart.operators.joins import lookup, lookup_all
+from salesmart.operators.blocks import lookup_in_blocks
+from salesmart.operators.constraints import check_primary_key
+from salesmart.operators.joins import is_small, lookup, lookup_all
 from salesmart.operators.keys import key_members, lowest_keys
 from salesmart.operators.numbering import number_by_id, number_rows
 from salesmart.operators.relational import latest, no_rows
@@ -144,16 +147,44 @@ def one_key_per_member(dimensions: Mapping[Table, DataFrame]) -> dict[Table, Dat
 
 def resolve_keys(lines: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
     """Add the lines' surrogate keys and date ids. The dimensions must hold each member once; a missing one is null."""
-    keys = {
-        table.natural_key: dimensions[table].select(*table.natural_key, table.primary_key) for table in _WIDEST_FIRST
-    }
+    given = (table for table in _WIDEST_FIRST if table in dimensions)
+    keys = {table.natural_key: dimensions[table].select(*table.natural_key, table.primary_key) for table in given}
     return lookup_all(in_star_terms(lines), keys, "left", spread_by="row_id", nulls_match=True)
 
 
-def build_facts(lines: DataFrame, dimensions: Mapping[Table, DataFrame], first_sales_id: int = 1) -> DataFrame:
-    """One fact per line, numbered in ``row_id`` order. Lines are narrowed to their keys before they are sorted."""
-    narrow = resolve_keys(lines, dimensions).select("row_id", *SALES_FACT.columns[1:])
-    return number_by_id(narrow, lines.select("row_id"), "sales_id", first_sales_id).drop("row_id")
+def _member_code(table: Table) -> Column:
+    """A hash of the natural key. Spark's hash skips nulls, so their places are hashed too."""
+    return F.xxhash64(*table.natural_key, *map(F.isnull, table.natural_key)).alias(f"_{table}_code")
+
+
+def _keys_by_code(dimensions: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+    """Code and key of each member, for the dimensions that are too large to broadcast and in which no code repeats."""
+    coded = {
+        table: materialize(rows.select(_member_code(table), table.primary_key))
+        for table, rows in dimensions.items()
+        if not is_small(rows.select(*table.natural_key, table.primary_key))
+    }
+    return {table: rows for table, rows in coded.items() if check_primary_key(rows, rows.columns[:1]).isEmpty()}
+
+
+def build_facts(
+    lines: DataFrame, dimensions: Mapping[Table, DataFrame], first_sales_id: int = 1, for_load: bool = False
+) -> DataFrame:
+    """One fact per line, numbered in ``row_id`` order. Lines are narrowed to their keys before they are sorted.
+
+    With ``for_load`` the dimensions must hold every member of the lines. A hash that no two members share then names a
+    line's member exactly, and travels in place of its text. The facts come arranged by order month, after a single
+    shuffle if they are written under :func:`joins_in_place`.
+    """
+    coded = _keys_by_code(dimensions) if for_load else {}
+    keyed = resolve_keys(lines, {table: rows for table, rows in dimensions.items() if table not in coded})
+    known = (name for name in SALES_FACT.columns[1:] if name in keyed.columns)
+    narrow = keyed.select("row_id", *known, *map(_member_code, coded))
+    facts = number_by_id(narrow, lines.select("row_id"), "sales_id", first_sales_id)
+    if for_load:
+        dated = facts.withColumn(ORDER_MONTH.name, F.expr(ORDER_MONTH.sql))
+        facts = lookup_in_blocks(dated, {rows.columns[0]: rows for rows in coded.values()}, ORDER_MONTH.name, "row_id")
+    return facts.select(SALES_FACT.columns)
 
 
 def upsert_customers(stored: DataFrame, lines: DataFrame) -> DataFrame:

@@ -28,9 +28,16 @@ class View:
     comment: str
     how: str = "inner"
 
-    def over(self, facts: DataFrame, dimension: DataFrame, **others: DataFrame) -> DataFrame:
-        """The report over DataFrames. ``others`` are the further tables that the query names."""
-        lines = with_dimensions(facts, dimension.select(self.dimension.primary_key, *self.attributes), how=self.how)
+    def over(self, facts: DataFrame, dimension: DataFrame, gather_by: str = "", **others: DataFrame) -> DataFrame:
+        """The report over DataFrames. ``others`` are the further tables that the query names.
+
+        If all its groups and joins share a column without hot values, ``gather_by`` it makes one shuffle serve them.
+        """
+        dimension = dimension.select(self.dimension.primary_key, *self.attributes)
+        before_join = gather_by and is_small(dimension)
+        lines = with_dimensions(facts.repartition(gather_by) if before_join else facts, dimension, how=self.how)
+        if gather_by and not before_join:
+            lines = lines.repartition(gather_by)
         return facts.sparkSession.sql(self.query, lines=lines, **others)
 
     def sql(self, spark: SparkSession, names: Mapping[str, str]) -> str:
