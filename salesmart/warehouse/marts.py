@@ -9,7 +9,9 @@ from salesmart.analytics.products import returned_orders
 from salesmart.functions.dates import day_of
 from salesmart.functions.money import money_totals
 from salesmart.model import CUSTOMER_DIM, GEO_DIM, PRODUCT_DIM, SHIPPING_DIM
-from salesmart.storage.store import Transaction
+from salesmart.operators.blocks import joins_in_place, lookup_in_blocks
+from salesmart.storage.scratch import scratch_scope
+from salesmart.storage.store import COMPRESSION, Transaction
 from salesmart.warehouse.integrity import assert_same_totals
 from salesmart.warehouse.star import Star, with_dimensions
 
@@ -20,28 +22,32 @@ ORDER_FACT = "order_fact"
 def wide_lines(star: Star, flags: DataFrame) -> DataFrame:
     """Every fact with its dates, the attributes of its four members and whether its order was ``returned``.
 
-    The narrowest tables are joined first, so that any shuffle carries as few of the added columns as it can.
+    The facts are gathered by order month before they are widened, so that no wide line is ever shuffled.
     """
     dimensions = SHIPPING_DIM, CUSTOMER_DIM, GEO_DIM, PRODUCT_DIM
-    joined = with_dimensions(star.facts, returned_orders(flags), *(star[table] for table in dimensions), how="left")
     order_date = day_of("order_date_id")
+    facts = star.facts.withColumn("order_month", F.year(order_date) * 100 + F.month(order_date))
+    tables = {"order_id": returned_orders(flags)} | {table.primary_key: star[table] for table in dimensions}
+    joined = lookup_in_blocks(facts, tables, "order_month", spread_by="sales_id")
     return joined.select(
         "sales_id",
         "order_id",
         order_date.alias("order_date"),
         day_of("ship_date_id").alias("ship_date"),
-        (F.year(order_date) * 100 + F.month(order_date)).alias("order_month"),
+        "order_month",
         *(name for table in dimensions for name in table.columns[1:]),
         *("sales", "profit", "quantity", "discount"),
         F.isnotnull("returned").alias("returned"),
     )
 
 
+@scratch_scope()
 def write_sales_mart(star: Star, flags: DataFrame, changes: Transaction) -> DataFrame:
     """Store :func:`wide_lines` with ``order_month`` as its partition column, and check it against the facts."""
     lines = wide_lines(star, flags)
     folder = changes.new_folder(SALES_MART, lines.schema)
-    lines.hint("rebalance", "order_month").write.partitionBy("order_month").parquet(folder)
+    with joins_in_place(changes.spark):
+        lines.write.partitionBy("order_month").parquet(folder, compression=COMPRESSION)
     written = changes.read(SALES_MART).select(lines.columns)
     assert_same_totals(star.facts, written)
     return written

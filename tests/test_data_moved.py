@@ -15,6 +15,9 @@ from salesmart.warehouse.cleaning import judge_lines
 from salesmart.warehouse.loading import clean_in_scratch
 from tests.compare import JOBS, rows_of, settings
 
+# Of the sample's dimensions, only the shipping modes can then be broadcast.
+LARGE_DIMENSIONS = {"spark.sql.autoBroadcastJoinThreshold": "3k"}
+
 
 @contextmanager
 def shuffles(spark):
@@ -100,3 +103,10 @@ def test_a_lookup_in_blocks_equals_a_left_join_and_spreads_a_large_group(spark,
     with blocks.joins_in_place(spark):
         assert rows_of(joined) == rows_of(rows.join(table, "key", "left").select(joined.columns))
         assert max(row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 500
+
+
+def test_the_mart_shuffles_the_facts_once_and_before_they_are_widened(spark, sample):
+    with settings(spark, LARGE_DIMENSIONS), shuffles(spark) as shuffled:
+        JOBS["build_sales_mart"](spark, sample)
+    (facts,) = carrying(shuffled, "sales_id")
+    assert not facts & {"customer_name", "city", "product_name"}
