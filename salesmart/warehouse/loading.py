@@ -49,7 +49,9 @@ def full_load(staged: DataFrame, changes: Transaction) -> Star:
         lambda: changes.replace(REJECTED_LINES, rejected),
     )
     dimensions = read_dimensions(changes)
-    star = Star(changes.replace(SALES_FACT, build_facts(lines, dimensions)), dimensions)
+    facts = build_facts(lines, dimensions, for_load=True)
+    with joins_in_place(changes.spark):
+        star = Star(changes.replace(SALES_FACT, facts, arranged=True), dimensions)
     assert_sound(star, lines)
     return star
 

@@ -62,8 +62,12 @@ class Star:
         return {table.primary_key: self[table].select(table.primary_key) for table in DIMENSIONS}
 
     def flatten(self) -> DataFrame:
-        """Every fact with all columns of its four dimension rows."""
-        return with_dimensions(self.facts, *(self[table] for table in reversed(_WIDEST_FIRST)), how="left")
+        """Every fact with all columns of its four dimension rows.
+
+        Dimensions that need a shuffle are joined first, narrowest first, so that it carries few of the added columns.
+        """
+        dimensions = sorted((self[table] for table in reversed(_WIDEST_FIRST)), key=is_small)
+        return with_dimensions(self.facts, *dimensions, how="left")
 
 
 def with_dimensions(facts: DataFrame, *dimensions: DataFrame, how: str = "inner") -> DataFrame:

@@ -110,3 +110,10 @@ def test_the_mart_shuffles_the_facts_once_and_before_they_are_widened(spark, sam
         JOBS["build_sales_mart"](spark, sample)
     (facts,) = carrying(shuffled, "sales_id")
     assert not facts & {"customer_name", "city", "product_name"}
+
+
+def test_a_full_load_shuffles_whole_lines_only_to_judge_the_doubtful_ones(spark, sample):
+    with settings(spark, LARGE_DIMENSIONS), shuffles(spark) as shuffled:
+        JOBS["warehouse_full_load"](spark, sample).collect()
+    assert len(carrying(shuffled, "profit", "product_name")) == 1
+    assert not carrying(shuffled, "profit", "shipping_mode")
