@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -36,6 +37,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_changing = threading.Lock()
+# Per session and changed setting: its earlier value, and the number of blocks that still need the new one.
+_changed: dict[tuple[SparkSession, str], tuple[str, int]] = {}
+
 
 def session_builder(app_name: str = "salesmart") -> SparkSession.Builder:
     """A builder with the recommended settings. Master, memory and shuffle width are left to ``spark-submit``."""
@@ -44,13 +49,20 @@ def session_builder(app_name: str = "salesmart") -> SparkSession.Builder:
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a session setting for the actions in the block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+    """Change a session setting for the actions in the block. Of overlapping blocks, the last to end restores it."""
+    with _changing:
+        before, blocks = _changed.get((spark, name)) or (spark.conf.get(name), 0)
+        spark.conf.set(name, value)
+        _changed[spark, name] = before, blocks + 1
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        with _changing:
+            _, blocks = _changed.pop((spark, name))
+            if blocks > 1:
+                _changed[spark, name] = before, blocks - 1
+            else:
+                spark.conf.set(name, before)
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

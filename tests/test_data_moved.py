@@ -1,7 +1,7 @@
 """Loads move little data between tasks, and every shortcut that spares a shuffle gives the same rows."""
 
 import re
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from salesmart.model import CUSTOMER_DIM, DIMENSIONS, GEO_DIM, ORDER_MONTH, STG_ORDERS
 from salesmart.operators import blocks, duplicates
 from salesmart.operators.numbering import number_by_id
+from salesmart.session import setting
 from salesmart.storage.store import Store, is_arranged
 from salesmart.warehouse import reports, star
 from salesmart.warehouse.cleaning import judge_lines
@@ -117,3 +118,22 @@ def test_a_full_load_shuffles_whole_lines_only_to_judge_the_doubtful_ones(spark,
         JOBS["warehouse_full_load"](spark, sample).collect()
     assert len(carrying(shuffled, "profit", "product_name")) == 1
     assert not carrying(shuffled, "profit", "shipping_mode")
+
+
+def test_an_incremental_load_finds_all_keys_in_one_shuffle_and_without_the_members_text(spark, sample):
+    with settings(spark, LARGE_DIMENSIONS), shuffles(spark) as shuffled:
+        JOBS["warehouse_incremental_load"](spark, sample)
+    facts = carrying(shuffled, "profit", "order_date_id")
+    # The bitmap that numbers them is too large to broadcast as well, and joining it is the only other shuffle.
+    assert len(facts) - len(carrying(facts, "_word")) == 1
+    assert not any(names & set(star.MEMBER_COLUMNS) for names in facts)
+
+
+def test_overlapping_loads_leave_the_session_as_they_found_it(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before, first = spark.conf.get(name), ExitStack()
+    first.enter_context(setting(spark, name, "7"))
+    with setting(spark, name, "7"):
+        first.close()
+        assert spark.conf.get(name) == "7"
+    assert spark.conf.get(name) == before
